@@ -12,7 +12,10 @@ UNICODE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace
 
 def stripped(value: Column) -> Column:
     """The value as text without surrounding Unicode white space. Null becomes the empty string."""
-    return F.coalesce(F.btrim(value.cast("string"), F.lit(UNICODE_SPACE)), F.lit(""))
+    text = value.cast("string")
+    # Trimming a set of characters is slow, and most values begin and end with visible ASCII.
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(text.isNull(), "").when(is_bare, text).otherwise(F.btrim(text, F.lit(UNICODE_SPACE)))
 
 
 def is_blank(value: Column) -> Column:

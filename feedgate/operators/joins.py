@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.columns import all_of, named
+from feedgate.operators.skew import find_hot_keys
 
-HOT_KEY_ROWS = 50_000
-_MAX_HOT_KEYS = 500
-_MAX_SALTS = 1_024
-_SAMPLES_PER_HOT_KEY = 200
+_ROWS_PER_SALT = 10_000
+_MIN_SALTS, _MAX_SALTS = 16, 4_096
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,24 +26,15 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key, without sending a hot key to one task.
 
-    A sample of the key columns finds the hot keys, null included. Their rows are salted by the hash of their other
-    columns, and their table rows are repeated once per salt. Nothing is forced to broadcast: Spark does that itself
-    when the table's size allows it. ``how`` is any join type that does not keep unmatched table rows.
-    If ``rows`` are costly to compute, pass a cheaper table with the same keys as ``keys_like`` to be sampled instead.
+    The rows of hot keys are dealt out over many salts, equal rows too, and their table rows are repeated once per
+    salt. Nothing is forced to broadcast: Spark does that itself when the table's size allows it. ``how`` is any join
+    type that does not keep unmatched table rows. If ``rows`` are costly to compute, pass a cheaper table with the same
+    keys as ``keys_like`` to look for hot keys in.
     """
-    key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
-    hot = _hot_keys(rows if keys_like is None else keys_like, key)
+    hot = find_hot_keys(rows if keys_like is None else keys_like, on)
     if not hot:
         return rows.join(table, list(on), how)
-    is_hot = key.isin(list(hot))
-    salts = min(_MAX_SALTS, 8 * (1 + max(hot.values()) // _SAMPLES_PER_HOT_KEY))
-    salt = F.when(is_hot, F.pmod(F.hash(*map(named, rows.columns)), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salts = min(_MAX_SALTS, _MIN_SALTS + hot.hottest_rows // _ROWS_PER_SALT)
+    salt = F.when(hot.matches, F.pmod(F.hash(*map(named, rows.columns)), F.lit(salts))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot.matches, salts - 1).otherwise(0)))
     return rows.withColumn("_salt", salt).join(table.withColumn("_salt", every_salt), [*on, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
-    """The hashes of the hottest keys with their counts in the sample. Any others take the plain route."""
-    sample = rows.sample(min(1.0, _SAMPLES_PER_HOT_KEY / HOT_KEY_ROWS), seed=0)
-    counts = sample.groupBy(key).count().where(F.col("count") >= min(_SAMPLES_PER_HOT_KEY, HOT_KEY_ROWS))
-    return dict(counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect())

@@ -67,12 +67,12 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: its blank cells, and the exact distinct count, lengths and commonest value of the others."""
     value, n_rows = F.col("value"), F.col("n_rows")
     # A zero count for the blank value keeps every column in the result, even of an empty table.
-    no_blanks = rows.sparkSession.range(1).select(as_rows({"column_name": name, "value": "", "n_rows": 0} for name in columns))
+    zeros = as_rows({"column_name": name, "value": "", "n_rows": 0} for name in columns)
     filled = value != ""
     commonest = F.min(F.when(filled, F.struct((-n_rows).alias("rank"), value)))
     return (
         value_distribution(rows, columns)
-        .unionByName(no_blanks)
+        .unionByName(rows.sparkSession.range(1, numPartitions=1).select(zeros))
         .groupBy("column_name")
         .agg(
             F.sum(F.when(~filled, n_rows)).alias("blank_cells"),
@@ -87,8 +87,12 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def value_shapes(rows: DataFrame, columns: Sequence[str], time: str) -> DataFrame:
-    """The formats in use in each column, each with its count, its least value and the earliest ``time`` it was seen."""
+    """The formats in use in each column, each with its count, its least value and the earliest ``time`` it was seen.
+
+    Equal values are counted first, so a format is worked out once per distinct value instead of once per cell.
+    """
     cells = rows.select(time, cells_of({name: named_or_null(rows, name).cast("string") for name in columns}))
-    return cells.groupBy("column_name", shape(F.col("value")).alias("shape")).agg(
-        F.count("*").alias("n_rows"), F.min("value").alias("example"), F.min(time).alias("first_seen")
+    values = cells.groupBy("column_name", "value").agg(F.count("*").alias("n_rows"), F.min(time).alias("first_seen"))
+    return values.groupBy("column_name", shape(F.col("value")).alias("shape")).agg(
+        F.sum("n_rows").alias("n_rows"), F.min("value").alias("example"), F.min("first_seen").alias("first_seen")
     )

@@ -13,14 +13,14 @@ from feedgate.operators.marts import compare_marts
 from feedgate.plans import feeds
 from feedgate.sources.csv_files import read_export, write_export
 from feedgate.sources.inputs import read_table
-from feedgate.sources.workspace import scratch_path, together
+from feedgate.sources.workspace import scratch_folder, together
 
 
 def diff_feed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """``diff_report`` on the two exports in the form of CSV files. ``feedgate diff`` does this for any two paths."""
 
     def as_csv(export: DataFrame) -> DataFrame:
-        path = scratch_path(spark)
+        path = f"{scratch_folder(spark).path}/export"
         write_export(export, path)
         return read_export(spark, path)
 

@@ -10,7 +10,6 @@ from feedgate.operators import gate
 from feedgate.operators.cleaning import append_batches
 from feedgate.plans import feeds
 from feedgate.sources.archive import by_file_id
-from feedgate.sources.csv_files import files_behind
 from feedgate.sources.inputs import read_table
 from feedgate.sources.workspace import output_folder
 
@@ -24,8 +23,8 @@ def gate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict for each delivered file on its own, empty ones too. ``feedgate gate-files`` does this for any path."""
-    rows = feeds.delivered(spark, data_dir, with_file=True)
-    return orders.verdicts(by_file_id(rows), ["file_id"], by_file_id(files_behind(rows))).drop("checks")
+    rows = by_file_id(feeds.delivered(spark, data_dir, with_file=True))
+    return orders.verdicts(rows, ["file_id"], feeds.archived_files(spark, data_dir).select("file_id")).drop("checks")
 
 
 def gate_report(spark: SparkSession, data_dir: str) -> DataFrame:

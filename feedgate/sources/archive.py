@@ -2,29 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedgate.functions.columns import named
-from feedgate.sources.workspace import scratch_path
+from feedgate.sources.folders import Folder
+from feedgate.sources.workspace import scratch_folder
+
+# Spark lists folders with a task each. Gathered under this many parents, they take a task per parent.
+_SHARDS = 64
 
 
-def unpack(archive: DataFrame, folder: str | None = None) -> str:
-    """Put each archived file under ``<folder>/file_id=<id>/``, and return the folder: scratch space by default."""
-    spark = archive.sparkSession
-    folder = folder or scratch_path(spark)
-    # Creating files is what takes the time, so the tasks are not sized by bytes.
-    spread = archive.select("file_id", "csv_text").repartition(spark.sparkContext.defaultParallelism, "file_id")
-    spread.write.mode("append").partitionBy("file_id").text(folder)
-    return folder
+def unpack(archive: DataFrame, folder: Folder | None = None) -> str:
+    """Have the executors write each archived text as a file whose path holds ``file_id=<id>``.
+
+    Returns the path of ``folder``, which is new scratch space by default.
+    """
+    folder = folder or scratch_folder(archive.sparkSession)
+    files = archive.select("file_id", "csv_text")
+    if mounted := folder.mount_path():
+        _write_directly(files, mounted)
+    else:
+        sharded = files.withColumn("shard", F.pmod(F.hash("file_id"), F.lit(_SHARDS)))
+        sharded.hint("rebalance", "shard").write.mode("append").partitionBy("shard", "file_id").text(folder.path)
+    return folder.path
 
 
 def file_id_of(file: Column) -> Column:
     """The archive id in the path of an unpacked file; null for a file that came some other way."""
-    return F.substring_index(F.substring_index(file, "/file_id=", -1), "/", 1).try_cast("bigint")
+    name = F.substring_index(F.substring_index(file, "/file_id=", -1), "/", 1)
+    return F.substring_index(name, ".", 1).try_cast("bigint")
 
 
 def by_file_id(rows: DataFrame) -> DataFrame:
     """Rows read from unpacked files, with the ``file`` path replaced by ``file_id``."""
     others = [named(name) for name in rows.columns if name != "file"]
     return rows.select(file_id_of(F.col("file")).alias("file_id"), *others)
+
+
+def _write_directly(files: DataFrame, folder: str) -> None:
+    """Spark's writer can name a file only by a folder of its own, which takes ten times as long as the file itself."""
+
+    def write(file: Row) -> None:
+        # Readers skip the hidden draft, so a task that is lost or repeated leaves no half-written delivery.
+        draft = Path(folder, f".draft-{uuid.uuid4().hex}")
+        draft.write_bytes(file.content)
+        draft.replace(draft.with_name(f"file_id={file.file_id}.csv"))
+
+    files.select("file_id", F.col("csv_text").cast("binary").alias("content")).foreach(write)

@@ -8,13 +8,24 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on local disk, HDFS or an object store, reached with the session's own credentials."""
+    """A folder on a mounted disk, HDFS or an object store, reached with the session's own credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._hadoop_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def mount_path(self) -> str | None:
+        """The path under which ordinary programs see the folder; None unless it is on a mounted file system."""
+        uri = self._files.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of this name."""
+        return self._files.exists(self._entry(name))
+
     def names(self) -> list[str]:
         """The names of the entries directly inside; none if the folder does not exist."""
         if not self._files.exists(self._path):
@@ -24,7 +35,7 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._files.open(self._hadoop_path(self._path, name))
+        stream = self._files.open(self._entry(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -32,19 +43,34 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Add a small file that appears complete or not at all. An existing file is never replaced."""
-        draft = self._hadoop_path(self._path, f"_draft-{uuid.uuid4().hex}")
-        target = self._hadoop_path(self._path, name)
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._entry(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{target.toString()} was written by another job")
-
-    def create_temporary(self) -> str:
-        """Make a new, uniquely named folder inside that lasts until this application ends, and return its path."""
-        made = self._hadoop_path(self._path, f"scratch-{uuid.uuid4().hex}")
-        self._files.mkdirs(made)
-        self._files.deleteOnExit(made)
-        return made.toString()
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not in use yet."""
+        if self.has(new_name) or not self._files.rename(self._entry(name), self._entry(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name} was written by another job")
+
+    def _entry(self, name: str):
+        return self._hadoop_path(self._path, name)
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder. It is removed at the end of its ``with`` block, or else of the application."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def __enter__(self) -> TemporaryFolder:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -56,14 +57,12 @@ class StoredTable:
 
     def version(self, number: int | None = None) -> Version:
         """The given state of the table, by default the current one. Version 0 is the table before any write."""
-        if number is None:
-            written = [name.removesuffix(".json") for name in self._versions.names() if name.endswith(".json")]
-            number = max(map(int, written), default=0)
-        return Version(**json.loads(self._versions.read_text(f"{number:08d}.json"))) if number else Version()
+        number = self._current_number() if number is None else number
+        return Version(**json.loads(self._versions.read_text(_file_of(number)))) if number else Version()
 
     def exists(self) -> bool:
         """Whether anything, even an empty set of rows, has been written."""
-        return self.version().number > 0
+        return self._versions.has(_file_of(1))
 
     def read(self, partitions: Iterable[PartitionValue] | None = None, version: int | None = None) -> DataFrame:
         """The table, or only some partitions of it. Later writes do not affect the returned DataFrame."""
@@ -93,13 +92,18 @@ class StoredTable:
         untouched = {name: folder for name, folder in before.folders.items() if name not in replaced}
         self._commit(before, rows.schema, untouched | written, note)
 
-    def append_once(self, rows: DataFrame, name: str) -> None:
-        """Add ``rows`` unless an append of this name is stored already. Columns match by name; new ones are added."""
+    def append_once(self, rows: DataFrame, name: str) -> bool:
+        """Add ``rows`` unless an append of this name is stored already, and return whether they were added.
+
+        Columns match by name, and new ones widen the table.
+        """
         if self.partition_by:
             raise ValueError("A partitioned table is changed by replacing partitions.")
         before = self.version()
-        if name not in before.folders:
-            self._commit(before, rows.schema, before.folders | self._write(rows, name), before.note)
+        if name in before.folders:
+            return False
+        self._commit(before, rows.schema, before.folders | self._write(rows, name), before.note)
+        return True
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for a retention policy to expire while no load is running."""
@@ -107,6 +111,14 @@ class StoredTable:
         writes = [name for name in Folder(self.spark, self.path).names() if name.startswith("write=")]
         return sorted(f"{self.path}/{name}" for name in writes if name not in in_use)
 
+    def _current_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last however many a stream has written."""
+        beyond = 1
+        while self._versions.has(_file_of(beyond)):
+            beyond *= 2
+        unknown = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(unknown, True, key=lambda number: not self._versions.has(_file_of(number)))
+
     def _write(self, rows: DataFrame, name: str) -> dict[str, str]:
         folder = f"write=w{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
@@ -123,7 +135,11 @@ class StoredTable:
             if fields.setdefault(column["name"], column)["type"] != column["type"]:
                 raise ValueError(f"Column {column['name']} of {self.path} cannot change its type")
         after = Version(before.number + 1, self.partition_by, list(fields.values()), folders, note or {})
-        self._versions.create_text(f"{after.number:08d}.json", json.dumps(asdict(after)))
+        self._versions.create_text(_file_of(after.number), json.dumps(asdict(after)))
+
+
+def _file_of(version: int) -> str:
+    return f"{version:08d}.json"
 
 
 def _partition_names(column: str | None, values: Iterable[PartitionValue]) -> set[str]:

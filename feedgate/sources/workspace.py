@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgate.sources.folders import Folder
+from feedgate.sources.folders import TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,17 +31,17 @@ def output_folder(spark: SparkSession, root: str | None) -> str:
     return root or f"{shared_folder(spark)}/feedgate-{uuid.uuid4().hex}"
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """A path that does not exist yet, for data that is needed only while this application runs."""
-    return f"{Folder(spark, shared_folder(spark)).create_temporary()}/data"
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder in the shared one, for data that is needed at most while this application runs."""
+    return TemporaryFolder(spark, shared_folder(spark))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage and read them from there.
+def materialize(rows: DataFrame, scratch: TemporaryFolder | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch folder, by default a new one, and read them from there.
 
     This cuts lineage, survives the loss of executors, and gives the optimizer a true size to plan joins with.
     """
-    path = scratch_path(rows.sparkSession)
+    path = f"{(scratch or scratch_folder(rows.sparkSession)).path}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
