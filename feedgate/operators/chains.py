@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.operators import joins
+from feedgate.operators import joins, skew
 from feedgate.sources.workspace import materialize
 
 
@@ -23,7 +23,7 @@ def resolve_chains(rows: DataFrame, key: str, pointer: str) -> DataFrame:
     active = materialize(_first_hop(rows, key, pointer))
     settled, left_before = active.limit(0), None
     while (left := active.where(unresolved).count()) not in (0, left_before):
-        jumped = _jump(active.where(unresolved), settled.union(active), may_be_hot=left >= joins.HOT_KEY_ROWS)
+        jumped = _jump(active.where(unresolved), settled.union(active), may_be_hot=left >= skew.HOT_KEY_ROWS)
         settled, active, left_before = settled.union(active.where(~unresolved)), materialize(jumped), left
 
     is_merged = F.col("outcome") == "merged"

@@ -8,14 +8,14 @@ from feedgate import orders
 from feedgate.plans import feeds
 from feedgate.sources.archive import unpack
 from feedgate.sources.inputs import read_table
-from feedgate.sources.workspace import output_folder, scratch_path
+from feedgate.sources.workspace import output_folder, scratch_folder
 from feedgate.streaming import ingest, loads, monitors
 from feedgate.streaming.replay import History, in_time_order, replay
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ingest the delivered files into bronze as they land, and report how full each of its columns is."""
-    job, folder = ingest.FileIngestion(spark, output_folder(spark, root)), scratch_path(spark)
+    job, folder = ingest.FileIngestion(spark, output_folder(spark, root)), scratch_folder(spark)
     for arrivals in in_time_order(feeds.archived_files(spark, data_dir), "delivered_at"):
         job.catch_up(ingest.watch_folder(spark, unpack(arrivals, folder)))
     return job.result()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.dates import epoch_seconds
-from feedgate.sources.workspace import scratch_path
+from feedgate.sources.workspace import scratch_folder
 from feedgate.streaming.base import StreamJob
 
 INCREMENTS = 3
@@ -26,7 +26,7 @@ class History:
     def arrivals(self, increments: int) -> Iterator[DataFrame]:
         """Land one period after the other in a new folder, yielding a stream on that folder each time."""
         spark = self.rows.sparkSession
-        folder = scratch_path(spark)
+        folder = scratch_folder(spark).path
         for period in in_time_order(self.rows, self.time, increments):
             period.write.mode("append").parquet(folder)
             yield spark.readStream.schema(self.schema).parquet(folder)

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from feedgate.operators import joins, sequences
+from feedgate.operators import sequences, skew
 from feedgate.sources import csv_files
 from tests import hostile_data
 
@@ -54,7 +54,7 @@ def root(tmp_path):
 def everything_is_large(monkeypatch):
     """Lower the size limits, so that small inputs take the routes meant for hot keys and huge files."""
     monkeypatch.setattr(sequences, "MIN_SLICE_ROWS", 7)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
     monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 200)
     monkeypatch.setattr(csv_files, "PIECE_LINES", 3)
 
