@@ -3,13 +3,32 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping
+from functools import lru_cache, reduce, wraps
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def built_once(build: Callable) -> Callable:
+    """Let a function that builds expressions from hashable arguments, or lists of them, reuse its earlier results.
+
+    Every operation on a column is a call into the JVM, and a stream would repeat thousands of them per increment.
+    Expressions belong to the Spark application that made them, so each application gets its own.
+    """
+
+    @lru_cache(maxsize=256)
+    def build_for(application, *args):
+        return build(*args)
+
+    @wraps(build)
+    def reuse(*args):
+        hashable = [tuple(arg) if isinstance(arg, list) else arg for arg in args]
+        return build_for(SparkSession.active().sparkContext, *hashable)
+
+    return reuse
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

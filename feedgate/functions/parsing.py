@@ -1,7 +1,8 @@
 """Forgiving parsers: text that does not fit the grammar gives null, whether or not ANSI mode is on.
 
 Each cast sits behind a pattern. That pins the grammar, and keeps junk away from ``try_cast``, which throws and
-catches an exception for every value that it refuses.
+catches an exception for every value that it refuses. Text in the everyday form, on which Spark's cast and the pattern
+cannot disagree, skips the pattern: that takes away more than half of the cost of parsing.
 """
 
 from __future__ import annotations
@@ -27,18 +28,24 @@ _LENIENT_NUMBER = _signed(rf"(?:{_DIGITS}\.?(?:{_DIGITS})?|\.{_DIGITS})(?:e[+-]?
 
 def parse_date(text: Column) -> Column:
     """A calendar date written ``yyyy``, ``yyyy-m`` or ``yyyy-m-d``. A time may follow the day and is ignored."""
-    return F.when(text.rlike(_DATE), text.try_cast("date"))
+    is_everyday = (F.octet_length(text) == 10) & (F.instr(text, "-") == 5) & _has_digits_at_both_ends(text)
+    return F.when(is_everyday | text.rlike(_DATE), F.try_to_date(text))
 
 
 def parse_int(text: Column) -> Column:
     """A 32-bit integer. A fraction is cut off, so ``2.7`` is 2 and ``.5`` is 0; exponents are refused."""
     whole_part = F.substring_index(text, ".", 1).try_cast("int")
-    return F.when(text.rlike(_WHOLE_NUMBER), whole_part).when(text.rlike(_BARE_FRACTION), 0)
+    return (
+        F.when((F.octet_length(text) == 1) & text.between("0", "9"), F.ascii(text) - ord("0"))
+        .when(text.rlike(_WHOLE_NUMBER), whole_part)
+        .when(text.rlike(_BARE_FRACTION), 0)
+    )
 
 
 def parse_double(text: Column) -> Column:
     """A number in decimal or exponent notation with an optional ``d`` or ``f`` suffix, an infinity or NaN."""
-    return F.when(text.rlike(_REAL_NUMBER), text.try_cast("double")).when(text.rlike(_NOT_A_NUMBER), float("nan"))
+    is_number = (_has_digits_at_both_ends(text) & ~text.contains(",")) | text.rlike(_REAL_NUMBER)
+    return F.when(is_number, text.try_cast("double")).when(text.rlike(_NOT_A_NUMBER), float("nan"))
 
 
 def parse_lenient_number(text: Column) -> Column:
@@ -56,3 +63,8 @@ def loses_fraction(text: Column) -> Column:
 def lacks_day(text: Column) -> Column:
     """For text that ``parse_date`` accepts: true if parsing had to assume the day."""
     return ~text.rlike(r"\A\s*+\d{4}-\d\d?-")
+
+
+def _has_digits_at_both_ends(text: Column) -> Column:
+    """The first is not zero, which rules out the year 0 and hexadecimal numbers. The colon sorts right after 9."""
+    return text.between("1", ":") & F.substring(text, -1, 1).between("0", "9")

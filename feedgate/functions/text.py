@@ -20,7 +20,8 @@ def stripped(value: Column) -> Column:
 
 def is_blank(value: Column) -> Column:
     """True for a cell that looks empty to a person. Profiles use this; rules only ever refuse null."""
-    return stripped(value) == ""
+    text = value.cast("string")
+    return text.isNull() | (~text.between("!", "~") & (F.btrim(text, F.lit(UNICODE_SPACE)) == ""))
 
 
 def is_missing(text: Column) -> Column:

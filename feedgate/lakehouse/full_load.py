@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate import orders
+from feedgate.operators.cleaning import filter_typed
 from feedgate.operators.csv_records import check_headers
 from feedgate.operators.quarantine import Split
 from feedgate.operators.suites import Definition, route
@@ -34,8 +35,8 @@ def store_routed(raw: DataFrame, definitions: Sequence[Definition], root: str) -
     return Split(
         *together(
             raw.sparkSession,
-            lambda: store(routed.where(~is_held).drop("errors"), f"{root}/accepted"),
-            lambda: store(routed.where(is_held), f"{root}/quarantine"),
+            lambda: store(filter_typed(routed, ~is_held).drop("errors"), f"{root}/accepted"),
+            lambda: store(filter_typed(routed, is_held), f"{root}/quarantine"),
         )
     )
 

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.functions.columns import named
+from feedgate.functions.columns import built_once, named
 from feedgate.functions.parsing import parse_date, parse_double, parse_int
 
 PARSERS = {"date": parse_date, "int": parse_int, "double": parse_double}
@@ -29,7 +29,7 @@ def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Parse text columns as ``date``, ``int`` or ``double``. Text that does not parse becomes null."""
     if unknown := set(types.values()) - PARSERS.keys():
         raise ValueError(f"No parser for {sorted(unknown)}; choose from {sorted(PARSERS)}")
-    return rows.withColumns({name: PARSERS[kind](named(name)) for name, kind in types.items()})
+    return rows.withColumns({name: _parsed(name, kind) for name, kind in types.items()})
 
 
 def fill_missing(rows: DataFrame, column: str, fallback: Column, decimals: int = 2) -> DataFrame:
@@ -37,6 +37,20 @@ def fill_missing(rows: DataFrame, column: str, fallback: Column, decimals: int =
     return rows.withColumn(column, F.coalesce(named(column), F.round(fallback, decimals)))
 
 
+def filter_typed(rows: DataFrame, condition: Column) -> DataFrame:
+    """``rows.where(condition)`` for columns that are parsed on the fly.
+
+    The optimizer would push a plain filter beneath the parsing, and so parse every text again for each use of it. It
+    does not move a filter past the generator that produces its column.
+    """
+    return rows.withColumn("_kept", F.explode(F.array(condition))).where("_kept").drop("_kept")
+
+
 def append_batches(first: DataFrame, *others: DataFrame) -> DataFrame:
     """All rows of batches that have the same columns, in any order. Repeated rows are kept."""
     return reduce(lambda rows, batch: rows.unionByName(batch), others, first)
+
+
+@built_once
+def _parsed(column: str, kind: str) -> Column:
+    return PARSERS[kind](named(column))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.columns import all_of
+from feedgate.operators.cleaning import filter_typed
 from feedgate.operators.rules import Rule, passes, reason_list
 
 REASONS = "_dq_reasons"
@@ -35,18 +36,14 @@ def passing(rows: DataFrame, rules: Sequence[Rule], push_down: bool = True) -> D
     """The rows that break no rule, with their own columns only.
 
     By default the bare conditions go to the scan, where a typed table can skip data. Turn ``push_down`` off for
-    columns that are parsed on the fly: pushing a filter beneath the parsing makes every passing row parse twice.
+    columns that are parsed on the fly; see ``filter_typed``.
     """
-    condition = all_of(rule.holds for rule in rules)
-    if push_down:
-        return rows.where(condition)
-    # The optimizer does not move a filter past the generator that produces its column.
-    return rows.withColumn("_passes", F.explode(F.array(condition))).where("_passes").drop("_passes")
+    return rows.where(all_of(rule.holds for rule in rules)) if push_down else filter_typed(rows, passes(rules))
 
 
 def failing(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that break a rule, annotated. Reasons are only put together for these."""
-    return rows.where(~passes(rules)).withColumns({REASONS: reason_list(rules), VALID: F.lit(False)})
+    return filter_typed(rows, ~passes(rules)).withColumns({REASONS: reason_list(rules), VALID: F.lit(False)})
 
 
 def split(rows: DataFrame, rules: Sequence[Rule], push_down: bool = True) -> Split:

@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedgate.functions.columns import all_of, named, sum_of
+from feedgate.functions.columns import all_of, built_once, named, sum_of
 
 
 @dataclass(frozen=True, eq=False)
@@ -64,17 +64,20 @@ def suite(*rules: Rule) -> tuple[Rule, ...]:
     return rules
 
 
-def passes(rules: Sequence[Rule]) -> Column:
+@built_once
+def passes(rules: Sequence[Rule], /) -> Column:
     """True if the row breaks no rule; never null."""
     return all_of(rule.holds for rule in rules).eqNullSafe(True)
 
 
-def reason_text(rules: Sequence[Rule]) -> Column:
+@built_once
+def reason_text(rules: Sequence[Rule], /) -> Column:
     """The names of the broken rules, joined with commas; empty for a valid row."""
     return F.concat_ws(",", *[F.when(rule.broken, rule.name) for rule in rules])
 
 
-def reason_list(rules: Sequence[Rule]) -> Column:
+@built_once
+def reason_list(rules: Sequence[Rule], /) -> Column:
     """The names of the broken rules as an array; empty for a valid row."""
     # Removing a filler stays inside whole-stage code generation, which dropping nulls from an array does not.
     filler = "\0"
@@ -82,6 +85,7 @@ def reason_list(rules: Sequence[Rule]) -> Column:
     return F.array_remove(names.cast("array<string>"), filler)
 
 
-def violation_count(rules: Sequence[Rule]) -> Column:
+@built_once
+def violation_count(rules: Sequence[Rule], /) -> Column:
     """How many rules the row breaks."""
     return sum_of(rule.broken.cast("int") for rule in rules)

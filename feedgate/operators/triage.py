@@ -20,7 +20,7 @@ def failures(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def reason_combinations(rows: DataFrame, rules: Sequence[Rule], key: str, time: str) -> DataFrame:
     """For each set of rules that fail together: its rows, their distinct non-null keys, and when it was seen."""
-    held = rows.where(~passes(rules))
+    held = failing(rows, rules)
     return held.groupBy(reason_text(rules).alias("reasons"), violation_count(rules).alias("n_rules")).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct(key).alias("n_keys"),
@@ -34,7 +34,7 @@ def top_failing_values(rows: DataFrame, rules: Sequence[Rule], raw: str, n: int)
     checks = as_rows(
         {"rule_name": rule.name, "raw_value": F.col(raw)[rule.column], "is_broken": rule.broken} for rule in rules
     )
-    broken = rows.where(~passes(rules)).select(checks).where("is_broken")
+    broken = failing(rows, rules).select(checks).where("is_broken")
     counts = broken.groupBy("rule_name", "raw_value").agg(F.count("*").alias("n_rows"))
     totals = counts.groupBy("rule_name").agg(F.sum("n_rows").alias("failed"))
     top = top_per_key(counts, ["rule_name"], [F.desc("n_rows"), F.asc_nulls_first("raw_value")], n)

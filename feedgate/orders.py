@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.functions.columns import named_or_null
+from feedgate.functions.columns import built_once, named_or_null
 from feedgate.functions.dates import day_of
 from feedgate.functions.money import is_finite
 from feedgate.operators import cleaning, marts, quarantine, rules
@@ -63,6 +63,7 @@ def typed(raw: DataFrame) -> DataFrame:
     return raw.transform(normalized).transform(cleaning.cast_columns, TYPES).transform(with_amounts)
 
 
+@built_once
 def standard_rules() -> tuple[Rule, ...]:
     """The rules that block a delivery and quarantine a row. None of them looks at the date."""
     return rules.suite(
