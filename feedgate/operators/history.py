@@ -1,4 +1,4 @@
-"""Follow each key through its states. A key may have any number of rows; see ``sequences``."""
+"""Follow each key through its states. A key may have any number of rows; ``keys_like`` is as in ``OrderedGroups``."""
 
 from __future__ import annotations
 
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from feedgate.operators.sequences import OrderedGroups
 
 
-def state_periods(rows: DataFrame, key: Sequence[str], state: str, order: Sequence[str]) -> DataFrame:
+def state_periods(
+    rows: DataFrame, key: Sequence[str], state: str, order: Sequence[str], keys_like: DataFrame | None = None
+) -> DataFrame:
     """A history table: one numbered ``version`` for each run of rows in the same state.
 
     ``order`` starts with the date from which a row is in force and ends with a unique row id. A period is valid from
@@ -18,22 +20,27 @@ def state_periods(rows: DataFrame, key: Sequence[str], state: str, order: Sequen
     """
     day, row_id = order[0], order[-1]
     opens = F.col("previous").isNull() | ~F.col(state).eqNullSafe(F.col("previous")[state])
-    numbered = _with_neighbours(rows, key, state, order).with_running_counts(version=opens.cast("int")).rows
     is_current = F.max(F.col("next").isNull())
-    periods = numbered.groupBy(*key, "version", state).agg(
-        F.count("*").alias("n_rows"),
-        F.max(F.when(opens, F.col(row_id))).alias(f"first_{row_id}"),
-        F.max(F.when(opens, F.col(day))).alias("valid_from"),
-        F.when(~is_current, F.max(F.col("next")[day])).alias("valid_to"),
-        is_current.alias("is_current"),
-    )
-    return periods.withColumn("version", F.col("version").cast("int"))
+
+    def periods(numbered: DataFrame) -> DataFrame:
+        return numbered.groupBy(*key, "version", state).agg(
+            F.count("*").alias("n_rows"),
+            F.max(F.when(opens, F.col(row_id))).alias(f"first_{row_id}"),
+            F.max(F.when(opens, F.col(day))).alias("valid_from"),
+            F.when(~is_current, F.max(F.col("next")[day])).alias("valid_to"),
+            is_current.alias("is_current"),
+        )
+
+    groups = _with_neighbours(rows, key, state, order, keys_like).with_running_counts(version=opens.cast("int"))
+    return groups.per_group(periods).withColumn("version", F.col("version").cast("int"))
 
 
-def state_transitions(rows: DataFrame, key: Sequence[str], state: str, order: Sequence[str]) -> DataFrame:
+def state_transitions(
+    rows: DataFrame, key: Sequence[str], state: str, order: Sequence[str], keys_like: DataFrame | None = None
+) -> DataFrame:
     """For each change from one state to another: how often it happens, to how many keys, and after how many days."""
     day, previous = order[0], F.col("previous")
-    changes = _with_neighbours(rows, key, state, order).rows.where(previous[state] != F.col(state))
+    changes = _with_neighbours(rows, key, state, order, keys_like).rows.where(previous[state] != F.col(state))
     return changes.groupBy(previous[state].alias(f"from_{state}"), F.col(state).alias(f"to_{state}")).agg(
         F.count("*").alias("transitions"),
         F.count_distinct(*key).alias("n_keys"),
@@ -41,5 +48,7 @@ def state_transitions(rows: DataFrame, key: Sequence[str], state: str, order: Se
     )
 
 
-def _with_neighbours(rows: DataFrame, key: Sequence[str], state: str, order: Sequence[str]) -> OrderedGroups:
-    return OrderedGroups.of(rows.select(*key, state, *order), key, order).with_neighbours(state, order[0])
+def _with_neighbours(
+    rows: DataFrame, key: Sequence[str], state: str, order: Sequence[str], keys_like: DataFrame | None
+) -> OrderedGroups:
+    return OrderedGroups.of(rows.select(*key, state, *order), key, order, keys_like).with_neighbours(state, order[0])

@@ -35,6 +35,8 @@ def lookup(
     if not hot:
         return rows.join(table, list(on), how)
     salts = min(_MAX_SALTS, _MIN_SALTS + hot.hottest_rows // _ROWS_PER_SALT)
-    salt = F.when(hot.matches, F.pmod(F.hash(*map(named, rows.columns)), F.lit(salts))).otherwise(0)
+    # Unlike a random number, this gives a row the same salt when its task is run again after a failure.
+    lot = F.hash(F.spark_partition_id(), *map(named, rows.columns))
+    salt = F.when(hot.matches, F.pmod(lot, F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot.matches, salts - 1).otherwise(0)))
     return rows.withColumn("_salt", salt).join(table.withColumn("_salt", every_salt), [*on, "_salt"], how).drop("_salt")

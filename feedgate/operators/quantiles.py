@@ -43,7 +43,7 @@ def flag_top_share(rows: DataFrame, score: str, tie_breaker: str, share: Fractio
     safely_below = max(0.0, 1 - 2 * float(share) - 4 / _SKETCH_ACCURACY)
     total, floor = rows.agg(F.count("*"), F.percentile_approx(score, safely_below, _SKETCH_ACCURACY)).first()
     standing = F.struct((-F.col(score)).alias("score"), F.col(tie_breaker).alias("tie_breaker"))
-    contenders = rows.where(F.col(score) >= floor).select(standing.alias("standing"))
-    ranked = OrderedGroups.of(contenders, [], ["standing"]).with_running_counts(place=F.lit(1)).rows
+    contenders = rows.where(F.col(score) >= floor).select(F.lit(0).alias("group"), standing.alias("standing"))
+    ranked = OrderedGroups.of(contenders, ["group"], ["standing"]).with_running_counts(place=F.lit(1)).rows
     last_flagged = ranked.where(F.col("place") == math.ceil(total * share)).select("standing").scalar()
     return rows.withColumn("flagged", standing <= last_flagged)

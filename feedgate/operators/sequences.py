@@ -1,25 +1,24 @@
 """Ordered windows over groups of any size.
 
-A plain window sends a whole group to one task. ``OrderedGroups`` cuts the few groups that are too large for that
-into consecutive slices, runs the window on each slice, and hands every slice a one-row summary of those before it.
-A sample chooses the cuts, which affects only the balance of the work: results are exact wherever the cuts fall.
+A plain window sends a whole group to one task. ``OrderedGroups`` leaves ordinary groups to it, and range-partitions
+the few hot ones into consecutive slices. The window runs on each slice, and every slice is handed a one-row summary of
+its neighbours. Results are exact whichever groups count as hot and wherever the cuts fall.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from feedgate.operators import skew
 from feedgate.operators.joins import join_null_safe
 from feedgate.sources.workspace import materialize
 
-MIN_SLICE_ROWS = 100_000
-# Bounds the sample, the cuts and the summaries, and with them everything that is broadcast here.
+# A summary is per hot key and slice, so at most this many plus ``skew.MAX_HOT_KEYS`` are ever broadcast.
 MAX_SLICES = 16_384
-_SAMPLES_PER_SLICE = 16
 _SLICE = "_slice"
 
 
@@ -27,96 +26,84 @@ _SLICE = "_slice"
 class OrderedGroups:
     """Rows grouped by ``key`` and sorted ascending, nulls first, by ``order``, which is unique within a group."""
 
-    frame: DataFrame
     key: Sequence[str]
     order: Sequence[str]
-    sliced: bool
+    ordinary: DataFrame
+    hot: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Prepare ``rows``. They are written to scratch space, so pass only the columns that are needed."""
-        rows = materialize(rows)
-        total = rows.count()
-        slice_rows = max(MIN_SLICE_ROWS, total // MAX_SLICES + 1)
-        if total > slice_rows:
-            group, position = F.xxhash64(F.lit(0), *key), F.struct(*order)
-            cuts = materialize(_cuts(rows, group, position, slice_rows))
-            most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-            if most_cuts:
-                located = rows.withColumn("_group", group).join(F.broadcast(cuts), "_group", "left")
-                return cls(_with_slice(located, position, most_cuts).drop("_group", "_cuts"), key, order, True)
-        return cls(rows, key, order, False)
+    def of(
+        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], keys_like: DataFrame | None = None
+    ) -> OrderedGroups:
+        """Prepare ``rows``, which should have only the columns that are needed.
+
+        They are written to scratch space to look for hot keys in, unless ``keys_like`` is a cheap table to do that in.
+        """
+        if keys_like is None:
+            rows = keys_like = materialize(rows)
+        sliced = None
+        if hot := skew.find_hot_keys(keys_like, key):
+            slices = min(MAX_SLICES, hot.all_rows // skew.HOT_KEY_ROWS + 1)
+            in_ranges = rows.where(hot.matches).repartitionByRange(slices, *key, *order)
+            # Written down, because every run of a range partitioning may cut in other places.
+            sliced = materialize(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
+            rows = rows.where(~hot.matches)
+        # An ordinary group is one slice. Naming it by a hash lets the sort compare numbers instead of texts.
+        return cls(key, order, rows.repartition(*key).withColumn(_SLICE, F.xxhash64(*key)), sliced)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.frame.drop(_SLICE)
+        return self.per_group(lambda rows: rows)
+
+    def per_group(self, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``summarise(rows)`` for a step that treats each group alone. Ordinary groups are not shuffled again."""
+        ordinary = summarise(self.ordinary.drop(_SLICE))
+        return ordinary if self.hot is None else ordinary.unionByName(summarise(self.hot.drop(_SLICE)))
 
     def with_neighbours(self, *columns: str) -> OrderedGroups:
         """Add ``previous`` and ``next``: structs of the given columns in the adjacent rows, null at a group's ends."""
-        values, in_order = F.struct(*columns), self._slice().orderBy(*self.order)
-        frame = self.frame.withColumns({"previous": F.lag(values).over(in_order), "next": F.lead(values).over(in_order)})
-        if not self.sliced:
-            return replace(self, frame=frame)
+        values, in_order = F.struct(*columns), self._within_slice()
+        neighbours = {"previous": F.lag(values).over(in_order), "next": F.lead(values).over(in_order)}
+        if self.hot is None:
+            return replace(self, ordinary=self.ordinary.withColumns(neighbours))
 
-        position, across = F.struct(*self.order), self._group().orderBy(_SLICE)
+        position, across = F.struct(*self.order), self._across_slices()
         ends = self._per_slice(F.max_by(values, position).alias("_before"), F.min_by(values, position).alias("_after"))
         carried = ends.withColumns({"_before": F.lag("_before").over(across), "_after": F.lead("_after").over(across)})
-        frame = self._hand_over(frame, carried).withColumns(
-            {"previous": F.coalesce("previous", "_before"), "next": F.coalesce("next", "_after")}
-        )
-        return replace(self, frame=frame.drop("_before", "_after"))
+        completed = {"previous": F.coalesce("previous", "_before"), "next": F.coalesce("next", "_after")}
+        return self._with(neighbours, carried, completed)
 
     def with_running_counts(self, **counts: Column) -> OrderedGroups:
         """For each non-null count add ``<name>``, its sum up to and including the row, and ``<name>_total``."""
-        in_order = self._slice().orderBy(*self.order)
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        running = {name: F.sum(count).over(so_far) for name, count in counts.items()}
-        if not self.sliced:
-            whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            totals = {f"{name}_total": F.sum(count).over(whole) for name, count in counts.items()}
-            return replace(self, frame=self.frame.withColumns(running | totals))
-
-        earlier = self._group().orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        sums = {name: F.sum(count).over(so_far) for name, count in counts.items()}
+        sums |= {f"{name}_total": F.sum(count).over(whole) for name, count in counts.items()}
+        if self.hot is None:
+            return replace(self, ordinary=self.ordinary.withColumns(sums))
+
+        earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
         carried = self._per_slice(*[F.sum(count).alias(name) for name, count in counts.items()]).select(
             *self.key,
             _SLICE,
-            F.struct(*[F.sum(name).over(earlier).alias(name) for name in counts]).alias("_carried"),
-            F.struct(*[F.sum(name).over(self._group()).alias(name) for name in counts]).alias("_totals"),
+            *[F.sum(name).over(earlier).alias(f"_{name}_before") for name in counts],
+            *[F.sum(name).over(Window.partitionBy(*self.key)).alias(f"_{name}_overall") for name in counts],
         )
-        own_totals = {f"{name}_total": F.sum(count).over(self._slice()) for name, count in counts.items()}
-        frame = self._hand_over(self.frame.withColumns(running | own_totals), carried).withColumns(
-            {name: F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0)) for name in counts}
-            | {f"{name}_total": F.coalesce(f"_totals.{name}", f"{name}_total") for name in counts}
-        )
-        return replace(self, frame=frame.drop("_carried", "_totals"))
+        completed = {name: F.col(name) + F.zeroifnull(f"_{name}_before") for name in counts}
+        return self._with(sums, carried, completed | {f"{name}_total": F.col(f"_{name}_overall") for name in counts})
 
-    def _group(self) -> WindowSpec:
-        return Window.partitionBy(*self.key)
+    def _within_slice(self) -> WindowSpec:
+        return Window.partitionBy(_SLICE, *self.key).orderBy(*self.order)
 
-    def _slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.key, _SLICE) if self.sliced else self._group()
+    def _across_slices(self) -> WindowSpec:
+        return Window.partitionBy(*self.key).orderBy(_SLICE)
 
     def _per_slice(self, *aggregates: Column) -> DataFrame:
-        return self.frame.where(F.col(_SLICE).isNotNull()).groupBy(*self.key, _SLICE).agg(*aggregates)
-
-    def _hand_over(self, frame: DataFrame, per_slice: DataFrame) -> DataFrame:
-        return join_null_safe(frame, F.broadcast(per_slice), [*self.key, _SLICE], "left")
-
-
-def _cuts(rows: DataFrame, group: Column, position: Column, slice_rows: int) -> DataFrame:
-    """The sorted positions at which to cut each group that fills a slice. Smaller groups get no row."""
-    every = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(group.alias("_group"), position.alias("_position")).sample(every / slice_rows, seed=0)
-    place = F.row_number().over(Window.partitionBy("_group").orderBy("_position"))
-    chosen = sample.withColumn("_place", place).where(F.col("_place") % every == 0)
-    return chosen.groupBy("_group").agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
-
+        return self.hot.groupBy(_SLICE, *self.key).agg(*aggregates)
 
-def _with_slice(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
-    """Count the cuts before each row by binary search. Rows of groups without cuts get null."""
-    rows = rows.withColumn(_SLICE, F.when(F.col("_cuts").isNotNull(), 0))
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col(_SLICE) + (1 << bit)
-        rows = rows.withColumn(_SLICE, F.when(F.get("_cuts", further - 1) < position, further).otherwise(F.col(_SLICE)))
-    return rows
+    def _with(self, windowed: dict[str, Column], carried: DataFrame, completed: dict[str, Column]) -> OrderedGroups:
+        """Add the ``windowed`` columns, and for hot groups complete them with what is ``carried`` to each slice."""
+        local = self.hot.withColumns(windowed)
+        hot = join_null_safe(local, F.broadcast(carried), [_SLICE, *self.key], "left").withColumns(completed)
+        return replace(self, ordinary=self.ordinary.withColumns(windowed), hot=hot.select(local.columns))

@@ -29,7 +29,7 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
     Chance decides only how work is balanced. Operators give the same result whichever keys they treat as hot.
     """
     # The cast makes a key hash alike in another table that holds it as a wider or narrower type.
-    digest = F.xxhash64(F.lit(0), *[F.col(name).try_cast(rows.schema[name].dataType) for name in key])
+    digest = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in key])
     share = min(1.0, _SAMPLES_PER_HOT_KEY / HOT_KEY_ROWS)
     counts = rows.select(*key).sample(share, seed=0).groupBy(digest).agg(F.ceil(F.count("*") / share).alias("n_rows"))
     hot = dict(counts.where(F.col("n_rows") >= HOT_KEY_ROWS).orderBy(F.desc("n_rows")).limit(MAX_HOT_KEYS).collect())

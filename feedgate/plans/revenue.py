@@ -54,5 +54,6 @@ def revenue_as_known_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_status_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the statuses that each order passed through, with the dates between which each was in force."""
-    periods = state_periods(orders.valid(feeds.landed(spark, data_dir)), orders.KEY, "status", orders.BY_ARRIVAL)
+    feed = feeds.landed(spark, data_dir)
+    periods = state_periods(orders.valid(feed), orders.KEY, "status", orders.BY_ARRIVAL, orders.normalized(feed))
     return store(periods, f"{output_folder(spark, root)}/status_history")
