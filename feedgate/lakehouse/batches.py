@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from feedgate import orders
 from feedgate.functions.money import revenue_sum
+from feedgate.lakehouse.layout import BatchLayout
 from feedgate.operators.dedupe import keep_latest
 from feedgate.sources.inputs import literal_rows
-from feedgate.sources.tables import StoredTable, partition_values
+from feedgate.sources.tables import StoredTable, small_partitions
 from feedgate.sources.workspace import together
 
 LAYERS = ("bronze", "quarantine", "silver", "gold")
@@ -33,27 +34,24 @@ class BatchLayers:
         self.tables = {layer: StoredTable(spark, f"{root}/{layer}", "batch_id") for layer in LAYERS}
         self._ledger = StoredTable(spark, f"{root}/ledger")
 
-    def load(self, feed: DataFrame, run: int = 1, land_only: bool = False) -> None:
+    def load(self, feed: DataFrame, run: int = 1, finish: Sequence[int] | None = None) -> None:
         """Store the batches of ``feed``, each replacing all that is stored under its id. Others are left alone.
 
-        With ``land_only`` the load stops after bronze and quarantine, for ``resume`` to finish.
+        If ``finish`` lists some of them, the others get only bronze and quarantine, for ``resume`` to complete.
         """
-        batches = partition_values(feed, "batch_id")
+        layout = BatchLayout.of(feed)
         if self._ledger.exists():
-            self._record(batches, "reopened", run)
-        self._land(feed, batches, run)
-        if not land_only:
-            self._refine(feed, batches, run)
+            self._record(layout.ids, "reopened", run)
+        self._write(feed, layout, run, to_land=layout.ids, to_finish=layout.ids if finish is None else finish)
 
     def resume(self, feed: DataFrame, run: int) -> list[int]:
         """Do what the ledger says is left to do for the batches of ``feed``. Returns those that were unfinished."""
-        stages = feed.select("batch_id").distinct().join(self.progress(), "batch_id", "left")
-        unfinished = dict(stages.where(~F.col("stage").eqNullSafe("complete")).select("batch_id", "stage").collect())
-        if not_landed := [batch for batch, stage in unfinished.items() if stage != "landed"]:
-            self._land(feed.where(F.col("batch_id").isin(not_landed)), not_landed, run)
+        layout, stages = BatchLayout.of(feed), dict(self.progress().select("batch_id", "stage").collect())
+        unfinished = [batch for batch in layout.ids if stages.get(batch) != "complete"]
         if unfinished:
-            self._refine(feed.where(F.col("batch_id").isin(*unfinished)), list(unfinished), run)
-        return sorted(unfinished)
+            not_landed = [batch for batch in unfinished if stages.get(batch) != "landed"]
+            self._write(feed, layout, run, to_land=not_landed, to_finish=unfinished)
+        return unfinished
 
     def progress(self) -> DataFrame:
         """Each batch's current ``stage`` and the ``run`` that reached it."""
@@ -71,21 +69,40 @@ class BatchLayers:
         per_batch = stacked.groupBy("batch_id").agg(*[F.max(name).alias(name) for name in stacked.columns[1:]])
         return per_batch.fillna(0, [f"{layer}_rows" for layer in LAYERS])
 
-    def _land(self, feed: DataFrame, batches: Sequence[int], run: int) -> None:
+    def _write(
+        self, feed: DataFrame, layout: BatchLayout, run: int, to_land: Sequence[int], to_finish: Sequence[int]
+    ) -> None:
+        def rows_of(batches: Sequence[int]) -> DataFrame:
+            return feed if set(batches) == set(layout.ids) else feed.where(F.col("batch_id").isin(*batches))
+
         together(
             self.spark,
-            lambda: self.tables["bronze"].replace_partitions(feed, batches),
-            lambda: self.tables["quarantine"].replace_partitions(orders.quarantined(feed), batches),
+            lambda: self._land(rows_of(to_land), to_land, layout, run),
+            lambda: self._refine(rows_of(to_finish), to_finish, layout),
         )
-        self._record(batches, "landed", run)
-
-    def _refine(self, feed: DataFrame, batches: Sequence[int], run: int) -> None:
-        silver, gold = self.tables["silver"], self.tables["gold"]
-        silver.replace_partitions(orders.silver(feed, within=["batch_id"]), batches)
-        gold.replace_partitions(orders.gold(silver.read(batches), within=["batch_id"]), batches)
-        self._record(batches, "complete", run)
+        self._record(to_finish, "complete", run)
+
+    def _land(self, feed: DataFrame, batches: Sequence[int], layout: BatchLayout, run: int) -> None:
+        bronze, quarantine = self.tables["bronze"], self.tables["quarantine"]
+        if batches or not bronze.exists():
+            together(
+                self.spark,
+                lambda: bronze.replace_partitions(layout.gather_if_needed(feed), batches),
+                lambda: quarantine.replace_partitions(layout.gather_if_needed(orders.quarantined(feed)), batches),
+            )
+            self._record(batches, "landed", run)
+
+    def _refine(self, feed: DataFrame, batches: Sequence[int], layout: BatchLayout) -> None:
+        if layout.is_small:
+            # With each batch whole in one task, deduplicating and writing share a single shuffle.
+            latest = orders.silver(layout.gather(feed), within=["batch_id"])
+        else:
+            latest = layout.gather(orders.silver(feed, within=["batch_id"]))
+        self.tables["silver"].replace_partitions(latest, batches)
+        mart = orders.gold(self.tables["silver"].read(batches), within=["batch_id"])
+        self.tables["gold"].replace_partitions(small_partitions(mart, "batch_id"), batches)
 
     def _record(self, batches: Sequence[int], stage: str, run: int) -> None:
         entry = self._ledger.version().number + 1
         rows = literal_rows(self.spark, [(batch, stage, run, entry) for batch in batches], _LEDGER)
-        self._ledger.append_once(rows, f"entry-{entry}")
+        self._ledger.append_once(rows.coalesce(1), f"entry-{entry}")

@@ -12,8 +12,8 @@ from feedgate import orders
 from feedgate.functions.dates import week_of
 from feedgate.operators.joins import join_null_safe
 from feedgate.sources.inputs import literal_rows
-from feedgate.sources.tables import StoredTable, partition_values
-from feedgate.sources.workspace import materialize, together
+from feedgate.sources.tables import StoredTable, partition_values, small_partitions
+from feedgate.sources.workspace import materialize, scratch_folder, together
 
 
 class LiveOrders:
@@ -50,25 +50,29 @@ class LiveOrders:
         current, reflected = self.silver.version().number, self.gold.version().note.get("silver_version")
         note = {"silver_version": current}
         if reflected is None:
-            self.gold.replace(orders.gold(self.silver.read()), note)
+            self.gold.replace(_mart(self.silver.read()), note)
         elif reflected < current:
             noted = {day for n in range(reflected + 1, current + 1) for day in self.silver.version(n).note["days"]}
             days = [day and date.fromisoformat(day) for day in noted]
             wanted = literal_rows(self.spark, zip(days), "order_date date")
             affected = join_null_safe(self.silver.read(_weeks(days)), wanted, ["order_date"], "left_semi")
-            self.gold.replace_partitions(orders.gold(affected), days, note)
+            self.gold.replace_partitions(_mart(affected), days, note)
 
     def _upsert(self, incoming: DataFrame) -> None:
         if not self.silver.exists():
-            self.silver.replace(incoming)
+            self.silver.replace(incoming.hint("rebalance", "order_week"))
             return
-        changes = materialize(_later_than_stored(materialize(incoming), self.silver.read()))
-        left_day = F.when(F.col("replaced").isNull(), F.col("order_date")).otherwise(F.col("replaced.order_date"))
-        days = partition_values(changes.select(F.explode(F.array("order_date", left_day)).alias("day")), "day")
-        if days:
-            unchanged = self.silver.read(_weeks(days)).join(changes, "order_id", "left_anti")
-            note = {"days": [day and day.isoformat() for day in days]}
-            self.silver.replace_partitions(unchanged.unionByName(changes.drop("replaced")), _weeks(days), note)
+        with scratch_folder(self.spark) as scratch:
+            changes = materialize(_later_than_stored(materialize(incoming, scratch), self.silver.read()), scratch)
+            left_day = F.when(F.col("replaced").isNull(), F.col("order_date")).otherwise(F.col("replaced.order_date"))
+            if days := partition_values(changes.select(F.explode(F.array("order_date", left_day)).alias("day")), "day"):
+                unchanged = self.silver.read(_weeks(days)).join(changes, "order_id", "left_anti")
+                weeks = unchanged.unionByName(changes.drop("replaced")).hint("rebalance", "order_week")
+                self.silver.replace_partitions(weeks, _weeks(days), {"days": [day and day.isoformat() for day in days]})
+
+
+def _mart(silver: DataFrame) -> DataFrame:
+    return small_partitions(orders.gold(silver), "order_date")
 
 
 def _later_than_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:

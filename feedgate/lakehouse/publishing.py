@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate import orders
+from feedgate.lakehouse.layout import BatchLayout
 from feedgate.operators.gate import run_gate
 from feedgate.sources.tables import StoredTable, partition_values
 from feedgate.sources.workspace import materialize, together
@@ -27,14 +28,19 @@ class Publisher:
         """
         self.staging.replace(orders.typed(feed))
         staged = self.staging.read()
-        verdicts = materialize(run_gate(staged, orders.standard_rules(), orders.KEY, by=["batch_id"]))
+        verdicts, layout = together(
+            self.spark,
+            lambda: materialize(run_gate(staged, orders.standard_rules(), orders.KEY, by=["batch_id"])),
+            lambda: BatchLayout.of(staged),
+        )
         passed = partition_values(verdicts.where("passed"), "batch_id")
+        faultless = layout.gather_if_needed(staged.where(F.col("batch_id").isin(passed)))
         if self.verdicts.exists():
             verdicts = self.verdicts.read().join(verdicts, "batch_id", "left_anti").unionByName(verdicts)
         together(
             self.spark,
             lambda: self.verdicts.replace(verdicts),
-            lambda: self.production.replace_partitions(staged.where(F.col("batch_id").isin(passed)), passed),
+            lambda: self.production.replace_partitions(faultless, passed),
         )
 
     def report(self) -> DataFrame:

@@ -49,10 +49,7 @@ def resume_stopped_load(
     """
     root, feed = output_folder(spark, root), feeds.landed(spark, data_dir)
     earlier, _ = feeds.cut_at(feed, stop_at)
-    is_early = F.col("batch_id").isin(partition_values(earlier, "batch_id"))
-    first_run = BatchLayers(spark, root)
-    first_run.load(feed.where(is_early), run=1)
-    first_run.load(feed.where(~is_early), run=1, land_only=True)
+    BatchLayers(spark, root).load(feed, run=1, finish=partition_values(earlier, "batch_id"))
 
     second_run = BatchLayers(spark, root)
     second_run.resume(feed, run=2)

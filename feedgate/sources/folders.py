@@ -51,6 +51,10 @@ class Folder:
             stream.close()
         self.rename(draft, name)
 
+    def create_folder(self, name: str) -> None:
+        """Add an empty folder."""
+        self._files.mkdirs(self._entry(name))
+
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not in use yet."""
         if self.has(new_name) or not self._files.rename(self._entry(name), self._entry(new_name)):

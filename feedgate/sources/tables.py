@@ -47,6 +47,7 @@ class StoredTable:
     """A Parquet table whose writes are atomic and safe to repeat.
 
     ``partition_by`` is needed only for writing. Partitions can be addressed by value if it is an integer or a date.
+    Each task writes a file for every partition that it has rows of, so gather scattered rows before writing them.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
@@ -125,8 +126,7 @@ class StoredTable:
         if not self.partition_by:
             rows.write.parquet(target)
             return {name: folder}
-        # Rebalancing gives a small partition one file and spreads a huge one over many tasks.
-        rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(target)
+        rows.write.partitionBy(self.partition_by).parquet(target)
         return {entry: f"{folder}/{entry}" for entry in Folder(self.spark, target).names() if "=" in entry}
 
     def _commit(self, before: Version, schema: StructType, folders: dict[str, str], note: dict | None) -> None:
@@ -153,6 +153,14 @@ def partition_values(rows: DataFrame, column: str) -> list[PartitionValue]:
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
+def small_partitions(rows: DataFrame, column: str) -> DataFrame:
+    """Lay out many partitions of a few rows each, such as a mart's, to be written as one file each by all cores.
+
+    Left alone, Spark sees few bytes and has a single task open one file after the other.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+
+
 def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Make ``rows`` the whole table at ``path``, and return them as read from there."""
     table = StoredTable(rows.sparkSession, path, partition_by)
