@@ -1,4 +1,7 @@
-"""What can be said about a valid row without labels: its own figures, and how it fits its order and its customer."""
+"""What can be said about a valid row without labels: its own figures, and how it fits its order and its customer.
+
+Sizes are base-2 logarithms, and a signal that cannot be worked out is null.
+"""
 
 from __future__ import annotations
 
@@ -9,45 +12,49 @@ from feedgate import orders
 from feedgate.functions.dates import day_of
 from feedgate.functions.money import finite_or_null
 from feedgate.operators.joins import lookup
-from feedgate.sources.workspace import materialize
 
 
-def row_signals(valid: DataFrame) -> DataFrame:
-    """One row per valid landed row. Sizes are base-2 logarithms, and a signal that cannot be worked out is null.
+def own_signals(valid: DataFrame) -> DataFrame:
+    """One narrow row per valid landed row.
 
     * ``lag``: how long after its date the row arrived; negative for a date in the future.
     * ``price``, ``units``: the unit price and the quantity.
     * ``amount_gap``: the amount against quantity times price.
-    * ``price_excess``, ``units_excess``: price and quantity against the least among the rows of the same order.
-    * ``order_agreement``, ``customer_agreement``: the share of the order's and the customer's rows in this currency.
     """
     days = F.datediff(day_of("received_at"), "order_date")
     expected = F.col("quantity") * F.col("unit_price")
-    own = materialize(
-        valid.select(
-            "row_id",
-            "sender",
-            "received_at",
-            *orders.IDS,
-            (F.array_position(F.lit(list(orders.CURRENCIES)), F.col("currency")) - 1).cast("int").alias("currency_no"),
-            (F.signum(days) * F.log2(F.abs(days) + 1)).alias("lag"),
-            _money_size(F.col("unit_price")).alias("price"),
-            F.log2("quantity").alias("units"),
-            (_money_size(F.col("amount")) - _money_size(expected)).alias("amount_gap"),
-        )
+    return valid.select(
+        "row_id",
+        "sender",
+        "received_at",
+        *orders.IDS,
+        "currency",
+        (F.signum(days) * F.log2(F.abs(days) + 1)).alias("lag"),
+        _money_size(F.col("unit_price")).alias("price"),
+        F.log2("quantity").alias("units"),
+        (_money_size(F.col("amount")) - _money_size(expected)).alias("amount_gap"),
     )
-    mix = F.array(*[F.count_if(F.col("currency_no") == n) / F.count("*") for n in range(len(orders.CURRENCIES))])
-    per_customer = own.groupBy("customer_id").agg(mix.alias("customer_mix"))
-    per_order = own.groupBy("order_id").agg(
+
+
+def in_context(rows: DataFrame, everyone: DataFrame) -> DataFrame:
+    """Compare some ``rows`` of ``own_signals`` with all of them, which are read several times and should be stored.
+
+    * ``price_excess``, ``units_excess``: price and quantity against the least among the rows of the same order.
+    * ``order_agreement``, ``customer_agreement``: the share of the order's and the customer's rows in this currency.
+    """
+    mix = F.array(*[F.count_if(F.col("currency") == code) / F.count("*") for code in orders.CURRENCIES])
+    own_currency = F.array_position(F.lit(list(orders.CURRENCIES)), F.col("currency")).cast("int") - 1
+    per_customer = everyone.groupBy("customer_id").agg(mix.alias("customer_mix"))
+    per_order = everyone.groupBy("order_id").agg(
         mix.alias("order_mix"), F.min("price").alias("least_price"), F.min("units").alias("least_units")
     )
-    in_context = lookup(lookup(own, per_customer, ["customer_id"]), per_order, ["order_id"], keys_like=own)
-    return in_context.select(
-        *own.drop("currency_no").columns,
+    with_customer = lookup(rows, per_customer, ["customer_id"], keys_like=everyone)
+    return lookup(with_customer, per_order, ["order_id"], keys_like=everyone).select(
+        *rows.columns,
         (F.col("price") - F.col("least_price")).alias("price_excess"),
         (F.col("units") - F.col("least_units")).alias("units_excess"),
-        F.get("order_mix", "currency_no").alias("order_agreement"),
-        F.get("customer_mix", "currency_no").alias("customer_agreement"),
+        F.get("order_mix", own_currency).alias("order_agreement"),
+        F.get("customer_mix", own_currency).alias("customer_agreement"),
     )
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from feedgate import orders
 from feedgate.functions.columns import cells_of, sum_of
-from feedgate.functions.text import shape, stripped
 from feedgate.sources.workspace import materialize
 
 _BIN_WIDTHS = {
@@ -32,9 +31,9 @@ _BINS = 256
 
 
 def unusualness(signals: DataFrame) -> DataFrame:
-    """``row_id`` and a finite ``score`` for each row of ``row_signals``; 0 if every trait is the commonest."""
+    """``row_id`` and a finite ``score`` for each row of ``signals.in_context``; 0 if every trait is the commonest."""
     bins = {name: _bin(name, width) for name, width in _BIN_WIDTHS.items()}
-    bins |= {f"{name}_format": F.pmod(F.hash(shape(stripped(F.col(name)))), F.lit(_BINS)) for name in orders.IDS}
+    bins |= {f"{name}_initial": F.ascii(F.upper(name)) % _BINS for name in orders.IDS}
     binned = materialize(signals.select("row_id", *[place.alias(trait) for trait, place in bins.items()]))
 
     histograms = defaultdict(dict)

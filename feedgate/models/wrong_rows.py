@@ -1,18 +1,20 @@
 """Learn from hand audits which rows are wrong although they pass every rule.
 
-The model is a logistic regression over yes-or-no questions about ``row_signals``. Its optimum is unique, so it does
-not depend on the order or partitioning of the audits, and each weight can be read as the effect of one question.
+The model is a logistic regression over yes-or-no questions about a row's signals. Its optimum is unique, so it does
+not depend on the order or partitioning of the audits, and it is kept as a table that people can read: one weight for
+each question.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgate.sources.inputs import literal_rows
+from feedgate.sources.workspace import materialize
+
 # Each signal is asked whether it is missing and whether it is above each of these values.
 _THRESHOLDS = {
     "lag": (-0.5, 2, 5, 7, 10),
@@ -25,9 +27,12 @@ _THRESHOLDS = {
     "customer_agreement": (0.1, 0.15, 0.25, 0.5),
 }
 _SENDER_SLOTS = 32
-_SHRINKAGE = 1.0
+# Each question starts with this many imagined audits of its own, half of them wrong. They pull its weight towards
+# zero, which keeps the fit finite with one-sided audits or none (a log-F prior; Greenland and Mansournia, 2015).
+_PRIOR_AUDITS = 2.0
 
 QUESTIONS = (
+    "true",
     *[f"{signal} > {limit}" for signal, limits in _THRESHOLDS.items() for limit in limits],
     *[f"{signal} IS NULL" for signal in _THRESHOLDS],
     "order_id NOT RLIKE '[0-9]'",
@@ -38,32 +43,27 @@ QUESTIONS = (
 )
 
 
-def train(signals: DataFrame, audits: DataFrame, folder: str) -> str:
-    """Fit the rows that have a non-null ``is_wrong`` in ``audits``, save the model in ``folder``, return its path."""
-    audited = signals.join(audits.dropna(subset=["is_wrong"]), "row_id")
-    answers = audited.groupBy(_answers().alias("answers"), F.col("is_wrong").cast("double").alias("label"))
-    # Half an observation of each label is the prior. It keeps the fit finite with one-sided audits or none.
-    prior = signals.sparkSession.range(2, numPartitions=1).select(
-        F.array_repeat(F.lit(0.0), len(QUESTIONS)), F.col("id").cast("double"), F.lit(0.5)
-    )
-    examples = answers.agg(F.count("*").cast("double").alias("weight")).union(prior)
-    examples = examples.withColumn("features", array_to_vector(F.col("answers"))).drop("answers").persist()
-    try:
-        penalty = _SHRINKAGE / examples.agg(F.sum("weight")).first()[0]
-        model = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False).fit(examples)
-    finally:
-        examples.unpersist()
-    path = f"{folder}/model-{uuid.uuid4().hex}"
-    model.save(path)
-    return path
-
+def train(audited: DataFrame) -> DataFrame:
+    """Fit signals that have a non-null ``is_wrong``, and return the ``weight`` of each ``question`` in log odds.
 
-def score(signals: DataFrame, model_path: str) -> DataFrame:
-    """``row_id`` and ``p_wrong``, the stored model's estimate of the chance that the row is wrong."""
-    features = signals.select("row_id", array_to_vector(_answers()).alias("features"))
-    scored = LogisticRegressionModel.load(model_path).transform(features)
-    return scored.select("row_id", vector_to_array(F.col("probability"))[1].alias("p_wrong"))
+    Rows with the same answers are counted first, so the passes of the fit run over far fewer rows than were audited.
+    """
+    spark = audited.sparkSession
+    answers = F.array(*[F.expr(f"({question}) IS TRUE") for question in QUESTIONS]).alias("answers")
+    seen = audited.select(answers, F.col("is_wrong").cast("double")).groupBy("answers")
+    examples = seen.agg(F.avg("is_wrong").alias("label"), F.count("*").cast("double").alias("audits"))
+    prior = [([question == other for other in QUESTIONS], 0.5, _PRIOR_AUDITS) for question in QUESTIONS]
+    examples = materialize(examples.union(literal_rows(spark, prior, examples.schema).coalesce(1)))
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="audits", fitIntercept=False, tol=1e-3)
+    fitted = regression.fit(examples.withColumn("features", array_to_vector(F.col("answers").cast("array<double>"))))
+    weights = zip(QUESTIONS, fitted.coefficients.toArray().tolist(), strict=True)
+    return literal_rows(spark, weights, "question string, weight double").coalesce(1)
 
 
-def _answers() -> Column:
-    return F.array(*[F.expr(f"if({question}, 1D, 0D)") for question in QUESTIONS])
+def score(signals: DataFrame, model: DataFrame) -> DataFrame:
+    """``row_id`` and ``p_wrong``: the chance that the row is wrong, by the weights that ``train`` returned."""
+    weights = dict(model.select("question", "weight").take(len(QUESTIONS) + 1))
+    if weights.keys() != set(QUESTIONS):
+        raise ValueError("The model was trained on other questions; train it again.")
+    log_odds = F.expr(" + ".join(f"if({question}, double('{weights[question]}'), 0D)" for question in QUESTIONS))
+    return signals.select("row_id", (1 / (1 + F.exp(-log_odds))).alias("p_wrong"))

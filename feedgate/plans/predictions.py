@@ -13,28 +13,31 @@ from feedgate.functions.text import shape
 from feedgate.models import wrong_rows
 from feedgate.models.causes import explain_failures
 from feedgate.models.imputation import predict_category
-from feedgate.models.signals import row_signals
+from feedgate.models.signals import in_context, own_signals
 from feedgate.models.unusual_rows import unusualness
 from feedgate.models.volume import forecast_volume
 from feedgate.operators.quantiles import flag_top_share
 from feedgate.plans import feeds
 from feedgate.sources.inputs import read_table
-from feedgate.sources.workspace import output_folder
+from feedgate.sources.tables import store
+from feedgate.sources.workspace import materialize, output_folder
 
 
 def predict_wrong_rows(
     spark: SparkSession, data_dir: str, root: str | None = None, cut: str = "2025-03-17"
 ) -> DataFrame:
     """Train and store a model on the audits from before ``cut``, and give each later valid row its chance of error."""
-    earlier, later = feeds.cut_at(row_signals(orders.valid(feeds.landed(spark, data_dir))), cut)
-    model_path = wrong_rows.train(earlier, read_table(spark, data_dir, "row_audits"), output_folder(spark, root))
-    return wrong_rows.score(later, model_path)
+    signals = _signals(spark, data_dir)
+    earlier, later = feeds.cut_at(signals, cut)
+    audits = read_table(spark, data_dir, "row_audits", "row_id bigint, is_wrong boolean").dropna()
+    weights = wrong_rows.train(in_context(earlier.join(audits, "row_id"), signals))
+    return wrong_rows.score(in_context(later, signals), store(weights, f"{output_folder(spark, root)}/wrong_row_model"))
 
 
 def score_unusual_rows(spark: SparkSession, data_dir: str, share: Fraction = Fraction(2, 100)) -> DataFrame:
     """Score every valid row for how unusual it is, without labels, and flag the top ``share`` for a closer look."""
-    scores = unusualness(row_signals(orders.valid(feeds.landed(spark, data_dir))))
-    return flag_top_share(scores, "score", "row_id", share)
+    signals = _signals(spark, data_dir)
+    return flag_top_share(unusualness(in_context(signals, signals)), "score", "row_id", share)
 
 
 def forecast_feed_volume(
@@ -61,7 +64,12 @@ def explain_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
         "sender and day": F.concat_ws(" on ", "sender", "arrival_day"),
         "quantity": F.trim(raw["quantity"]),
         **{name: F.col(name) for name in orders.CODES},
-        **{f"format of {name}": shape(F.trim(raw[name])) for name in [*orders.IDS, *orders.TYPES]},
+        **{name: F.when(F.col(name) == "", "").when(F.col(name).isNotNull(), "given") for name in orders.IDS},
+        **{f"format of {name}": shape(F.trim(raw[name])) for name in ["unit_price", "amount"]},
     }
     rows = orders.checked(orders.with_raw(feeds.by_day(spark, data_dir)))
     return explain_failures(rows, ~F.col("is_valid"), subjects, locate_by="sender and day")
+
+
+def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(own_signals(orders.valid(feeds.landed(spark, data_dir))))
