@@ -15,10 +15,6 @@ SELECT column_name, count(cell) AS filled_cells, (SELECT count(*) FROM records)
        count(DISTINCT file_id) FILTER (WHERE cell IS NOT NULL) AS filled_files
 FROM stored GROUP BY column_name"""
 
-STREAM_DROP_RESENDS = f"""
-SELECT sender, received_at::DATE AS arrival_day, {FIELDS}, first(row_id ORDER BY received_at, row_id) AS row_id
-FROM order_feed GROUP BY ALL"""
-
 STREAM_QUARANTINE = f"""
 SELECT row_id, {FIELDS}, CASE WHEN is_valid THEN 'clean' ELSE 'quarantine' END AS sink, reasons FROM {CHECKED}"""
 

@@ -20,8 +20,6 @@ class StreamJob(ABC):
     keyed by that number, so each row takes effect exactly once, also if the stop came between two writes.
     """
 
-    #: True if ``transform`` uses Spark's state store. Its output is then computed once, in full, before ``store``.
-    stateful = False
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, root: str):
@@ -43,7 +41,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. ``trigger`` goes to Spark; without one the job stops when it has caught up."""
-        writer = self.transform(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._handle)
+        writer = self.transform(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
         writer = writer.option("checkpointLocation", f"{self.root}/_checkpoint")
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
@@ -55,24 +53,19 @@ class StreamJob(ABC):
         """One of the job's tables."""
         return StoredTable(self.spark, f"{self.root}/{name}")
 
-    def append(self, name: str, rows: DataFrame, epoch: int) -> None:
-        """Add an epoch's rows to a table, unless that was done before a stop."""
-        self.table(name).append_once(rows, f"epoch-{epoch}")
+    def append(self, name: str, rows: DataFrame, epoch: int) -> bool:
+        """Add an epoch's rows to a table, unless that was done before a stop. Returns whether they were added."""
+        return self.table(name).append_once(rows, f"epoch-{epoch}")
 
-    def update(self, name: str, rows: DataFrame, epoch: int) -> None:
-        """Add an epoch's changed rows to a table that ``latest`` reads."""
-        self.append(name, rows.withColumn("epoch", F.lit(epoch).cast("bigint")), epoch)
+    def update(self, name: str, rows: DataFrame, epoch: int) -> bool:
+        """Add an epoch's changed rows, marked with their ``epoch``, to a table that ``latest`` reads."""
+        return self.append(name, rows.withColumn("epoch", F.lit(epoch).cast("bigint")), epoch)
 
     def latest(self, name: str, key: Sequence[str]) -> DataFrame:
         """The most recent ``update`` of each key."""
         return keep_latest(self.table(name).read(), key, ["epoch"]).drop("epoch")
 
-    def _handle(self, increment: DataFrame, epoch: int) -> None:
-        if not self.stateful:
-            self.store(increment, epoch)
-            return
-        try:
-            increment.persist().count()
-            self.store(increment, epoch)
-        finally:
-            increment.unpersist()
+
+def drain(increment: DataFrame) -> None:
+    """Compute an increment that is stored already. Spark saves the state of a query only as its output is read."""
+    increment.write.format("noop").mode("append").save()

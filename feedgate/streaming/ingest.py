@@ -14,7 +14,7 @@ from feedgate.operators.csv_records import by_header
 from feedgate.sources.archive import file_id_of
 from feedgate.sources.csv_files import read_pieces
 from feedgate.sources.inputs import literal_rows
-from feedgate.streaming.base import StreamJob
+from feedgate.streaming.base import StreamJob, drain
 
 # Beyond this many columns in one increment, the files have no real headers.
 MAX_COLUMNS = 5_000
@@ -23,9 +23,10 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 _FILL_SCHEMA = "column_name string, filled_cells bigint, null_cells bigint, filled_files bigint"
 
 
-def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
+def watch_folder(spark: SparkSession, folder: str, files_per_increment: int = 50_000) -> DataFrame:
     """A stream of the ``path`` of each file that lands in a folder. The files are not opened."""
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", True)
+    reader = spark.readStream.format("binaryFile")
+    reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_increment)
     return reader.schema(_FILE_SCHEMA).load(folder).select("path")
 
 
@@ -33,7 +34,7 @@ class FileIngestion(StreamJob):
     """Append the records of the CSV files from ``watch_folder`` to ``bronze``, each file by its own header.
 
     Header names are trimmed and lower-cased, and a new name becomes a new column. Rows carry their ``file``, and its
-    ``file_id`` if it lies in a ``file_id=<id>`` folder; a header name that is one of those gets an underscore added.
+    ``file_id`` if its path holds ``file_id=<id>``; a header name that is one of those gets an underscore added.
     """
 
     def store(self, increment: DataFrame, epoch: int) -> None:
@@ -85,7 +86,6 @@ class ResendFilter(StreamJob):
     The stream must be in order of arrival, give or take a day. Days before that are dropped from the state.
     """
 
-    stateful = True
     output_mode = "update"
 
     def transform(self, feed: DataFrame) -> DataFrame:
@@ -98,16 +98,17 @@ class ResendFilter(StreamJob):
             .withWatermark("day_start", "2 days")
             .groupBy("day_start", *copies)
             .agg(
-                F.min(F.struct("received_at", "row_id", "batch_id")).alias("first"),
+                *[F.min_by(name, "row_id").alias(name) for name in ["row_id", "batch_id", "received_at"]],
                 (F.min("increment") == F.max("increment")).alias("is_new"),
             )
             .where("is_new")
-            .select(*copies, "first.*")
+            .drop("day_start", "is_new")
         )
 
     def store(self, increment: DataFrame, epoch: int) -> None:
-        self.append("bronze", increment, epoch)
+        if not self.append("bronze", increment, epoch):
+            drain(increment)
 
     def result(self) -> DataFrame:
-        """The rows that were let through: the first of each set of copies."""
+        """The rows that were let through: one of each set of copies, from the first increment that had any."""
         return self.table("bronze").read().drop("received_at", "batch_id")

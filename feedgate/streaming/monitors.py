@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from feedgate import orders
 from feedgate.functions.dates import watermark_time
 from feedgate.operators import profile, rules
-from feedgate.operators.dedupe import top_per_key
-from feedgate.operators.joins import join_null_safe
+from feedgate.operators.joins import lookup
 from feedgate.operators.sessions import merge_spans, time_slots
 from feedgate.operators.triage import failures
-from feedgate.sources.workspace import materialize, together
-from feedgate.streaming.base import StreamJob
+from feedgate.sources.tables import partition_values
+from feedgate.sources.workspace import materialize, scratch_folder, together
+from feedgate.streaming.base import StreamJob, drain
 
 
 class QuarantineRates(StreamJob):
@@ -27,7 +27,6 @@ class QuarantineRates(StreamJob):
     The state is one small row per sender and hour, so it is simply kept and a row may arrive at any time.
     """
 
-    stateful = True
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str, min_rows: int = 10, max_share: float = 0.25):
@@ -51,7 +50,8 @@ class QuarantineRates(StreamJob):
         )
 
     def store(self, increment: DataFrame, epoch: int) -> None:
-        self.update("windows", increment, epoch)
+        if not self.update("windows", increment, epoch):
+            drain(increment)
 
     def result(self) -> DataFrame:
         """The current figures of every window, open ones included."""
@@ -61,50 +61,49 @@ class QuarantineRates(StreamJob):
 class DuplicateKeys(StreamJob):
     """Report order ids that repeat within a batch, also when the copies arrive in different increments.
 
-    Each increment adds one summary per id to ``seen``, however many rows the id has. Only the summaries of the
-    increment's own batches and ids are then combined.
+    The ids are remembered in the table ``seen`` and not in the state store, because a batch may be continued at any
+    time. An increment reads back only its own batches, and looks for second arrivals only among the ids that repeat.
     """
 
-    _KEY = ("batch_id", "order_id")
-
     def transform(self, feed: DataFrame) -> DataFrame:
-        sightings = orders.normalized(feed).withColumnRenamed("received_at", "seen_at")
-        return sightings.select(*self._KEY, "seen_at", F.lit(1).alias("n_rows"))
+        return orders.normalized(feed).select("batch_id", "order_id", "received_at")
 
     def store(self, increment: DataFrame, epoch: int) -> None:
-        self.update("seen", self._summaries(increment), epoch)
-        seen = self.table("seen").read()
-        arrived = seen.where(F.col("epoch") == epoch).select(*self._KEY)
-        batches = F.col("batch_id").between(*arrived.agg(F.min("batch_id"), F.max("batch_id")).first())
-        sightings = F.stack(F.lit(2), "first_seen", "n_rows", "second_seen", F.lit(0).cast("bigint"))
-        earliest = (
-            join_null_safe(seen.where(batches), arrived, self._KEY, "left_semi")
-            .select(*self._KEY, sightings.alias("seen_at", "n_rows"))
-            .dropna(subset=["seen_at"])
+        _, batches = together(
+            self.spark, lambda: self.update("seen", increment, epoch), lambda: partition_values(increment, "batch_id")
+        )
+        # In a struct, a null id matches itself.
+        seen = self.table("seen").read().where(F.col("batch_id").isin(batches))
+        seen = seen.select(F.struct("batch_id", "order_id").alias("key"), "received_at", "epoch")
+        counts = seen.groupBy("key").agg(
+            F.count("*").alias("n_rows"), F.min("received_at").alias("first_seen"), F.max("epoch").alias("epoch")
         )
-        self.update("duplicates", self._summaries(earliest).where(F.col("n_rows") > 1), epoch)
+        repeated = counts.where((F.col("n_rows") > 1) & (F.col("epoch") == epoch)).drop("epoch")
+        time, first = F.col("received_at"), F.col("first_seen")
+        second = F.when(F.count_if(time == first) > 1, first).otherwise(F.min(F.when(time > first, time)))
+        with scratch_folder(self.spark) as scratch:
+            copies = lookup(seen, materialize(repeated, scratch), ["key"], "inner")
+            found = copies.groupBy("key.batch_id", "key.order_id", "n_rows", first).agg(second.alias("second_seen"))
+            self.update("duplicates", found, epoch)
 
     def result(self) -> DataFrame:
         """Each repeated id of each batch with its ``n_rows``, and when it was seen for the first and second time."""
-        return self.latest("duplicates", self._KEY)
-
-    def _summaries(self, sightings: DataFrame) -> DataFrame:
-        key = self._KEY
-        counts = sightings.groupBy(*key).agg(F.sum("n_rows").alias("n_rows"), F.min("seen_at").alias("first_seen"))
-        seconds = top_per_key(sightings, key, [F.col("seen_at")], 2).where(F.col("place") == 2)
-        return join_null_safe(counts, seconds.select(*key, F.col("seen_at").alias("second_seen")), key, "left")
+        return self.latest("duplicates", ["batch_id", "order_id"])
 
 
 class NewValues(StreamJob):
     """Add one row to ``alerts`` when a stripped status or currency shows up that the baseline does not have."""
 
-    stateful = True
     output_mode = "update"
     _KEY = ("column_name", "value")
+    # The commonest known values, which fill nearly all cells, are filtered out before the stream keeps any state.
+    _EVERYDAY_VALUES = 30
 
     def __init__(self, spark: SparkSession, root: str, baseline: DataFrame):
         super().__init__(spark, root)
-        self._known = materialize(profile.value_distribution(baseline, orders.CODES).select(*self._KEY))
+        known = materialize(profile.value_distribution(baseline, orders.CODES))
+        self._known = known.select(*self._KEY)
+        self._everyday = known.orderBy(F.desc("n_rows")).take(self._EVERYDAY_VALUES)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         first = F.struct(
@@ -113,21 +112,22 @@ class NewValues(StreamJob):
             F.col("sender").alias("first_sender"),
         )
         cells = feed.select(first.alias("first"), profile.stripped_cells(feed, orders.CODES))
+        for column in orders.CODES:
+            everyday = [known.value for known in self._everyday if known.column_name == column]
+            cells = cells.where((F.col("column_name") != column) | ~F.col("value").isin(everyday))
         values = cells.groupBy(*self._KEY).agg(F.count("*").alias("n_rows"), F.min("first").alias("first"))
         return values.select(*self._KEY, "n_rows", "first.*")
 
     def store(self, increment: DataFrame, epoch: int) -> None:
-        unknown, alerts = increment.join(self._known, list(self._KEY), "left_anti"), self.table("alerts")
-        unreported = unknown.join(alerts.read(), list(self._KEY), "left_anti") if alerts.exists() else unknown
-        together(
-            self.spark,
-            lambda: self.update("values", unknown, epoch),
-            lambda: self.append("alerts", unreported, epoch),
-        )
+        if not self.update("values", increment, epoch):
+            drain(increment)
+        key, alerts = list(self._KEY), self.table("alerts")
+        unknown = self.table("values").read().where(F.col("epoch") == epoch).join(self._known, key, "left_anti")
+        self.append("alerts", unknown.join(alerts.read(), key, "left_anti") if alerts.exists() else unknown, epoch)
 
     def result(self) -> DataFrame:
         """Each new value with its current count and its earliest row."""
-        return self.latest("values", self._KEY)
+        return self.latest("values", self._KEY).join(self._known, list(self._KEY), "left_anti")
 
 
 class FailureBursts(StreamJob):
@@ -172,7 +172,6 @@ class FixMatching(StreamJob):
     the join forget rows whose time is up; without it they are kept for good.
     """
 
-    stateful = True
     _LANES = 4
 
     def __init__(self, spark: SparkSession, root: str, hours: int = 72, lateness: str | None = None):
@@ -204,7 +203,8 @@ class FixMatching(StreamJob):
         return matches.unionByName(held, allowMissingColumns=True)
 
     def store(self, increment: DataFrame, epoch: int) -> None:
-        self.append("matches", increment, epoch)
+        if not self.append("matches", increment, epoch):
+            drain(increment)
 
     def result(self) -> DataFrame:
         """Each quarantined row with the number of its ``fixes``, the time of the first, and whether it has any."""

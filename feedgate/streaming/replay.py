@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.functions.dates import epoch_seconds
-from feedgate.sources.workspace import scratch_folder
+from feedgate.functions.dates import epoch_seconds, moment
+from feedgate.sources.workspace import scratch_folder, together
 from feedgate.streaming.base import StreamJob
 
 INCREMENTS = 3
+_MIN_FILE_ROWS = 25_000
 
 
 @dataclass(frozen=True)
@@ -24,20 +27,37 @@ class History:
     schema: str
 
     def arrivals(self, increments: int) -> Iterator[DataFrame]:
-        """Land one period after the other in a new folder, yielding a stream on that folder each time."""
+        """Land one period after the other in a new folder, yielding a stream on that folder each time.
+
+        The periods are written side by side, and then moved into the stream's view in turn.
+        """
         spark = self.rows.sparkSession
-        folder = scratch_folder(spark).path
-        for period in in_time_order(self.rows, self.time, increments):
-            period.write.mode("append").parquet(folder)
-            yield spark.readStream.schema(self.schema).parquet(folder)
+        folder, (periods, n_rows) = scratch_folder(spark), _periods(self.rows, self.time, increments)
+        file_rows = max(_MIN_FILE_ROWS, n_rows // (increments * spark.sparkContext.defaultParallelism))
+
+        def write(number: int) -> None:
+            periods[number].write.option("maxRecordsPerFile", file_rows).parquet(f"{folder.path}/waiting/{number}")
+
+        together(spark, *[partial(write, number) for number in range(increments)])
+        folder.create_folder("landed")
+        for number in range(increments):
+            folder.rename(f"waiting/{number}", f"landed/{number}")
+            yield spark.readStream.schema(self.schema).parquet(f"{folder.path}/landed", recursiveFileLookup=True)
 
 
 def in_time_order(rows: DataFrame, time: str, increments: int = INCREMENTS) -> list[DataFrame]:
     """All of ``rows``, cut into equally long periods of ``time``, earliest first."""
-    seconds = epoch_seconds(time).cast("bigint")
-    first, last = (bound or 0 for bound in rows.agg(F.min(seconds), F.max(seconds)).first())
+    return _periods(rows, time, increments)[0]
+
+
+def _periods(rows: DataFrame, time: str, increments: int) -> tuple[list[DataFrame], int]:
+    """The periods, as filters that a scan can skip data with, and the number of all rows."""
+    ends = rows.agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("n_rows"))
+    figures = ends.select(F.floor(epoch_seconds("first")), F.floor(epoch_seconds("last")), "n_rows").first()
+    first, last, n_rows = (int(figure or 0) for figure in figures)
     length = (last - first) // increments + 1
-    return [rows.where((seconds - first).between(n * length, (n + 1) * length - 1)) for n in range(increments)]
+    cuts = [F.timestamp_add("SECOND", F.lit(first + n * length), moment("1970-01-01")) for n in range(increments + 1)]
+    return [rows.where((F.col(time) >= start) & (F.col(time) < end)) for start, end in pairwise(cuts)], n_rows
 
 
 def replay(job: StreamJob, *histories: History, increments: int = INCREMENTS) -> DataFrame:

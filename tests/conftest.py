@@ -1,11 +1,11 @@
 import os
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 from pyspark.sql import SparkSession
 
-from feedgate.operators import sequences, skew
-from feedgate.sources import csv_files
 from tests import hostile_data
+from tests.helpers import small_size_limits
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
         .appName("feedgate-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         # Its clocks change on 2025-03-09, in the middle of the data, which no result may depend on.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
+    # Spark does this for the first stream, but not safely if several start at once.
+    ensure_callback_server_started(session.sparkContext._gateway)
     return session
 
 
@@ -51,23 +53,6 @@ def root(tmp_path):
 
 
 @pytest.fixture
-def everything_is_large(monkeypatch):
-    """Lower the size limits, so that small inputs take the routes meant for hot keys and huge files."""
-    monkeypatch.setattr(sequences, "MIN_SLICE_ROWS", 7)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 200)
-    monkeypatch.setattr(csv_files, "PIECE_LINES", 3)
-
-
-@pytest.fixture
-def setting(spark):
-    """Change session settings for the length of one test."""
-    originals = {}
-
-    def change(key, value):
-        originals.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in originals.items():
-        spark.conf.set(key, value)
+def everything_is_large(spark):
+    with small_size_limits(spark):
+        yield

@@ -1,13 +1,20 @@
 """Build small inputs and compare results. All rows built here are made up for the tests."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
 
 from feedgate import orders
+from feedgate.lakehouse import layout
+from feedgate.operators import skew
+from feedgate.sources import csv_files
 from feedgate.sources.inputs import literal_rows
+from feedgate.sources.tables import StoredTable
 
 GOOD = {
     "order_id": "A-1",
@@ -80,6 +87,45 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def settings(spark, changes):
+    """Change session settings for the length of a block."""
+    originals = {key: spark.conf.get(key) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in originals.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def small_size_limits(spark):
+    """Lower the size limits, so that small inputs take the routes meant for hot keys, huge files and huge batches."""
+    with (
+        patch.object(skew, "HOT_KEY_ROWS", 12),
+        patch.object(layout, "TASK_ROWS", 20),
+        patch.multiple(csv_files, WHOLE_FILE_BYTES=200, PIECE_LINES=3),
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "8000"}),
+    ):
+        yield
+
+
+@contextmanager
+def crash_before_committing(table_name):
+    """Make every write to the tables of this name fail after its files are written, as a lost job would."""
+    commit = StoredTable._commit
+
+    def crash(table, *args):
+        if table.path.endswith(f"/{table_name}"):
+            raise RuntimeError("stopped for the test")
+        commit(table, *args)
+
+    with patch.object(StoredTable, "_commit", crash), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
 def _tuples(table):
     return list(zip(*[column.to_pylist() for column in table.columns], strict=True))
 
