@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+import traceback
 from collections.abc import Sequence
 
 from pyspark import SparkConf
@@ -20,8 +21,19 @@ from feedgate.operators.cleaning import append_batches
 from feedgate.operators.quarantine import VALID
 from feedgate.plans import catalog
 from feedgate.sources import csv_files
+from feedgate.streaming import ingest, loads, monitors
 
 OK, BLOCKED, USAGE, FAILED = range(4)
+STREAMS = {
+    "ingest-files": ingest.FileIngestion,
+    "drop-resends": ingest.ResendFilter,
+    "quarantine": loads.QuarantineStream,
+    "revenue": loads.LiveRevenue,
+    "close-days": loads.ClosingRevenue,
+    "quarantine-rates": monitors.QuarantineRates,
+    "duplicate-keys": monitors.DuplicateKeys,
+    "failure-bursts": monitors.FailureBursts,
+}
 
 
 def gate(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -74,6 +86,14 @@ def load(spark: SparkSession, args: argparse.Namespace) -> int:
     return OK
 
 
+def stream(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run a streaming job on what has arrived in a folder since its last run."""
+    job = STREAMS[args.job](spark, args.root)
+    watch = ingest.watch_folder if isinstance(job, ingest.FileIngestion) else ingest.watch_landed_rows
+    job.start(watch(spark, args.folder), **({"processingTime": args.every} if args.every else {})).awaitTermination()
+    return OK
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run one of the ready-made jobs on a data folder."""
     result = catalog.all_jobs()[args.job](spark, args.data_dir, **({"root": args.root} if args.root else {}))
@@ -106,6 +126,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except (PySparkException, OSError) as error:
         print(f"feedgate: {error}", file=sys.stderr)
         return FAILED
+    except Exception:
+        # Python's own status for a crash is 1, which a build would take for a verdict on the data.
+        traceback.print_exc()
+        return FAILED
 
 
 def _session() -> SparkSession:
@@ -121,7 +145,7 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="feedgate", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
     commands = {}
-    for command in [gate, gate_files, quarantine, diff, review, load, run, list_jobs]:
+    for command in [gate, gate_files, quarantine, diff, review, load, stream, run, list_jobs]:
         name = command.__name__.replace("_", "-")
         commands[command] = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         commands[command].set_defaults(command=command)
@@ -132,7 +156,10 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
 
     argument([gate, gate_files, quarantine, load], "path", help="a CSV file, a folder of them or a glob")
     argument([gate], "--check-header", action="store_true", help="fail if a header does not name the feed's fields")
-    argument([quarantine, load], "root", help="the folder for the stored tables")
+    argument([stream], "job", choices=STREAMS)
+    argument([stream], "folder", help="where CSV files arrive for ingest-files, and Parquet of landed rows otherwise")
+    argument([stream], "--every", metavar="INTERVAL", help="keep running, and look this often, such as '5 minutes'")
+    argument([quarantine, load, stream], "root", help="the folder for the stored tables")
     argument([quarantine], "--upstream", action="append", default=[], help="Parquet of more raw rows; may be repeated")
     argument([diff, review], "baseline", help="the accepted version")
     argument([diff, review], "current", help="the proposed version")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from feedgate.functions import csv_text
 from feedgate.functions.columns import sum_of
 
+# Files whose headers name more columns than this between them have no real headers.
+MAX_COLUMNS = 5_000
 _PIECE = ("header", "first_record_no", "records")
 
 
@@ -24,6 +26,15 @@ def pieces_of(texts: DataFrame, text: str) -> DataFrame:
     return texts.withColumns(dict(zip(_PIECE, piece, strict=True))).drop(text)
 
 
+def header_names(pieces: DataFrame) -> list[str]:
+    """The non-empty names in any of the headers, leftmost first."""
+    cells = pieces.select(F.posexplode("header").alias("position", "name")).where(F.col("name") != "")
+    found = cells.groupBy("name").agg(F.min("position").alias("position")).take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"The headers name more than {MAX_COLUMNS} columns.")
+    return [cell.name for cell in sorted(found, key=lambda cell: (cell.position, cell.name))]
+
+
 def by_header(pieces: DataFrame, names: Sequence[str] | Mapping[str, str]) -> DataFrame:
     """One row per record, with the cell under each header name. A mapping gives the columns other names.
 

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from feedgate.functions import csv_text
-from feedgate.operators.csv_records import pieces_of
+from feedgate.operators.csv_records import by_header, header_names, pieces_of
 from feedgate.operators.dedupe import top_per_key
+from feedgate.sources.folders import TemporaryFolder
 from feedgate.sources.inputs import literal_rows
 from feedgate.sources.workspace import materialize
 
@@ -29,6 +30,8 @@ Paths = str | list[str]
 WHOLE_FILE_BYTES = 32 * 2**20
 PIECE_LINES = 20_000
 _HEADER_LINES = 1_000
+# Spark's own reader streams through a file, so one task can take a much larger one.
+ONE_TASK_BYTES = 2**30
 
 
 def read_by_position(
@@ -51,10 +54,14 @@ def files_behind(rows: DataFrame) -> DataFrame:
 
 
 def read_export(spark: SparkSession, paths: Paths, multi_line: bool = True) -> DataFrame:
-    """A UTF-8 export as text columns named by its header. A file with another header is an error.
+    """A UTF-8 export as text columns named by the header that its files share.
 
-    Quoted line breaks force one task per file. Turn ``multi_line`` off if there are none, and large files are split.
+    Spark gives a file whose cells may hold line breaks to a single task, so an export with a huge file is read in
+    pieces instead. Turn ``multi_line`` off if there are no such cells, and files are split at no extra cost.
     """
+    if multi_line and _has_file_over(_whole_files(spark, paths), ONE_TASK_BYTES):
+        pieces = read_pieces(spark, paths).drop("file")
+        return by_header(pieces, header_names(pieces))
     return _reader(spark).csv(paths, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
 
 
@@ -66,9 +73,9 @@ def write_export(rows: DataFrame, path: str) -> None:
 
 def read_headers(spark: SparkSession, paths: Paths) -> DataFrame:
     """One row per ``file`` with its ``header`` cells, none for an empty file. Of a large file one block is read."""
-    files = _reader(spark).format("binaryFile").load(paths)
+    files = _whole_files(spark, paths)
     texts = _small_texts(files)
-    if _has_large_file(files):
+    if _has_file_over(files, WHOLE_FILE_BYTES):
         opening = _large_file_lines(spark, paths).where((F.col("block") == 0) & ~F.col("text").isin("", "\r"))
         first_lines = top_per_key(opening, ["file"], [F.col("line")], _HEADER_LINES)
         texts = texts.unionByName(first_lines.groupBy("file").agg(_joined_lines("line")))
@@ -76,12 +83,16 @@ def read_headers(spark: SparkSession, paths: Paths) -> DataFrame:
     return files_behind(files).join(headers, "file", "left").withColumn("header", F.coalesce("header", F.array()))
 
 
-def read_pieces(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Files as pieces of bounded size that hold whole records: file, header, first_record_no, records."""
-    files = _reader(spark).format("binaryFile").load(paths)
+def read_pieces(spark: SparkSession, paths: Paths, scratch: TemporaryFolder | None = None) -> DataFrame:
+    """Files as pieces of bounded size that hold whole records: file, header, first_record_no, records.
+
+    The pieces of large files are kept in ``scratch``, by default until the application ends.
+    """
+    files = _whole_files(spark, paths)
     pieces = pieces_of(_small_texts(files), "text")
-    if _has_large_file(files):
-        return pieces.unionByName(_numbered(_cut_between_records(_large_file_lines(spark, paths))))
+    if _has_file_over(files, WHOLE_FILE_BYTES):
+        texts = _cut_between_records(_large_file_lines(spark, paths), scratch)
+        return pieces.unionByName(_numbered(texts, scratch))
     return pieces
 
 
@@ -93,31 +104,35 @@ def _file() -> Column:
     return F.col("_metadata.file_path").alias("file")
 
 
-def _is_large() -> Column:
+def _whole_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    return _reader(spark).format("binaryFile").load(paths)
+
+
+def _is_over(size: int) -> Column:
     # Filters on file metadata are applied to the listing, so the other files are never opened.
-    return F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+    return F.col("_metadata.file_size") > size
 
 
-def _has_large_file(files: DataFrame) -> bool:
-    return not files.where(_is_large()).isEmpty()
+def _has_file_over(files: DataFrame, size: int) -> bool:
+    return not files.where(_is_over(size)).isEmpty()
 
 
 def _small_texts(files: DataFrame) -> DataFrame:
-    return files.where(~_is_large()).select(_file(), F.col("content").cast("string").alias("text"))
+    return files.where(~_is_over(WHOLE_FILE_BYTES)).select(_file(), F.col("content").cast("string").alias("text"))
 
 
 def _large_file_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Lines in the order of ``block`` and ``line``. They are split at LF only, so that no CR is lost."""
-    lines = _reader(spark).text(paths, lineSep="\n").where(_is_large())
+    lines = _reader(spark).text(paths, lineSep="\n").where(_is_over(WHOLE_FILE_BYTES))
     block = F.col("_metadata.file_block_start").alias("block")
-    return lines.select(_file(), block, F.col("value").alias("text")).withColumn("line", F.monotonically_increasing_id())
+    return lines.select(_file(), block, F.col("value").alias("text"), F.monotonically_increasing_id().alias("line"))
 
 
 def _joined_lines(*order: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "text")))["text"], "\n").alias("text")
 
 
-def _cut_between_records(lines: DataFrame) -> DataFrame:
+def _cut_between_records(lines: DataFrame, scratch: TemporaryFolder | None) -> DataFrame:
     """Gather lines into chunks, and attach each chunk that begins inside a quoted cell to the one before it.
 
     A chunk cannot tell by itself how it begins, so it reports how it would end in both cases. If the two agree, its
@@ -128,7 +143,8 @@ def _cut_between_records(lines: DataFrame) -> DataFrame:
         lines.groupBy("file", "block", F.floor(F.col("line") / PIECE_LINES).alias("chunk"))
         .agg(_joined_lines("line"))
         .withColumn("opens", csv_text.ends_inside_quotes(text))
-        .withColumn("certain", F.col("opens") == csv_text.ends_inside_quotes(F.concat(F.lit('"'), text)))
+        .withColumn("certain", F.col("opens") == csv_text.ends_inside_quotes(F.concat(F.lit('"'), text))),
+        scratch,
     )
     in_file = Window.partitionBy("file").orderBy("block", "chunk")
     since_certain = Window.partitionBy("file", "stretch").orderBy("block", "chunk")
@@ -142,9 +158,9 @@ def _cut_between_records(lines: DataFrame) -> DataFrame:
     return placed.groupBy("file", "piece").agg(_joined_lines("block", "chunk"))
 
 
-def _numbered(texts: DataFrame) -> DataFrame:
+def _numbered(texts: DataFrame, scratch: TemporaryFolder | None) -> DataFrame:
     """Give the pieces of each file that file's header and their place among its records."""
-    pieces = materialize(pieces_of(texts, "text").withColumn("size", F.size("records"))).where(F.col("size") > 0)
+    pieces = materialize(pieces_of(texts, "text").withColumn("size", F.size("records")), scratch).where("size > 0")
     in_file = Window.partitionBy("file").orderBy("piece")
     places = pieces.select(
         "file",

@@ -65,9 +65,9 @@ class StoredTable:
         """Whether anything, even an empty set of rows, has been written."""
         return self._versions.has(_file_of(1))
 
-    def read(self, partitions: Iterable[PartitionValue] | None = None, version: int | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[PartitionValue] | None = None) -> DataFrame:
         """The table, or only some partitions of it. Later writes do not affect the returned DataFrame."""
-        state = self.version(version)
+        state = self.version()
         if not state.number:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         wanted = state.folders if partitions is None else _partition_names(state.partition_by, partitions)

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from feedgate import orders
 from feedgate.functions.columns import as_rows, named
 from feedgate.functions.dates import day_of, watermark_time
-from feedgate.operators.csv_records import by_header
+from feedgate.operators.csv_records import by_header, header_names
 from feedgate.sources.archive import file_id_of
 from feedgate.sources.csv_files import read_pieces
 from feedgate.sources.inputs import literal_rows
+from feedgate.sources.workspace import scratch_folder
 from feedgate.streaming.base import StreamJob, drain
 
-# Beyond this many columns in one increment, the files have no real headers.
-MAX_COLUMNS = 5_000
 _LINEAGE = ("file", "file_id")
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILL_SCHEMA = "column_name string, filled_cells bigint, null_cells bigint, filled_files bigint"
@@ -30,6 +29,11 @@ def watch_folder(spark: SparkSession, folder: str, files_per_increment: int = 50
     return reader.schema(_FILE_SCHEMA).load(folder).select("path")
 
 
+def watch_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the landed rows in the Parquet files that arrive in a folder."""
+    return spark.readStream.schema(orders.LANDED_SCHEMA).parquet(folder, recursiveFileLookup=True)
+
+
 class FileIngestion(StreamJob):
     """Append the records of the CSV files from ``watch_folder`` to ``bronze``, each file by its own header.
 
@@ -41,15 +45,12 @@ class FileIngestion(StreamJob):
         paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", row.path) for row in increment.collect()]
         if not paths:
             return
-        tidied = F.transform("header", lambda name: F.lower(F.trim(name)))
-        pieces = read_pieces(self.spark, paths).withColumns({"header": tidied, "file_id": file_id_of(F.col("file"))})
-        with_records = pieces.where(F.col("first_record_no") + F.size("records") > 1)
-        found = with_records.select(F.explode("header").alias("name")).distinct().take(MAX_COLUMNS + 1)
-        if len(found) > MAX_COLUMNS:
-            raise ValueError(f"The headers name more than {MAX_COLUMNS} columns.")
-        names = sorted(row.name for row in found if row.name)
-        columns = {name: f"{name}_" if _clashes(name) else name for name in names}
-        self.append("bronze", by_header(pieces, columns), epoch)
+        header, file_id = F.transform("header", lambda name: F.lower(F.trim(name))), file_id_of(F.col("file"))
+        with scratch_folder(self.spark) as scratch:
+            pieces = read_pieces(self.spark, paths, scratch).withColumns({"header": header, "file_id": file_id})
+            names = header_names(pieces.where(F.col("first_record_no") + F.size("records") > 1))
+            columns = {name: f"{name}_" if _clashes(name) else name for name in names}
+            self.append("bronze", by_header(pieces, columns), epoch)
 
     def result(self) -> DataFrame:
         """For each header name: its filled and null cells in bronze, and the number of files that fill it."""

@@ -165,27 +165,27 @@ class FailureBursts(StreamJob):
 class FixMatching(StreamJob):
     """Join quarantined rows with the corrections made for them within ``hours`` of their arrival.
 
-    Either may come first: both sides wait in the join's state. Each quarantined row waits in a few lanes, among which
-    its fixes are shared out, so that a flood of fixes for one row does not land on a single task.
+    Either may come first: both sides wait in the join's state. Each quarantined row waits in all ``lanes``, among which
+    its fixes are shared out, so that a flood of fixes for one row is spread over that many tasks. Their number must
+    stay the same for the life of a checkpoint.
 
     ``lateness``, such as ``"6 hours"``, promises that no row trails the newest of its own stream by that much. It lets
     the join forget rows whose time is up; without it they are kept for good.
     """
 
-    _LANES = 4
-
-    def __init__(self, spark: SparkSession, root: str, hours: int = 72, lateness: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, hours: int = 72, lateness: str | None = None, lanes: int = 4):
         super().__init__(spark, root)
         self.hours = hours
         self.lateness = lateness
+        self.lanes = lanes
 
     def transform(self, feed: DataFrame, fixes: DataFrame) -> DataFrame:
         held = orders.quarantined(feed).select("row_id", "received_at")
         waiting = self._with_clock(held, "received_at", "held_since")
-        waiting = waiting.withColumn("lane", F.explode(F.lit(list(range(self._LANES)))))
+        waiting = waiting.withColumn("lane", F.explode(F.lit(list(range(self.lanes)))))
         corrections = self._with_clock(fixes, "fixed_at", "fix_time").select(
             F.col("row_id").alias("fixed_row"),
-            F.pmod(F.hash("fix_id"), F.lit(self._LANES)).alias("fix_lane"),
+            F.pmod(F.hash("fix_id"), F.lit(self.lanes)).alias("fix_lane"),
             "fixed_at",
             "fix_time",
         )

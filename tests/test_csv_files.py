@@ -26,10 +26,14 @@ def test_reading_by_position_pads_cuts_and_ignores_the_header(spark, tmp_path):
         csv_files.read_by_position(spark, str(tmp_path), ["a", "b"], check_header=True).collect()
 
 
-def test_an_export_survives_the_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("size_limit", [2**20, 100])
+def test_an_export_of_any_size_survives_the_round_trip(spark, tmp_path, size_limit):
     cells = [(left or None, right or None) for left in AWKWARD for right in AWKWARD]
-    csv_files.write_export(literal_rows(spark, cells, "a string, b string"), str(tmp_path / "export"))
-    assert_same_rows(rows_of(csv_files.read_export(spark, str(tmp_path / "export"))), cells)
+    csv_files.write_export(literal_rows(spark, cells, "header string, file string"), str(tmp_path / "export"))
+    with patch.multiple(csv_files, ONE_TASK_BYTES=size_limit, WHOLE_FILE_BYTES=size_limit, PIECE_LINES=5):
+        export = csv_files.read_export(spark, str(tmp_path / "export"))
+    assert export.columns == ["header", "file"]
+    assert_same_rows(rows_of(export), cells)
 
 
 @pytest.mark.parametrize("whole_file_bytes", [2**20, 100])

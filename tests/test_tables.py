@@ -19,13 +19,14 @@ def days(spark, *rows):
     return literal_rows(spark, rows, "day date, n int")
 
 
-def test_a_table_can_be_replaced_from_itself_and_read_as_it_was(spark, root):
+def test_a_table_can_be_replaced_from_itself_without_disturbing_readers(spark, root):
     table = StoredTable(spark, root)
     table.replace(spark.range(2))
+    opened_earlier = table.read()
     for _ in range(4):
         table.replace(table.read().withColumn("id", F.col("id") + 1))
     assert (table.version().number, column_of(table.read(), "id")) == (5, [4, 5])
-    assert column_of(table.read(version=2), "id") == [1, 2]
+    assert column_of(opened_earlier, "id") == [0, 1]
     assert len(table.unused_folders()) == 4
 
 
