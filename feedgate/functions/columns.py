@@ -49,6 +49,11 @@ def sum_of(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms, F.lit(0))
 
 
+def sum_if(condition: Column, count: Column | str) -> Column:
+    """Aggregate: the sum of a count over the rows that meet ``condition``; zero if none does."""
+    return F.sum(F.when(condition, F.col(count) if isinstance(count, str) else count).otherwise(0))
+
+
 def as_rows(entries: Iterable[Mapping[str, object]]) -> Column:
     """A generator that yields one row per entry. An entry maps output names to columns or constants."""
     structs = [F.struct(*[F.lit(value).alias(name) for name, value in entry.items()]) for entry in entries]

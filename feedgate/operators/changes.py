@@ -1,4 +1,4 @@
-"""Work out how stored rows should change: from a full export, or from corrections to single cells."""
+"""Work out how stored rows should change: from a full export, from corrections, or by moving cells back."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.functions.columns import sum_of
+from feedgate.functions.columns import as_rows, sum_of
 
 
 def snapshot_actions(stored: DataFrame, export: DataFrame, held: DataFrame, key: str) -> DataFrame:
@@ -50,3 +50,16 @@ def apply_fixes(rows: DataFrame, fixes: DataFrame, fields: Sequence[str]) -> Dat
         .withColumns(fixed | {"fixed_fields": sum_of(won.isNotNull().cast("int") for won in fix.values())})
         .select(*rows.columns, "fixed_fields")
     )
+
+
+def realignments(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """For each row whose last cell is null, every reading in which one cell was left out and the rest slid left.
+
+    The cells are back in place, and the one named in ``missing_field`` is null.
+    """
+    cells, gap = [F.col(name) for name in fields[:-1]], F.lit(None).cast("string")
+    readings = as_rows(
+        {"missing_field": missing} | dict(zip(fields, [*cells[:at], gap, *cells[at:]], strict=True))
+        for at, missing in enumerate(fields[:-1])
+    )
+    return raw.where(F.col(fields[-1]).isNull()).select(*raw.drop(*fields).columns, readings)

@@ -7,11 +7,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgate.functions.columns import as_rows, named_or_null
+from feedgate.functions.columns import as_rows, named_or_null, sum_if
 from feedgate.functions.money import control_total
 from feedgate.functions.text import stripped
 from feedgate.operators import profile
-from feedgate.operators.joins import join_null_safe
+from feedgate.operators.joins import join_null_safe, lookup
 
 SECTIONS = ("rows", "distribution", "blanks", "total")
 _REPORT = ("section", "column_name", "value", "flag", "baseline_figure", "current_figure", "delta")
@@ -117,6 +117,32 @@ def diff_rows(baseline: DataFrame, current: DataFrame, key: str, columns: Sequen
     )
 
 
+def diff_deliveries(
+    stored: DataFrame, again: DataFrame, batch: str, columns: Sequence[str], checked: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What each batch that was delivered ``again`` would change if it replaced the ``stored`` one.
+
+    Rows are compared by their exact text, so an edited row is one removed and one added. ``checked`` adds ``is_valid``.
+    A correction should only remove bad rows: ``lost_clean_rows`` counts the good ones that it would remove too.
+    """
+    replaced = lookup(stored, again.select(batch).distinct(), [batch], "left_semi")
+    copies = stack_sides(replaced, again).groupBy(batch, *columns).agg(*side_counts())
+    before, after, is_valid = F.col("baseline_rows"), F.col("current_rows"), F.col("is_valid")
+    same = F.least(before, after)
+    return (
+        checked(copies)
+        .groupBy(batch)
+        .agg(
+            F.sum(same).alias("same_rows"),
+            F.sum(before - same).alias("removed_rows"),
+            F.sum(after - same).alias("added_rows"),
+            sum_if(is_valid, before - same).alias("lost_clean_rows"),
+            sum_if(~is_valid, before).alias("quarantined_before"),
+            sum_if(~is_valid, after).alias("quarantined_after"),
+        )
+    )
+
+
 def diff_consecutive(rows: DataFrame, by: Sequence[str], day: str, columns: Sequence[str]) -> DataFrame:
     """The distribution diff of each group's day against the last earlier day on which the group had rows."""
     counts = profile.value_distribution(rows, columns, [*by, day])

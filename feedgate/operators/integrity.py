@@ -1,4 +1,4 @@
-"""Checks between a table and the tables that it points to."""
+"""Checks across rows: against the tables that a table points to, and among its own rows."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgate.functions.columns import cells_of, named
 from feedgate.operators.joins import lookup
 from feedgate.operators.rules import Rule, passes
+from feedgate.sources.workspace import materialize
 
 
 def account_problems(rows: DataFrame, accounts: DataFrame, key: str, day: str) -> DataFrame:
@@ -40,3 +42,29 @@ def inherit_outcomes(rows: DataFrame, foreign_key: str, parents: DataFrame, pare
     inherited = F.when(parent_is_clean, "clean").when(~parent_is_clean, "bad_parent").otherwise("no_parent")
     matched = lookup(rows, state, [foreign_key])
     return matched.withColumn("outcome", F.when(is_clean, inherited).otherwise(F.col("outcome"))).select(*rows.columns)
+
+
+def conflicting_values(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The keys whose rows disagree on a column that should never change for a key. Null is a value.
+
+    ``usual_value`` is the commonest, the least on a tie, and ``other_rows`` counts the rows that differ from it.
+    """
+    cells = rows.select(key, cells_of({name: named(name).cast("string") for name in columns}))
+    values = cells.groupBy(key, "column_name", "value").count()
+    per_key = values.groupBy(key, "column_name").agg(
+        F.count("*").alias("n_values"),
+        F.min(F.struct(-F.col("count"), "value"))["value"].alias("usual_value"),
+        (F.sum("count") - F.max("count")).alias("other_rows"),
+    )
+    return per_key.where(F.col("n_values") > 1)
+
+
+def repeated_texts(rows: DataFrame, key: str, text: str, time: str) -> DataFrame:
+    """Each row whose whole ``text`` came before, with ``first_<key>``: the earliest such row by ``time``, then key.
+
+    Texts are compared by their SHA-256 digests, so they are read once and never shuffled.
+    """
+    digests = materialize(rows.select(key, time, F.sha2(text, 256).alias("digest")))
+    firsts = digests.groupBy("digest").agg(F.min(F.struct(time, key))[key].alias(f"first_{key}"))
+    copies = lookup(digests, firsts, ["digest"], "inner").where(F.col(key) != F.col(f"first_{key}"))
+    return copies.select(key, time, f"first_{key}")

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgate.functions.columns import exact_product
+from feedgate.functions.columns import exact_product, sum_if
+from feedgate.functions.dates import epoch_seconds
 from feedgate.operators.gate import run_suite
 from feedgate.operators.quantiles import cumulative_counts, quantile
 from feedgate.operators.rules import Rule
+from feedgate.operators.sessions import merge_spans, time_slots
 from feedgate.sources.workspace import materialize
 
 
@@ -47,17 +49,13 @@ def failure_trend(
 
 def lag_profile(rows: DataFrame, by: Sequence[str], lag: str, late_after: int) -> DataFrame:
     """Per group, of the rows with a lag: how many are early and late, and exact percentiles of the lag."""
-
-    def rows_with(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("n_rows")).otherwise(0))
-
     return (
         cumulative_counts(rows, by, lag)
         .groupBy(*by)
         .agg(
             F.sum("n_rows").alias("dated_rows"),
-            rows_with(F.col(lag) < 0).alias("early_rows"),
-            rows_with(F.col(lag) > late_after).alias("late_rows"),
+            sum_if(F.col(lag) < 0, "n_rows").alias("early_rows"),
+            sum_if(F.col(lag) > late_after, "n_rows").alias("late_rows"),
             *[quantile(lag, Fraction(percent, 100)).alias(f"lag_p{percent}") for percent in (50, 95, 99)],
             F.max(lag).alias("lag_max"),
         )
@@ -93,3 +91,22 @@ def volume_alerts(rows: DataFrame, source: str, day: str, weeks: int = 4) -> Dat
         .select(source, day, n_rows, median.alias("usual_rows"))
         .withColumn("alert", alert.otherwise("ok"))
     )
+
+
+def silences(rows: DataFrame, source: str, time: str, longer_than: timedelta) -> DataFrame:
+    """The pauses in which a source sent nothing, with ``silent_from``, ``silent_until`` and their length in ``hours``.
+
+    A pause that lasts to the table's newest row has no ``silent_until``: that source's data is going stale.
+    """
+    spans = merge_spans(time_slots(rows, [source], time, longer_than), [source], longer_than)
+    pauses = spans.select(
+        source,
+        F.col("end").alias("silent_from"),
+        F.lead("start").over(Window.partitionBy(source).orderBy("start")).alias("silent_until"),
+    )
+    seconds = epoch_seconds("_end") - epoch_seconds("silent_from")
+    return (
+        pauses.withColumn("_end", F.coalesce("silent_until", rows.agg(F.max(time)).scalar()))
+        .where(seconds > longer_than.total_seconds())
+        .select(*pauses.columns, (seconds.cast("double") / 3600).alias("hours"))
+    )

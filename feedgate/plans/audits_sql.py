@@ -3,10 +3,12 @@
 from feedgate.plans.feeds_sql import (
     CHECKED,
     FIELDS,
+    RULE_NAMES,
     SILVER,
     TYPED,
     VALID,
     bare,
+    cells,
     count_where,
     latest,
     money,
@@ -83,6 +85,20 @@ SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT order_id)
            IN ('placed>shipped', 'placed>cancelled', 'shipped>delivered', 'delivered>returned') AS expected
 FROM steps WHERE from_status <> to_status GROUP BY from_status, to_status"""
 
+AUDIT_RULE_ACCURACY = f"""
+SELECT rule_name, {count_where("flagged")} AS flagged_rows, {count_where("flagged AND is_wrong")} AS caught_rows,
+       caught_rows / nullif(flagged_rows, 0) AS precision, caught_rows / nullif({count_where("is_wrong")}, 0) AS recall
+FROM (SELECT *, list_contains(broken, rule_name) OR rule_name = 'any_rule' AND NOT is_valid AS flagged
+      FROM (SELECT *, unnest({RULE_NAMES} || ['any_rule']) AS rule_name
+            FROM {CHECKED} JOIN row_audits USING (row_id) WHERE is_wrong IS NOT NULL))
+GROUP BY rule_name"""
+
+CHECK_ORDER_CONSISTENCY = f"""
+SELECT order_id, column_name, count(*) AS n_values, first(value ORDER BY n DESC, value) AS usual_value,
+       (sum(n) - max(n))::BIGINT AS other_rows
+FROM (SELECT *, count(*) AS n FROM {cells(VALID, ["customer_id", "currency"], keep="order_id,")} GROUP BY ALL)
+GROUP BY order_id, column_name HAVING n_values > 1"""
+
 CHECK_CUSTOMER_REFERENCES = f"""
 SELECT row_id, f.customer_id,
        CASE WHEN a.customer_id IS NULL THEN 'unknown' WHEN order_date < opened_on THEN 'before_opening'

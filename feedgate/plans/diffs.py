@@ -68,6 +68,12 @@ def diff_rows_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff.diff_rows(*feeds.snapshots(spark, data_dir), "order_id", orders.FIELDS)
 
 
+def diff_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each redelivery would add to and remove from its batch, to be looked at before it replaces that batch."""
+    stored, again = feeds.landed(spark, data_dir), feeds.landed(spark, data_dir, "order_redeliveries")
+    return diff.diff_deliveries(stored, again, "batch_id", orders.FIELDS, orders.checked)
+
+
 def diff_revenue_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """How accepting the proposed export would move each figure of the daily revenue mart."""
     silvers = [orders.silver(orders.fields_of(rows), orders.BY_CONTENT) for rows in feeds.snapshots(spark, data_dir)]

@@ -3,9 +3,11 @@
 from feedgate.plans.feeds_sql import (
     BY_CONTENT,
     FIELD_NAMES,
+    FIELDS,
     TYPED,
     cells,
     cents,
+    checked,
     count_where,
     latest,
     lenient_number,
@@ -124,3 +126,16 @@ SELECT currency, column_name, {count_where("NOT is_current")} AS baseline_values
        {count_where("is_current")} AS current_values, avg(value) FILTER (WHERE NOT is_current) AS baseline_mean,
        avg(value) FILTER (WHERE is_current) AS current_mean, max(abs(gap)) AS ks_distance
 FROM gaps GROUP BY ALL HAVING baseline_values > 0 AND current_values > 0"""
+
+DIFF_REDELIVERIES = f"""
+WITH sent_again AS (SELECT batch_id, {FIELDS} FROM order_redeliveries),
+sent_first AS (SELECT batch_id, {FIELDS} FROM order_feed SEMI JOIN sent_again USING (batch_id)),
+parts AS (
+    SELECT 'same' AS part, * FROM (FROM sent_first INTERSECT ALL FROM sent_again)
+    UNION ALL SELECT 'removed', * FROM (FROM sent_first EXCEPT ALL FROM sent_again)
+    UNION ALL SELECT 'added', * FROM (FROM sent_again EXCEPT ALL FROM sent_first))
+SELECT batch_id, {count_where("part = 'same'")} AS same_rows, {count_where("part = 'removed'")} AS removed_rows,
+       {count_where("part = 'added'")} AS added_rows, {count_where("part = 'removed' AND is_valid")} AS lost_clean_rows,
+       {count_where("part <> 'added' AND NOT is_valid")} AS quarantined_before,
+       {count_where("part <> 'removed' AND NOT is_valid")} AS quarantined_after
+FROM {checked("parts")} GROUP BY batch_id"""

@@ -40,6 +40,11 @@ def fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_fixes", FIXES_SCHEMA)
 
 
+def audits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed rows that were compared by hand with the sender's records and found right or wrong."""
+    return read_table(spark, data_dir, "row_audits", "row_id bigint, is_wrong boolean").dropna()
+
+
 def snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The accepted and the proposed version of the orders export, raw."""
     return read_table(spark, data_dir, "snapshot_baseline"), read_table(spark, data_dir, "snapshot_current")

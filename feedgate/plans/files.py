@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgate import orders
 from feedgate.operators import csv_records
+from feedgate.operators.integrity import repeated_texts
 from feedgate.plans import feeds
 from feedgate.sources.archive import by_file_id
 from feedgate.sources.csv_files import read_pieces
@@ -37,5 +38,10 @@ def quarantine_ragged_lines(spark: SparkSession, data_dir: str, root: str | None
     return store(ragged, f"{output_folder(spark, root)}/ragged_records").drop("file_name", "record_text")
 
 
+def find_repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that are exact copies of an earlier delivery, and would double its rows in any load that appends."""
+    return repeated_texts(feeds.archived_files(spark, data_dir), "file_id", "csv_text", "delivered_at")
+
+
 def _pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_records.pieces_of(feeds.archived_files(spark, data_dir).drop("delivered_at"), "csv_text")

@@ -49,3 +49,8 @@ QUARANTINE_RAGGED_LINES = f"""
 SELECT file_id, record_no, len(header)::INTEGER AS expected_cells, len(cells)::INTEGER AS found_cells,
        CASE WHEN len(cells) < len(header) THEN 'short' ELSE 'long' END AS problem
 FROM {RECORDS} WHERE len(cells) <> len(header)"""
+
+FIND_REPEATED_FILES = """
+SELECT file_id, delivered_at,
+       first(file_id) OVER (PARTITION BY csv_text ORDER BY delivered_at, file_id) AS first_file_id
+FROM feed_files QUALIFY file_id <> first_file_id"""

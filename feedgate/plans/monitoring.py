@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.volume_alerts(feeds.by_day(spark, data_dir), "sender", "arrival_day")
 
 
+def find_sender_silences(spark: SparkSession, data_dir: str, hours: int = 6) -> DataFrame:
+    """Every pause of more than ``hours`` in a sender's rows, to see outages that a daily count evens out."""
+    return monitoring.silences(feeds.landed(spark, data_dir), "sender", "received_at", timedelta(hours=hours))
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str, late_after_days: int = 3) -> DataFrame:
     """How many days after their date each sender's rows arrive, week by week, to decide when a day may close."""
     rows = orders.typed(feeds.by_day(spark, data_dir))

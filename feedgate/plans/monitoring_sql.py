@@ -58,3 +58,10 @@ passes(currency, rounds, low, high, n, m, s) AS (
 SELECT currency, rounds, n AS kept_rows, max(n) OVER (PARTITION BY currency) - n AS discarded_rows,
        exp(m - 3 * s) AS lower_price, exp(m + 3 * s) AS upper_price
 FROM passes QUALIFY rounds = max(rounds) OVER (PARTITION BY currency)"""
+
+FIND_SENDER_SILENCES = """
+SELECT *, (epoch_us(coalesce(silent_until, (SELECT max(received_at) FROM order_feed))) - epoch_us(silent_from)) / 36e8
+          AS hours
+FROM (SELECT sender, received_at AS silent_from,
+             lead(received_at) OVER (PARTITION BY sender ORDER BY received_at) AS silent_until FROM order_feed)
+WHERE hours > 6"""

@@ -18,7 +18,6 @@ from feedgate.models.unusual_rows import unusualness
 from feedgate.models.volume import forecast_volume
 from feedgate.operators.quantiles import flag_top_share
 from feedgate.plans import feeds
-from feedgate.sources.inputs import read_table
 from feedgate.sources.tables import store
 from feedgate.sources.workspace import materialize, output_folder
 
@@ -29,8 +28,7 @@ def predict_wrong_rows(
     """Train and store a model on the audits from before ``cut``, and give each later valid row its chance of error."""
     signals = _signals(spark, data_dir)
     earlier, later = feeds.cut_at(signals, cut)
-    audits = read_table(spark, data_dir, "row_audits", "row_id bigint, is_wrong boolean").dropna()
-    weights = wrong_rows.train(in_context(earlier.join(audits, "row_id"), signals))
+    weights = wrong_rows.train(in_context(earlier.join(feeds.audits(spark, data_dir), "row_id"), signals))
     return wrong_rows.score(in_context(later, signals), store(weights, f"{output_folder(spark, root)}/wrong_row_model"))
 
 

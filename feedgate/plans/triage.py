@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedgate import orders
 from feedgate.operators import triage
+from feedgate.operators.changes import realignments
 from feedgate.operators.quarantine import REASONS
 from feedgate.operators.repairs import plan_repairs
 from feedgate.plans import feeds
@@ -64,6 +65,12 @@ def suggest_value_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.suggest_values(rows, allowed, max_edits={"status": 2, "currency": 1})
 
 
+def realign_shifted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined rows that lost a cell and pass every rule once the others are moved back, typed as repaired."""
+    readings = realignments(feeds.landed(spark, data_dir), orders.FIELDS)
+    return orders.valid(readings).select("row_id", "missing_field", *orders.FIELDS)
+
+
 def plan_rule_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The senders' faults in the order in which fixing them brings the most missing orders back into the mart."""
     plan = plan_repairs(feeds.typed(spark, data_dir), orders.standard_rules(), "order_id", "sender")

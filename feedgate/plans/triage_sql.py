@@ -1,6 +1,18 @@
 """What the jobs in ``triage`` return, in DuckDB SQL."""
 
-from feedgate.plans.feeds_sql import CHECKED, FAILURES, RULE_NAMES, RULES, SILVER, TYPED, cells, count_where, latest
+from feedgate.plans.feeds_sql import (
+    CHECKED,
+    FAILURES,
+    FIELDS,
+    RULE_NAMES,
+    RULES,
+    SILVER,
+    TYPED,
+    cells,
+    count_where,
+    latest,
+    valid,
+)
 
 QUARANTINE_REASON_COMBINATIONS = f"""
 SELECT reasons, len(broken)::INTEGER AS n_rules, count(*) AS n_rows, count(DISTINCT order_id) AS n_orders,
@@ -61,3 +73,13 @@ nearest AS (
 SELECT column_name, value, n_rows, CASE WHEN count(*) = 1 AND edits <= max_edits THEN min(candidate) END AS suggestion,
        CASE WHEN count(*) = 1 AND edits <= max_edits THEN edits END AS distance
 FROM nearest GROUP BY column_name, value, n_rows, edits, max_edits"""
+
+# Null breaks every rule, so only a row that lost its date or its amount, which can be derived, may pass again.
+REALIGN_SHIFTED_ROWS = f"""
+WITH readings(row_id, missing_field, {FIELDS}) AS (
+    SELECT row_id, 'order_date', order_id, customer_id, NULL, order_date, status, quantity, unit_price, amount
+    FROM order_feed WHERE currency IS NULL
+    UNION ALL
+    SELECT row_id, 'amount', order_id, customer_id, order_date, status, quantity, unit_price, NULL, amount
+    FROM order_feed WHERE currency IS NULL)
+SELECT row_id, missing_field, {FIELDS} FROM {valid("readings")}"""

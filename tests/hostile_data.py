@@ -74,6 +74,10 @@ def tables(seed, size=900):
     faultless = dict(zip(FIELDS, ["O-solo", "C-1", "2025-03-01", "placed", "1", "2.00", None, "USD"], strict=True))
     feed.append({**feed[0], **faultless, "row_id": size, "batch_id": 2**40})
     feed.append({**feed[0], **dict.fromkeys(FIELDS), "row_id": size + 1, "batch_id": 0, "sender": "rare"})
+    for row in feed[:40]:
+        cells = [row[name] for name in FIELDS]
+        del cells[row["row_id"] % len(FIELDS)]
+        row.update(zip(FIELDS, [*cells, None], strict=True))
     baseline = [{**_fields(pick), "note": pick.choice([None, "", 'a "b"\r\nc,', "\\"])} for _ in range(size // 3)]
     current = [*baseline[40:], *baseline[:10], *baseline[:10], *[_fields(pick) for _ in range(60)]]
     return {
