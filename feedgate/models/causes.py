@@ -21,7 +21,9 @@ from feedgate.sources.workspace import materialize
 
 # A condition that lists more values than this is no longer readable.
 _MAX_LISTED = 6
-_REPORT = "step int, condition string, matched_rows long, quarantined_rows long, precision double, explained_share double"
+_REPORT = (
+    "step int, condition string, matched_rows bigint, quarantined_rows bigint, precision double, explained_share double"
+)
 
 
 @dataclass(frozen=True)

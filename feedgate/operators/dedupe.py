@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from feedgate.functions.columns import named
 
 
-def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column], n: int, place: str = "place") -> DataFrame:
+def top_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column], n: int, place: str = "place"
+) -> DataFrame:
     """The first ``n`` rows of each key in the given order, numbered from 1 in ``place``. Null is a key value.
 
     For ``n`` up to 1,000 Spark applies the limit before the shuffle as well as after it, so a hot key sends at most

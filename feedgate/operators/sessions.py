@@ -53,5 +53,6 @@ def _slot(time: str, gap: timedelta) -> Column:
 def _with_session(spans: DataFrame, key: Sequence[str], gap: timedelta) -> DataFrame:
     in_time = Window.partitionBy(*key).orderBy("start")
     reach = F.max("end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("_after_pause", F.col("start") - reach > F.make_dt_interval(secs=F.lit(gap.total_seconds())))
+    longest_pause = F.make_dt_interval(secs=F.lit(gap.total_seconds()))
+    marked = spans.withColumn("_after_pause", F.col("start") - reach > longest_pause)
     return marked.withColumn("_session", F.count_if("_after_pause").over(in_time))

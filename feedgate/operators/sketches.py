@@ -76,14 +76,16 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataF
     if share < 0.001:
         raise ValueError("Shares below 0.1% are lost in the sketch's error; use value_distribution for them.")
     cells = rows.select(cells_of({name: named(name).cast("string") for name in columns})).select("*", _merge_task())
-    sketches = (
+    accumulate = F.expr(f"approx_top_k_accumulate(value, {_TRACKED_VALUES})")
+    combine = F.expr(f"approx_top_k_combine(sketch, {_TRACKED_VALUES})")
+    heavy = (
         cells.groupBy("column_name", "_task")
-        .agg(F.count("*").alias("n_rows"), F.expr(f"approx_top_k_accumulate(value, {_TRACKED_VALUES})").alias("sketch"))
+        .agg(F.count("*").alias("n_rows"), accumulate.alias("sketch"))
         .groupBy("column_name")
-        .agg(F.sum("n_rows").alias("n_rows"), F.expr(f"approx_top_k_combine(sketch, {_TRACKED_VALUES})").alias("sketch"))
+        .agg(F.sum("n_rows").alias("n_rows"), combine.alias("sketch"))
+        .select("column_name", "n_rows", F.expr(f"inline(approx_top_k_estimate(sketch, {int(2 / share)}))"))
+        .where(F.col("count") >= F.col("n_rows") * share)
     )
-    commonest = sketches.select("column_name", "n_rows", F.expr(f"inline(approx_top_k_estimate(sketch, {int(2 / share)}))"))
-    heavy = commonest.where(F.col("count") >= F.col("n_rows") * share)
     return heavy.select("column_name", F.col("item").alias("value"), F.col("count").alias("est_rows"))
 
 
@@ -91,8 +93,10 @@ def estimate_overlap(baseline: DataFrame, current: DataFrame, subjects: Mapping[
     """For each named set of columns: its distinct stripped values in each version, and those that are in both."""
 
     def hashed(rows: DataFrame) -> DataFrame:
-        hashes = {name: F.xxhash64(*[stripped(named_or_null(rows, c)) for c in columns]) for name, columns in subjects.items()}
-        return rows.select(as_rows({"subject": name, "hash": value} for name, value in hashes.items()))
+        def digest(columns: Sequence[str]) -> Column:
+            return F.xxhash64(*[stripped(named_or_null(rows, column)) for column in columns])
+
+        return rows.select(as_rows({"subject": name, "hash": digest(columns)} for name, columns in subjects.items()))
 
     partial = (
         stack_sides(baseline, current, hashed)
@@ -121,12 +125,13 @@ def key_filter(rows: DataFrame, key: str) -> DataFrame:
     """
     keys = rows.where(named(key).isNotNull())
     words = keys.agg(F.approx_count_distinct(named(key))).first()[0] // _KEYS_PER_WORD + 1
-    word, bits = _filter_slot(named(key), F.lit(words))
-    return keys.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"), F.lit(words).cast("bigint").alias("words"))
+    size = F.lit(words).cast("bigint")
+    word, bits = _filter_slot(named(key), size)
+    return keys.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"), size.alias("words"))
 
 
 def screen_keys(keys: DataFrame, key: str, known: DataFrame) -> DataFrame:
-    """Add ``maybe_known`` to distinct keys: true for every key that went into the ``key_filter``, and for few others."""
+    """Add ``maybe_known`` to distinct keys: true for every key in the ``key_filter``, and for few others."""
     word, bits = _filter_slot(named(key), known.select("words").limit(1).scalar())
     probed = keys.withColumn("word", word).join(known.select("word", "bits"), "word", "left")
     return probed.select(*keys.columns, F.col("bits").bitwiseAND(bits).eqNullSafe(bits).alias("maybe_known"))

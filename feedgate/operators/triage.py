@@ -30,7 +30,7 @@ def reason_combinations(rows: DataFrame, rules: Sequence[Rule], key: str, time:
 
 
 def top_failing_values(rows: DataFrame, rules: Sequence[Rule], raw: str, n: int) -> DataFrame:
-    """The ``n`` values that break each rule most often. ``raw`` is a struct of the checked columns as they were sent."""
+    """The ``n`` values that break each rule most often. ``raw`` is a struct of the checked columns as sent."""
     checks = as_rows(
         {"rule_name": rule.name, "raw_value": F.col(raw)[rule.column], "is_broken": rule.broken} for rule in rules
     )
@@ -122,5 +122,9 @@ def suggest_values(rows: DataFrame, allowed: Mapping[str, Sequence[str]], max_ed
 
 
 def _near(values: Sequence[str], max_edits: int) -> Column:
-    options = [F.struct(F.levenshtein("value", F.lit(v)).alias("distance"), F.lit(v).alias("suggestion")) for v in values]
-    return F.sort_array(F.filter(F.array(*options), lambda option: option["distance"] <= max_edits))
+    # With a threshold the distance is -1 for anything further away, and is found without reading a long text through.
+    options = [
+        F.struct(F.levenshtein("value", F.lit(value), max_edits).alias("distance"), F.lit(value).alias("suggestion"))
+        for value in values
+    ]
+    return F.sort_array(F.filter(F.array(*options), lambda option: option["distance"] >= 0))

@@ -69,7 +69,8 @@ marked AS (
     SELECT *, (received_at <= lag(received_at) OVER alike + INTERVAL 10 MINUTES) IS NOT TRUE AS opens
     FROM placed WINDOW alike AS (PARTITION BY {_BASKET} ORDER BY received_at, row_id)),
 grouped AS (SELECT *, sum(opens::INTEGER) OVER (PARTITION BY {_BASKET} ORDER BY received_at, row_id) AS n FROM marked)
-SELECT order_id, row_id, first(order_id) OVER (PARTITION BY {_BASKET}, n ORDER BY received_at, row_id) AS first_order_id,
+SELECT order_id, row_id,
+       first(order_id) OVER (PARTITION BY {_BASKET}, n ORDER BY received_at, row_id) AS first_order_id,
        count(*) OVER (PARTITION BY {_BASKET}, n) AS group_size
 FROM grouped QUALIFY group_size > 1"""
 

@@ -3,7 +3,8 @@
 from feedgate.plans.feeds_sql import FIELD_NAMES, cells, count_where, lenient_number, money, stripped, union
 
 VALUE_DISTRIBUTION = f"""
-SELECT column_name, value, count(*) AS n_rows FROM {cells("order_feed", ["status", "currency"], stripped)} GROUP BY ALL"""
+SELECT column_name, value, count(*) AS n_rows
+FROM {cells("order_feed", ["status", "currency"], stripped)} GROUP BY ALL"""
 
 BLANK_COUNTS = f"""
 SELECT sender, column_name, count(*) AS total_rows, {count_where("value IS NULL")} AS null_cells,
@@ -17,7 +18,8 @@ SELECT batch_id, count(number) AS parsed_cells, {count_where("number IS NULL")}
 FROM (SELECT batch_id, {lenient_number("amount")} AS number FROM order_feed) GROUP BY batch_id"""
 
 PROFILE_COLUMNS = union(
-    f"""SELECT '{name}' AS column_name, ((SELECT count(*) FROM order_feed) - coalesce(sum(n), 0))::BIGINT AS blank_cells,
+    f"""SELECT '{name}' AS column_name,
+               ((SELECT count(*) FROM order_feed) - coalesce(sum(n), 0))::BIGINT AS blank_cells,
                count(*) AS distinct_values, {count_where("n = 1")} AS single_values,
                min(length(value))::INTEGER AS min_length, max(length(value))::INTEGER AS max_length,
                first(value ORDER BY n DESC, value) AS top_value, coalesce(max(n), 0) AS top_rows

@@ -74,7 +74,8 @@ WITH defined AS (
 broken AS (
     SELECT row_id, defined.* FROM {_typed_cells("order_feed", "row_id")} JOIN defined USING (column_name)
     WHERE usable AND CASE kind WHEN 'not_null' THEN text IS NOT NULL WHEN 'positive' THEN number > 0
-                               WHEN 'non_negative' THEN number >= 0 ELSE list_contains(allowed, text) END IS NOT TRUE)"""
+                               WHEN 'non_negative' THEN number >= 0
+                               ELSE list_contains(allowed, text) END IS NOT TRUE)"""
 
 RUN_CONFIGURED_SUITES = f"""{_CONFIGURED}
 SELECT rule_id, suite, rule_name, usable, CASE WHEN usable THEN coalesce(n, 0) END AS failed,

@@ -51,7 +51,8 @@ WITH slices AS MATERIALIZED (
 compared AS (
     SELECT *, quarantined_rows * max(total_rows) OVER () AS above, total_rows * max(quarantined_rows) OVER () AS below
     FROM slices)
-SELECT * EXCLUDE (above, below), above / below AS lift FROM compared WHERE quarantined_rows >= 10 AND above >= 2 * below"""
+SELECT * EXCLUDE (above, below), above / below AS lift
+FROM compared WHERE quarantined_rows >= 10 AND above >= 2 * below"""
 
 STALE_SILVER_ORDERS = f"""
 SELECT order_id, held.row_id AS held_row_id, held.reasons, served.row_id AS served_row_id,

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import html
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
 from pyspark.sql import Row
 
+_MARKUP = "|\\`*[]@<>&"
 _DIFF_TITLES = {"rows": "Size", "distribution": "Values of {}", "blanks": "Blank cells", "total": "Totals"}
 
 
@@ -45,5 +45,5 @@ def diff_markdown(report: Iterable[Row]) -> Iterator[str]:
 
 def _cell(text: str) -> str:
     """Feed text made harmless, so that it cannot break the table or bring markup of its own."""
-    escaped = (f"&#{ord(char)};" if char in "|\\`*[]@" or not char.isprintable() else html.escape(char) for char in text)
+    escaped = (f"&#{ord(char)};" if char in _MARKUP or not char.isprintable() else char for char in text)
     return "".join(escaped) or "*blank*"

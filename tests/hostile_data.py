@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 from datetime import date, datetime, timedelta
 
 import pyarrow as pa
@@ -42,6 +43,7 @@ SCHEMAS = {
 
 NAN, INF = float("nan"), float("inf")
 BLANKS = [None, None, None, "", " ", "\t", "\xa0", "　\x1f"]
+LINE_ENDS = ["\n", "\n", "\r\n", "\r", "\n\n", "\n \t\n"]
 ODD_NUMBERS = "NaN|-nan|inf|-Infinity|-0.0|0|-1.5|1e2|10d|2.5F|1_0|1__0|0x1p3|1,5|$4|.5|5.|.| 7\n|\xa07|0.125|3e12"
 JUNK = {
     "order_id": " O-1|o-1|O-1\t|\xa0O-2|O-3  |a,b",
@@ -142,7 +144,7 @@ def _files(pick):
             quoting = pick.choice([csv.QUOTE_MINIMAL, csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
             line = io.StringIO(newline="")
             csv.writer(line, quoting=quoting).writerow(record)
-            text.write(line.getvalue().removesuffix("\r\n") + pick.choice(["\n", "\n", "\r\n", "\r", "\n\n", "\n \t\n"]))
+            text.write(line.getvalue().removesuffix("\r\n") + pick.choice(LINE_ENDS))
         texts.append(text.getvalue().rstrip(pick.choice(["", "\r\n"])))
     return [
         {"file_id": 7 * n - 8, "file_name": "same.csv", "delivered_at": pick.choice(MOMENTS), "csv_text": text}
@@ -151,7 +153,7 @@ def _files(pick):
 
 
 def _record(pick, header):
-    row = {name: (cell or "").replace('"', "").replace("\\", "").replace("\n", "") for name, cell in _fields(pick).items()}
+    row = {name: re.sub(r'["\\\n]', "", cell or "") for name, cell in _fields(pick).items()}
     row["note"] = pick.choice(["", "a, b", "two\nlines", "three\r\n\r\nlines"])
     cells = [row.get(name, pick.choice(["", "x"])) for name in header]
     return pick.choice([cells] * 8 + [cells[:3], [*cells, ""]])

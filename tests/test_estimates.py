@@ -48,8 +48,8 @@ def test_percentiles_are_real_values_of_nearly_the_right_rank(spark, data_dir):
 
 
 def test_percentiles_hold_far_beyond_the_size_of_the_sketch(spark):
-    numbers = spark.range(2_000_000, numPartitions=20)
-    for percentile, estimate in rows_of(sketches.approximate_percentiles(numbers, [], ["id"], [1, 50]), "percentile", "estimate"):
+    found = sketches.approximate_percentiles(spark.range(2_000_000, numPartitions=20), [], ["id"], [1, 50])
+    for percentile, estimate in rows_of(found, "percentile", "estimate"):
         assert estimate / 2_000_000 == pytest.approx(percentile / 100, abs=0.002)
 
 

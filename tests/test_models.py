@@ -1,7 +1,6 @@
 """The learned checks: accuracy on rows they have not seen, and sane output on awkward or empty tables."""
 
 import math
-import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import date, datetime, timedelta
@@ -154,7 +153,8 @@ def test_a_few_precise_conditions_explain_most_of_the_quarantine(spark, request,
 
 
 @pytest.mark.parametrize(
-    "job", ["predict_wrong_rows", "score_unusual_rows", "forecast_feed_volume", "impute_currency", "explain_failure_causes"]
+    "job",
+    ["predict_wrong_rows", "score_unusual_rows", "forecast_feed_volume", "impute_currency", "explain_failure_causes"],
 )
 def test_an_empty_feed_gives_no_rows(spark, empty_dir, job):
     assert getattr(predictions, job)(spark, empty_dir).collect() == []

@@ -99,5 +99,6 @@ def test_only_a_scattered_feed_is_shuffled_to_be_stored_by_batch(spark):
     with patch.object(layout, "TASK_ROWS", ROWS // 2):
         in_order = layout.BatchLayout.of(rows.select(F.floor(F.col("id") / ROWS).alias("batch_id")).coalesce(2))
         scattered = layout.BatchLayout.of(rows.select((F.col("id") % 1_000).alias("batch_id")))
-    assert (in_order.lies_well, in_order.is_small, scattered.lies_well, scattered.is_small) == (True, False, False, True)
+    assert in_order.lies_well and not in_order.is_small
+    assert scattered.is_small and not scattered.lies_well
     assert in_order.gather_if_needed(rows) is rows

@@ -52,7 +52,8 @@ def test_disorder_and_stops_change_nothing(spark, hostile_dir, tmp_path, land, j
     job.catch_up(stream)
     assert_matches_sql(job.result(), hostile_dir, sql)
     if baseline:
-        assert rows_of(job.table("alerts").read(), "column_name", "value") == rows_of(job.result(), "column_name", "value")
+        alerted = rows_of(job.table("alerts").read(), "column_name", "value")
+        assert alerted == rows_of(job.result(), "column_name", "value")
 
 
 def stop_after_storing(job, *streams):

@@ -87,8 +87,8 @@ def test_stripping_agrees_with_python(spark):
 
 
 def test_a_row_is_trimmed_folded_and_typed(spark):
-    rows = orders.typed(raw(spark, {"order_id": " A-1 ", "customer_id": "  ", "status": " Placed\t", "currency": "eur"}))
-    assert rows_of(rows) == [("A-1", "", date(2025, 3, 3), "placed\t", 4, 2.5, 10.0, "EUR")]
+    rows = raw(spark, {"order_id": " A-1 ", "customer_id": "  ", "status": " Placed\t", "currency": "eur"})
+    assert rows_of(orders.typed(rows)) == [("A-1", "", date(2025, 3, 3), "placed\t", 4, 2.5, 10.0, "EUR")]
 
 
 @pytest.mark.parametrize(
