@@ -11,7 +11,6 @@ import sys
 import traceback
 from collections.abc import Sequence
 
-from pyspark import SparkConf
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
@@ -20,6 +19,7 @@ from feedgate.lakehouse.full_load import load_files, store_split
 from feedgate.operators.cleaning import append_batches
 from feedgate.operators.quarantine import VALID
 from feedgate.plans import catalog
+from feedgate.session import start_session
 from feedgate.sources import csv_files
 from feedgate.streaming import ingest, loads, monitors
 
@@ -122,7 +122,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if args.command is list_jobs:
         return list_jobs()
     try:
-        return args.command(spark or _session(), args)
+        return args.command(spark or start_session(), args)
     except (PySparkException, OSError) as error:
         print(f"feedgate: {error}", file=sys.stderr)
         return FAILED
@@ -132,11 +132,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return FAILED
 
 
-def _session() -> SparkSession:
-    settings = SparkConf().setIfMissing("spark.ui.enabled", "false").setIfMissing("spark.log.level", "ERROR")
-    return SparkSession.builder.appName("feedgate").config(conf=settings).getOrCreate()
-
-
 def _versions(spark: SparkSession, args: argparse.Namespace):
     return [csv_files.read_export(spark, path, not args.single_line) for path in [args.baseline, args.current]]
 

@@ -74,7 +74,7 @@ def write_export(rows: DataFrame, path: str) -> None:
 def read_headers(spark: SparkSession, paths: Paths) -> DataFrame:
     """One row per ``file`` with its ``header`` cells, none for an empty file. Of a large file one block is read."""
     files = _whole_files(spark, paths)
-    texts = _small_texts(files)
+    texts = small_texts(files)
     if _has_file_over(files, WHOLE_FILE_BYTES):
         opening = _large_file_lines(spark, paths).where((F.col("block") == 0) & ~F.col("text").isin("", "\r"))
         first_lines = top_per_key(opening, ["file"], [F.col("line")], _HEADER_LINES)
@@ -89,13 +89,18 @@ def read_pieces(spark: SparkSession, paths: Paths, scratch: TemporaryFolder | No
     The pieces of large files are kept in ``scratch``, by default until the application ends.
     """
     files = _whole_files(spark, paths)
-    pieces = pieces_of(_small_texts(files), "text")
+    pieces = pieces_of(small_texts(files), "text")
     if _has_file_over(files, WHOLE_FILE_BYTES):
         texts = _cut_between_records(_large_file_lines(spark, paths), scratch)
         return pieces.unionByName(_numbered(texts, scratch))
     return pieces
 
 
+def small_texts(files: DataFrame) -> DataFrame:
+    """``file`` and whole ``text`` of each file of a ``binaryFile`` source that is small enough to be one piece."""
+    return files.where(~_is_over(WHOLE_FILE_BYTES)).select(_file(), F.col("content").cast("string").alias("text"))
+
+
 def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("recursiveFileLookup", True)
 
@@ -117,10 +122,6 @@ def _has_file_over(files: DataFrame, size: int) -> bool:
     return not files.where(_is_over(size)).isEmpty()
 
 
-def _small_texts(files: DataFrame) -> DataFrame:
-    return files.where(~_is_over(WHOLE_FILE_BYTES)).select(_file(), F.col("content").cast("string").alias("text"))
-
-
 def _large_file_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Lines in the order of ``block`` and ``line``. They are split at LF only, so that no CR is lost."""
     lines = _reader(spark).text(paths, lineSep="\n").where(_is_over(WHOLE_FILE_BYTES))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,15 @@ def materialize(rows: DataFrame, scratch: TemporaryFolder | None = None) -> Data
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. Their lineage stays, so a lost part is read again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
