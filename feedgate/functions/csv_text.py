@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
+# A quote opens a quoted cell only at the start of a cell. Anywhere else it is text.
+_STRAY_QUOTE = r'(?<=[^,\r\n])"'
+_RECORD = rf'(?:[^"\r\n]++|{_STRAY_QUOTE}|"{_QUOTED_TEXT}"?+)++'
 
 
 def records(text: Column) -> Column:
@@ -40,9 +42,11 @@ def last_position(names: Column, name: str) -> Column:
 
 def ends_inside_quotes(text: Column) -> Column:
     """True if a text that begins at the start of a cell stops before a quoted cell is closed."""
-    return text.rlike(rf'\A(?:{_CELL}[,\r\n])*+"{_QUOTED_TEXT}\z')
+    return text.rlike(rf'\A(?:[^"]++|{_STRAY_QUOTE}|"{_QUOTED_TEXT}")*+"')
 
 
 def _unquoted(cell: Column) -> Column:
-    inner = F.regexp_replace(cell, rf'\A"({_QUOTED_TEXT})"?', "$1")
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+    quoted = rf'\A"({_QUOTED_TEXT})"?'
+    inside = F.replace(F.regexp_extract(cell, quoted, 1), F.lit('""'), F.lit('"'))
+    after_closing_quote = F.regexp_replace(cell, quoted, "")
+    return F.when(cell.startswith('"'), F.concat(inside, after_closing_quote)).otherwise(cell)

@@ -11,25 +11,25 @@ Every reader takes a file, a folder, a glob or a list of them. ``file`` is a fil
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from feedgate.functions import csv_text
 from feedgate.operators.csv_records import by_header, header_names, pieces_of
-from feedgate.operators.dedupe import top_per_key
+from feedgate.operators.dedupe import keep_earliest
 from feedgate.sources.folders import TemporaryFolder
 from feedgate.sources.inputs import literal_rows
 from feedgate.sources.workspace import materialize
 
 Paths = str | list[str]
 
-# A file up to this size is cut into records by one task. A larger one is first cut into pieces of so many lines.
+# A file up to this size is cut into records by one task. A larger one is first cut into pieces.
 WHOLE_FILE_BYTES = 32 * 2**20
-PIECE_LINES = 20_000
-_HEADER_LINES = 1_000
 # Spark's own reader streams through a file, so one task can take a much larger one.
 ONE_TASK_BYTES = 2**30
 
@@ -74,33 +74,32 @@ def write_export(rows: DataFrame, path: str) -> None:
 def read_headers(spark: SparkSession, paths: Paths) -> DataFrame:
     """One row per ``file`` with its ``header`` cells, none for an empty file. Of a large file one block is read."""
     files = _whole_files(spark, paths)
-    texts = small_texts(files)
+    texts = _small_texts(files)
     if _has_file_over(files, WHOLE_FILE_BYTES):
-        opening = _large_file_lines(spark, paths).where((F.col("block") == 0) & ~F.col("text").isin("", "\r"))
-        first_lines = top_per_key(opening, ["file"], [F.col("line")], _HEADER_LINES)
-        texts = texts.unionByName(first_lines.groupBy("file").agg(_joined_lines("line")))
+        first_block = _large_file_lines(spark, paths, F.col("_metadata.file_block_start") == 0)
+        filled = _chunks(first_block).where(F.col("text").rlike(r"[^\r\n]"))
+        texts = texts.unionByName(keep_earliest(filled, ["file"], ["chunk"]).select("file", "text"))
     headers = texts.select("file", csv_text.header(F.col("text")).alias("header"))
     return files_behind(files).join(headers, "file", "left").withColumn("header", F.coalesce("header", F.array()))
 
 
-def read_pieces(spark: SparkSession, paths: Paths, scratch: TemporaryFolder | None = None) -> DataFrame:
+def read_pieces(
+    spark: SparkSession, paths: Paths, only: Sequence[str] | None = None, scratch: TemporaryFolder | None = None
+) -> DataFrame:
     """Files as pieces of bounded size that hold whole records: file, header, first_record_no, records.
 
+    ``only`` picks some files out of a folder's listing, which is much faster than having each looked up by its path.
     The pieces of large files are kept in ``scratch``, by default until the application ends.
     """
-    files = _whole_files(spark, paths)
-    pieces = pieces_of(small_texts(files), "text")
+    wanted = F.lit(True) if only is None else _is_among(only)
+    files = _whole_files(spark, paths).where(wanted)
+    pieces = pieces_of(_small_texts(files), "text")
     if _has_file_over(files, WHOLE_FILE_BYTES):
-        texts = _cut_between_records(_large_file_lines(spark, paths), scratch)
+        texts = _cut_between_records(_large_file_lines(spark, paths, wanted), scratch)
         return pieces.unionByName(_numbered(texts, scratch))
     return pieces
 
 
-def small_texts(files: DataFrame) -> DataFrame:
-    """``file`` and whole ``text`` of each file of a ``binaryFile`` source that is small enough to be one piece."""
-    return files.where(~_is_over(WHOLE_FILE_BYTES)).select(_file(), F.col("content").cast("string").alias("text"))
-
-
 def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("recursiveFileLookup", True)
 
@@ -118,19 +117,38 @@ def _is_over(size: int) -> Column:
     return F.col("_metadata.file_size") > size
 
 
+def _is_among(uris: Sequence[str]) -> Column:
+    # One SQL text crosses into the JVM far faster than thousands of literals. A URI has no backslash to escape.
+    quoted = ["'" + uri.replace("'", "\\'") + "'" for uri in uris]
+    return F.expr(f"_metadata.file_path IN ({', '.join(quoted)})") if quoted else F.lit(False)
+
+
 def _has_file_over(files: DataFrame, size: int) -> bool:
     return not files.where(_is_over(size)).isEmpty()
 
 
-def _large_file_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+def _small_texts(files: DataFrame) -> DataFrame:
+    return files.where(~_is_over(WHOLE_FILE_BYTES)).select(_file(), F.col("content").cast("string").alias("text"))
+
+
+def _large_file_lines(spark: SparkSession, paths: Paths, wanted: Column) -> DataFrame:
     """Lines in the order of ``block`` and ``line``. They are split at LF only, so that no CR is lost."""
-    lines = _reader(spark).text(paths, lineSep="\n").where(_is_over(WHOLE_FILE_BYTES))
+    lines = _reader(spark).text(paths, lineSep="\n").where(wanted & _is_over(WHOLE_FILE_BYTES))
     block = F.col("_metadata.file_block_start").alias("block")
     return lines.select(_file(), block, F.col("value").alias("text"), F.monotonically_increasing_id().alias("line"))
 
 
-def _joined_lines(*order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "text")))["text"], "\n").alias("text")
+def _chunks(lines: DataFrame) -> DataFrame:
+    """Join each Arrow batch of consecutive lines into one text, where they were read. ``chunk`` orders a block's."""
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = pa.table(batch).group_by(["file", "block"], use_threads=False)
+            runs = blocks.aggregate([("line", "min"), ("text", "list")])
+            columns = [runs["file"], runs["block"], runs["line_min"], pc.binary_join(runs["text_list"], "\n")]
+            yield from pa.table(columns, ["file", "block", "chunk", "text"]).to_batches()
+
+    return lines.mapInArrow(join_lines, "file string, block bigint, chunk bigint, text string")
 
 
 def _cut_between_records(lines: DataFrame, scratch: TemporaryFolder | None) -> DataFrame:
@@ -141,8 +159,7 @@ def _cut_between_records(lines: DataFrame, scratch: TemporaryFolder | None) -> D
     """
     text = F.col("text")
     chunks = materialize(
-        lines.groupBy("file", "block", F.floor(F.col("line") / PIECE_LINES).alias("chunk"))
-        .agg(_joined_lines("line"))
+        _chunks(lines)
         .withColumn("opens", csv_text.ends_inside_quotes(text))
         .withColumn("certain", F.col("opens") == csv_text.ends_inside_quotes(F.concat(F.lit('"'), text))),
         scratch,
@@ -156,7 +173,8 @@ def _cut_between_records(lines: DataFrame, scratch: TemporaryFolder | None) -> D
         .select("file", "block", "chunk", F.count_if("begins_piece").over(in_file).alias("piece"))
     )
     placed = chunks.join(piece_of_chunk, ["file", "block", "chunk"])
-    return placed.groupBy("file", "piece").agg(_joined_lines("block", "chunk"))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "chunk", "text")))["text"]
+    return placed.groupBy("file", "piece").agg(F.array_join(in_order, "\n").alias("text"))
 
 
 def _numbered(texts: DataFrame, scratch: TemporaryFolder | None) -> DataFrame:

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate import orders
 from feedgate.functions.columns import as_rows, named
 from feedgate.functions.dates import day_of, watermark_time
-from feedgate.operators.csv_records import by_header, header_names, pieces_of
-from feedgate.sources import csv_files
+from feedgate.operators.csv_records import by_header, header_names
 from feedgate.sources.archive import file_id_of
+from feedgate.sources.csv_files import read_pieces
 from feedgate.sources.inputs import literal_rows
-from feedgate.sources.workspace import cached, scratch_folder
+from feedgate.sources.workspace import scratch_folder
 from feedgate.streaming.base import StreamJob, drain
 
 _LINEAGE = ("file", "file_id")
@@ -23,11 +21,10 @@ _FILL_SCHEMA = "column_name string, filled_cells bigint, null_cells bigint, fill
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_increment: int = 50_000) -> DataFrame:
-    """A stream of the files that land in a folder: ``file`` and ``text`` of a small one, ``large_path`` of the rest."""
+    """A stream of each ``file`` that lands in a ``folder``. The files are not opened."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     files = reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_increment)
-    large = files.where(F.col("length") > csv_files.WHOLE_FILE_BYTES).select(F.col("path").alias("large_path"))
-    return csv_files.small_texts(files).unionByName(large, allowMissingColumns=True)
+    return files.select(F.lit(folder).alias("folder"), F.col("_metadata.file_path").alias("file"))
 
 
 def watch_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,12 +40,13 @@ class FileIngestion(StreamJob):
     """
 
     def store(self, increment: DataFrame, epoch: int) -> None:
-        header, file_id = F.transform("header", lambda name: F.lower(F.trim(name))), file_id_of(F.col("file"))
-        with cached(increment) as files, scratch_folder(self.spark) as scratch:
-            pieces = pieces_of(files.select("file", "text").dropna(), "text")
-            if large := [_literal_path(path) for (path,) in files.select("large_path").dropna().collect()]:
-                pieces = pieces.unionByName(csv_files.read_pieces(self.spark, large, scratch))
-            pieces = pieces.withColumns({"header": header, "file_id": file_id})
+        arrivals = increment.collect()
+        if not arrivals:
+            return
+        header = F.transform("header", lambda name: F.lower(F.trim(name)))
+        with scratch_folder(self.spark) as scratch:
+            pieces = read_pieces(self.spark, arrivals[0].folder, [arrival.file for arrival in arrivals], scratch)
+            pieces = pieces.withColumns({"header": header, "file_id": file_id_of(F.col("file"))})
             names = header_names(pieces.where(F.col("first_record_no") + F.size("records") > 1))
             columns = {name: f"{name}_" if _clashes(name) else name for name in names}
             self.append("bronze", by_header(pieces, columns), epoch)
@@ -78,10 +76,6 @@ class FileIngestion(StreamJob):
         )
 
 
-def _literal_path(path: str) -> str:
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
 def _clashes(name: str) -> bool:
     return name.rstrip("_") in _LINEAGE
 

@@ -106,7 +106,8 @@ def small_size_limits(spark):
     with (
         patch.object(skew, "HOT_KEY_ROWS", 12),
         patch.object(layout, "TASK_ROWS", 20),
-        patch.multiple(csv_files, WHOLE_FILE_BYTES=200, PIECE_LINES=3),
+        patch.object(csv_files, "WHOLE_FILE_BYTES", 200),
+        settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}),
         settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "8000"}),
     ):
         yield

@@ -7,7 +7,9 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
+from feedgate.functions import csv_text
 from feedgate.operators import csv_records
 from feedgate.plans import feeds, files
 from feedgate.sources import csv_files
@@ -30,7 +32,7 @@ def test_reading_by_position_pads_cuts_and_ignores_the_header(spark, tmp_path):
 def test_an_export_of_any_size_survives_the_round_trip(spark, tmp_path, size_limit):
     cells = [(left or None, right or None) for left in AWKWARD for right in AWKWARD]
     csv_files.write_export(literal_rows(spark, cells, "header string, file string"), str(tmp_path / "export"))
-    with patch.multiple(csv_files, ONE_TASK_BYTES=size_limit, WHOLE_FILE_BYTES=size_limit, PIECE_LINES=5):
+    with patch.multiple(csv_files, ONE_TASK_BYTES=size_limit, WHOLE_FILE_BYTES=size_limit):
         export = csv_files.read_export(spark, str(tmp_path / "export"))
     assert export.columns == ["header", "file"]
     assert_same_rows(rows_of(export), cells)
@@ -43,7 +45,8 @@ def test_records_agree_with_python_however_a_file_is_cut(spark, tmp_path, whole_
     csv.writer(text).writerows([["n", "a", "b"], *records])
     (tmp_path / "large.csv").write_bytes(text.getvalue().encode())
     with (
-        patch.multiple(csv_files, WHOLE_FILE_BYTES=whole_file_bytes, PIECE_LINES=2),
+        patch.object(csv_files, "WHOLE_FILE_BYTES", whole_file_bytes),
+        settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}),
         settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}),
     ):
         pieces = csv_files.read_pieces(spark, str(tmp_path))
@@ -54,6 +57,14 @@ def test_records_agree_with_python_however_a_file_is_cut(spark, tmp_path, whole_
     assert rows_of(csv_records.ragged_records(pieces), "record_no", "found_cells") == ragged
 
 
+def test_stray_and_unclosed_quotes_are_read_as_python_reads_them(spark):
+    pick = random.Random(4)
+    texts = list({"".join(pick.choices('a,""\r\n', k=pick.randrange(12))) for _ in range(5_000)})
+    records = F.transform(csv_text.records(F.col("text")), lambda record: csv_text.cells(record))
+    for text, found in rows_of(literal_rows(spark, zip(texts), "text string"), "text", records):
+        assert found == [record for record in csv.reader(io.StringIO(text, newline="")) if record]
+
+
 def test_a_huge_quoted_cell_is_read_whole(spark):
     cell = 'line "one",\n' * 100_000
     texts = literal_rows(spark, [('a,b\n"' + cell.replace('"', '""') + '",end\n',)], "text string")

@@ -117,7 +117,7 @@ def test_a_closed_day_never_changes(spark, root, land):
 def test_each_file_is_ingested_once_and_new_headers_widen_bronze(spark, root, tmp_path):
     job, inbox = ingest.FileIngestion(spark, root), tmp_path / "in box"
     inbox.mkdir()
-    (inbox / "first [1].csv").write_text("Order_ID\nA-1\n")
+    (inbox / "shop's first [1].csv").write_text("Order_ID\nA-1\n")
     job.catch_up(ingest.watch_folder(spark, str(inbox)))
     (inbox / "100% second.csv").write_text("file, order_id\nnote,A-2\n")
     stop_after_storing(job, ingest.watch_folder(spark, str(inbox)))
