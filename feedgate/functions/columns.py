@@ -39,6 +39,15 @@ def named_or_null(rows: DataFrame, name: str) -> Column:
     return named(name) if name in rows.columns else F.lit(None).cast("string")
 
 
+def quick_to_sort(*names: str) -> list[Column]:
+    """The named columns behind their hash, as the key of a step that Spark has to sort for.
+
+    Sorts compare an 8-byte prefix first. Ids tend to share theirs; their hashes do not.
+    """
+    columns = [named(name) for name in names]
+    return [F.xxhash64(*columns), *columns]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of ``conditions``; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))

@@ -44,7 +44,7 @@ def parse_int(text: Column) -> Column:
 
 def parse_double(text: Column) -> Column:
     """A number in decimal or exponent notation with an optional ``d`` or ``f`` suffix, an infinity or NaN."""
-    is_number = (_has_digits_at_both_ends(text) & ~text.contains(",")) | text.rlike(_REAL_NUMBER)
+    is_number = _is_everyday_number(text) | text.rlike(_REAL_NUMBER)
     return F.when(is_number, text.try_cast("double")).when(text.rlike(_NOT_A_NUMBER), float("nan"))
 
 
@@ -52,7 +52,11 @@ def parse_lenient_number(text: Column) -> Column:
     """A number as profiles read it: Unicode padding and single underscores between digits pass, suffixes do not."""
     bare = stripped(text)
     number = F.replace(bare, F.lit("_")).try_cast("double")
-    return F.when(bare.rlike(_LENIENT_NUMBER), number).when(bare.rlike(_NOT_A_NUMBER), float("nan"))
+    return (
+        F.when(_is_everyday_number(text) & ~text.contains("_"), text.try_cast("double"))
+        .when(bare.rlike(_LENIENT_NUMBER), number)
+        .when(bare.rlike(_NOT_A_NUMBER), float("nan"))
+    )
 
 
 def loses_fraction(text: Column) -> Column:
@@ -65,6 +69,10 @@ def lacks_day(text: Column) -> Column:
     return ~text.rlike(r"\A\s*+\d{4}-\d\d?-")
 
 
+def _is_everyday_number(text: Column) -> Column:
+    return _has_digits_at_both_ends(text) & ~text.contains(",")
+
+
 def _has_digits_at_both_ends(text: Column) -> Column:
     """The first is not zero, which rules out the year 0 and hexadecimal numbers. The colon sorts right after 9."""
     return text.between("1", ":") & F.substring(text, -1, 1).between("0", "9")

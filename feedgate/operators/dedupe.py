@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgate.functions.columns import named
+from feedgate.functions.columns import named, quick_to_sort
 
 
 def top_per_key(
@@ -18,9 +18,7 @@ def top_per_key(
     For ``n`` up to 1,000 Spark applies the limit before the shuffle as well as after it, so a hot key sends at most
     ``n`` rows per task.
     """
-    columns = [named(name) for name in key]
-    # Sorts compare an 8-byte prefix first. Ids tend to share theirs; their hashes do not.
-    window = Window.partitionBy(F.xxhash64(*columns), *columns).orderBy(*order)
+    window = Window.partitionBy(*quick_to_sort(*key)).orderBy(*order)
     return rows.withColumn(place, F.row_number().over(window)).where(F.col(place) <= n)
 
 

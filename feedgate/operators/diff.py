@@ -7,14 +7,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgate.functions.columns import as_rows, named_or_null, sum_if
-from feedgate.functions.money import control_total
+from feedgate.functions.columns import as_rows, named_or_null, quick_to_sort, sum_if
+from feedgate.functions.money import control_total, stable_sum
 from feedgate.functions.text import stripped
 from feedgate.operators import profile
 from feedgate.operators.joins import join_null_safe, lookup
+from feedgate.sources.inputs import literal_rows
 
 SECTIONS = ("rows", "distribution", "blanks", "total")
-_REPORT = ("section", "column_name", "value", "flag", "baseline_figure", "current_figure", "delta")
 
 
 def stack_sides(
@@ -43,23 +43,23 @@ def diff_distribution(baseline: DataFrame, current: DataFrame, columns: Sequence
 
 def diff_row_count(baseline: DataFrame, current: DataFrame) -> DataFrame:
     """The ``rows`` section of ``diff_report``."""
-    return _summary(baseline, current)
+    return _compare(baseline, current)
 
 
 def diff_blank_counts(baseline: DataFrame, current: DataFrame) -> DataFrame:
     """The ``blanks`` section of ``diff_report``."""
-    return _summary(baseline, current, with_blanks=True).where(F.col("section") == "blanks")
+    return _compare(baseline, current, with_blanks=True).where(F.col("section") == "blanks")
 
 
 def diff_total(baseline: DataFrame, current: DataFrame, column: str) -> DataFrame:
     """The ``total`` section of ``diff_report``."""
-    return _summary(baseline, current, totals_of=[column]).where(F.col("section") == "total")
+    return _compare(baseline, current, totals_of=[column]).where(F.col("section") == "total")
 
 
 def diff_report(
     baseline: DataFrame, current: DataFrame, distributions_of: Sequence[str], totals_of: Sequence[str]
 ) -> DataFrame:
-    """The whole comparison in reading order, from two scans of each side however many columns there are.
+    """The whole comparison in reading order, from one scan of each side however many columns there are.
 
     * ``rows``: the row counts.
     * ``distribution``: see ``diff_distribution``; values are in code-point order.
@@ -67,16 +67,7 @@ def diff_report(
       every baseline row, and a dropped one is listed only if the current version has no rows at all.
     * ``total``: the sum of whatever reads as a number.
     """
-    report = _summary(baseline, current, with_blanks=True, totals_of=totals_of)
-    if distributions_of:
-        values = diff_distribution(baseline, current, distributions_of).select(
-            F.lit("distribution").alias("section"),
-            "column_name",
-            "value",
-            "flag",
-            *[F.col(count).cast("double") for count in ["baseline_rows", "current_rows", "delta"]],
-        )
-        report = report.union(values)
+    report = _compare(baseline, current, distributions_of, with_blanks=True, totals_of=totals_of)
     in_distribution = F.col("section") == "distribution"
     return report.orderBy(
         _position("section", SECTIONS),
@@ -100,7 +91,7 @@ def diff_rows(baseline: DataFrame, current: DataFrame, key: str, columns: Sequen
 
     before, after = F.col("baseline_rows"), F.col("current_rows")
     copies = stack_sides(baseline, current, keyed).groupBy("_key", "_cells").agg(*side_counts())
-    keys = copies.groupBy("_key").agg(
+    keys = copies.groupBy(*quick_to_sort("_key")).agg(
         F.sum(before).alias("baseline_rows"),
         F.sum(after).alias("current_rows"),
         F.max(F.when(before > after, F.col("_cells"))).alias("_lost"),
@@ -174,38 +165,56 @@ def _position(column: str, among: Sequence[str]) -> Column:
     return F.array_position(F.lit(list(among)).cast("array<string>"), F.col(column))
 
 
-def _summary(
-    baseline: DataFrame, current: DataFrame, with_blanks: bool = False, totals_of: Sequence[str] = ()
+def _compare(
+    baseline: DataFrame,
+    current: DataFrame,
+    distributions_of: Sequence[str] = (),
+    with_blanks: bool = False,
+    totals_of: Sequence[str] = (),
 ) -> DataFrame:
-    """The report lines that are one figure per side, all from a single aggregation of each side."""
+    """The lines of the report in no particular order."""
     blanks_of = list(dict.fromkeys([*current.columns, *baseline.columns])) if with_blanks else []
-    labels = [("rows", None), *[("blanks", name) for name in blanks_of], *[("total", name) for name in totals_of]]
-
-    def figures(rows: DataFrame) -> DataFrame:
-        numbers = {f"_number_{index}": profile.number_in(rows, name) for index, name in enumerate(totals_of)}
-        blanks = [F.count_if(profile.blank_in(rows, name)) for name in blanks_of]
-        totals = [control_total(F.col(number)) for number in numbers]
-        in_label_order = F.array(F.count("*"), *blanks, *totals).cast("array<double>")
-        return rows.withColumns(numbers).agg(in_label_order.alias("figures"))
-
-    sides = stack_sides(baseline, current, figures).agg(
-        F.min_by("figures", "is_current").alias("before"), F.max_by("figures", "is_current").alias("after")
+    parts = stack_sides(baseline, current, lambda rows: _figures(rows, distributions_of, blanks_of, totals_of))
+    always_listed = literal_rows(
+        baseline.sparkSession,
+        [("rows", None), *[("total", name) for name in totals_of]],
+        "section string, column_name string",
     )
-    before, after = F.col("before"), F.col("after")
-    lines = as_rows(
-        {
-            "section": section,
-            "column_name": F.lit(name).cast("string"),
-            "baseline_figure": before[index],
-            "current_figure": after[index],
-            "is_listed": F.when(after[0] > 0, name in current.columns).otherwise(name in baseline.columns),
-        }
-        for index, (section, name) in enumerate(labels)
-    )
-    old, new, nothing = F.col("baseline_figure"), F.col("current_figure"), F.lit(None).cast("string")
+    section, before, after = F.col("section"), F.col("baseline_figure"), F.col("current_figure")
+    is_current, column = F.col("is_current"), F.col("column_name")
+    is_listed = F.when(F.col("has_current"), column.isin(current.columns)).otherwise(column.isin(baseline.columns))
     return (
-        sides.select(lines)
-        .where((F.col("section") != "blanks") | (F.col("is_listed") & (old + new > 0)))
-        .withColumns({"value": nothing, "flag": nothing, "delta": F.round(new - old, 2)})
-        .select(*_REPORT)
+        parts.unionByName(always_listed, allowMissingColumns=True)
+        .groupBy(section, column, "value")
+        .agg(
+            control_total(F.when(~is_current, F.col("figure"))).alias("baseline_figure"),
+            control_total(F.when(is_current, F.col("figure"))).alias("current_figure"),
+            F.max(is_current).alias("has_current"),
+        )
+        .where((section != "blanks") | (is_listed & (before + after > 0)))
+        .withColumn("flag", F.when(section == "distribution", _flag(before, after)))
+        .select(section, column, "value", "flag", before, after, F.round(after - before, 2).alias("delta"))
+    )
+
+
+def _figures(
+    rows: DataFrame, distributions_of: Sequence[str], blanks_of: Sequence[str], totals_of: Sequence[str]
+) -> DataFrame:
+    """What each combination of the distributed values adds to each line of the report."""
+    values = {f"_value_{n}": stripped(named_or_null(rows, name)) for n, name in enumerate(distributions_of)}
+    numbers = {f"_number_{n}": profile.number_in(rows, name) for n, name in enumerate(totals_of)}
+
+    def line(section: str, figure: Column, column: str | None = None, value: Column | None = None) -> Column:
+        labels = {"section": section, "column_name": column, "value": value}
+        texts = [F.lit(label).cast("string").alias(name) for name, label in labels.items()]
+        return F.struct(*texts, figure.cast("double").alias("figure"))
+
+    n_rows = F.count("*")
+    lines = F.array(
+        line("rows", n_rows),
+        *[line("distribution", n_rows, name, F.col(f"_value_{n}")) for n, name in enumerate(distributions_of)],
+        *[line("blanks", F.count_if(profile.blank_in(rows, name)), name) for name in blanks_of],
+        *[line("total", stable_sum(F.col(f"_number_{n}")), name) for n, name in enumerate(totals_of)],
     )
+    combinations = rows.withColumns(values | numbers).groupBy(*values).agg(F.when(n_rows > 0, lines).alias("lines"))
+    return combinations.select(F.inline("lines"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.functions.columns import cells_of, named
+from feedgate.functions.columns import cells_of, named, quick_to_sort
 from feedgate.operators.joins import lookup
 from feedgate.operators.rules import Rule, passes
 from feedgate.sources.workspace import materialize
@@ -51,12 +51,12 @@ def conflicting_values(rows: DataFrame, key: str, columns: Sequence[str]) -> Dat
     """
     cells = rows.select(key, cells_of({name: named(name).cast("string") for name in columns}))
     values = cells.groupBy(key, "column_name", "value").count()
-    per_key = values.groupBy(key, "column_name").agg(
+    per_key = values.groupBy(*quick_to_sort(key, "column_name")).agg(
         F.count("*").alias("n_values"),
         F.min(F.struct(-F.col("count"), "value"))["value"].alias("usual_value"),
         (F.sum("count") - F.max("count")).alias("other_rows"),
     )
-    return per_key.where(F.col("n_values") > 1)
+    return per_key.where(F.col("n_values") > 1).select(key, "column_name", "n_values", "usual_value", "other_rows")
 
 
 def repeated_texts(rows: DataFrame, key: str, text: str, time: str) -> DataFrame:

@@ -30,7 +30,7 @@ def number_in(rows: DataFrame, column: str) -> Column:
     """The column as a double: as it is if numeric, otherwise parsed leniently."""
     if column in rows.columns and isinstance(rows.schema[column].dataType, NumericType):
         return named(column).cast("double")
-    return parse_lenient_number(named_or_null(rows, column))
+    return parse_lenient_number(named_or_null(rows, column).cast("string"))
 
 
 def value_distribution(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

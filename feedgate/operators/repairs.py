@@ -15,7 +15,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.operators.rules import Rule, reason_list
+from feedgate.functions.columns import quick_to_sort
+from feedgate.operators.rules import Rule, passes, reason_list
 from feedgate.sources.inputs import literal_rows
 from feedgate.sources.workspace import materialize
 
@@ -85,9 +86,11 @@ def _missing_keys(rows: DataFrame, rules: Sequence[Rule], key: str, source: str)
 
     A key has at most one entry per source and combination of rules, however many rows it has.
     """
-    failure = F.struct(F.col(source).alias("source"), reason_list(rules).alias("reasons"))
-    per_key = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set(failure).alias("rows"))
-    missing = per_key.where(F.forall("rows", lambda row: F.size(row["reasons"]) > 0))
+    reasons = reason_list(rules)
+    failure = F.when(~passes(rules), F.struct(F.col(source).alias("source"), reasons.alias("reasons")))
+    per_key = rows.where(F.col(key).isNotNull()).select(key, failure.alias("failure")).groupBy(*quick_to_sort(key))
+    ways = per_key.agg(F.collect_set("failure").alias("rows"), (F.count("failure") == F.count("*")).alias("is_missing"))
+    missing = ways.where("is_missing")
     return missing.groupBy(F.sort_array("rows").alias("rows")).agg(F.count("*").alias("keys"))
 
 

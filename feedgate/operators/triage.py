@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.functions.columns import as_rows, cells_of, exact_product, named
+from feedgate.functions.columns import as_rows, cells_of, exact_product, named, quick_to_sort
 from feedgate.operators.dedupe import top_per_key
 from feedgate.operators.quarantine import REASONS, failing, split_counts
 from feedgate.operators.rules import Rule, passes, reason_text, violation_count
@@ -97,12 +97,12 @@ def stale_keys(rows: DataFrame, rules: Sequence[Rule], key: str, latest_by: Sequ
     ``held`` is a struct of that row's ``latest_by`` columns and ``reasons``. ``served`` has the ``latest_by`` and
     ``shown`` columns of the latest valid row, and is null without one.
     """
-    per_key = rows.where(F.col(key).isNotNull()).groupBy(key)
+    per_key = rows.where(F.col(key).isNotNull()).groupBy(*quick_to_sort(key))
     latest = per_key.agg(
         F.max(F.struct(*latest_by, reason_text(rules).alias("reasons"))).alias("held"),
         F.max(F.when(passes(rules), F.struct(*latest_by, *shown))).alias("served"),
     )
-    return latest.where(F.col("held.reasons") != "")
+    return latest.select(key, "held", "served").where(F.col("held.reasons") != "")
 
 
 def suggest_values(rows: DataFrame, allowed: Mapping[str, Sequence[str]], max_edits: Mapping[str, int]) -> DataFrame:

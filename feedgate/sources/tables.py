@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable
+from collections.abc import Container, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
@@ -68,15 +68,12 @@ class StoredTable:
     def read(self, partitions: Iterable[PartitionValue] | None = None) -> DataFrame:
         """The table, or only some partitions of it. Later writes do not affect the returned DataFrame."""
         state = self.version()
-        if not state.number:
-            raise FileNotFoundError(f"No table has been written at {self.path}")
-        wanted = state.folders if partitions is None else _partition_names(state.partition_by, partitions)
-        paths = [f"{self.path}/{folder}" for name, folder in state.folders.items() if name in wanted]
-        schema = StructType.fromJson({"fields": state.fields})
-        if not paths:
-            return literal_rows(self.spark, [], schema)
-        options = {"basePath": self.path} if state.partition_by else {}
-        return self.spark.read.schema(schema).options(**options).parquet(*paths).select(*map(named, schema.names))
+        names = state.folders if partitions is None else _partition_names(state.partition_by, partitions)
+        return self._read(state, names)
+
+    def read_appends(self, names: Iterable[str]) -> DataFrame:
+        """The rows that were added under these names. The files of other appends are not even listed."""
+        return self._read(self.version(), set(names))
 
     def replace(self, rows: DataFrame, note: dict | None = None) -> None:
         """Make ``rows`` the whole table. ``note`` is stored with them, in the same atomic step."""
@@ -93,17 +90,17 @@ class StoredTable:
         untouched = {name: folder for name, folder in before.folders.items() if name not in replaced}
         self._commit(before, rows.schema, untouched | written, note)
 
-    def append_once(self, rows: DataFrame, name: str) -> bool:
+    def append_once(self, rows: DataFrame, name: str, note: dict | None = None) -> bool:
         """Add ``rows`` unless an append of this name is stored already, and return whether they were added.
 
-        Columns match by name, and new ones widen the table.
+        Columns match by name, and new ones widen the table. ``note`` is added to the stored one.
         """
         if self.partition_by:
             raise ValueError("A partitioned table is changed by replacing partitions.")
         before = self.version()
         if name in before.folders:
             return False
-        self._commit(before, rows.schema, before.folders | self._write(rows, name), before.note)
+        self._commit(before, rows.schema, before.folders | self._write(rows, name), before.note | (note or {}))
         return True
 
     def unused_folders(self) -> list[str]:
@@ -120,6 +117,16 @@ class StoredTable:
         unknown = range(beyond // 2 + 1, beyond)
         return beyond // 2 + bisect_left(unknown, True, key=lambda number: not self._versions.has(_file_of(number)))
 
+    def _read(self, state: Version, names: Container[str]) -> DataFrame:
+        if not state.number:
+            raise FileNotFoundError(f"No table has been written at {self.path}")
+        paths = [f"{self.path}/{folder}" for name, folder in state.folders.items() if name in names]
+        schema = StructType.fromJson({"fields": state.fields})
+        if not paths:
+            return literal_rows(self.spark, [], schema)
+        options = {"basePath": self.path} if state.partition_by else {}
+        return self.spark.read.schema(schema).options(**options).parquet(*paths).select(*map(named, schema.names))
+
     def _write(self, rows: DataFrame, name: str) -> dict[str, str]:
         folder = f"write=w{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"

@@ -55,7 +55,7 @@ class StreamJob(ABC):
 
     def append(self, name: str, rows: DataFrame, epoch: int) -> bool:
         """Add an epoch's rows to a table, unless that was done before a stop. Returns whether they were added."""
-        return self.table(name).append_once(rows, f"epoch-{epoch}")
+        return self.table(name).append_once(rows, append_name(epoch))
 
     def update(self, name: str, rows: DataFrame, epoch: int) -> bool:
         """Add an epoch's changed rows, marked with their ``epoch``, to a table that ``latest`` reads."""
@@ -66,6 +66,11 @@ class StreamJob(ABC):
         return keep_latest(self.table(name).read(), key, ["epoch"]).drop("epoch")
 
 
+def append_name(epoch: int) -> str:
+    """The name under which an epoch's rows are added to a table."""
+    return f"epoch-{epoch}"
+
+
 def drain(increment: DataFrame) -> None:
     """Compute an increment that is stored already. Spark saves the state of a query only as its output is read."""
     increment.write.format("noop").mode("append").save()

@@ -17,8 +17,8 @@ from feedgate.operators.joins import lookup
 from feedgate.operators.sessions import merge_spans, time_slots
 from feedgate.operators.triage import failures
 from feedgate.sources.tables import partition_values
-from feedgate.sources.workspace import materialize, scratch_folder, together
-from feedgate.streaming.base import StreamJob, drain
+from feedgate.sources.workspace import materialize, scratch_folder
+from feedgate.streaming.base import StreamJob, append_name, drain
 
 
 class QuarantineRates(StreamJob):
@@ -69,12 +69,9 @@ class DuplicateKeys(StreamJob):
         return orders.normalized(feed).select("batch_id", "order_id", "received_at")
 
     def store(self, increment: DataFrame, epoch: int) -> None:
-        _, batches = together(
-            self.spark, lambda: self.update("seen", increment, epoch), lambda: partition_values(increment, "batch_id")
-        )
         # In a struct, a null id matches itself.
-        seen = self.table("seen").read().where(F.col("batch_id").isin(batches))
-        seen = seen.select(F.struct("batch_id", "order_id").alias("key"), "received_at", "epoch")
+        seen = self._with_earlier_rows(increment, epoch).withColumn("key", F.struct("batch_id", "order_id"))
+        seen = seen.select("key", "received_at", "epoch")
         counts = seen.groupBy("key").agg(
             F.count("*").alias("n_rows"), F.min("received_at").alias("first_seen"), F.max("epoch").alias("epoch")
         )
@@ -90,6 +87,14 @@ class DuplicateKeys(StreamJob):
         """Each repeated id of each batch with its ``n_rows``, and when it was seen for the first and second time."""
         return self.latest("duplicates", ["batch_id", "order_id"])
 
+    def _with_earlier_rows(self, increment: DataFrame, epoch: int) -> DataFrame:
+        """Remember the increment, noting its range of batches, and read back all that has been seen of those."""
+        seen, name, batches = self.table("seen"), append_name(epoch), partition_values(increment, "batch_id")
+        low, high = min(batches, default=0), max(batches, default=0)
+        seen.append_once(increment.withColumn("epoch", F.lit(epoch).cast("bigint")), name, {name: [low, high]})
+        related = [other for other, (first, last) in seen.version().note.items() if first <= high and low <= last]
+        return seen.read_appends(related).where(F.col("batch_id").isin(batches))
+
 
 class NewValues(StreamJob):
     """Add one row to ``alerts`` when a stripped status or currency shows up that the baseline does not have."""
@@ -122,7 +127,7 @@ class NewValues(StreamJob):
         if not self.update("values", increment, epoch):
             drain(increment)
         key, alerts = list(self._KEY), self.table("alerts")
-        unknown = self.table("values").read().where(F.col("epoch") == epoch).join(self._known, key, "left_anti")
+        unknown = self.table("values").read_appends([append_name(epoch)]).join(self._known, key, "left_anti")
         self.append("alerts", unknown.join(alerts.read(), key, "left_anti") if alerts.exists() else unknown, epoch)
 
     def result(self) -> DataFrame:

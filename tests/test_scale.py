@@ -57,6 +57,10 @@ def test_core_jobs_scan_once_and_stay_in_the_jvm(spark, hostile_dir, job, shuffl
     assert (plan.count("FileScan"), plan.count("Exchange"), "Python" in plan) == (1, shuffles, False)
 
 
+def test_the_whole_diff_scans_each_version_once(spark, hostile_dir):
+    assert plan_of(catalog.all_jobs()["diff_report"](spark, hostile_dir)).count("FileScan") == 2
+
+
 def test_a_single_rule_reads_only_its_column(spark, hostile_dir):
     assert "ReadSchema: struct<currency:string>" in plan_of(catalog.all_jobs()["failed_count"](spark, hostile_dir))
 
