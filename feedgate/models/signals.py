@@ -13,10 +13,13 @@ from feedgate.functions.dates import day_of
 from feedgate.functions.money import finite_or_null
 from feedgate.operators.joins import lookup
 
+_LONGEST_ID = 40
+
 
 def own_signals(valid: DataFrame) -> DataFrame:
-    """One narrow row per valid landed row.
+    """One narrow row per valid landed row. Ids and currencies become numbers, which are quicker to group and join.
 
+    * ``odd_order_id``, ``odd_customer_id``: 1 for an id that looks like a placeholder or an error message, else 0.
     * ``lag``: how long after its date the row arrived; negative for a date in the future.
     * ``price``, ``units``: the unit price and the quantity.
     * ``amount_gap``: the amount against quantity times price.
@@ -27,8 +30,9 @@ def own_signals(valid: DataFrame) -> DataFrame:
         "row_id",
         "sender",
         "received_at",
-        *orders.IDS,
-        "currency",
+        *[F.xxhash64(name).alias(name) for name in orders.IDS],
+        *[_is_odd_id(F.col(name)).cast("int").alias(f"odd_{name}") for name in orders.IDS],
+        (F.array_position(F.lit(list(orders.CURRENCIES)), F.col("currency")) - 1).cast("int").alias("currency"),
         (F.signum(days) * F.log2(F.abs(days) + 1)).alias("lag"),
         _money_size(F.col("unit_price")).alias("price"),
         F.log2("quantity").alias("units"),
@@ -42,8 +46,7 @@ def in_context(rows: DataFrame, everyone: DataFrame) -> DataFrame:
     * ``price_excess``, ``units_excess``: price and quantity against the least among the rows of the same order.
     * ``order_agreement``, ``customer_agreement``: the share of the order's and the customer's rows in this currency.
     """
-    mix = F.array(*[F.count_if(F.col("currency") == code) / F.count("*") for code in orders.CURRENCIES])
-    own_currency = F.array_position(F.lit(list(orders.CURRENCIES)), F.col("currency")).cast("int") - 1
+    mix = F.array(*[F.count_if(F.col("currency") == n) / F.count("*") for n in range(len(orders.CURRENCIES))])
     per_customer = everyone.groupBy("customer_id").agg(mix.alias("customer_mix"))
     per_order = everyone.groupBy("order_id").agg(
         mix.alias("order_mix"), F.min("price").alias("least_price"), F.min("units").alias("least_units")
@@ -53,10 +56,14 @@ def in_context(rows: DataFrame, everyone: DataFrame) -> DataFrame:
         *rows.columns,
         (F.col("price") - F.col("least_price")).alias("price_excess"),
         (F.col("units") - F.col("least_units")).alias("units_excess"),
-        F.get("order_mix", own_currency).alias("order_agreement"),
-        F.get("customer_mix", own_currency).alias("customer_agreement"),
+        F.get("order_mix", "currency").alias("order_agreement"),
+        F.get("customer_mix", "currency").alias("customer_agreement"),
     )
 
 
+def _is_odd_id(text: Column) -> Column:
+    return ~F.substring(text, -1, 1).between("0", "9") | (F.octet_length(text) > _LONGEST_ID)
+
+
 def _money_size(money: Column) -> Column:
     return F.log2(finite_or_null(money) + 0.01)

@@ -13,11 +13,12 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgate import orders
 from feedgate.functions.columns import cells_of, sum_of
 from feedgate.sources.workspace import materialize
 
 _BIN_WIDTHS = {
+    "odd_order_id": 1,
+    "odd_customer_id": 1,
     "lag": 5,
     "price": 2,
     "units": 2,
@@ -33,7 +34,6 @@ _BINS = 256
 def unusualness(signals: DataFrame) -> DataFrame:
     """``row_id`` and a finite ``score`` for each row of ``signals.in_context``; 0 if every trait is the commonest."""
     bins = {name: _bin(name, width) for name, width in _BIN_WIDTHS.items()}
-    bins |= {f"{name}_initial": F.ascii(F.upper(name)) % _BINS for name in orders.IDS}
     binned = materialize(signals.select("row_id", *[place.alias(trait) for trait, place in bins.items()]))
 
     histograms = defaultdict(dict)

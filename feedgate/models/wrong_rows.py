@@ -35,10 +35,8 @@ QUESTIONS = (
     "true",
     *[f"{signal} > {limit}" for signal, limits in _THRESHOLDS.items() for limit in limits],
     *[f"{signal} IS NULL" for signal in _THRESHOLDS],
-    "order_id NOT RLIKE '[0-9]'",
-    "customer_id NOT RLIKE '[0-9]'",
-    "length(order_id) > 40",
-    "length(customer_id) > 40",
+    "odd_order_id = 1",
+    "odd_customer_id = 1",
     *[f"pmod(hash(sender), {_SENDER_SLOTS}) = {slot}" for slot in range(_SENDER_SLOTS)],
 )
 
