@@ -1,4 +1,4 @@
-"""Backfill each streaming job from stored history: replay it in increments, with a restart between them."""
+"""Backfill each streaming job from stored history, in increments. Running one again with its root resumes it."""
 
 from __future__ import annotations
 
@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from feedgate import orders
 from feedgate.plans import feeds
 from feedgate.sources.archive import unpack
-from feedgate.sources.inputs import read_table
-from feedgate.sources.workspace import output_folder, scratch_folder
+from feedgate.sources.inputs import read_table, table_path
+from feedgate.sources.workspace import output_folder
 from feedgate.streaming import ingest, loads, monitors
-from feedgate.streaming.replay import History, in_time_order, replay
+from feedgate.streaming.replay import History, land_periods, replay
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ingest the delivered files into bronze as they land, and report how full each of its columns is."""
-    job, folder = ingest.FileIngestion(spark, output_folder(spark, root)), scratch_folder(spark)
-    for arrivals in in_time_order(feeds.archived_files(spark, data_dir), "delivered_at"):
-        job.catch_up(ingest.watch_folder(spark, unpack(arrivals, folder)))
+    job, files = ingest.FileIngestion(spark, output_folder(spark, root)), feeds.archived_files(spark, data_dir)
+    for folder in land_periods(files, "delivered_at", f"{job.root}/landing", unpack):
+        job.catch_up(ingest.watch_folder(spark, folder))
     return job.result()
 
 
@@ -66,8 +66,9 @@ def stream_match_fixes(spark: SparkSession, data_dir: str, root: str | None = No
     """Whether anyone corrected each quarantined row within 72 hours."""
     # Each history is replayed in time order, so any allowance for lateness is enough.
     job = monitors.FixMatching(spark, output_folder(spark, root), lateness="1 hour")
-    return replay(job, _feed(spark, data_dir), History(feeds.fixes(spark, data_dir), "fixed_at", feeds.FIXES_SCHEMA))
+    fixes = History(spark, table_path(data_dir, "order_fixes"), feeds.FIXES_SCHEMA, "fixed_at")
+    return replay(job, _feed(spark, data_dir), fixes)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> History:
-    return History(feeds.landed(spark, data_dir), "received_at", orders.LANDED_SCHEMA)
+    return History(spark, table_path(data_dir, "order_feed"), orders.LANDED_SCHEMA, "received_at")

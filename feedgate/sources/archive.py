@@ -16,12 +16,12 @@ from feedgate.sources.workspace import scratch_folder
 _SHARDS = 64
 
 
-def unpack(archive: DataFrame, folder: Folder | None = None) -> str:
+def unpack(archive: DataFrame, path: str | None = None) -> str:
     """Have the executors write each archived text as a file whose path holds ``file_id=<id>``.
 
-    Returns the path of ``folder``, which is new scratch space by default.
+    Returns the folder, which is new scratch space unless ``path`` names one.
     """
-    folder = folder or scratch_folder(archive.sparkSession)
+    folder = Folder(archive.sparkSession, path).create() if path else scratch_folder(archive.sparkSession)
     files = archive.select("file_id", "csv_text")
     if mounted := folder.mount_path():
         _write_directly(files, mounted)

@@ -17,6 +17,11 @@ class Folder:
         self._path = self._hadoop_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def create(self) -> Folder:
+        """Make the folder unless it exists, and return it."""
+        self._files.mkdirs(self._path)
+        return self
+
     def mount_path(self) -> str | None:
         """The path under which ordinary programs see the folder; None unless it is on a mounted file system."""
         uri = self._files.makeQualified(self._path).toUri()
@@ -49,16 +54,13 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(draft, name)
+        self.move(draft, self, name)
 
-    def create_folder(self, name: str) -> None:
-        """Add an empty folder."""
-        self._files.mkdirs(self._entry(name))
-
-    def rename(self, name: str, new_name: str) -> None:
-        """Give an entry a name that is not in use yet."""
-        if self.has(new_name) or not self._files.rename(self._entry(name), self._entry(new_name)):
-            raise FileExistsError(f"{self.path}/{new_name} was written by another job")
+    def move(self, name: str, target: Folder, new_name: str | None = None) -> None:
+        """Move an entry to a place on the same file system that is not in use yet."""
+        new_name = new_name or name
+        if target.has(new_name) or not self._files.rename(self._entry(name), target._entry(new_name)):
+            raise FileExistsError(f"{target.path}/{new_name} was written by another job")
 
     def _entry(self, name: str):
         return self._hadoop_path(self._path, name)
@@ -69,7 +71,7 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
-        self._files.mkdirs(self._path)
+        self.create()
         self._files.deleteOnExit(self._path)
 
     def __enter__(self) -> TemporaryFolder:

@@ -21,6 +21,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    #: True if the result is right only when rows come roughly in order of arrival.
+    needs_time_order = False
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

@@ -15,6 +15,8 @@ from feedgate.sources.inputs import literal_rows
 from feedgate.sources.workspace import scratch_folder
 from feedgate.streaming.base import StreamJob, drain
 
+# By default Spark would skip a file that is moved in with a modification time of over a week ago.
+_EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 _LINEAGE = ("file", "file_id")
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILL_SCHEMA = "column_name string, filled_cells bigint, null_cells bigint, filled_files bigint"
@@ -23,13 +25,13 @@ _FILL_SCHEMA = "column_name string, filled_cells bigint, null_cells bigint, fill
 def watch_folder(spark: SparkSession, folder: str, files_per_increment: int = 50_000) -> DataFrame:
     """A stream of each ``file`` that lands in a ``folder``. The files are not opened."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    files = reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_increment)
+    files = reader.load(folder, maxFilesPerTrigger=files_per_increment, **_EVERY_FILE)
     return files.select(F.lit(folder).alias("folder"), F.col("_metadata.file_path").alias("file"))
 
 
 def watch_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the landed rows in the Parquet files that arrive in a folder."""
-    return spark.readStream.schema(orders.LANDED_SCHEMA).parquet(folder, recursiveFileLookup=True)
+    return spark.readStream.schema(orders.LANDED_SCHEMA).options(**_EVERY_FILE).parquet(folder)
 
 
 class FileIngestion(StreamJob):
@@ -87,6 +89,7 @@ class ResendFilter(StreamJob):
     """
 
     output_mode = "update"
+    needs_time_order = True
 
     def transform(self, feed: DataFrame) -> DataFrame:
         # dropDuplicates would shuffle every copy of a row to one task, whereas an aggregation combines them first.

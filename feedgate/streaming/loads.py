@@ -51,6 +51,8 @@ class ClosingRevenue(StreamJob):
     order, when an earlier increment has already closed its day: closed figures never change.
     """
 
+    needs_time_order = True
+
     def __init__(self, spark: SparkSession, root: str, grace_days: int = 3):
         super().__init__(spark, root)
         self.grace_days = grace_days

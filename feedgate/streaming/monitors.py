@@ -183,6 +183,7 @@ class FixMatching(StreamJob):
         self.hours = hours
         self.lateness = lateness
         self.lanes = lanes
+        self.needs_time_order = lateness is not None
 
     def transform(self, feed: DataFrame, fixes: DataFrame) -> DataFrame:
         held = orders.quarantined(feed).select("row_id", "received_at")

@@ -1,70 +1,110 @@
-"""Replay stored history through a streaming job, to backfill its tables or to try it on real data."""
+"""Replay stored history through a streaming job, to backfill its tables or to try it on real data.
+
+A replay can be stopped and run again with the same root. It carries on, and takes the rows that have arrived since.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.functions.dates import epoch_seconds, moment
-from feedgate.sources.workspace import scratch_folder, together
+from feedgate.sources.folders import Folder, TemporaryFolder
+from feedgate.sources.workspace import together
 from feedgate.streaming.base import StreamJob
 
 INCREMENTS = 3
 _MIN_FILE_ROWS = 25_000
+# The microsecond at which an empty history ends: before any row that may come later.
+_LONG_AGO = -(2**62)
 
 
 @dataclass(frozen=True)
 class History:
-    """Stored rows, the non-null column that says when each arrived, and the schema that their stream declares."""
+    """A Parquet table, the schema that its stream declares, and the non-null column that says when a row arrived."""
 
-    rows: DataFrame
-    time: str
+    spark: SparkSession
+    path: str
     schema: str
+    time: str
 
-    def arrivals(self, increments: int) -> Iterator[DataFrame]:
-        """Land one period after the other in a new folder, yielding a stream on that folder each time.
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The whole table."""
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
-        The periods are written side by side, and then moved into the stream's view in turn.
-        """
-        spark = self.rows.sparkSession
-        folder, (periods, n_rows) = scratch_folder(spark), _periods(self.rows, self.time, increments)
-        file_rows = max(_MIN_FILE_ROWS, n_rows // (increments * spark.sparkContext.defaultParallelism))
+    @cached_property
+    def n_files(self) -> int:
+        """The number of its files. A stream takes whole files, so this limits its increments."""
+        return len(self.rows.inputFiles())
 
-        def write(number: int) -> None:
-            periods[number].write.option("maxRecordsPerFile", file_rows).parquet(f"{folder.path}/waiting/{number}")
+    def as_it_lies(self) -> DataFrame:
+        """A stream on the table's own files."""
+        reader = self.spark.readStream.schema(self.schema)
+        return reader.option("maxFilesPerTrigger", self.n_files // INCREMENTS).parquet(self.path)
 
-        together(spark, *[partial(write, number) for number in range(increments)])
-        folder.create_folder("landed")
-        for number in range(increments):
-            folder.rename(f"waiting/{number}", f"landed/{number}")
-            yield spark.readStream.schema(self.schema).parquet(f"{folder.path}/landed", recursiveFileLookup=True)
+    def in_time_order(self, folder: str) -> Iterator[DataFrame]:
+        """Copy one period after the other into ``folder``, yielding a stream on the copy each time."""
+        files = INCREMENTS * self.spark.sparkContext.defaultParallelism
+        file_rows = max(_MIN_FILE_ROWS, self.rows.count() // files)
 
+        def write(period: DataFrame, path: str) -> None:
+            period.write.option("maxRecordsPerFile", file_rows).parquet(path)
 
-def in_time_order(rows: DataFrame, time: str, increments: int = INCREMENTS) -> list[DataFrame]:
-    """All of ``rows``, cut into equally long periods of ``time``, earliest first."""
-    return _periods(rows, time, increments)[0]
+        for landed in land_periods(self.rows, self.time, folder, write):
+            yield self.spark.readStream.schema(self.schema).parquet(landed, recursiveFileLookup=True)
 
 
-def _periods(rows: DataFrame, time: str, increments: int) -> tuple[list[DataFrame], int]:
-    """The periods, as filters that a scan can skip data with, and the number of all rows."""
-    ends = rows.agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("n_rows"))
-    figures = ends.select(F.floor(epoch_seconds("first")), F.floor(epoch_seconds("last")), "n_rows").first()
-    first, last, n_rows = (int(figure or 0) for figure in figures)
-    length = (last - first) // increments + 1
-    cuts = [F.timestamp_add("SECOND", F.lit(first + n * length), moment("1970-01-01")) for n in range(increments + 1)]
-    return [rows.where((F.col(time) >= start) & (F.col(time) < end)) for start, end in pairwise(cuts)], n_rows
+def replay(job: StreamJob, *histories: History) -> DataFrame:
+    """Run ``job`` over one history per input stream, in several increments, and return its result.
+
+    Tables are streamed as they lie, unless the job needs rows in time order or there are too few files. Then they are
+    copied period by period, and the job is stopped after each and resumed for the next, as a scheduled job would be.
+    """
+    landing = Folder(job.spark, f"{job.root}/landing")
+    if job.needs_time_order or landing.names() or any(history.n_files < INCREMENTS for history in histories):
+        copies = [history.in_time_order(f"{landing.path}/{number}") for number, history in enumerate(histories)]
+        for streams in zip(*copies, strict=True):
+            job.catch_up(*streams)
+    else:
+        job.catch_up(*[history.as_it_lies() for history in histories])
+    return job.result()
 
 
-def replay(job: StreamJob, *histories: History, increments: int = INCREMENTS) -> DataFrame:
-    """Run ``job`` over one history per input stream, and return its result.
+def land_periods(rows: DataFrame, time: str, folder: str, write: Callable[[DataFrame, str], object]) -> Iterator[str]:
+    """Make the rows appear in equally long periods of ``time``, and yield the path to watch after each.
 
-    It is stopped after each increment and resumed from its checkpoint for the next, as a scheduled job would be.
+    The periods are written side by side and moved into view in turn. Each is named by the microsecond before which it
+    ends, so a later run knows which rows have landed.
     """
-    for streams in zip(*[history.arrivals(increments) for history in histories], strict=True):
-        job.catch_up(*streams)
-    return job.result()
+    spark = rows.sparkSession
+    landed = Folder(spark, f"{folder}/landed").create()
+    if earlier := landed.names():
+        rows = rows.where(F.col(time) >= _at(max(map(int, earlier))))
+        if rows.isEmpty():
+            yield from [landed.path] * INCREMENTS
+            return
+    periods = _periods(rows, time)
+    with TemporaryFolder(spark, folder) as waiting:
+        together(spark, *[partial(write, period, f"{waiting.path}/{end}") for end, period in periods.items()])
+        for end in periods:
+            waiting.move(str(end), landed)
+            yield landed.path
+
+
+def _periods(rows: DataFrame, time: str) -> dict[int, DataFrame]:
+    """The rows of each period by its end, as filters that a scan can skip data with. The last ends with the rows."""
+    ends = rows.agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    microseconds = ends.select(*[(epoch_seconds(end) * 1_000_000).cast("bigint") for end in ends.columns]).first()
+    first, last = (_LONG_AGO if end is None else end for end in microseconds)
+    length = (last - first) // INCREMENTS + 1
+    cuts = [last + 1 - length * later_periods for later_periods in reversed(range(INCREMENTS))]
+    return {end: rows.where((F.col(time) >= _at(end - length)) & (F.col(time) < _at(end))) for end in cuts}
+
+
+def _at(microsecond: int) -> Column:
+    return F.timestamp_add("MICROSECOND", F.lit(microsecond), moment("1970-01-01"))

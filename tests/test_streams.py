@@ -1,7 +1,8 @@
 """The streaming jobs when rows arrive out of order and the job is stopped in the middle of an increment."""
 
+import os
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from feedgate import orders
 from feedgate.plans import feeds, streams, streams_sql
 from feedgate.sources.inputs import read_table
 from feedgate.streaming import ingest, loads, monitors
+from tests import hostile_data
 from tests.helpers import assert_matches_sql, column_of, crash_before_committing, landed, rows_of
 
 
@@ -120,7 +122,40 @@ def test_each_file_is_ingested_once_and_new_headers_widen_bronze(spark, root, tm
     (inbox / "shop's first [1].csv").write_text("Order_ID\nA-1\n")
     job.catch_up(ingest.watch_folder(spark, str(inbox)))
     (inbox / "100% second.csv").write_text("file, order_id\nnote,A-2\n")
+    os.utime(inbox / "100% second.csv", (86_400, 86_400))
     stop_after_storing(job, ingest.watch_folder(spark, str(inbox)))
     job.catch_up(ingest.watch_folder(spark, str(inbox)))
     assert rows_of(job.table("bronze").read(), "order_id", "file_") == [("A-1", None), ("A-2", "note")]
     assert rows_of(job.result()) == [("file", 1, 1, 1), ("order_id", 2, 0, 2)]
+
+
+@pytest.mark.parametrize(
+    ("backfill", "stopped_at", "sql"),
+    [
+        pytest.param(streams.stream_quarantine, "quarantine", streams_sql.STREAM_QUARANTINE, id="rows"),
+        pytest.param(streams.stream_ingest_files, "bronze", streams_sql.STREAM_INGEST_FILES, id="files"),
+    ],
+)
+def test_a_backfill_that_is_run_again_takes_only_what_is_new(spark, hostile_dir, tmp_path, backfill, stopped_at, sql):
+    tables, cut, root = hostile_data.tables(seed=1), datetime(2025, 3, 17), str(tmp_path / "tables")
+    earlier = {
+        name: [row for row in tables[name] if row[time] < cut]
+        for name, time in [("order_feed", "received_at"), ("feed_files", "delivered_at")]
+    }
+    backfill(spark, hostile_data.write(tmp_path, earlier), root)
+    with crash_before_committing(stopped_at):
+        backfill(spark, hostile_dir, root)
+    for _ in range(2):
+        assert_matches_sql(backfill(spark, hostile_dir, root), hostile_dir, sql)
+
+
+def test_a_table_of_many_files_is_copied_only_for_a_job_that_needs_time_order(spark, hostile_dir, tmp_path):
+    feeds.landed(spark, hostile_dir).repartition(6).write.parquet(str(tmp_path / "order_feed.parquet"))
+    for backfill, sql, is_copied in [
+        (streams.stream_quarantine, streams_sql.STREAM_QUARANTINE, False),
+        (streams.stream_close_revenue_days, streams_sql.STREAM_CLOSE_REVENUE_DAYS, True),
+    ]:
+        root = tmp_path / backfill.__name__
+        assert_matches_sql(backfill(spark, str(tmp_path), str(root)), hostile_dir, sql)
+        assert (root / "landing").exists() == is_copied
+        assert (root / "_checkpoint" / "commits" / "2").exists()
