@@ -22,6 +22,11 @@ def records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def first_record(text: Column) -> Column:
+    """The first of a text's ``records``; empty if it has none."""
+    return F.regexp_extract(text, _RECORD, 0)
+
+
 def cells(record: Column) -> Column:
     """The cells of one record, without enclosing quotes and with doubled quotes made single."""
     as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
@@ -30,7 +35,7 @@ def cells(record: Column) -> Column:
 
 def header(text: Column) -> Column:
     """The cells of a text's first record; an empty array if it has no record."""
-    first = F.regexp_extract(text, _RECORD, 0)
+    first = first_record(text)
     return F.when(first != "", cells(first)).otherwise(F.array())
 
 

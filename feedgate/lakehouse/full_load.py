@@ -1,4 +1,8 @@
-"""Loads that rebuild their tables from a whole feed. Running one again leaves the same rows."""
+"""Loads that rebuild their tables from a whole feed. Running one again leaves the same rows.
+
+The two sides of a split each scan the feed, side by side. That is cheaper than caching a feed that is larger than
+memory, and than the sort which writing both from one scan would need.
+"""
 
 from __future__ import annotations
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from feedgate.functions import csv_text
+from feedgate.functions.columns import as_rows
 from feedgate.operators.csv_records import by_header, header_names, pieces_of
 from feedgate.operators.dedupe import keep_earliest
 from feedgate.sources.folders import TemporaryFolder
@@ -30,8 +31,9 @@ Paths = str | list[str]
 
 # A file up to this size is cut into records by one task. A larger one is first cut into pieces.
 WHOLE_FILE_BYTES = 32 * 2**20
-# Spark's own reader streams through a file, so one task can take a much larger one.
-ONE_TASK_BYTES = 2**30
+# Roughly how many times the work of Spark's own reader it takes to read a large file in pieces.
+COST_OF_PIECES = 16
+_PIECES_PER_FILE = 32
 
 
 def read_by_position(
@@ -54,12 +56,12 @@ def files_behind(rows: DataFrame) -> DataFrame:
 
 
 def read_export(spark: SparkSession, paths: Paths, multi_line: bool = True) -> DataFrame:
-    """A UTF-8 export as text columns named by the header that its files share.
+    """A UTF-8 export as text columns named by the header that its files share. Each file keeps to one kind of line end.
 
-    Spark gives a file whose cells may hold line breaks to a single task, so an export with a huge file is read in
-    pieces instead. Turn ``multi_line`` off if there are no such cells, and files are split at no extra cost.
+    Spark gives a file whose cells may hold line breaks to a single task, so an export with a file that would hold up
+    the cluster is read in pieces instead. Without such cells, turn ``multi_line`` off to split files at no extra cost.
     """
-    if multi_line and _has_file_over(_whole_files(spark, paths), ONE_TASK_BYTES):
+    if multi_line and _is_quicker_in_pieces(_whole_files(spark, paths)):
         pieces = read_pieces(spark, paths).drop("file")
         return by_header(pieces, header_names(pieces))
     return _reader(spark).csv(paths, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
@@ -72,7 +74,7 @@ def write_export(rows: DataFrame, path: str) -> None:
 
 
 def read_headers(spark: SparkSession, paths: Paths) -> DataFrame:
-    """One row per ``file`` with its ``header`` cells, none for an empty file. Of a large file one block is read."""
+    """One row per ``file`` with its ``header`` cells, none for an empty file. Only its beginning is parsed."""
     files = _whole_files(spark, paths)
     texts = _small_texts(files)
     if _has_file_over(files, WHOLE_FILE_BYTES):
@@ -127,6 +129,11 @@ def _has_file_over(files: DataFrame, size: int) -> bool:
     return not files.where(_is_over(size)).isEmpty()
 
 
+def _is_quicker_in_pieces(files: DataFrame) -> bool:
+    largest, total = (size or 0 for size in files.agg(F.max("length"), F.sum("length")).first())
+    return largest > max(WHOLE_FILE_BYTES, total * COST_OF_PIECES / files.sparkSession.sparkContext.defaultParallelism)
+
+
 def _small_texts(files: DataFrame) -> DataFrame:
     return files.where(~_is_over(WHOLE_FILE_BYTES)).select(_file(), F.col("content").cast("string").alias("text"))
 
@@ -152,34 +159,50 @@ def _chunks(lines: DataFrame) -> DataFrame:
 
 
 def _cut_between_records(lines: DataFrame, scratch: TemporaryFolder | None) -> DataFrame:
-    """Gather lines into chunks, and attach each chunk that begins inside a quoted cell to the one before it.
+    """Gather lines into chunks. One that begins inside a quoted cell hands the rest of that record to the one before.
 
     A chunk cannot tell by itself how it begins, so it reports how it would end in both cases. If the two agree, its
     end is certain; otherwise it either keeps or flips the state that it was entered in.
     """
-    text = F.col("text")
+    text, piece, head = F.col("text"), F.col("piece"), F.col("head")
+    continued = F.concat(F.lit('"'), text)
     chunks = materialize(
         _chunks(lines)
         .withColumn("opens", csv_text.ends_inside_quotes(text))
-        .withColumn("certain", F.col("opens") == csv_text.ends_inside_quotes(F.concat(F.lit('"'), text))),
+        .withColumn("certain", F.col("opens") == csv_text.ends_inside_quotes(continued))
+        .withColumn("head", F.length(csv_text.first_record(continued)) - 1)
+        .withColumn("has_more", head < F.length(text)),
         scratch,
+        _PIECES_PER_FILE,
     )
     in_file = Window.partitionBy("file").orderBy("block", "chunk")
     since_certain = Window.partitionBy("file", "stretch").orderBy("block", "chunk")
-    piece_of_chunk = (
+    begins_inside, begins_piece = F.col("begins_inside"), ~F.col("begins_inside") | F.col("has_more")
+    places = (
         chunks.withColumn("stretch", F.count_if("certain").over(in_file))
         .withColumn("ends_inside", F.count_if("opens").over(since_certain) % 2 == 1)
-        .withColumn("begins_piece", ~F.lag("ends_inside", default=False).over(in_file))
-        .select("file", "block", "chunk", F.count_if("begins_piece").over(in_file).alias("piece"))
+        .withColumn("begins_inside", F.lag("ends_inside", default=False).over(in_file))
+        .select("file", "block", "chunk", begins_inside, F.count_if(begins_piece).over(in_file).alias("piece"))
+    )
+    handed_back = {"piece": piece - begins_piece.cast("int"), "text": F.when(begins_inside, F.left(text, head))}
+    kept = {"piece": piece, "text": F.when(~begins_inside, text).when(begins_piece, F.substr(text, head + 1))}
+    # Repetitive text looks tiny once compressed, so the number of tasks goes by chunks and not by bytes.
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, chunks.count() // _PIECES_PER_FILE)
+    return (
+        chunks.join(places, ["file", "block", "chunk"])
+        .select("file", "block", "chunk", as_rows([handed_back, kept]))
+        .dropna(subset=["text"])
+        .repartition(tasks, "file", "piece")
+        .groupBy("file", "piece")
+        .agg(F.sort_array(F.collect_list(F.struct("block", "chunk", "text"))).alias("parts"))
+        .select("file", "piece", F.array_join("parts.text", "\n").alias("text"))
     )
-    placed = chunks.join(piece_of_chunk, ["file", "block", "chunk"])
-    in_order = F.sort_array(F.collect_list(F.struct("block", "chunk", "text")))["text"]
-    return placed.groupBy("file", "piece").agg(F.array_join(in_order, "\n").alias("text"))
 
 
 def _numbered(texts: DataFrame, scratch: TemporaryFolder | None) -> DataFrame:
     """Give the pieces of each file that file's header and their place among its records."""
-    pieces = materialize(pieces_of(texts, "text").withColumn("size", F.size("records")), scratch).where("size > 0")
+    measured = pieces_of(texts, "text").withColumn("size", F.size("records"))
+    pieces = materialize(measured, scratch, _PIECES_PER_FILE).where(F.col("size") > 0)
     in_file = Window.partitionBy("file").orderBy("piece")
     places = pieces.select(
         "file",
@@ -187,4 +210,5 @@ def _numbered(texts: DataFrame, scratch: TemporaryFolder | None) -> DataFrame:
         F.first("header").over(in_file).alias("header"),
         (F.sum("size").over(in_file) - F.col("size")).alias("first_record_no"),
     )
-    return places.join(pieces.select("file", "piece", "records"), ["file", "piece"]).drop("piece")
+    # With its true size known, this is the side that Spark broadcasts, and not the well-compressed records.
+    return materialize(places, scratch).join(pieces.select("file", "piece", "records"), ["file", "piece"]).drop("piece")

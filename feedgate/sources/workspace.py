@@ -36,13 +36,14 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     return TemporaryFolder(spark, shared_folder(spark))
 
 
-def materialize(rows: DataFrame, scratch: TemporaryFolder | None = None) -> DataFrame:
+def materialize(rows: DataFrame, scratch: TemporaryFolder | None = None, file_rows: int = 0) -> DataFrame:
     """Compute ``rows`` once into a scratch folder, by default a new one, and read them from there.
 
     This cuts lineage, survives the loss of executors, and gives the optimizer a true size to plan joins with.
+    Spark reads thousands of rows of a file at once, so limit ``file_rows`` if a row may take megabytes.
     """
     path = f"{(scratch or scratch_folder(rows.sparkSession)).path}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.option("maxRecordsPerFile", file_rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

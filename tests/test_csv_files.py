@@ -15,7 +15,7 @@ from feedgate.plans import feeds, files
 from feedgate.sources import csv_files
 from feedgate.sources.folders import Folder
 from feedgate.sources.inputs import literal_rows
-from tests.helpers import assert_same_rows, rows_of, settings
+from tests.helpers import assert_same_rows, plan_of, rows_of, settings
 
 AWKWARD = ["", "plain", " padded ", "a,b", 'say "hi"', '"', "two\nlines", "\r\n\r\n", '",\n"', "back\\", "żółć 😀"]
 
@@ -32,8 +32,9 @@ def test_reading_by_position_pads_cuts_and_ignores_the_header(spark, tmp_path):
 def test_an_export_of_any_size_survives_the_round_trip(spark, tmp_path, size_limit):
     cells = [(left or None, right or None) for left in AWKWARD for right in AWKWARD]
     csv_files.write_export(literal_rows(spark, cells, "header string, file string"), str(tmp_path / "export"))
-    with patch.multiple(csv_files, ONE_TASK_BYTES=size_limit, WHOLE_FILE_BYTES=size_limit):
+    with patch.multiple(csv_files, COST_OF_PIECES=0, WHOLE_FILE_BYTES=size_limit):
         export = csv_files.read_export(spark, str(tmp_path / "export"))
+    assert ("FileScan csv" in plan_of(export)) == (size_limit > 100)
     assert export.columns == ["header", "file"]
     assert_same_rows(rows_of(export), cells)
 
@@ -57,6 +58,17 @@ def test_records_agree_with_python_however_a_file_is_cut(spark, tmp_path, whole_
     assert rows_of(csv_records.ragged_records(pieces), "record_no", "found_cells") == ragged
 
 
+def test_pieces_stay_small_even_if_every_cut_falls_inside_quotes(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("n,note\n" + "".join(f'{n},"two\nlines"\n' for n in range(300)))
+    with (
+        patch.object(csv_files, "WHOLE_FILE_BYTES", 100),
+        settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}),
+    ):
+        pieces = csv_files.read_pieces(spark, str(tmp_path))
+    assert pieces.agg(F.max(F.size("records"))).first()[0] <= 6
+    assert rows_of(csv_records.by_header(pieces, ["note"]), "note") == [("two\nlines",)] * 300
+
+
 def test_stray_and_unclosed_quotes_are_read_as_python_reads_them(spark):
     pick = random.Random(4)
     texts = list({"".join(pick.choices('a,""\r\n', k=pick.randrange(12))) for _ in range(5_000)})
