@@ -1,4 +1,4 @@
-"""A Spark session with settings that suit these jobs. Nothing else in the library makes or changes a session."""
+"""A Spark session with settings that suit these jobs. Everything else in the library takes the caller's session."""
 
 from __future__ import annotations
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -12,6 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from feedgate.operators.dedupe import keep_latest
 from feedgate.sources.tables import StoredTable
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A streaming query with its checkpoint and its tables under one root.
@@ -23,6 +27,8 @@ class StreamJob(ABC):
     output_mode = "append"
     #: True if the result is right only when rows come roughly in order of arrival.
     needs_time_order = False
+    #: The query's shuffle partitions, if not the session's. Its state keeps the number that it first started with.
+    partitions: int | None = None
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -45,7 +51,14 @@ class StreamJob(ABC):
         """Start or resume the job. ``trigger`` goes to Spark; without one the job stops when it has caught up."""
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
         writer = writer.option("checkpointLocation", f"{self.root}/_checkpoint")
-        return writer.trigger(**(trigger or {"availableNow": True})).start()
+        # A query copies the session's settings as it starts, and has no option of its own for this one.
+        with _STARTING:
+            configured = self.spark.conf.get(SHUFFLE_PARTITIONS)
+            self.spark.conf.set(SHUFFLE_PARTITIONS, self.partitions or configured)
+            try:
+                return writer.trigger(**(trigger or {"availableNow": True})).start()
+            finally:
+                self.spark.conf.set(SHUFFLE_PARTITIONS, configured)
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from feedgate.functions.dates import epoch_seconds, moment
 from feedgate.sources.folders import Folder, TemporaryFolder
 from feedgate.sources.workspace import together
-from feedgate.streaming.base import StreamJob
+from feedgate.streaming.base import SHUFFLE_PARTITIONS, StreamJob
 
 INCREMENTS = 3
 _MIN_FILE_ROWS = 25_000
+# Every partition of a stream's state writes files in every increment, so a short history gets no more than it fills.
+_MIN_PARTITION_ROWS = 500_000
 # The microsecond at which an empty history ends: before any row that may come later.
 _LONG_AGO = -(2**62)
 
@@ -37,6 +39,11 @@ class History:
         """The whole table."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    @cached_property
+    def n_rows(self) -> int:
+        """The number of its rows."""
+        return self.rows.count()
+
     @cached_property
     def n_files(self) -> int:
         """The number of its files. A stream takes whole files, so this limits its increments."""
@@ -50,7 +57,7 @@ class History:
     def in_time_order(self, folder: str) -> Iterator[DataFrame]:
         """Copy one period after the other into ``folder``, yielding a stream on the copy each time."""
         files = INCREMENTS * self.spark.sparkContext.defaultParallelism
-        file_rows = max(_MIN_FILE_ROWS, self.rows.count() // files)
+        file_rows = max(_MIN_FILE_ROWS, self.n_rows // files)
 
         def write(period: DataFrame, path: str) -> None:
             period.write.option("maxRecordsPerFile", file_rows).parquet(path)
@@ -65,6 +72,9 @@ def replay(job: StreamJob, *histories: History) -> DataFrame:
     Tables are streamed as they lie, unless the job needs rows in time order or there are too few files. Then they are
     copied period by period, and the job is stopped after each and resumed for the next, as a scheduled job would be.
     """
+    filled = sum(history.n_rows for history in histories) // _MIN_PARTITION_ROWS
+    useful = max(filled, job.spark.sparkContext.defaultParallelism)
+    job.partitions = job.partitions or min(useful, int(job.spark.conf.get(SHUFFLE_PARTITIONS)))
     landing = Folder(job.spark, f"{job.root}/landing")
     if job.needs_time_order or landing.names() or any(history.n_files < INCREMENTS for history in histories):
         copies = [history.in_time_order(f"{landing.path}/{number}") for number, history in enumerate(histories)]

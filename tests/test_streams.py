@@ -12,7 +12,7 @@ from feedgate.plans import feeds, streams, streams_sql
 from feedgate.sources.inputs import read_table
 from feedgate.streaming import ingest, loads, monitors
 from tests import hostile_data
-from tests.helpers import assert_matches_sql, column_of, crash_before_committing, landed, rows_of
+from tests.helpers import assert_matches_sql, column_of, crash_before_committing, landed, rows_of, settings
 
 
 @pytest.fixture
@@ -102,6 +102,13 @@ def test_resends_are_remembered_across_stops_and_forgotten_after_their_day(spark
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_a_short_backfill_keeps_little_state_and_leaves_the_session_as_it_was(spark, hostile_dir, tmp_path):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        streams.stream_rule_windows(spark, hostile_dir, str(tmp_path))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    assert len(list(tmp_path.glob("_checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+
+
 def test_a_closed_day_never_changes(spark, root, land):
     job = loads.ClosingRevenue(spark, root)
     stream = land(landed(spark, {}, {"order_date": "2025-03-07", "received_at": "2025-03-07"}))
