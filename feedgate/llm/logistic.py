@@ -34,11 +34,11 @@ class Examples:
         rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["features"]).to_numpy())
         return cls(rows, columns, values, table["target"].to_numpy(), table["weight"].to_numpy())
 
-    def fit(self, start: np.ndarray, l1: float = 0.0, l2: float = 0.0) -> np.ndarray:
+    def fit(self, start: np.ndarray, l1: np.ndarray | None = None, l2: float = 0.0) -> np.ndarray:
         """The coefficients that minimise the weighted log loss plus the penalties, by projected Adam.
 
-        ``l2`` pulls them towards ``start``. ``l1`` spares column 0, the intercept, and keeps the others from being
-        negative.
+        ``l2`` pulls them towards ``start``. ``l1`` has a penalty for each column after the first, the intercept, and keeps
+        those from being negative.
         """
         coefficients, (trend, spread) = start.astype(float), np.zeros((2, len(start)))
         for step in range(1, _STEPS + 1):
@@ -46,11 +46,11 @@ class Examples:
             errors = self.weights * (sigmoid(logits) - self.targets)
             gradient = np.bincount(self.columns, errors[self.rows] * self.values, len(start))
             gradient = gradient + l2 * (coefficients - start)
-            gradient[1:] += l1
+            gradient[1:] += 0 if l1 is None else l1
             trend += (1 - _MOMENTUM) * (gradient - trend)
             spread += (1 - _MEMORY) * (gradient**2 - spread)
             direction = trend / (1 - _MOMENTUM**step) / (np.sqrt(spread / (1 - _MEMORY**step)) + 1e-6)
             coefficients -= _RATE * (1 - step / _STEPS) * direction
-            if l1:
+            if l1 is not None:
                 coefficients[1:] = coefficients[1:].clip(min=0)
         return coefficients

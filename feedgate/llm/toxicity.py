@@ -67,14 +67,16 @@ def train(
     labels: DataFrame,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing: float = 5.0,
-    sparsity: float = 0.5,
+    sparsity: float = 0.03,
     max_examples: int = 50_000,
     max_terms: int = 20_000,
 ) -> ToxicityModel:
     """Fit on the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks.
 
     At most ``max_examples`` labels and as many sentence pairs are used, picked by hash, and the model has at most
-    ``max_terms`` terms. ``pairing`` is the weight of a pair against that of a label, and ``sparsity`` the L1 penalty.
+    ``max_terms`` terms. ``pairing`` is the weight of a pair against that of a label. ``sparsity`` scales an L1
+    penalty that is the higher the less surely a term by itself marks a text as toxic.
+
     Null ids and labels teach nothing, a document with conflicting labels counts as toxic, and copies of a text count
     once. Without any toxic example every score is below one half.
     """
@@ -83,7 +85,7 @@ def train(
     labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
     with scratch_folder(documents.sparkSession) as scratch:
         examples = store(labelled.distinct(), scratch)
-        terms = _telling_terms(examples, max_terms)
+        terms, shares = _telling_terms(examples, max_terms)
         features = F.arrow_udf(lambda texts: _features(texts, terms), "array<int>")
         intercept, nothing = F.array(F.lit(0)), F.array().cast("array<int>")
         rows = [
@@ -98,7 +100,8 @@ def train(
             lost, gained = F.array_except(original, swapped), F.array_except(swapped, original)
             rows.append(pairs.select(*_example(lost, gained, F.lit(0.5), pairing)))
         table = pa.concat_tables([_merged(part).toArrow() for part in rows], promote_options="permissive")
-    return ToxicityModel(terms, Examples.of(table).fit(np.zeros(len(terms) + 1), l1=sparsity))
+    penalties = sparsity * ((1 - shares) / shares) ** 2
+    return ToxicityModel(terms, Examples.of(table).fit(np.zeros(len(terms) + 1), l1=penalties))
 
 
 def counterfactual_pairs(examples: DataFrame, identity_terms: Sequence[Sequence[str]], limit: int) -> DataFrame:
@@ -138,8 +141,8 @@ def _merged(examples: DataFrame) -> DataFrame:
     return examples.groupBy(same).agg(F.sum("weight").alias("weight")).orderBy(same)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms that are most surely commoner in toxic examples, by the lower end of their Wilson interval."""
+def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndarray]:
+    """The terms that are most surely commoner in toxic examples, and the lower ends of their Wilson intervals."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,8 +159,8 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     n, toxic, z = F.sum("n"), F.sum("toxic"), _STANDARD_ERRORS
     at_least = (toxic + z**2 / 2 - z * F.sqrt(toxic * (n - toxic) / n + z**2 / 4)) / (n + z**2)
     telling = counts.agg(at_least.alias("share")).where(F.col("share") > overall)
-    best = telling.orderBy(F.desc("share"), "term").limit(max_terms)
-    return best.toArrow()["term"].combine_chunks().cast(pa.large_string())
+    best = telling.orderBy(F.desc("share"), "term").limit(max_terms).toArrow()
+    return best["term"].combine_chunks().cast(pa.large_string()), best["share"].to_numpy()
 
 
 def _forms(words: pa.Array) -> pa.Array:
