@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,34 +11,47 @@ from pyspark.sql import functions as F
 from feedgate.functions.columns import as_rows
 from feedgate.llm.frames import join_stored, store
 from feedgate.sources.folders import TemporaryFolder
+from feedgate.sources.workspace import scratch_folder
 
 LINKS_PER_TASK = 250_000
 
 
-def connected_components(links: DataFrame, scratch: TemporaryFolder) -> DataFrame:
-    """For every end of the undirected links ``a``-``b``: its ``node`` and ``component``, which is one of its members.
+@dataclass(frozen=True)
+class Components:
+    """A stored ``table`` of at most ``max_rows`` rows: each ``node`` and its ``component``, named by one of its members."""
+
+    table: DataFrame
+    max_rows: int
+
+    def relabel(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Replace the nodes in the ``columns`` with their components. A node without links is its own."""
+        for column in columns:
+            joined = join_stored(rows, self.table.toDF(column, "_merged"), [column], "left", max_rows=self.max_rows)
+            rows = joined.withColumn(column, F.coalesce("_merged", column)).select(rows.columns)
+        return rows
+
+
+def connected_components(links: DataFrame, scratch: TemporaryFolder | None = None) -> Components:
+    """The components of the undirected links ``a``-``b``. Links from a node to itself are ignored.
 
     Each pass merges every node into the neighbour, itself included, that hashes lowest under a new seed. That removes
     a constant share of the nodes whatever the graph's shape, so even a long chain takes a logarithmic number of
-    passes, and each is smaller than the last. Links from a node to itself are ignored.
+    passes, and each is smaller than the last.
     """
-    a, b = F.col("a"), F.col("b")
-    links = store(links.where(a != b), scratch)
-    merges = []
-    while tasks := math.ceil(links.count() / LINKS_PER_TASK):
-        links = links.coalesce(tasks)
-        ends = links.select(as_rows({"node": node, "other": other} for node in (a, b) for other in (a, b)))
-        lowest = F.min_by("other", F.xxhash64(F.lit(len(merges)), "other")).alias("component")
-        merges.append(store(ends.groupBy("node").agg(lowest), scratch))
-        merged = relabel(relabel(links, "a", merges[-1]), "b", merges[-1]).where(a != b)
-        links = store(merged.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct(), scratch)
-    components = merges.pop() if merges else links.select(a.alias("node"), b.alias("component"))
-    for earlier in reversed(merges):
-        components = store(relabel(earlier, "component", components), scratch)
-    return components.select("node", "component")
-
-
-def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` with their components. A node without links is its own."""
-    table = components.select(F.col("node").alias(column), F.col("component").alias("_merged"))
-    return join_stored(rows, table, [column], "left").withColumn(column, F.coalesce("_merged", column)).drop("_merged")
+    a, b, merges = F.col("a"), F.col("b"), []
+    with scratch_folder(links.sparkSession) as own:
+        links = store(links.where(a != b), own)
+        while n_links := links.count():
+            links = links.coalesce(math.ceil(n_links / LINKS_PER_TASK))
+            ends = links.select(as_rows({"node": node, "other": other} for node in (a, b) for other in (a, b)))
+            lowest = F.min_by("other", F.xxhash64(F.lit(len(merges)), "other")).alias("component")
+            merges.append(Components(store(ends.groupBy("node").agg(lowest), own), 2 * n_links))
+            merged = merges[-1].relabel(links, "a", "b").where(a != b)
+            links = store(merged.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct(), own)
+        found = merges.pop() if merges else Components(links.toDF("node", "component"), 0)
+        while len(merges) > 1:
+            earlier = merges.pop()
+            found = Components(store(found.relabel(earlier.table, "component"), own), earlier.max_rows)
+        if merges:
+            found = Components(found.relabel(merges[0].table, "component"), merges[0].max_rows)
+        return Components(store(found.table, scratch), found.max_rows)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.operators.joins import lookup
@@ -36,28 +37,43 @@ def once(value: Column) -> Column:
 
 def store(rows: DataFrame, scratch: TemporaryFolder | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them from there, freeing the shuffle files that led to them."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, True)
-    try:
+    with _shuffle_cleanup(rows.sparkSession):
         return materialize(rows, scratch)
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def join_stored(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", payload_bytes: Column | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    payload_bytes: Column | None = None,
+    max_rows: int | None = None,
 ) -> DataFrame:
-    """Join to a stored ``table``: broadcast if it measures at most ``BROADCAST_BYTES``, else with hot keys salted.
+    """Join to a stored ``table``: broadcast if it takes at most ``BROADCAST_BYTES``, else with hot keys salted.
 
-    ``payload_bytes`` gives the size of a table row's texts and arrays, if it has any.
+    ``payload_bytes`` gives the size of a table row's texts and arrays, if it has any. A table without those need not be
+    measured if the caller knows ``max_rows``.
     """
-    row_bytes = F.lit(_ROW_BYTES) if payload_bytes is None else F.zeroifnull(payload_bytes) + _ROW_BYTES
-    if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), list(on), how)
-    return lookup(rows, table, on, how)
+    if payload_bytes is not None:
+        size = table.agg(F.sum(F.zeroifnull(payload_bytes) + _ROW_BYTES)).first()[0] or 0
+    else:
+        size = _ROW_BYTES * (table.count() if max_rows is None else max_rows)
+    return rows.join(F.broadcast(table), list(on), how) if size <= BROADCAST_BYTES else lookup(rows, table, on, how)
 
 
 def in_fold(folds: int, remainder: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, written as text, leaves this remainder; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Only the call that turns the setting on turns it off, so jobs that run side by side leave it as it was."""
+    was_on = spark.conf.get(_SHUFFLE_CLEANUP) == "true"
+    if not was_on:
+        spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        if not was_on:
+            spark.conf.set(_SHUFFLE_CLEANUP, False)

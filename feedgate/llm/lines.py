@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgate.functions.columns import sum_of
-from feedgate.llm.components import connected_components, relabel
+from feedgate.llm.components import connected_components
 from feedgate.llm.frames import document_key, join_stored, once, store
 from feedgate.sources.folders import TemporaryFolder
 from feedgate.sources.workspace import scratch_folder
@@ -111,16 +111,16 @@ def _groups(lines: DataFrame, texts: DataFrame, min_similarity: float, blocks: i
     followers = join_stored(members, leaders, ["bucket"]).where(F.col("place") != F.col("other.place"))
     families = connected_components(links(followers), scratch)
 
-    followers = store(relabel(followers.drop("other").withColumn("group", F.col("place")), "group", families), scratch)
+    followers = store(families.relabel(followers.drop("other").withColumn("group", F.col("place")), "group"), scratch)
     sizes = followers.groupBy("bucket", "group").count()
     largest = store(sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("group")), scratch)
     outsiders = join_stored(followers, largest, ["bucket", "group"], "anti")
     outsiders = store(outsiders.select("bucket", other, F.col("group").alias("other_group")), scratch)
     strangers = join_stored(followers, outsiders, ["bucket"]).where(F.col("group") != F.col("other_group"))
-    merged = connected_components(relabel(relabel(links(strangers), "a", families), "b", families), scratch)
+    merged = connected_components(families.relabel(links(strangers), "a", "b"), scratch)
 
     places = spelled.select("place", F.col("place").alias("group"))
-    return relabel(relabel(places, "group", families), "group", merged)
+    return merged.relabel(families.relabel(places, "group"), "group")
 
 
 def _spelled(members: DataFrame, texts: DataFrame, scratch: TemporaryFolder) -> DataFrame:

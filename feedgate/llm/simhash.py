@@ -22,9 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.columns import named
-from feedgate.llm.components import connected_components, relabel
+from feedgate.llm.components import connected_components
 from feedgate.llm.frames import document_key, join_stored, store, unused_name
-from feedgate.sources.workspace import scratch_folder
 
 _PIVOTS_PER_FAMILY = 12
 # With three families to name a cell, unrelated fingerprints rarely share one before there are 10^11 of them.
@@ -140,9 +139,8 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     """Each row's id, ``key`` and fingerprint, with the ``component_id`` and the ``first`` key of its group."""
     simhash = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
     prints = store(documents.select("doc_id", document_key().alias("key"), simhash))
-    with scratch_folder(documents.sparkSession) as scratch:
-        components = store(connected_components(fingerprint_links(prints, max_distance), scratch))
-    members = relabel(prints.withColumn("group", F.col("fingerprint")), "group", components)
+    components = connected_components(fingerprint_links(prints, max_distance))
+    members = components.relabel(prints.withColumn("group", F.col("fingerprint")), "group")
     groups = store(members.groupBy("group").agg(F.min("doc_id").alias("component_id"), F.min("key").alias("first")))
     return join_stored(members, groups, ["group"])
 

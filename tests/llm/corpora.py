@@ -2,6 +2,8 @@
 
 import random
 
+from feedgate.sources.inputs import literal_rows
+
 SCHEMA = "doc_id long, text string, lang string, source string"
 # Names that the operators use for their own columns.
 CLASHING_NAMES = ("key", "KEY_", "words", "size", "position", "fingerprint", "group", "shard", "score", "a.b", "_salt")
@@ -22,7 +24,7 @@ def frame(spark, rows):
     """Documents from (doc_id, text[, lang[, source]]), over a few partitions and with extra columns that clash."""
     padded = [(*row, None, None)[:4] + ("extra",) * len(CLASHING_NAMES) for row in rows]
     schema = ", ".join([SCHEMA, *[f"`{name}` string" for name in CLASHING_NAMES]])
-    return spark.createDataFrame(padded, schema).coalesce(3)
+    return literal_rows(spark, padded, schema).coalesce(3)
 
 
 def odd_rows():

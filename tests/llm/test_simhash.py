@@ -10,7 +10,6 @@ from hypothesis import strategies as st
 
 from feedgate.llm import jobs, simhash
 from feedgate.llm.components import connected_components
-from feedgate.sources.workspace import scratch_folder
 from tests.llm.corpora import components_by_search, frame, odd_rows, prose, sample_rows
 
 
@@ -88,7 +87,6 @@ def test_a_cell_may_span_arrow_batches(spark):
 def test_components_of_long_chains_and_stars(spark, shape):
     links = [(i, i + 1 if shape == "chain" else 0) for i in range(400)] + [(1000, 1001), (1001, 1000), (7, 7)]
     random.Random(0).shuffle(links)
-    with scratch_folder(spark) as scratch:
-        found = dict(connected_components(spark.createDataFrame(links, "a long, b long"), scratch).collect())
+    found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).table.collect())
     assert sorted(Counter(found.values()).values()) == [2, 401 if shape == "chain" else 400]
     assert found[1000] == found[1001]
