@@ -1,9 +1,9 @@
 """Score texts for toxicity with a classifier that is trained not to react to the mere mention of a group.
 
-The classifier is a logistic regression on which words and word stems a text contains. No weight is negative, so no
-amount of harmless text hides an insult. Abuse often names groups of people, and a plain classifier learns to flag the
-names. So each labelled sentence with an identity term is paired with a copy that names other groups, and the change
-in score between the two is penalised (counterfactual logit pairing, Garg et al. 2019).
+The classifier is a logistic regression on which words and word stems a text contains, once or repeatedly. No weight is
+negative, so no amount of harmless text hides an insult. Abuse often names groups of people, and a plain classifier
+learns to flag the names. So each labelled sentence with an identity term is paired with a copy that names other groups,
+and the change in score between the two is penalised (counterfactual logit pairing, Garg et al. 2019).
 """
 
 from __future__ import annotations
@@ -37,16 +37,43 @@ IDENTITY_TERMS = (
     ("autistic", "blind", "deaf", "disabled", "elderly", "young"),
 )
 _STEM_LENGTHS = (4, 5, 6)
+_MAX_TIMES = 3
 _SENTENCE_END = r"[.!?\n]+"
-# A term is a candidate if its share of toxic examples is this many standard errors above the overall share.
+# A feature is a candidate if its share of toxic examples is this many standard errors above the overall share.
 _STANDARD_ERRORS = 3.0
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """``coefficients`` holds the intercept, then the weight of each of the ``terms``: words, and stems ending in ``-``."""
+class Features:
+    """Words, and stems that end in ``-``. ``numbers[i, n]`` is the feature of having term ``i`` over ``n`` times, or 0."""
 
     terms: pa.Array
+    numbers: np.ndarray
+
+    @classmethod
+    def of(cls, chosen: pa.Table) -> Features:
+        """Number the rows of ``term`` and ``times`` from 1."""
+        terms = chosen["term"].combine_chunks().cast(pa.large_string()).dictionary_encode()
+        numbers = np.zeros((len(terms.dictionary), _MAX_TIMES), np.int32)
+        numbers[terms.indices.to_numpy(), chosen["times"].to_numpy() - 1] = np.arange(len(chosen)) + 1
+        return cls(terms.dictionary, numbers)
+
+    def found_in(self, texts: pa.Array) -> pa.ListArray:
+        """The features of each text."""
+        lists = [pa.array([], pa.list_(pa.int32()))]
+        for part in slices(texts):
+            rows, cells = _occurrences(Words.of(texts[part]), self.terms)
+            found = self.numbers.ravel()[cells]
+            offsets = np.searchsorted(rows[found > 0], np.arange(part.stop - part.start + 1))
+            lists.append(pa.ListArray.from_arrays(offsets.astype(np.int32), found[found > 0]))
+        return pa.concat_arrays(lists)
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """``coefficients`` holds the intercept, then the weight of each of the ``features``."""
+
+    features: Features
     coefficients: np.ndarray
 
     def score(self, text: Column) -> Column:
@@ -54,7 +81,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            found = _features(texts, self.terms)
+            found = self.features.found_in(texts)
             weights = self.coefficients[found.flatten().to_numpy()]
             evidence = np.bincount(found.value_parent_indices().to_numpy(), weights, len(texts))
             return pa.array(sigmoid(self.coefficients[0] + evidence))
@@ -69,13 +96,13 @@ def train(
     pairing: float = 5.0,
     sparsity: float = 0.03,
     max_examples: int = 50_000,
-    max_terms: int = 20_000,
+    max_features: int = 20_000,
 ) -> ToxicityModel:
     """Fit on the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks.
 
     At most ``max_examples`` labels and as many sentence pairs are used, picked by hash, and the model has at most
-    ``max_terms`` terms. ``pairing`` is the weight of a pair against that of a label. ``sparsity`` scales an L1
-    penalty that is the higher the less surely a term by itself marks a text as toxic.
+    ``max_features``. ``pairing`` is the weight of a pair against that of a label. ``sparsity`` scales an L1
+    penalty that is the higher the less surely a feature by itself marks a text as toxic.
 
     Null ids and labels teach nothing, a document with conflicting labels counts as toxic, and copies of a text count
     once. Without any toxic example every score is below one half.
@@ -85,8 +112,9 @@ def train(
     labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
     with scratch_folder(documents.sparkSession) as scratch:
         examples = store(labelled.distinct(), scratch)
-        terms, shares = _telling_terms(examples, max_terms)
-        features = F.arrow_udf(lambda texts: _features(texts, terms), "array<int>")
+        telling = _telling_features(examples, max_features)
+        vocabulary, shares = Features.of(telling), telling["share"].to_numpy()
+        features = F.arrow_udf(lambda texts: vocabulary.found_in(texts), "array<int>")
         intercept, nothing = F.array(F.lit(0)), F.array().cast("array<int>")
         rows = [
             # An empty, harmless text keeps the intercept defined whatever the labels are.
@@ -101,7 +129,7 @@ def train(
             rows.append(pairs.select(*_example(lost, gained, F.lit(0.5), pairing)))
         table = pa.concat_tables([_merged(part).toArrow() for part in rows], promote_options="permissive")
     penalties = sparsity * ((1 - shares) / shares) ** 2
-    return ToxicityModel(terms, Examples.of(table).fit(np.zeros(len(terms) + 1), l1=penalties))
+    return ToxicityModel(vocabulary, Examples.of(table).fit(np.zeros(len(shares) + 1), l1=penalties))
 
 
 def counterfactual_pairs(examples: DataFrame, identity_terms: Sequence[Sequence[str]], limit: int) -> DataFrame:
@@ -141,26 +169,26 @@ def _merged(examples: DataFrame) -> DataFrame:
     return examples.groupBy(same).agg(F.sum("weight").alias("weight")).orderBy(same)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndarray]:
-    """The terms that are most surely commoner in toxic examples, and the lower ends of their Wilson intervals."""
+def _telling_features(examples: DataFrame, limit: int) -> pa.Table:
+    """Each ``term`` and ``times`` whose examples are most surely toxic: ``share`` is the low end of a Wilson interval."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
                 words = Words.of(batch["text"][part])
                 terms = _forms(words.distinct).drop_null().unique()
-                rows, found = _occurrences(words, terms)
-                toxic = np.bincount(found, batch["toxic"][part].to_numpy()[rows], len(terms)).astype(np.int64)
-                columns = [terms.cast(pa.string()), np.bincount(found, minlength=len(terms)), toxic]
-                yield pa.record_batch(columns, ["term", "n", "toxic"])
+                rows, cells = _occurrences(words, terms)
+                n, toxic = np.bincount(cells), np.bincount(cells, batch["toxic"][part].to_numpy()[rows]).astype(np.int64)
+                seen = np.flatnonzero(n)
+                columns = [terms.take(seen // _MAX_TIMES).cast(pa.string()), seen % _MAX_TIMES + 1, n[seen], toxic[seen]]
+                yield pa.record_batch(columns, ["term", "times", "n", "toxic"])
 
     overall = examples.agg(F.avg("toxic")).first()[0] or 0.0
-    counts = examples.mapInArrow(count, "term string, n long, toxic long").groupBy("term")
+    counts = examples.mapInArrow(count, "term string, times long, n long, toxic long").groupBy("term", "times")
     n, toxic, z = F.sum("n"), F.sum("toxic"), _STANDARD_ERRORS
     at_least = (toxic + z**2 / 2 - z * F.sqrt(toxic * (n - toxic) / n + z**2 / 4)) / (n + z**2)
     telling = counts.agg(at_least.alias("share")).where(F.col("share") > overall)
-    best = telling.orderBy(F.desc("share"), "term").limit(max_terms).toArrow()
-    return best["term"].combine_chunks().cast(pa.large_string()), best["share"].to_numpy()
+    return telling.orderBy(F.desc("share"), "term", "times").limit(limit).toArrow()
 
 
 def _forms(words: pa.Array) -> pa.Array:
@@ -174,21 +202,12 @@ def _forms(words: pa.Array) -> pa.Array:
 
 
 def _occurrences(words: Words, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and the index of a term in it, by text."""
+    """By text: the text, and the cell of ``Features.numbers``, of each of the first few occurrences of a term in it."""
     indexes = pc.index_in(_forms(words.distinct), terms).fill_null(-1).to_numpy()
     by_word = indexes.reshape(len(_STEM_LENGTHS) + 1, -1).T
     telling = (by_word >= 0).any(axis=1)[words.codes]
     found = by_word[words.codes[telling]]
     pairs = np.sort((words.rows[telling, None] << 32 | found)[found >= 0])
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF
-
-
-def _features(texts: pa.Array, terms: pa.Array) -> pa.ListArray:
-    """For each text, the coefficients of the terms in it."""
-    lists = [pa.array([], pa.list_(pa.int32()))]
-    for part in slices(texts):
-        rows, found = _occurrences(Words.of(texts[part]), terms)
-        offsets = np.searchsorted(rows, np.arange(part.stop - part.start + 1))
-        lists.append(pa.ListArray.from_arrays(offsets.astype(np.int32), (found + 1).astype(np.int32)))
-    return pa.concat_arrays(lists)
+    before = np.arange(len(pairs)) - np.searchsorted(pairs, pairs)
+    pairs, before = pairs[before < _MAX_TIMES], before[before < _MAX_TIMES]
+    return pairs >> 32, (pairs & 0xFFFFFFFF) * _MAX_TIMES + before
