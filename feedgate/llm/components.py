@@ -18,7 +18,7 @@ LINKS_PER_TASK = 250_000
 
 @dataclass(frozen=True)
 class Components:
-    """A stored ``table`` of at most ``max_rows`` rows: each ``node`` and its ``component``, named by one of its members."""
+    """A stored ``table`` of at most ``max_rows`` rows: each ``node`` and its ``component``, named by a member."""
 
     table: DataFrame
     max_rows: int

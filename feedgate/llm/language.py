@@ -29,7 +29,7 @@ _COUNTS = "lang string, order int, key long, n long"
 
 @dataclass(frozen=True)
 class Frequencies:
-    """Features by ascending hash ``keys``, each with a language and how far its log frequency lies above an unseen's."""
+    """Features by ascending hash ``keys``, each with a language and its log frequency above that of an unseen one."""
 
     keys: np.ndarray
     languages: np.ndarray

@@ -37,8 +37,8 @@ class Examples:
     def fit(self, start: np.ndarray, l1: np.ndarray | None = None, l2: float = 0.0) -> np.ndarray:
         """The coefficients that minimise the weighted log loss plus the penalties, by projected Adam.
 
-        ``l2`` pulls them towards ``start``. ``l1`` has a penalty for each column after the first, the intercept, and keeps
-        those from being negative.
+        ``l2`` pulls them towards ``start``. ``l1`` has a penalty for each column but the first, the intercept, and
+        keeps those from being negative.
         """
         coefficients, (trend, spread) = start.astype(float), np.zeros((2, len(start)))
         for step in range(1, _STEPS + 1):

@@ -39,13 +39,15 @@ def plan_mix(
     is as near to the target as whole documents allow. ``positions`` has an entry for each time a document is taken.
 
     A null source is a source like any other. A source without a schedule or with no weight is not taken, nor is a
-    text that is null or has no words. Repeated rows are separate documents. Null and negative weights count as zero, and
+    text that is null or has no words. Repeated rows are separate documents. Null and negative weights count as 0, and
     of several schedules for a source the greatest holds.
     """
     return _plan(documents, schedules, budget, max_repeats, seed).drop("key")
 
 
-def mix(documents: DataFrame, schedules: DataFrame, budget: float = 1.0, max_repeats: int = 2, seed: int = 0) -> DataFrame:
+def mix(
+    documents: DataFrame, schedules: DataFrame, budget: float = 1.0, max_repeats: int = 2, seed: int = 0
+) -> DataFrame:
     """The rows that ``plan_mix`` takes, with all their columns and as often as it takes them, sorted by position."""
     key, position = unused_name(documents, "key"), unused_name(documents, "position")
     plan = _plan(documents, schedules, budget, max_repeats, seed)

@@ -85,7 +85,9 @@ class AdaptiveScan:
     block_dims: int = 16
     confidence: float = 2.1
 
-    def survivors(self, queries: np.ndarray, radii: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def survivors(
+        self, queries: np.ndarray, radii: np.ndarray, candidates: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of rotated query and candidate that no test puts beyond the query's squared radius."""
         dims = queries.shape[1]
         ends = [*range(self.block_dims, dims, self.block_dims), dims]
@@ -164,7 +166,7 @@ def nearest_neighbours(
         # The nearest list comes first, so that the tests in all others start from a good k-th best.
         at_home = queries.withColumns({"lists": F.slice("lists", 1, 1), "floor": F.lit(-1.0)})
         first = store(_top(_scanned(at_home, filed, scan, cell_rows), k), scratch)
-        floors = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
+        floors = first.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
         further = {"lists": F.slice("lists", 2, index.probes), "floor": F.coalesce("floor", F.lit(-1.0))}
         rest = _scanned(join_stored(queries, floors, ["vec_id"], "left").withColumns(further), filed, scan, cell_rows)
         return store(_top(rest.unionByName(first.drop("rank")), k)).orderBy("query_id", "rank")
@@ -177,7 +179,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _scanned(queries: DataFrame, filed: DataFrame, scan: AdaptiveScan, cell_rows: int) -> DataFrame:
-    """Scan the ``lists`` of each query. A list's vectors and its queries are both cut into blocks, which meet in cells."""
+    """Scan the ``lists`` of each query. A list's vectors and its queries are cut into blocks, which meet in cells."""
     probes = queries.withColumn("list", F.explode("lists")).drop("lists")
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:

@@ -32,7 +32,7 @@ IMPERSONAL_WORDS = frozenset(
     "order page part price release section serial sku street ticket total tracking university version".split()
 )
 GIVEN_NAMES = frozenset(
-    "ahmed aisha alexander ali alice ana anna antonio carlos carmen chen daniel david elena elizabeth emily emma fatima "
+    "ahmed aisha alex ali alice ana anna antonio carlos carmen chen daniel david elena elizabeth emily emma fatima "
     "francois hans hiroshi ivan james jane jean jennifer john jose juan julia laura linda lucas maria marie mary "
     "michael mohammed olga olivia omar patricia paul peter pierre priya raj robert sarah sofia susan thomas wei "
     "william yuki".split()

@@ -1,7 +1,7 @@
 """Group near-duplicate documents by SimHash fingerprints, compared through tables of distances to pivots.
 
 Two fingerprints that differ in ``d`` bits are, to within ``d``, equally far from any pivot. So a pair is discarded as
-soon as its rows in the distance table differ by more than the limit anywhere, and only survivors are compared bit by bit.
+soon as its rows in the distance table differ by more than the limit anywhere, and only survivors are verified.
 
 The table also decides which rows meet in a task. Pivots come in families whose members differ only within one block of
 bits. A differing bit outside that block moves all of the family's distances alike and leaves their *shape*, the
@@ -113,7 +113,7 @@ class Pivots:
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Links ``a``-``b`` that connect the distinct values of ``fingerprint`` just as all pairs within the distance do."""
+    """Links ``a``-``b`` that connect the values of ``fingerprint`` just as all pairs within the distance do."""
     pivots = Pivots.draw(max_distance)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -45,7 +45,7 @@ _STANDARD_ERRORS = 3.0
 
 @dataclass(frozen=True)
 class Features:
-    """Words, and stems that end in ``-``. ``numbers[i, n]`` is the feature of having term ``i`` over ``n`` times, or 0."""
+    """Words, and stems that end in ``-``. ``numbers[i, n]`` is the feature of term ``i`` over ``n`` times, or 0."""
 
     terms: pa.Array
     numbers: np.ndarray
@@ -170,7 +170,7 @@ def _merged(examples: DataFrame) -> DataFrame:
 
 
 def _telling_features(examples: DataFrame, limit: int) -> pa.Table:
-    """Each ``term`` and ``times`` whose examples are most surely toxic: ``share`` is the low end of a Wilson interval."""
+    """Each ``term`` and ``times`` whose examples are most surely toxic. ``share`` is the low Wilson bound on that."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,9 +178,10 @@ def _telling_features(examples: DataFrame, limit: int) -> pa.Table:
                 words = Words.of(batch["text"][part])
                 terms = _forms(words.distinct).drop_null().unique()
                 rows, cells = _occurrences(words, terms)
-                n, toxic = np.bincount(cells), np.bincount(cells, batch["toxic"][part].to_numpy()[rows]).astype(np.int64)
+                n, toxic = np.bincount(cells), np.bincount(cells, batch["toxic"][part].to_numpy()[rows]).astype(int)
                 seen = np.flatnonzero(n)
-                columns = [terms.take(seen // _MAX_TIMES).cast(pa.string()), seen % _MAX_TIMES + 1, n[seen], toxic[seen]]
+                indexes, repeats = np.divmod(seen, _MAX_TIMES)
+                columns = [terms.take(indexes).cast(pa.string()), repeats + 1, n[seen], toxic[seen]]
                 yield pa.record_batch(columns, ["term", "times", "n", "toxic"])
 
     overall = examples.agg(F.avg("toxic")).first()[0] or 0.0

@@ -42,7 +42,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The lower-cased runs of letters in some texts. Word ``i`` is ``distinct[codes[i]]`` and lies in text ``rows[i]``."""
+    """The lower-cased runs of letters in some texts. Word ``i`` is ``distinct[codes[i]]``, in text ``rows[i]``."""
 
     distinct: pa.Array
     codes: np.ndarray

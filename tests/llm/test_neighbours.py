@@ -39,7 +39,8 @@ def test_a_third_of_the_rows_may_be_one_vector(spark):
     points[::3] = points[0]
     rows = list(enumerate(points.tolist()))
     vectors = spark.createDataFrame(rows, VECTORS).selectExpr("*", "1 AS list", "2 AS score", "3 AS rotated")
-    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 5 = 0"), sample_rows=600, cell_rows=64).collect()
+    queries = vectors.where("vec_id % 5 = 0")
+    found = neighbours.nearest_neighbours(vectors, queries, sample_rows=600, cell_rows=64).collect()
     assert recall_against_brute_force(rows, found) >= 0.95
     assert [row.vec_id for row in found if row.query_id == 15] == [0, 3, 6, 9, 12]
 
@@ -61,7 +62,7 @@ def test_without_candidates_nothing_is_found(spark, rows):
 
 
 def test_a_partial_distance_alone_can_abandon_a_candidate():
-    # Both lie within the radius, but the first has all of its distance in the first block, which a rotation all but rules out.
+    # Both lie within the radius, but the first has all its distance in one block, which a rotation all but rules out.
     candidates = np.zeros((2, 256), np.float32)
     candidates[0, :16], candidates[1] = 0.2, 0.05
     _, survivors = neighbours.AdaptiveScan(k=1).survivors(np.zeros((1, 256), np.float32), np.ones(1), candidates)

@@ -60,7 +60,8 @@ def test_sections_keep_the_order_in_which_documents_were_written(spark, tokenize
     documents = frame(spark, [(i, prose(i, 1 + i // 10)) for i in range(200)])
     documents.select("doc_id", "text").repartitionByRange(12, "doc_id").write.parquet(root)
     packed = packing.pack(spark.read.parquet(root), tokenizer, 256, section=packing.written_order())
-    spans = packed.groupBy("section").agg(F.min(F.array_min("doc_ids")), F.max(F.array_max("doc_ids"))).orderBy("section")
+    ends = F.min(F.array_min("doc_ids")), F.max(F.array_max("doc_ids"))
+    spans = packed.groupBy("section").agg(*ends).orderBy("section")
     edges = [doc_id for row in spans.collect() for doc_id in row[1:]]
     assert len(edges) == 24 and edges == sorted(edges)
 

@@ -40,7 +40,8 @@ def plain_base_spans(text):
 
 def redactions(spark, texts, model=None):
     documents, text = frame(spark, enumerate(texts)), F.col("text")
-    return [row[0] for row in documents.select(pii.redacted(text, (model or pii.train(documents)).spans(text))).collect()]
+    spans = (model or pii.train(documents)).spans(text)
+    return [row[0] for row in documents.select(pii.redacted(text, spans)).collect()]
 
 
 def test_the_job_keeps_exactly_the_base_spans(spark, sample_dir):
@@ -95,7 +96,7 @@ def test_odd_texts_come_back_unchanged(spark):
 
 def test_a_model_from_an_empty_corpus_goes_by_the_votes(spark):
     model = pii.train(frame(spark, []))
-    assert redactions(spark, ["phone (212) 555-0147", "The Great Gatsby"], model) == ["phone [phone]", "The Great Gatsby"]
+    assert redactions(spark, ["phone (212) 555-0147", "The Long Road"], model) == ["phone [phone]", "The Long Road"]
 
 
 def test_reliabilities_are_recovered_without_labels():

@@ -35,7 +35,8 @@ def near_copies():
 
 
 def test_the_job_matches_brute_force(spark, sample_dir):
-    found = Counter((r.doc_id, int(r.fingerprint, 16), r.component_id) for r in jobs.simhash_groups(spark, sample_dir).collect())
+    rows = jobs.simhash_groups(spark, sample_dir).collect()
+    found = Counter((row.doc_id, int(row.fingerprint, 16), row.component_id) for row in rows)
     assert found == brute_force(sample_rows(spark, sample_dir, "documents", "doc_id", "text"))
 
 
@@ -52,7 +53,8 @@ def test_one_whole_row_of_each_group_stays(spark):
     kept = simhash.drop_near_duplicates(documents)
     groups = components_by_search({plain_fingerprint(text) for _, text in rows}, lambda a, b: (a ^ b).bit_count() <= 2)
     assert kept.columns == documents.columns
-    assert sorted(min(groups[plain_fingerprint(row.text)]) for row in kept.collect()) == sorted(set(map(min, groups.values())))
+    represented = [min(groups[plain_fingerprint(row.text)]) for row in kept.collect()]
+    assert sorted(represented) == sorted(set(map(min, groups.values())))
     assert {row.doc_id for row in kept.collect()} == {component for _, _, component in brute_force(rows)}
 
 

@@ -49,7 +49,8 @@ def test_pairing_removes_false_positives_on_neutral_mentions(spark):
 
 def test_whole_texts_are_scored_and_odd_ones_are_harmless(spark):
     model = fitted(spark, biased_examples() + [(None, 1), ("", 0), ("unlabelled", None)] * 2)
-    *odd, buried, inflected = scores(spark, model, [*[t for _, t in odd_rows()], prose(1, 50_000) + " IDIOTS", "moronsque"])
+    texts = [*[text for _, text in odd_rows()], prose(1, 50_000) + " IDIOTS", "moronsque"]
+    *odd, buried, inflected = scores(spark, model, texts)
     assert max(odd) < 0.5 < buried
     assert inflected > odd[0] == min(odd)
 
