@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\r\n]*+'
+_SIMPLE_CELL = r'(?:"[^",]*+"|[^",]*+)'
 # A quote opens a quoted cell only at the start of a cell. Anywhere else it is text.
 _STRAY_QUOTE = r'(?<=[^,\r\n])"'
 _RECORD = rf'(?:[^"\r\n]++|{_STRAY_QUOTE}|"{_QUOTED_TEXT}"?+)++'
@@ -30,7 +31,11 @@ def first_record(text: Column) -> Column:
 def cells(record: Column) -> Column:
     """The cells of one record, without enclosing quotes and with doubled quotes made single."""
     as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-    return F.when(record.contains('"'), F.transform(as_written, _unquoted)).otherwise(F.split(record, ","))
+    return (
+        F.when(~record.contains('"'), F.split(record, ","))
+        .when(record.rlike(rf"\A{_SIMPLE_CELL}(?:,{_SIMPLE_CELL})*+\z"), F.split(F.replace(record, F.lit('"')), ","))
+        .otherwise(F.transform(as_written, _unquoted))
+    )
 
 
 def header(text: Column) -> Column:
@@ -45,9 +50,9 @@ def last_position(names: Column, name: str) -> Column:
     return F.when(from_end > 0, F.size(names) - from_end).cast("int")
 
 
-def ends_inside_quotes(text: Column) -> Column:
-    """True if a text that begins at the start of a cell stops before a quoted cell is closed."""
-    return text.rlike(rf'\A(?:[^"]++|{_STRAY_QUOTE}|"{_QUOTED_TEXT}")*+"')
+def lines(text: Column) -> Column:
+    """The lines of a text that are not blank. They end at LF, CRLF or CR, even inside quotes."""
+    return F.regexp_extract_all(text, F.lit(r"(?<![^\r\n])[ \t\x0B\f]*+[^\r\n]++"), 0)
 
 
 def _unquoted(cell: Column) -> Column:

@@ -1,14 +1,15 @@
 """Work on CSV files that each have a header of their own.
 
-The input is a table of pieces. A piece is a run of whole ``records`` from one file, with that file's ``header`` cells
-and ``first_record_no``, counting the header as record 0. Any other columns, such as the file's name, pass through.
+The input has a row per file with its ``header`` cells and all its ``records``, the header's included, as made by
+``split_files``. Any other columns, such as the file's name, pass through.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from feedgate.functions import csv_text
@@ -16,46 +17,53 @@ from feedgate.functions.columns import sum_of
 
 # Files whose headers name more columns than this between them have no real headers.
 MAX_COLUMNS = 5_000
-_PIECE = ("header", "first_record_no", "records")
 
 
-def pieces_of(texts: DataFrame, text: str) -> DataFrame:
-    """One piece for each whole file in the column ``text``."""
+def split_files(texts: DataFrame, text: str) -> DataFrame:
+    """Replace the column ``text``, a whole file, with its ``header`` and ``records``."""
     whole = F.col(text)
-    piece = [csv_text.header(whole), F.lit(0).cast("bigint"), csv_text.records(whole)]
-    return texts.withColumns(dict(zip(_PIECE, piece, strict=True))).drop(text)
+    return texts.withColumns({"header": csv_text.header(whole), "records": csv_text.records(whole)}).drop(text)
 
 
-def header_names(pieces: DataFrame) -> list[str]:
+def header_names(files: DataFrame) -> list[str]:
     """The non-empty names in any of the headers, leftmost first."""
-    cells = pieces.select(F.posexplode("header").alias("position", "name")).where(F.col("name") != "")
-    found = cells.groupBy("name").agg(F.min("position").alias("position")).take(MAX_COLUMNS + 1)
+    found = _names(files).agg(F.min("position").alias("position")).take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"The headers name more than {MAX_COLUMNS} columns.")
     return [cell.name for cell in sorted(found, key=lambda cell: (cell.position, cell.name))]
 
 
-def by_header(pieces: DataFrame, names: Sequence[str] | Mapping[str, str]) -> DataFrame:
+def has_too_many_names(files: DataFrame) -> Column:
+    """True for the files to leave out so that the others name at most ``MAX_COLUMNS``. Wide, unusual ones go first."""
+    names = _names(files).agg(F.min("width").alias("width"), F.count("*").alias("uses"))
+    best = [cell.name for cell in names.orderBy("width", F.desc("uses"), "name").take(MAX_COLUMNS + 1)]
+    if len(best) <= MAX_COLUMNS:
+        return F.lit(False)
+    allowed = F.from_json(F.lit(json.dumps(["", *best[:-1]])), "array<string>")
+    return F.size(F.array_except("header", allowed)) > 0
+
+
+def by_header(files: DataFrame, names: Sequence[str] | Mapping[str, str]) -> DataFrame:
     """One row per record, with the cell under each header name. A mapping gives the columns other names.
 
     Names match exactly, and of repeated ones the last counts. An absent name, a missing cell and an empty cell all
-    give null. Positions are looked up once per piece, not per record.
+    give null. Positions are looked up once per file, not per record.
     """
     outputs = names if isinstance(names, Mapping) else dict(zip(names, names, strict=True))
     positions = F.array(*[csv_text.last_position(F.col("header"), name) for name in outputs])
-    records = _records(pieces.withColumn("_positions", positions))
+    records = _records(files.withColumn("_positions", positions))
     values = [F.get("_cells", F.col("_positions")[index]) for index in range(len(outputs))]
     filled = [F.when(value != "", value).alias(name) for value, name in zip(values, outputs.values(), strict=True)]
-    return records.select(*_passed_through(pieces), *filled)
+    return records.select(*_passed_through(files), *filled)
 
 
-def ragged_records(pieces: DataFrame) -> DataFrame:
+def ragged_records(files: DataFrame) -> DataFrame:
     """The records that have fewer or more cells than their file's header, with their original text."""
     expected, found = F.col("expected_cells"), F.size("_cells")
-    records = _records(pieces.withColumn("expected_cells", F.size("header")))
+    records = _records(files.withColumn("expected_cells", F.size("header")))
     return records.where(found != expected).select(
-        *_passed_through(pieces),
-        F.col("_record_no").alias("record_no"),
+        *_passed_through(files),
+        F.col("_record_no").cast("bigint").alias("record_no"),
         expected,
         found.alias("found_cells"),
         F.when(found < expected, "short").otherwise("long").alias("problem"),
@@ -88,14 +96,18 @@ def check_headers(headers: DataFrame, expected: Sequence[str]) -> DataFrame:
     return headers.withColumns(findings).drop("header")
 
 
-def _passed_through(pieces: DataFrame) -> list[str]:
-    return [name for name in pieces.columns if name not in _PIECE]
+def _names(files: DataFrame) -> GroupedData:
+    cells = files.select(F.size("header").alias("width"), F.posexplode("header").alias("position", "name"))
+    return cells.where(F.col("name") != "").groupBy("name")
+
+
+def _passed_through(files: DataFrame) -> list[str]:
+    return files.drop("header", "records").columns
 
 
-def _records(pieces: DataFrame) -> DataFrame:
+def _records(files: DataFrame) -> DataFrame:
     return (
-        pieces.select("*", F.posexplode("records").alias("_offset", "_record"))
-        .withColumn("_record_no", F.col("first_record_no") + F.col("_offset"))
+        files.select("*", F.posexplode_outer("records").alias("_record_no", "_record"))
         .where(F.col("_record_no") > 0)
         .withColumn("_cells", csv_text.cells(F.col("_record")))
     )

@@ -9,7 +9,7 @@ from feedgate.operators import csv_records
 from feedgate.operators.integrity import repeated_texts
 from feedgate.plans import feeds
 from feedgate.sources.archive import by_file_id
-from feedgate.sources.csv_files import read_pieces
+from feedgate.sources.csv_files import read_texts
 from feedgate.sources.tables import store
 from feedgate.sources.workspace import output_folder
 
@@ -23,18 +23,18 @@ def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_snapshot_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all delivered files by each file's own header, so that column order does not matter."""
-    pieces = by_file_id(read_pieces(spark, feeds.delivery_folder(spark, data_dir)))
-    return csv_records.by_header(pieces, [*orders.FIELDS, *OPTIONAL_FIELDS])
+    texts = by_file_id(read_texts(spark, feeds.delivery_folder(spark, data_dir)))
+    return csv_records.by_header(csv_records.split_files(texts, "text"), [*orders.FIELDS, *OPTIONAL_FIELDS])
 
 
 def check_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each file's header differs from the feed's, to catch files that a read by position would mislabel."""
-    return csv_records.check_headers(_pieces(spark, data_dir).select("file_id", "header"), orders.FIELDS)
+    return csv_records.check_headers(_archived(spark, data_dir).select("file_id", "header"), orders.FIELDS)
 
 
 def quarantine_ragged_lines(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store and list the records with too few or too many cells, which the readers pad or cut without a word."""
-    ragged = csv_records.ragged_records(_pieces(spark, data_dir))
+    ragged = csv_records.ragged_records(_archived(spark, data_dir))
     return store(ragged, f"{output_folder(spark, root)}/ragged_records").drop("file_name", "record_text")
 
 
@@ -43,5 +43,5 @@ def find_repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_texts(feeds.archived_files(spark, data_dir), "file_id", "csv_text", "delivered_at")
 
 
-def _pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_records.pieces_of(feeds.archived_files(spark, data_dir).drop("delivered_at"), "csv_text")
+def _archived(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_records.split_files(feeds.archived_files(spark, data_dir).drop("delivered_at"), "csv_text")

@@ -2,54 +2,36 @@
 
 from __future__ import annotations
 
-import uuid
-from pathlib import Path
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.columns import named
-from feedgate.sources.folders import Folder
 from feedgate.sources.workspace import scratch_folder
 
-# Spark lists folders with a task each. Gathered under this many parents, they take a task per parent.
-_SHARDS = 64
 
+def unpack(archive: DataFrame, path: str | None = None, within: Sequence[str] = ()) -> str:
+    """Have the executors write each archived text, and a line end, as a file whose path holds ``file_id=<id>``.
 
-def unpack(archive: DataFrame, path: str | None = None) -> str:
-    """Have the executors write each archived text as a file whose path holds ``file_id=<id>``.
-
-    Returns the folder, which is new scratch space unless ``path`` names one.
+    Returns the folder, which is new scratch space unless ``path`` names one. It has a level for each of ``within``.
     """
-    folder = Folder(archive.sparkSession, path).create() if path else scratch_folder(archive.sparkSession)
-    files = archive.select("file_id", "csv_text")
-    if mounted := folder.mount_path():
-        _write_directly(files, mounted)
-    else:
-        sharded = files.withColumn("shard", F.pmod(F.hash("file_id"), F.lit(_SHARDS)))
-        sharded.hint("rebalance", "shard").write.mode("append").partitionBy("shard", "file_id").text(folder.path)
-    return folder.path
+    spark = archive.sparkSession
+    path = path or scratch_folder(spark).path
+    # Spark commits a write folder by folder on one machine. Under a parent per task, that is one rename per task.
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    files = archive.select(*within, "file_id", "csv_text").repartition(tasks, "file_id")
+    sharded = files.withColumn("shard", F.spark_partition_id())
+    sharded.write.mode("append").partitionBy(*within, "shard", "file_id").text(path)
+    return path
 
 
 def file_id_of(file: Column) -> Column:
     """The archive id in the path of an unpacked file; null for a file that came some other way."""
-    name = F.substring_index(F.substring_index(file, "/file_id=", -1), "/", 1)
-    return F.substring_index(name, ".", 1).try_cast("bigint")
+    return F.substring_index(F.substring_index(file, "/file_id=", -1), "/", 1).try_cast("bigint")
 
 
 def by_file_id(rows: DataFrame) -> DataFrame:
     """Rows read from unpacked files, with the ``file`` path replaced by ``file_id``."""
     others = [named(name) for name in rows.columns if name != "file"]
     return rows.select(file_id_of(F.col("file")).alias("file_id"), *others)
-
-
-def _write_directly(files: DataFrame, folder: str) -> None:
-    """Spark's writer can name a file only by a folder of its own, which takes ten times as long as the file itself."""
-
-    def write(file: Row) -> None:
-        # Readers skip the hidden draft, so a task that is lost or repeated leaves no half-written delivery.
-        draft = Path(folder, f".draft-{uuid.uuid4().hex}")
-        draft.write_bytes(file.content)
-        draft.replace(draft.with_name(f"file_id={file.file_id}.csv"))
-
-    files.select("file_id", F.col("csv_text").cast("binary").alias("content")).foreach(write)

@@ -1,39 +1,27 @@
 """Read CSV deliveries as text, so that a bad value reaches the gate instead of failing the read.
 
-There are three readers, for three kinds of delivery:
-
-* ``read_by_position``: a feed with fixed columns, whatever its headers say.
-* ``read_export``: one export whose files share a header that names the columns.
-* ``read_pieces``: files that each have a header of their own; see ``operators.csv_records``.
+* ``read_by_position``: a feed with fixed columns, whatever its headers say. Large files are split across tasks.
+* ``read_texts`` and ``read_export``: files that are read by their own headers, and whose cells may hold line breaks.
+  Such a file cannot be split, so one task holds it, and Spark refuses one of over 2 GB.
 
 Every reader takes a file, a folder, a glob or a list of them. ``file`` is a file's URI.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from feedgate.functions import csv_text
-from feedgate.functions.columns import as_rows
-from feedgate.operators.csv_records import by_header, header_names, pieces_of
-from feedgate.operators.dedupe import keep_earliest
-from feedgate.sources.folders import TemporaryFolder
-from feedgate.sources.inputs import literal_rows
-from feedgate.sources.workspace import materialize
+from feedgate.operators.csv_records import by_header, header_names, split_files
 
 Paths = str | list[str]
 
-# A file up to this size is cut into records by one task. A larger one is first cut into pieces.
-WHOLE_FILE_BYTES = 32 * 2**20
-# Roughly how many times the work of Spark's own reader it takes to read a large file in pieces.
-COST_OF_PIECES = 16
-_PIECES_PER_FILE = 32
+# Spark's CSV parser sets aside room for so many cells, and fails on a line that has more.
+MAX_CELLS = 2**18
+_EXPORT_FILE_ROWS = 250_000
 
 
 def read_by_position(
@@ -42,64 +30,58 @@ def read_by_position(
     """Fill ``columns`` from the cells of each line, after skipping blank lines and each file's header.
 
     Empty and missing cells are null, and surplus cells are dropped. A header that names other columns goes unnoticed
-    unless ``check_header`` makes it an error. Large files are split across tasks.
+    unless ``check_header`` makes it an error.
     """
-    schema = StructType([StructField(name, StringType()) for name in columns])
-    rows = _reader(spark).csv(paths, schema=schema, header=True, enforceSchema=not check_header)
+    options = {"header": True, "enforceSchema": not check_header, "maxColumns": MAX_CELLS}
+    rows = _reader(spark).csv(paths, schema=_text_columns(columns), **options)
     return rows.select(_file(), "*") if with_file else rows
 
 
-def files_behind(rows: DataFrame) -> DataFrame:
-    """The ``file`` of everything that ``rows`` is read from, including empty files, which no scan ever visits."""
-    uris = [uri.replace(":///", ":/", 1) for uri in rows.inputFiles()]
-    return literal_rows(rows.sparkSession, zip(uris), "file string")
+def cells_by_position(line: Column, columns: Sequence[str]) -> Column:
+    """A struct of the cells of one line, as ``read_by_position`` reads it."""
+    return F.from_csv(line, _text_columns(columns).toDDL(), {"maxColumns": str(MAX_CELLS)})
 
 
-def read_export(spark: SparkSession, paths: Paths, multi_line: bool = True) -> DataFrame:
-    """A UTF-8 export as text columns named by the header that its files share. Each file keeps to one kind of line end.
+def files_behind(rows: DataFrame) -> DataFrame:
+    """The ``file`` of everything that ``rows`` is read from, including empty files, which no scan ever visits.
 
-    Spark gives a file whose cells may hold line breaks to a single task, so an export with a file that would hold up
-    the cluster is read in pieces instead. Without such cells, turn ``multi_line`` off to split files at no extra cost.
+    This is the listing that Spark already holds for the scan. It does not leave the JVM.
     """
-    if multi_line and _is_quicker_in_pieces(_whole_files(spark, paths)):
-        pieces = read_pieces(spark, paths).drop("file")
-        return by_header(pieces, header_names(pieces))
-    return _reader(spark).csv(paths, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
+    spark = rows.sparkSession
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(uris.toDF(), spark).select(F.regexp_replace("value", r"^(\w+):///", "$1:/").alias("file"))
 
 
-def write_export(rows: DataFrame, path: str) -> None:
-    """Write a new folder that ``read_export`` reads back exactly, except that empty text comes back as null."""
-    keep_padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows.write.csv(path, header=True, escape='"', quoteAll=True, lineSep="\n", **keep_padding)
+def read_texts(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The ``file`` and the whole ``text`` of every file that is not empty."""
+    return texts_of(_reader(spark).format("binaryFile").load(paths))
 
 
-def read_headers(spark: SparkSession, paths: Paths) -> DataFrame:
-    """One row per ``file`` with its ``header`` cells, none for an empty file. Only its beginning is parsed."""
-    files = _whole_files(spark, paths)
-    texts = _small_texts(files)
-    if _has_file_over(files, WHOLE_FILE_BYTES):
-        first_block = _large_file_lines(spark, paths, F.col("_metadata.file_block_start") == 0)
-        filled = _chunks(first_block).where(F.col("text").rlike(r"[^\r\n]"))
-        texts = texts.unionByName(keep_earliest(filled, ["file"], ["chunk"]).select("file", "text"))
-    headers = texts.select("file", csv_text.header(F.col("text")).alias("header"))
-    return files_behind(files).join(headers, "file", "left").withColumn("header", F.coalesce("header", F.array()))
+def texts_of(binary_files: DataFrame) -> DataFrame:
+    """Decode files, also a stream of them, as UTF-8. Nothing is unpacked, and a byte-order mark stays in the text."""
+    return binary_files.select(_file(), F.col("content").cast("string").alias("text"))
 
 
-def read_pieces(
-    spark: SparkSession, paths: Paths, only: Sequence[str] | None = None, scratch: TemporaryFolder | None = None
-) -> DataFrame:
-    """Files as pieces of bounded size that hold whole records: file, header, first_record_no, records.
+def read_export(spark: SparkSession, paths: Paths, multi_line: bool = True) -> DataFrame:
+    """An export as text columns, each file by its own header; see ``csv_records.by_header``.
 
-    ``only`` picks some files out of a folder's listing, which is much faster than having each looked up by its path.
-    The pieces of large files are kept in ``scratch``, by default until the application ends.
+    If no cell holds a line break and all files have the same header, turn ``multi_line`` off. Spark's own reader then
+    splits large files and unpacks compressed ones.
     """
-    wanted = F.lit(True) if only is None else _is_among(only)
-    files = _whole_files(spark, paths).where(wanted)
-    pieces = pieces_of(_small_texts(files), "text")
-    if _has_file_over(files, WHOLE_FILE_BYTES):
-        texts = _cut_between_records(_large_file_lines(spark, paths, wanted), scratch)
-        return pieces.unionByName(_numbered(texts, scratch))
-    return pieces
+    if not multi_line:
+        return _reader(spark).csv(paths, header=True, escape='"', enforceSchema=False, maxColumns=MAX_CELLS)
+    complaint = F.raise_error(F.concat("file", F.lit(" is compressed: unpack it, or read it as single lines.")))
+    text = F.when(F.col("file").rlike(r"\.(gz|bz2|zst|lz4|snappy|deflate)$"), complaint).otherwise(F.col("text"))
+    files = split_files(read_texts(spark, paths).select(text.alias("text")), "text")
+    return by_header(files, header_names(files))
+
+
+def write_export(rows: DataFrame, path: str) -> None:
+    """Write a new folder that ``read_export`` reads back exactly, except that empty text comes back as null."""
+    keep_padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    writer = rows.write.option("maxRecordsPerFile", _EXPORT_FILE_ROWS)
+    writer.csv(path, header=True, escape='"', quoteAll=True, lineSep="\n", **keep_padding)
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
@@ -110,105 +92,5 @@ def _file() -> Column:
     return F.col("_metadata.file_path").alias("file")
 
 
-def _whole_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    return _reader(spark).format("binaryFile").load(paths)
-
-
-def _is_over(size: int) -> Column:
-    # Filters on file metadata are applied to the listing, so the other files are never opened.
-    return F.col("_metadata.file_size") > size
-
-
-def _is_among(uris: Sequence[str]) -> Column:
-    # One SQL text crosses into the JVM far faster than thousands of literals. A URI has no backslash to escape.
-    quoted = ["'" + uri.replace("'", "\\'") + "'" for uri in uris]
-    return F.expr(f"_metadata.file_path IN ({', '.join(quoted)})") if quoted else F.lit(False)
-
-
-def _has_file_over(files: DataFrame, size: int) -> bool:
-    return not files.where(_is_over(size)).isEmpty()
-
-
-def _is_quicker_in_pieces(files: DataFrame) -> bool:
-    largest, total = (size or 0 for size in files.agg(F.max("length"), F.sum("length")).first())
-    return largest > max(WHOLE_FILE_BYTES, total * COST_OF_PIECES / files.sparkSession.sparkContext.defaultParallelism)
-
-
-def _small_texts(files: DataFrame) -> DataFrame:
-    return files.where(~_is_over(WHOLE_FILE_BYTES)).select(_file(), F.col("content").cast("string").alias("text"))
-
-
-def _large_file_lines(spark: SparkSession, paths: Paths, wanted: Column) -> DataFrame:
-    """Lines in the order of ``block`` and ``line``. They are split at LF only, so that no CR is lost."""
-    lines = _reader(spark).text(paths, lineSep="\n").where(wanted & _is_over(WHOLE_FILE_BYTES))
-    block = F.col("_metadata.file_block_start").alias("block")
-    return lines.select(_file(), block, F.col("value").alias("text"), F.monotonically_increasing_id().alias("line"))
-
-
-def _chunks(lines: DataFrame) -> DataFrame:
-    """Join each Arrow batch of consecutive lines into one text, where they were read. ``chunk`` orders a block's."""
-
-    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks = pa.table(batch).group_by(["file", "block"], use_threads=False)
-            runs = blocks.aggregate([("line", "min"), ("text", "list")])
-            columns = [runs["file"], runs["block"], runs["line_min"], pc.binary_join(runs["text_list"], "\n")]
-            yield from pa.table(columns, ["file", "block", "chunk", "text"]).to_batches()
-
-    return lines.mapInArrow(join_lines, "file string, block bigint, chunk bigint, text string")
-
-
-def _cut_between_records(lines: DataFrame, scratch: TemporaryFolder | None) -> DataFrame:
-    """Gather lines into chunks. One that begins inside a quoted cell hands the rest of that record to the one before.
-
-    A chunk cannot tell by itself how it begins, so it reports how it would end in both cases. If the two agree, its
-    end is certain; otherwise it either keeps or flips the state that it was entered in.
-    """
-    text, piece, head = F.col("text"), F.col("piece"), F.col("head")
-    continued = F.concat(F.lit('"'), text)
-    chunks = materialize(
-        _chunks(lines)
-        .withColumn("opens", csv_text.ends_inside_quotes(text))
-        .withColumn("certain", F.col("opens") == csv_text.ends_inside_quotes(continued))
-        .withColumn("head", F.length(csv_text.first_record(continued)) - 1)
-        .withColumn("has_more", head < F.length(text)),
-        scratch,
-        _PIECES_PER_FILE,
-    )
-    in_file = Window.partitionBy("file").orderBy("block", "chunk")
-    since_certain = Window.partitionBy("file", "stretch").orderBy("block", "chunk")
-    begins_inside, begins_piece = F.col("begins_inside"), ~F.col("begins_inside") | F.col("has_more")
-    places = (
-        chunks.withColumn("stretch", F.count_if("certain").over(in_file))
-        .withColumn("ends_inside", F.count_if("opens").over(since_certain) % 2 == 1)
-        .withColumn("begins_inside", F.lag("ends_inside", default=False).over(in_file))
-        .select("file", "block", "chunk", begins_inside, F.count_if(begins_piece).over(in_file).alias("piece"))
-    )
-    handed_back = {"piece": piece - begins_piece.cast("int"), "text": F.when(begins_inside, F.left(text, head))}
-    kept = {"piece": piece, "text": F.when(~begins_inside, text).when(begins_piece, F.substr(text, head + 1))}
-    # Repetitive text looks tiny once compressed, so the number of tasks goes by chunks and not by bytes.
-    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, chunks.count() // _PIECES_PER_FILE)
-    return (
-        chunks.join(places, ["file", "block", "chunk"])
-        .select("file", "block", "chunk", as_rows([handed_back, kept]))
-        .dropna(subset=["text"])
-        .repartition(tasks, "file", "piece")
-        .groupBy("file", "piece")
-        .agg(F.sort_array(F.collect_list(F.struct("block", "chunk", "text"))).alias("parts"))
-        .select("file", "piece", F.array_join("parts.text", "\n").alias("text"))
-    )
-
-
-def _numbered(texts: DataFrame, scratch: TemporaryFolder | None) -> DataFrame:
-    """Give the pieces of each file that file's header and their place among its records."""
-    measured = pieces_of(texts, "text").withColumn("size", F.size("records"))
-    pieces = materialize(measured, scratch, _PIECES_PER_FILE).where(F.col("size") > 0)
-    in_file = Window.partitionBy("file").orderBy("piece")
-    places = pieces.select(
-        "file",
-        "piece",
-        F.first("header").over(in_file).alias("header"),
-        (F.sum("size").over(in_file) - F.col("size")).alias("first_record_no"),
-    )
-    # With its true size known, this is the side that Spark broadcasts, and not the well-compressed records.
-    return materialize(places, scratch).join(pieces.select("file", "piece", "records"), ["file", "piece"]).drop("piece")
+def _text_columns(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])

@@ -12,7 +12,6 @@ import pytest
 from feedgate import orders
 from feedgate.lakehouse import layout
 from feedgate.operators import skew
-from feedgate.sources import csv_files
 from feedgate.sources.inputs import literal_rows
 from feedgate.sources.tables import StoredTable
 
@@ -39,13 +38,18 @@ def raw(spark, *changes):
     return literal_rows(spark, [(GOOD | change).values() for change in changes], orders.RAW_SCHEMA)
 
 
-def landed(spark, *changes):
+def landed_rows(*changes):
     """Landed rows numbered from 1, each a good one with the given changes. Times are given as text."""
     rows = []
     for number, change in enumerate(changes, 1):
         row = {"row_id": number, "batch_id": 1, "sender": "shop", "received_at": "2025-03-03 12:00"} | GOOD | change
-        rows.append((row | {"received_at": datetime.fromisoformat(row["received_at"])}).values())
-    return literal_rows(spark, rows, orders.LANDED_SCHEMA)
+        rows.append(row | {"received_at": datetime.fromisoformat(row["received_at"])})
+    return rows
+
+
+def landed(spark, *changes):
+    """``landed_rows`` as a DataFrame."""
+    return literal_rows(spark, [row.values() for row in landed_rows(*changes)], orders.LANDED_SCHEMA)
 
 
 def rows_of(frame, *columns):
@@ -102,11 +106,10 @@ def settings(spark, changes):
 
 @contextmanager
 def small_size_limits(spark):
-    """Lower the size limits, so that small inputs take the routes meant for hot keys, huge files and huge batches."""
+    """Lower the size limits, so that small inputs take the routes meant for hot keys and huge batches."""
     with (
         patch.object(skew, "HOT_KEY_ROWS", 12),
         patch.object(layout, "TASK_ROWS", 20),
-        patch.object(csv_files, "WHOLE_FILE_BYTES", 200),
         settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}),
         settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "8000"}),
     ):

@@ -4,18 +4,16 @@ import csv
 import io
 import random
 from pathlib import Path
-from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedgate.functions import csv_text
 from feedgate.operators import csv_records
-from feedgate.plans import feeds, files
+from feedgate.plans import feeds
 from feedgate.sources import csv_files
-from feedgate.sources.folders import Folder
 from feedgate.sources.inputs import literal_rows
-from tests.helpers import assert_same_rows, plan_of, rows_of, settings
+from tests.helpers import assert_same_rows, rows_of
 
 AWKWARD = ["", "plain", " padded ", "a,b", 'say "hi"', '"', "two\nlines", "\r\n\r\n", '",\n"', "back\\", "żółć 😀"]
 
@@ -28,45 +26,29 @@ def test_reading_by_position_pads_cuts_and_ignores_the_header(spark, tmp_path):
         csv_files.read_by_position(spark, str(tmp_path), ["a", "b"], check_header=True).collect()
 
 
-@pytest.mark.parametrize("size_limit", [2**20, 100])
-def test_an_export_of_any_size_survives_the_round_trip(spark, tmp_path, size_limit):
+def test_a_line_of_very_many_cells_is_cut_like_any_other(spark, tmp_path):
+    (tmp_path / "feed.csv").write_text("a,b\n1,2" + ",junk" * 50_000)
+    assert rows_of(csv_files.read_by_position(spark, str(tmp_path), ["a", "b"])) == [("1", "2")]
+
+
+def test_an_export_survives_the_round_trip(spark, tmp_path):
     cells = [(left or None, right or None) for left in AWKWARD for right in AWKWARD]
     csv_files.write_export(literal_rows(spark, cells, "header string, file string"), str(tmp_path / "export"))
-    with patch.multiple(csv_files, COST_OF_PIECES=0, WHOLE_FILE_BYTES=size_limit):
-        export = csv_files.read_export(spark, str(tmp_path / "export"))
-    assert ("FileScan csv" in plan_of(export)) == (size_limit > 100)
+    export = csv_files.read_export(spark, str(tmp_path / "export"))
     assert export.columns == ["header", "file"]
     assert_same_rows(rows_of(export), cells)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [2**20, 100])
-def test_records_agree_with_python_however_a_file_is_cut(spark, tmp_path, whole_file_bytes):
+def test_records_agree_with_python(spark, tmp_path):
     pick, text = random.Random(3), io.StringIO(newline="")
     records = [[str(number), *pick.choices(AWKWARD, k=pick.choice([1, 2, 2, 3]))] for number in range(1, 400)]
     csv.writer(text).writerows([["n", "a", "b"], *records])
-    (tmp_path / "large.csv").write_bytes(text.getvalue().encode())
-    with (
-        patch.object(csv_files, "WHOLE_FILE_BYTES", whole_file_bytes),
-        settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}),
-        settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}),
-    ):
-        pieces = csv_files.read_pieces(spark, str(tmp_path))
-    assert (pieces.count() > 100) == (whole_file_bytes == 100)
+    (tmp_path / "feed.csv").write_bytes(text.getvalue().encode())
+    files = csv_records.split_files(csv_files.read_texts(spark, str(tmp_path)), "text")
     expected = [tuple(cell or None for cell in [*record, ""][:3]) for record in records]
-    assert_same_rows(rows_of(csv_records.by_header(pieces, ["n", "a", "b"]).drop("file")), expected)
+    assert_same_rows(rows_of(csv_records.by_header(files, ["n", "a", "b"]).drop("file")), expected)
     ragged = [(int(record[0]), len(record)) for record in records if len(record) != 3]
-    assert rows_of(csv_records.ragged_records(pieces), "record_no", "found_cells") == ragged
-
-
-def test_pieces_stay_small_even_if_every_cut_falls_inside_quotes(spark, tmp_path):
-    (tmp_path / "large.csv").write_text("n,note\n" + "".join(f'{n},"two\nlines"\n' for n in range(300)))
-    with (
-        patch.object(csv_files, "WHOLE_FILE_BYTES", 100),
-        settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}),
-    ):
-        pieces = csv_files.read_pieces(spark, str(tmp_path))
-    assert pieces.agg(F.max(F.size("records"))).first()[0] <= 6
-    assert rows_of(csv_records.by_header(pieces, ["note"]), "note") == [("two\nlines",)] * 300
+    assert rows_of(csv_records.ragged_records(files), "record_no", "found_cells") == ragged
 
 
 def test_stray_and_unclosed_quotes_are_read_as_python_reads_them(spark):
@@ -80,16 +62,11 @@ def test_stray_and_unclosed_quotes_are_read_as_python_reads_them(spark):
 def test_a_huge_quoted_cell_is_read_whole(spark):
     cell = 'line "one",\n' * 100_000
     texts = literal_rows(spark, [('a,b\n"' + cell.replace('"', '""') + '",end\n',)], "text string")
-    assert rows_of(csv_records.by_header(csv_records.pieces_of(texts, "text"), ["a", "b"])) == [(cell, "end")]
+    assert rows_of(csv_records.by_header(csv_records.split_files(texts, "text"), ["a", "b"])) == [(cell, "end")]
 
 
-def test_archived_files_are_unpacked_byte_for_byte(spark, hostile_dir):
-    unpacked = {path.stem: path.read_bytes() for path in Path(feeds.delivery_folder(spark, hostile_dir)).iterdir()}
+def test_archived_files_are_unpacked_as_they_are_with_a_line_end(spark, hostile_dir):
+    folder = Path(feeds.delivery_folder(spark, hostile_dir))
+    unpacked = {path.parent.name: path.read_bytes() for path in folder.rglob("part-*")}
     archived = feeds.archived_files(spark, hostile_dir).collect()
-    assert unpacked == {f"file_id={file.file_id}": file.csv_text.encode() for file in archived}
-
-
-def test_unpacking_without_a_mounted_disk_gives_the_same_rows(spark, hostile_dir):
-    with patch.object(Folder, "mount_path", return_value=None):
-        through_spark = rows_of(files.read_raw_csv(spark, hostile_dir))
-    assert through_spark == rows_of(files.read_raw_csv(spark, hostile_dir))
+    assert unpacked == {f"file_id={file.file_id}": file.csv_text.encode() + b"\n" for file in archived}
