@@ -32,7 +32,7 @@ class BatchLayers:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.tables = {layer: StoredTable(spark, f"{root}/{layer}", "batch_id") for layer in LAYERS}
-        self._ledger = StoredTable(spark, f"{root}/ledger")
+        self._ledger = StoredTable(spark, f"{root}/ledger", "entry")
 
     def load(self, feed: DataFrame, run: int = 1, finish: Sequence[int] | None = None) -> None:
         """Store the batches of ``feed``, each replacing all that is stored under its id. Others are left alone.
@@ -103,6 +103,6 @@ class BatchLayers:
         self.tables["gold"].replace_partitions(small_partitions(mart, "batch_id"), batches)
 
     def _record(self, batches: Sequence[int], stage: str, run: int) -> None:
-        entry = self._ledger.version().number + 1
+        entry = len(self._ledger.partitions()) + 1
         rows = literal_rows(self.spark, [(batch, stage, run, entry) for batch in batches], _LEDGER)
-        self._ledger.append_once(rows.coalesce(1), f"entry-{entry}")
+        self._ledger.append_once(rows.coalesce(1), entry)

@@ -13,7 +13,7 @@ from feedgate.sources.workspace import together
 
 
 class ReplayableQuarantine:
-    """The tables ``clean``, ``quarantine`` and ``last_replay`` under one root.
+    """The tables ``clean``, ``quarantine`` and ``last_replay`` under one root. ``clean`` has a folder per ``release``.
 
     Quarantined rows keep their text in the struct ``raw``, because a correction is text and the whole row has to be
     typed again with it: fixing a quantity changes an amount that was derived from it.
@@ -21,7 +21,7 @@ class ReplayableQuarantine:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.clean = StoredTable(spark, f"{root}/clean")
+        self.clean = StoredTable(spark, f"{root}/clean", "release")
         self.quarantine = StoredTable(spark, f"{root}/quarantine")
         self.last_replay = StoredTable(spark, f"{root}/last_replay")
 
@@ -29,33 +29,30 @@ class ReplayableQuarantine:
         """Fill both tables from a feed of landed rows."""
         together(
             self.spark,
-            lambda: self.clean.replace(orders.valid(feed)),
+            lambda: self.clean.replace(orders.valid(feed).withColumn("release", F.lit(0))),
             lambda: self.quarantine.replace(orders.quarantined(orders.with_raw(feed))),
         )
 
     def replay(self, fixes: DataFrame) -> DataFrame:
         """Correct the quarantined rows, move those that now pass to ``clean``, and return what became of each.
 
-        ``outcome`` is untouched, released or held. The outcomes are stored before any row moves, and a replay that was
-        stopped is finished from them first, so no row is released twice or lost.
+        ``outcome`` is untouched, released or held. Rows enter ``clean`` before they leave the quarantine, and those of
+        the last release are passed over, so a replay that is stopped releases no row twice and loses none.
         """
-        self._move_rows()
-        fixed = apply_fixes(self._as_sent(self.quarantine.read()), fixes, orders.FIELDS)
+        held, release = self.quarantine.read(), max(map(int, self.clean.partitions()), default=0)
+        if release:
+            held = held.join(self.clean.read([release]), "row_id", "left_anti").select(held.columns)
+        fixed = apply_fixes(self._as_sent(held), fixes, orders.FIELDS)
         rechecked = annotate(orders.typed(orders.with_raw(fixed)), orders.standard_rules())
         outcome = F.when(F.col("fixed_fields") == 0, "untouched").when(F.col(VALID), "released").otherwise("held")
-        self.last_replay.replace(rechecked.withColumn("outcome", outcome), {"of": self.quarantine.version().number})
-        self._move_rows()
-        return self.last_replay.read()
+        self.last_replay.replace(rechecked.withColumn("outcome", outcome))
+        outcomes, is_released = self.last_replay.read(), F.col("outcome") == "released"
+        released = outcomes.where(is_released).select(held.drop("raw", REASONS, VALID).columns)
+        self.clean.append_once(released, release + 1)
+        self.quarantine.replace(outcomes.where(~is_released).select(held.columns))
+        return outcomes
 
     @staticmethod
     def _as_sent(held: DataFrame) -> DataFrame:
         landing = held.drop(*orders.FIELDS, "raw", REASONS, VALID).columns
         return held.select(*landing, "raw.*", F.col(REASONS).alias("reasons_before"))
-
-    def _move_rows(self) -> None:
-        version = self.quarantine.version().number
-        if self.last_replay.version().note.get("of") != version:
-            return
-        outcomes, is_released = self.last_replay.read(), F.col("outcome") == "released"
-        self.clean.append_once(outcomes.where(is_released).select(self.clean.read().columns), f"release-{version}")
-        self.quarantine.replace(outcomes.where(~is_released).select(self.quarantine.read().columns))

@@ -1,8 +1,4 @@
-"""Loads that rebuild their tables from a whole feed. Running one again leaves the same rows.
-
-The two sides of a split each scan the feed, side by side. That is cheaper than caching a feed that is larger than
-memory, and than the sort which writing both from one scan would need.
-"""
+"""Loads that rebuild their tables from a whole feed. Running one again leaves the same rows."""
 
 from __future__ import annotations
 
@@ -12,24 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate import orders
+from feedgate.functions import csv_text
 from feedgate.operators.cleaning import filter_typed
 from feedgate.operators.csv_records import check_headers
-from feedgate.operators.quarantine import Split
+from feedgate.operators.quarantine import VALID, Split, annotate
 from feedgate.operators.suites import Definition, route
 from feedgate.sources import csv_files
-from feedgate.sources.tables import StoredTable, store
+from feedgate.sources.tables import StoredTable, store, written_apart
 from feedgate.sources.workspace import together
 
 
 def store_split(raw: DataFrame, root: str) -> Split:
-    """Write the typed rows to ``clean`` or, with their reasons, to ``quarantine``, and return both tables."""
-    return Split(
-        *together(
-            raw.sparkSession,
-            lambda: store(orders.valid(raw), f"{root}/clean"),
-            lambda: store(orders.quarantined(raw), f"{root}/quarantine"),
-        )
-    )
+    """Write the typed rows to ``clean`` or, with their reasons, to ``quarantine``, and return both tables.
+
+    Each row is read, typed and checked once.
+    """
+    clean, quarantine = (StoredTable(raw.sparkSession, f"{root}/{name}") for name in ["clean", "quarantine"])
+    typed = orders.typed(raw)
+    checked = annotate(typed, orders.standard_rules())
+    with written_apart(checked.withColumn("is_clean", F.col(VALID)), "is_clean", root) as (passing, failing):
+        clean.replace_with(passing, typed.schema)
+        quarantine.replace_with(failing, checked.schema)
+    return Split(clean.read(), quarantine.read())
 
 
 def store_routed(raw: DataFrame, definitions: Sequence[Definition], root: str) -> Split:
@@ -60,20 +60,36 @@ def load_files(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Take a folder of CSV files through ``bronze`` to gold, and return the stored mart.
 
     A file whose header is not exactly the feed's would be read into the wrong columns, so it is listed in
-    ``refused_files`` and left out.
+    ``refused_files`` and left out. One read of each file gives both its header and its rows.
     """
-
-    def refuse() -> DataFrame:
-        headers = check_headers(csv_files.read_headers(spark, folder), orders.FIELDS)
-        return store(headers.where(F.col("verdict") != "ok"), f"{root}/refused_files")
-
-    refused, rows = together(spark, refuse, lambda: csv_files.read_by_position(spark, folder, orders.FIELDS, True))
-    bronze = store(rows.join(refused, "file", "left_anti"), f"{root}/bronze")
-    return load_to_gold(bronze, root, orders.BY_CONTENT)
+    texts, text, first_field = csv_files.read_texts(spark, folder), F.col("text"), orders.FIELDS[0]
+    is_ok, line = F.col("is_ok"), F.col("line")
+    # All that is kept of a refused file is its header line, which travels in the first field.
+    data_lines = F.slice(csv_text.lines(text), 2, F.octet_length(text))
+    lines = texts.withColumn("is_ok", csv_text.header(text) == F.lit(list(orders.FIELDS))).withColumn(
+        "line", F.explode(F.when(is_ok, data_lines).otherwise(F.array(csv_text.first_record(text))))
+    )
+    cells = csv_files.cells_by_position(F.when(is_ok, line), orders.FIELDS)
+    rows = lines.select("file", is_ok, line, cells.alias("cells")).select("file", is_ok, line, "cells.*")
+    rows = rows.withColumn(first_field, F.when(is_ok, F.col(first_field)).otherwise(line)).drop("line")
+
+    bronze, schema = StoredTable(spark, f"{root}/bronze"), rows.drop("is_ok").schema
+    with written_apart(rows, "is_ok", root) as (accepted, refused):
+        bronze.replace_with(accepted, schema)
+        empty = csv_files.files_behind(texts).join(texts.select("file"), "file", "left_anti")
+        wrong = spark.read.schema(schema).parquet(refused.path).unionByName(empty, allowMissingColumns=True)
+        headers = wrong.select("file", csv_text.header(F.col(first_field)).alias("header"))
+        verdicts = check_headers(headers, orders.FIELDS)
+        mart, _ = together(
+            spark,
+            lambda: load_to_gold(bronze.read(), root, orders.BY_CONTENT),
+            lambda: store(verdicts, f"{root}/refused_files"),
+        )
+    return mart
 
 
 def append_raw(rows: DataFrame, origin: str, root: str) -> DataFrame:
     """Add a batch to ``bronze`` once, tagged with its ``origin``, and return the table. New columns widen it."""
-    bronze = StoredTable(rows.sparkSession, f"{root}/bronze")
+    bronze = StoredTable(rows.sparkSession, f"{root}/bronze", "origin")
     bronze.append_once(rows.select(F.lit(origin).alias("origin"), "*"), origin)
     return bronze.read()

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a mounted disk, HDFS or an object store, reached with the session's own credentials."""
+    """A folder on a mounted disk, HDFS or an object store, reached with the session's own credentials.
+
+    ``folder / name`` is an entry in it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -17,53 +21,65 @@ class Folder:
         self._path = self._hadoop_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __truediv__(self, name: str) -> Folder:
+        entry = copy.copy(self)
+        entry.path, entry._path = f"{self.path}/{name}", self._hadoop_path(self._path, name)
+        return entry
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._path.getName()
+
+    @property
+    def parent(self) -> Folder:
+        """The folder that this one lies in."""
+        return Folder(self.spark, self._files.makeQualified(self._path).getParent().toString())
+
+    def qualified(self) -> str:
+        """The absolute path, with its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def create(self) -> Folder:
         """Make the folder unless it exists, and return it."""
         self._files.mkdirs(self._path)
         return self
 
-    def mount_path(self) -> str | None:
-        """The path under which ordinary programs see the folder; None unless it is on a mounted file system."""
-        uri = self._files.makeQualified(self._path).toUri()
-        return uri.getPath() if uri.getScheme() == "file" else None
+    def exists(self) -> bool:
+        """Whether there is anything at this path."""
+        return self._files.exists(self._path)
 
     def has(self, name: str) -> bool:
         """Whether there is an entry of this name."""
-        return self._files.exists(self._entry(name))
+        return (self / name).exists()
 
     def names(self) -> list[str]:
         """The names of the entries directly inside; none if the folder does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         entries = self._files.listStatus(self._path)
         return [entries[index].getPath().getName() for index in range(len(entries))]
 
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
-        stream = self._files.open(self._entry(name))
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        stream = self._files.open((self / name)._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Add a small file that appears complete or not at all. An existing file is never replaced."""
-        draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._files.create(self._entry(draft), False)
+    def write(self, name: str, content: bytes) -> None:
+        """Add a small file, and the folder if need be. An existing file is never replaced."""
+        stream = self._files.create((self / name)._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        self.move(draft, self, name)
-
-    def move(self, name: str, target: Folder, new_name: str | None = None) -> None:
-        """Move an entry to a place on the same file system that is not in use yet."""
-        new_name = new_name or name
-        if target.has(new_name) or not self._files.rename(self._entry(name), target._entry(new_name)):
-            raise FileExistsError(f"{target.path}/{new_name} was written by another job")
 
-    def _entry(self, name: str):
-        return self._hadoop_path(self._path, name)
+    def move_to(self, place: Folder) -> None:
+        """Rename this entry to a path on the same file system that is not in use yet."""
+        if place.exists() or not self._files.rename(self._path, place._path):
+            raise FileExistsError(f"{place.path} was written by another job")
 
 
 class TemporaryFolder(Folder):

@@ -1,52 +1,46 @@
-"""Stored tables: write-once Parquet folders, and a list of the folders that are current.
+"""Stored tables are plain Parquet datasets. Their folders hold exactly the current rows, for any tool to read::
 
-Overwriting Parquet in place cannot read the table it replaces, loses data if it is stopped halfway, and leaves a
-partition standing when its new content is empty. So every write here goes to a new folder and takes effect when a
-small version file names it::
+    <root>/<table>/[<partition column>=<value>/]part-*.parquet
+    <root>/<table>/_common_metadata
 
-    <table>/write=<id>/[<partition column>=<value>/]part-*.parquet
-    <table>/_versions/00000001.json
+The second is Parquet's usual summary file, which gives a table its columns even while it has no rows.
 
-A write that fails changes nothing, and nothing is ever deleted. A table has one writer at a time.
+Overwriting in place cannot read the table that it replaces, loses data if it is stopped halfway, and leaves a partition
+standing when its new content is empty. So Spark writes under ``<root>/_work``, and finished folders are renamed into
+place. What they replace is set aside there and never deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from bisect import bisect_left
-from collections.abc import Container, Iterable
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
+from urllib.parse import quote, unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedgate.functions.columns import named
-from feedgate.sources.folders import Folder
+from feedgate.sources.folders import Folder, TemporaryFolder
 from feedgate.sources.inputs import literal_rows
 
-PartitionValue = int | date | None
+PartitionValue = int | date | str | None
 
-# The name that Spark gives the folder of a null partition value.
+# The names that Spark gives the folder of a null partition value, and its schema in a Parquet footer.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-@dataclass(frozen=True)
-class Version:
-    """One state of a table. ``folders`` maps each partition or named append to the folder that holds it."""
-
-    number: int = 0
-    partition_by: str | None = None
-    fields: list[dict] = field(default_factory=list)
-    folders: dict[str, str] = field(default_factory=dict)
-    note: dict = field(default_factory=dict)
+_SPARK_SCHEMA = b"org.apache.spark.sql.parquet.row.metadata"
+_SUMMARY = "_common_metadata"
+_BUCKETS = b"feedgate.buckets"
 
 
 class StoredTable:
-    """A Parquet table whose writes are atomic and safe to repeat.
+    """A Parquet dataset whose writes are safe to stop and to repeat.
 
-    ``partition_by`` is needed only for writing. Partitions can be addressed by value if it is an integer or a date.
     Each task writes a file for every partition that it has rows of, so gather scattered rows before writing them.
     """
 
@@ -54,105 +48,178 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
-        self._versions = Folder(spark, f"{path}/_versions")
-
-    def version(self, number: int | None = None) -> Version:
-        """The given state of the table, by default the current one. Version 0 is the table before any write."""
-        number = self._current_number() if number is None else number
-        return Version(**json.loads(self._versions.read_text(_file_of(number)))) if number else Version()
+        self._folder = Folder(spark, path)
+        self._work = self._folder.parent / f"_work/{self._folder.name}"
 
     def exists(self) -> bool:
-        """Whether anything, even an empty set of rows, has been written."""
-        return self._versions.has(_file_of(1))
+        """Whether anything, even an empty set of rows, has been written. A swap that was stopped is finished first."""
+        self._finish_swap()
+        return self._folder.has(_SUMMARY)
 
-    def read(self, partitions: Iterable[PartitionValue] | None = None) -> DataFrame:
-        """The table, or only some partitions of it. Later writes do not affect the returned DataFrame."""
-        state = self.version()
-        names = state.folders if partitions is None else _partition_names(state.partition_by, partitions)
-        return self._read(state, names)
+    def has(self, partition: PartitionValue) -> bool:
+        """Whether the table has a folder for this partition."""
+        return self.exists() and self._folder.has(self._entry(partition))
 
-    def read_appends(self, names: Iterable[str]) -> DataFrame:
-        """The rows that were added under these names. The files of other appends are not even listed."""
-        return self._read(self.version(), set(names))
+    def partitions(self) -> list[str]:
+        """The values that have a folder, as text."""
+        names = self._folder.names() if self.exists() else []
+        return [unquote(name.partition("=")[2]) for name in names if "=" in name]
 
-    def replace(self, rows: DataFrame, note: dict | None = None) -> None:
-        """Make ``rows`` the whole table. ``note`` is stored with them, in the same atomic step."""
-        emptied = Version(self.version().number)
-        self._commit(emptied, rows.schema, self._write(rows, "all"), note)
-
-    def replace_partitions(self, rows: DataFrame, values: Iterable[PartitionValue], note: dict | None = None) -> None:
+    def read(self, partitions: Iterable[PartitionValue] | None = None) -> DataFrame:
+        """The table until its next change, or only some partitions. The files of the others are not even listed."""
+        schema = self._schema()
+        if partitions is None:
+            paths = [self.path]
+        else:
+            paths = [f"{self.path}/{name}" for name in set(map(self._entry, partitions)) if self._folder.has(name)]
+        if not paths:
+            return literal_rows(self.spark, [], schema)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        return rows.select(*map(named, schema.names))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, which may be read from the table itself, the whole table."""
+        self.replace_with(self._draft(rows, self.partition_by), rows.schema)
+
+    def replace_with(self, written: Folder, schema: StructType) -> None:
+        """Make a folder of finished Parquet files, on the same file system, the whole table."""
+        written.write(_SUMMARY, self._summary(schema))
+        if self.exists():
+            change = self._work / f"draft-{uuid.uuid4().hex}"
+            written.move_to(change.create() / "table")
+            self._commit(change, self._work / "swap")
+        else:
+            self._commit(written, self._folder)
+
+    def replace_partitions(self, rows: DataFrame, values: Iterable[int | date | None]) -> None:
         """Make ``rows`` the content of the listed partitions, emptying those for which it has no rows."""
-        before = self.version()
-        replaced = _partition_names(self.partition_by, values)
-        written = self._write(rows, "all")
-        if strays := written.keys() - replaced:
+        replaced, written = set(map(self._entry, values)), self._draft(rows, self.partition_by)
+        filled = {name for name in written.names() if "=" in name}
+        if strays := filled - replaced:
             raise ValueError(f"Rows lie outside the partitions being replaced: {sorted(strays)}")
-        untouched = {name: folder for name, folder in before.folders.items() if name not in replaced}
-        self._commit(before, rows.schema, untouched | written, note)
+        if self.exists():
+            self._swap_entries(written, self._widened(rows.schema), replaced - filled)
+        else:
+            self.replace_with(written, rows.schema)
 
-    def append_once(self, rows: DataFrame, name: str, note: dict | None = None) -> bool:
-        """Add ``rows`` unless an append of this name is stored already, and return whether they were added.
+    def append_once(self, rows: DataFrame, partition: PartitionValue) -> bool:
+        """Add ``rows`` as a new partition unless that is stored already, and return whether they were added.
 
-        Columns match by name, and new ones widen the table. ``note`` is added to the stored one.
+        Columns match by name, and new ones widen the table.
         """
-        if self.partition_by:
-            raise ValueError("A partitioned table is changed by replacing partitions.")
-        before = self.version()
-        if name in before.folders:
+        if self.has(partition):
             return False
-        self._commit(before, rows.schema, before.folders | self._write(rows, name), before.note | (note or {}))
+        written, empty = self._draft(rows.drop(self.partition_by), None), self._work / f"draft-{uuid.uuid4().hex}"
+        if not self.exists():
+            self.replace_with(empty, rows.schema)
+        elif len(schema := self._widened(rows.schema)) > len(self._schema()):
+            self._swap_entries(empty, schema, set())
+        self._commit(written, self._folder / self._entry(partition))
         return True
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes, for a retention policy to expire while no load is running."""
-        in_use = {folder.split("/")[0] for folder in self.version().folders.values()}
-        writes = [name for name in Folder(self.spark, self.path).names() if name.startswith("write=")]
-        return sorted(f"{self.path}/{name}" for name in writes if name not in in_use)
-
-    def _current_number(self) -> int:
-        """Versions are numbered without gaps, so a few probes find the last however many a stream has written."""
-        beyond = 1
-        while self._versions.has(_file_of(beyond)):
-            beyond *= 2
-        unknown = range(beyond // 2 + 1, beyond)
-        return beyond // 2 + bisect_left(unknown, True, key=lambda number: not self._versions.has(_file_of(number)))
-
-    def _read(self, state: Version, names: Container[str]) -> DataFrame:
-        if not state.number:
-            raise FileNotFoundError(f"No table has been written at {self.path}")
-        paths = [f"{self.path}/{folder}" for name, folder in state.folders.items() if name in names]
-        schema = StructType.fromJson({"fields": state.fields})
-        if not paths:
-            return literal_rows(self.spark, [], schema)
-        options = {"basePath": self.path} if state.partition_by else {}
-        return self.spark.read.schema(schema).options(**options).parquet(*paths).select(*map(named, schema.names))
+        """Replaced and unfinished writes, for a retention policy to expire while no load is running."""
+        return sorted(f"{self._work.path}/{name}" for name in self._work.names() if name != "swap")
 
-    def _write(self, rows: DataFrame, name: str) -> dict[str, str]:
-        folder = f"write=w{uuid.uuid4().hex}"
-        target = f"{self.path}/{folder}"
-        if not self.partition_by:
-            rows.write.parquet(target)
-            return {name: folder}
-        rows.write.partitionBy(self.partition_by).parquet(target)
-        return {entry: f"{folder}/{entry}" for entry in Folder(self.spark, target).names() if "=" in entry}
+    def _entry(self, partition: PartitionValue) -> str:
+        if self.partition_by is None:
+            raise ValueError("The table is not partitioned.")
+        return f"{self.partition_by}={_NULL_PARTITION if partition is None else quote(str(partition), safe='')}"
 
-    def _commit(self, before: Version, schema: StructType, folders: dict[str, str], note: dict | None) -> None:
-        fields = {column["name"]: column for column in before.fields}
-        for column in schema.toNullable().jsonValue()["fields"]:
-            if fields.setdefault(column["name"], column)["type"] != column["type"]:
-                raise ValueError(f"Column {column['name']} of {self.path} cannot change its type")
-        after = Version(before.number + 1, self.partition_by, list(fields.values()), folders, note or {})
-        self._versions.create_text(_file_of(after.number), json.dumps(asdict(after)))
+    def _draft(self, rows: DataFrame, partition_by: str | None) -> Folder:
+        draft = self._work / f"draft-{uuid.uuid4().hex}"
+        rows.write.parquet(draft.path, partitionBy=partition_by)
+        return draft
 
+    def _properties(self) -> dict[bytes, bytes]:
+        if not self.exists():
+            raise FileNotFoundError(f"No table has been written at {self.path}")
+        return pq.read_schema(pa.BufferReader(self._folder.read(_SUMMARY))).metadata
+
+    def _schema(self) -> StructType:
+        return StructType.fromJson(json.loads(self._properties()[_SPARK_SCHEMA]))
+
+    def _summary(self, schema: StructType, properties: dict[bytes, str] | None = None) -> bytes:
+        schema, content = schema.toNullable(), pa.BufferOutputStream()
+        properties = {_SPARK_SCHEMA: schema.json()} | (properties or {})
+        pq.write_metadata(to_arrow_schema(schema).with_metadata(properties), content)
+        return content.getvalue().to_pybytes()
+
+    def _widened(self, added: StructType) -> StructType:
+        fields = {column.name: column for column in self._schema()}
+        for column in added.toNullable():
+            if fields.setdefault(column.name, column).dataType != column.dataType:
+                raise ValueError(f"Column {column.name} of {self.path} cannot change its type")
+        return StructType(list(fields.values()))
+
+    def _swap_entries(self, written: Folder, schema: StructType, emptied: set[str]) -> None:
+        change = self._work / f"draft-{uuid.uuid4().hex}"
+        change.write("emptied", "\n".join(emptied).encode())
+        written.write(_SUMMARY, self._summary(schema))
+        written.move_to(change / "entries")
+        self._commit(change, self._work / "swap")
+
+    def _commit(self, draft: Folder, place: Folder) -> None:
+        """The one rename after which a write counts."""
+        draft.move_to(place)
+        self._finish_swap()
+
+    def _finish_swap(self) -> None:
+        if not self._work.has("swap"):
+            return
+        swap = self._work / "swap"
+        entries, old = swap / "entries", (swap / "old").create()
+        moves = [(entries / name, self._folder / name) for name in entries.names()]
+        moves += [(swap / "table", self._folder)] if swap.has("table") else []
+        emptied = swap.read("emptied").decode().split() if swap.has("emptied") else []
+        for new, place in [*moves, *[(None, self._folder / name) for name in emptied]]:
+            if place.exists():
+                place.move_to(old / place.name)
+            if new:
+                new.move_to(place)
+        swap.move_to(self._work / f"replaced-{uuid.uuid4().hex}")
+
+
+class BucketedTable(StoredTable):
+    """A table for ``append_once`` whose files are bucketed by ``key``, so joins and windows on that need no shuffle.
+
+    The first write fixes the number of ``buckets``. Spark knows buckets only through its catalog, so the files are
+    registered there as an external table for the moment of each read and write.
+    """
 
-def _file_of(version: int) -> str:
-    return f"{version:08d}.json"
-
+    def __init__(self, spark: SparkSession, path: str, partition_by: str, key: str, buckets: int):
+        super().__init__(spark, path, partition_by)
+        self.key = key
+        self.buckets = int(self._properties()[_BUCKETS]) if self.exists() else buckets
 
-def _partition_names(column: str | None, values: Iterable[PartitionValue]) -> set[str]:
-    if column is None:
-        raise ValueError("The table is not partitioned.")
-    return {f"{column}={_NULL_PARTITION if value is None else value}" for value in values}
+    def read(self, partitions: Iterable[PartitionValue] | None = None) -> DataFrame:
+        if partitions is not None:
+            return super().read(partitions)
+        location = self._folder.qualified().replace("\\", "\\\\").replace("'", "\\'")
+        with self._registration() as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({self._schema().toDDL()}) USING parquet OPTIONS (recursiveFileLookup true) "
+                f"CLUSTERED BY ({self.key}) INTO {self.buckets} BUCKETS LOCATION '{location}'"
+            )
+            return self.spark.table(name)
+
+    def _draft(self, rows: DataFrame, partition_by: str | None) -> Folder:
+        draft = self._work / f"draft-{uuid.uuid4().hex}"
+        writer = rows.repartition(self.buckets, self.key).write.bucketBy(self.buckets, self.key)
+        with self._registration() as name:
+            writer.saveAsTable(name, "parquet", partitionBy=partition_by, path=draft.qualified())
+        return draft
+
+    def _summary(self, schema: StructType, properties: dict[bytes, str] | None = None) -> bytes:
+        return super()._summary(schema, {_BUCKETS: str(self.buckets)})
+
+    @contextmanager
+    def _registration(self) -> Iterator[str]:
+        name = f"feedgate_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def partition_values(rows: DataFrame, column: str) -> list[PartitionValue]:
@@ -173,3 +240,11 @@ def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFr
     table = StoredTable(rows.sparkSession, path, partition_by)
     table.replace(rows)
     return table.read()
+
+
+@contextmanager
+def written_apart(rows: DataFrame, flag: str, root: str) -> Iterator[tuple[Folder, Folder]]:
+    """Write the rows whose ``flag`` is true and the others to two folders in one pass, for ``replace_with``."""
+    with TemporaryFolder(rows.sparkSession, f"{root}/_work") as draft:
+        rows.write.parquet(draft.path, "append", partitionBy=flag)
+        yield (draft / f"{flag}=true").create(), (draft / f"{flag}=false").create()

@@ -2,12 +2,14 @@
 
 from datetime import date
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from feedgate.sources import workspace
+from feedgate.sources.folders import Folder
 from feedgate.sources.inputs import literal_rows
 from feedgate.sources.tables import StoredTable
 from tests.helpers import column_of, crash_before_committing, rows_of
@@ -19,14 +21,13 @@ def days(spark, *rows):
     return literal_rows(spark, rows, "day date, n int")
 
 
-def test_a_table_can_be_replaced_from_itself_without_disturbing_readers(spark, root):
+def test_a_table_can_be_replaced_from_itself_and_holds_only_its_current_rows(spark, root):
     table = StoredTable(spark, root)
     table.replace(spark.range(2))
-    opened_earlier = table.read()
     for _ in range(4):
         table.replace(table.read().withColumn("id", F.col("id") + 1))
-    assert (table.version().number, column_of(table.read(), "id")) == (5, [4, 5])
-    assert column_of(opened_earlier, "id") == [0, 1]
+    assert column_of(table.read(), "id") == column_of(spark.read.parquet(root), "id") == [4, 5]
+    assert duckdb.sql(f"FROM '{root}/**/*.parquet' ORDER BY id").fetchall() == [(4,), (5,)]
     assert len(table.unused_folders()) == 4
 
 
@@ -40,8 +41,29 @@ def test_a_replaced_partition_without_new_rows_is_emptied(spark, root):
         table.replace_partitions(days(spark, (MONDAY, 1)), [TUESDAY])
 
 
+def test_a_table_without_rows_is_still_a_dataset(spark, root):
+    table = StoredTable(spark, root, "day")
+    table.replace(days(spark, (MONDAY, 1)))
+    table.replace_partitions(days(spark), [MONDAY])
+    assert (spark.read.parquet(root).columns, spark.read.parquet(root).count()) == (["day", "n"], 0)
+
+
+@pytest.mark.parametrize("renames", range(8))
+def test_a_swap_stopped_after_any_rename_gives_the_old_rows_or_the_new(spark, root, renames):
+    table, move, allowed = StoredTable(spark, root, "day"), Folder.move_to, iter(range(renames))
+    table.replace(days(spark, (MONDAY, 1), (TUESDAY, 2)))
+
+    def move_or_stop(folder, place):
+        next(allowed)
+        move(folder, place)
+
+    with patch.object(Folder, "move_to", move_or_stop), pytest.raises(StopIteration):
+        table.replace_partitions(days(spark, (MONDAY, 3)), [MONDAY, TUESDAY])
+    assert column_of(table.read(), "n") == column_of(spark.read.parquet(root), "n") == ([1, 2] if renames < 2 else [3])
+
+
 def test_a_named_append_happens_once_and_may_add_columns(spark, root):
-    table = StoredTable(spark, root)
+    table = StoredTable(spark, root, "origin")
     wider = spark.range(1, 2).select(F.lit("x").alias("note"), "id")
     assert [table.append_once(rows, name) for rows, name in [(spark.range(1), "a"), (wider, "b"), (wider, "a")]] == [
         True,
@@ -49,6 +71,7 @@ def test_a_named_append_happens_once_and_may_add_columns(spark, root):
         False,
     ]
     assert rows_of(table.read()) == [(0, None), (1, "x")]
+    assert rows_of(spark.read.parquet(root)) == [(0, None, "a"), (1, "x", "b")]
     with pytest.raises(ValueError, match="cannot change its type"):
         table.append_once(wider.withColumn("id", F.lit("text")), "c")
 
