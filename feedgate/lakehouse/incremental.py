@@ -1,93 +1,82 @@
-"""Keep silver and gold current by merging in each new load, without reading earlier loads again."""
+"""Keep silver and gold current by merging in each new load, at a cost that follows what the load changes."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date, timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate import orders
-from feedgate.functions.dates import week_of
-from feedgate.operators.joins import join_null_safe
+from feedgate.operators.dedupe import keep_latest
 from feedgate.sources.inputs import literal_rows
-from feedgate.sources.tables import StoredTable, partition_values, small_partitions
-from feedgate.sources.workspace import materialize, scratch_folder, together
+from feedgate.sources.tables import BucketedTable, StoredTable, partition_values, small_partitions
+from feedgate.sources.workspace import together
 
 
 class LiveOrders:
-    """``quarantine``, ``silver`` and ``gold`` under one root, fed with loads in any order.
+    """``quarantine``, ``silver_versions`` and ``gold`` under one root, fed with loads in any order.
 
-    Silver is partitioned by the week of the order date and gold by the day. New and late rows have recent dates, so
-    a merge rewrites a few partitions however long the history is. Each version of silver notes the days that it
-    changed, and gold notes the version of silver that it reflects, so either step can be stopped and run again.
+    A load appends the versions that insert an order or beat the stored one, and rewrites nothing. ``silver`` is the
+    latest of each order's versions. They are bucketed by order id, so neither that nor a merge shuffles them; choose
+    ``buckets`` for the size that the table will reach. Gold is partitioned by day, and ``refreshed`` lists the loads
+    that it reflects, so either step can be stopped and run again.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+        buckets = buckets or spark.sparkContext.defaultParallelism
         self.spark = spark
-        self.quarantine = StoredTable(spark, f"{root}/quarantine")
-        self.silver = StoredTable(spark, f"{root}/silver", "order_week")
+        self.quarantine = StoredTable(spark, f"{root}/quarantine", "load")
+        self.versions = BucketedTable(spark, f"{root}/silver_versions", "load", "order_id", buckets)
         self.gold = StoredTable(spark, f"{root}/gold", "order_date")
+        self._refreshed = StoredTable(spark, f"{root}/refreshed", "load")
 
     def merge(self, feed: DataFrame, load: int) -> None:
         """Quarantine the load's bad rows, and let its valid ones insert orders or replace earlier versions.
 
         ``load`` numbers the load. Merging it again changes nothing.
         """
-        lineage = {"first_load": F.lit(load), "last_load": F.lit(load), "order_week": week_of("order_date")}
         together(
             self.spark,
-            lambda: self._upsert(orders.silver(feed).withColumns(lineage)),
-            lambda: self.quarantine.append_once(orders.quarantined(feed), f"load-{load}"),
+            lambda: self.versions.append_once(self.winners(feed, load), load),
+            lambda: self.quarantine.append_once(orders.quarantined(feed), load),
         )
 
+    def winners(self, feed: DataFrame, load: int) -> DataFrame:
+        """The versions that ``feed`` would add. ``previous_date`` is the day that an order leaves, or else its own."""
+        lineage = {"first_load": F.lit(load), "last_load": F.lit(load), "previous_date": F.col("order_date")}
+        incoming = orders.silver(feed).withColumns(lineage)
+        if not self.versions.exists():
+            return incoming
+        recency, rival = F.struct(*orders.BY_ARRIVAL), F.col("rival")
+        stored = self.versions.read().select("order_id", recency, "first_load").toDF("order_id", "rival", "inserted_by")
+        # A stored order has at most one version per load, so this join has no hot key.
+        contests = keep_latest(incoming.join(stored, "order_id", "left"), orders.KEY, ["rival"])
+        inherited = {
+            "first_load": F.coalesce("inserted_by", "first_load"),
+            "previous_date": F.when(rival.isNull(), F.col("order_date")).otherwise(rival["order_date"]),
+        }
+        return contests.where(rival.isNull() | (recency > rival)).withColumns(inherited).select(incoming.columns)
+
+    def silver(self) -> DataFrame:
+        """The current version of every order."""
+        return keep_latest(self.versions.read(), orders.KEY, orders.BY_ARRIVAL).drop("previous_date")
+
     def refresh_gold(self) -> None:
         """Rewrite the mart days that gained or lost an order version since the last refresh.
 
         They are summed anew from silver: subtracting could not take a NaN back out of a total.
         """
-        current, reflected = self.silver.version().number, self.gold.version().note.get("silver_version")
-        note = {"silver_version": current}
-        if reflected is None:
-            self.gold.replace(_mart(self.silver.read()), note)
-        elif reflected < current:
-            noted = {day for n in range(reflected + 1, current + 1) for day in self.silver.version(n).note["days"]}
-            days = [day and date.fromisoformat(day) for day in noted]
-            wanted = literal_rows(self.spark, zip(days), "order_date date")
-            affected = join_null_safe(self.silver.read(_weeks(days)), wanted, ["order_date"], "left_semi")
-            self.gold.replace_partitions(_mart(affected), days, note)
-
-    def _upsert(self, incoming: DataFrame) -> None:
-        if not self.silver.exists():
-            self.silver.replace(incoming.hint("rebalance", "order_week"))
+        loads = set(self.versions.partitions()) - set(self._refreshed.partitions())
+        if not loads:
             return
-        with scratch_folder(self.spark) as scratch:
-            changes = materialize(_later_than_stored(materialize(incoming, scratch), self.silver.read()), scratch)
-            left_day = F.when(F.col("replaced").isNull(), F.col("order_date")).otherwise(F.col("replaced.order_date"))
-            if days := partition_values(changes.select(F.explode(F.array("order_date", left_day)).alias("day")), "day"):
-                unchanged = self.silver.read(_weeks(days)).join(changes, "order_id", "left_anti")
-                weeks = unchanged.unionByName(changes.drop("replaced")).hint("rebalance", "order_week")
-                self.silver.replace_partitions(weeks, _weeks(days), {"days": [day and day.isoformat() for day in days]})
-
-
-def _mart(silver: DataFrame) -> DataFrame:
-    return small_partitions(orders.gold(silver), "order_date")
-
-
-def _later_than_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming orders that are new or later than the stored version, which ``replaced`` describes."""
-    recency = F.struct(*orders.BY_ARRIVAL)
-    # The semi join lets a small load be broadcast to the stored table instead of that table being shuffled.
-    rivals = stored.join(incoming, "order_id", "left_semi")
-    rivals = rivals.select("order_id", recency.alias("replaced"), F.col("first_load").alias("inserted_by"))
-    return (
-        incoming.join(rivals, "order_id", "left")
-        .where(F.col("replaced").isNull() | (recency > F.col("replaced")))
-        .withColumn("first_load", F.coalesce("inserted_by", "first_load"))
-        .drop("inserted_by")
-    )
-
-
-def _weeks(days: Iterable[date | None]) -> set[date | None]:
-    return {day and day - timedelta(days=day.weekday()) for day in days}
+        touched = self.versions.read(loads).select(F.explode(F.array("order_date", "previous_date")).alias("day"))
+        days = partition_values(touched, "day")
+
+        def is_touched(day: str) -> Column:
+            return F.col(day).isin([day for day in days if day]) | (F.col(day).isNull() & (None in days))
+
+        # With the versions of those days come the ones that replaced them. Files without either are skipped.
+        rivals = self.versions.read().where(is_touched("order_date") | is_touched("previous_date"))
+        current = keep_latest(rivals, orders.KEY, orders.BY_ARRIVAL).where(is_touched("order_date"))
+        self.gold.replace_partitions(small_partitions(orders.gold(current), "order_date"), days)
+        for load in loads:
+            self._refreshed.append_once(literal_rows(self.spark, zip(days), "order_date date").coalesce(1), load)
