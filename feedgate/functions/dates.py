@@ -24,11 +24,3 @@ def week_of(time: str) -> Column:
 def epoch_seconds(time: str) -> Column:
     """Exact seconds from 1970-01-01 00:00 to a zoneless timestamp column."""
     return (F.col(time) - moment("1970-01-01")).cast("decimal(18,6)")
-
-
-def watermark_time(time: str) -> Column:
-    """A zoneless timestamp column as the instant that watermarks need, reading it as UTC.
-
-    A stream's watermark starts at 1970, so earlier times are moved just past it instead of being late on arrival.
-    """
-    return F.timestamp_seconds(F.greatest(epoch_seconds(time), F.lit(1)))

@@ -4,21 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgate import orders
 from feedgate.plans import feeds
-from feedgate.sources.archive import unpack
-from feedgate.sources.inputs import read_table, table_path
+from feedgate.sources.inputs import read_table
 from feedgate.sources.workspace import output_folder
 from feedgate.streaming import ingest, loads, monitors
-from feedgate.streaming.replay import History, land_periods, replay
+from feedgate.streaming.replay import FileHistory, History, replay
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ingest the delivered files into bronze as they land, and report how full each of its columns is."""
-    job, files = ingest.FileIngestion(spark, output_folder(spark, root)), feeds.archived_files(spark, data_dir)
-    for folder in land_periods(files, "delivered_at", f"{job.root}/landing", unpack):
-        job.catch_up(ingest.watch_folder(spark, folder))
-    return job.result()
+    files = FileHistory(feeds.archived_files(spark, data_dir), "file_id", "delivered_at")
+    return replay(ingest.FileIngestion(spark, output_folder(spark, root)), files)
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -64,11 +60,9 @@ def stream_failure_bursts(spark: SparkSession, data_dir: str, root: str | None =
 
 def stream_match_fixes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Whether anyone corrected each quarantined row within 72 hours."""
-    # Each history is replayed in time order, so any allowance for lateness is enough.
-    job = monitors.FixMatching(spark, output_folder(spark, root), lateness="1 hour")
-    fixes = History(spark, table_path(data_dir, "order_fixes"), feeds.FIXES_SCHEMA, "fixed_at")
-    return replay(job, _feed(spark, data_dir), fixes)
+    fixes = History(feeds.fixes(spark, data_dir), "fix_id", "fixed_at")
+    return replay(monitors.FixMatching(spark, output_folder(spark, root)), _feed(spark, data_dir), fixes)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> History:
-    return History(spark, table_path(data_dir, "order_feed"), orders.LANDED_SCHEMA, "received_at")
+    return History(feeds.landed(spark, data_dir), "row_id", "received_at")

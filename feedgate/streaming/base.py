@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedgate.operators.dedupe import keep_latest
-from feedgate.sources.tables import StoredTable
+from feedgate.sources.tables import PartitionValue, StoredTable, partition_values
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
@@ -25,8 +25,6 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    #: True if the result is right only when rows come roughly in order of arrival.
-    needs_time_order = False
     #: The query's shuffle partitions, if not the session's. Its state keeps the number that it first started with.
     partitions: int | None = None
 
@@ -65,27 +63,59 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
 
     def table(self, name: str) -> StoredTable:
-        """One of the job's tables."""
-        return StoredTable(self.spark, f"{self.root}/{name}")
+        """One of the job's tables, with a folder per epoch."""
+        return StoredTable(self.spark, f"{self.root}/{name}", "epoch")
 
     def append(self, name: str, rows: DataFrame, epoch: int) -> bool:
         """Add an epoch's rows to a table, unless that was done before a stop. Returns whether they were added."""
-        return self.table(name).append_once(rows, append_name(epoch))
+        return self.table(name).append_once(rows, epoch)
 
     def update(self, name: str, rows: DataFrame, epoch: int) -> bool:
         """Add an epoch's changed rows, marked with their ``epoch``, to a table that ``latest`` reads."""
-        return self.append(name, rows.withColumn("epoch", F.lit(epoch).cast("bigint")), epoch)
+        return self.append(name, _marked(rows, epoch), epoch)
 
     def latest(self, name: str, key: Sequence[str]) -> DataFrame:
         """The most recent ``update`` of each key."""
         return keep_latest(self.table(name).read(), key, ["epoch"]).drop("epoch")
 
+    def rebuild(self, name: str, rows: DataFrame, epoch: int) -> None:
+        """Replace a small table that is made from itself. The ``epoch`` of its folder says whether that was done."""
+        if not self.table(name).has(epoch):
+            self.table(name).replace(_marked(rows, epoch))
 
-def append_name(epoch: int) -> str:
-    """The name under which an epoch's rows are added to a table."""
-    return f"epoch-{epoch}"
+
+class Memory:
+    """A job's table, with an index of the epochs that hold each value of the column ``by``, such as a day.
+
+    It stands in for streaming state. An increment reads back only the values that it touches, so the past costs nothing
+    until a row refers to it, and no watermark is needed that would drop such a row.
+    """
+
+    def __init__(self, job: StreamJob, name: str, by: str):
+        self.table = job.table(name)
+        self.by = by
+        self._index = job.table(f"{name}_index")
+
+    def add(self, rows: DataFrame, epoch: int) -> DataFrame:
+        """Store an epoch's rows once, and return them as stored."""
+        self.table.append_once(rows, epoch)
+        stored = self.table.read([epoch])
+        self._index.append_once(_marked(stored.select(self.by).distinct(), epoch), epoch)
+        return stored
+
+    def recall(self, values: Iterable[PartitionValue], before: int) -> DataFrame | None:
+        """The rows with these values from the epochs ``before`` the given one; None if there are none."""
+        if not self._index.exists():
+            return None
+        is_wanted = F.col(self.by).isin(list(values))
+        epochs = partition_values(self._index.read().where(is_wanted & (F.col("epoch") < before)), "epoch")
+        return self.table.read(epochs).where(is_wanted) if epochs else None
 
 
 def drain(increment: DataFrame) -> None:
     """Compute an increment that is stored already. Spark saves the state of a query only as its output is read."""
     increment.write.format("noop").mode("append").save()
+
+
+def _marked(rows: DataFrame, epoch: int) -> DataFrame:
+    return rows.withColumn("epoch", F.lit(epoch).cast("bigint"))

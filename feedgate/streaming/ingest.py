@@ -4,54 +4,69 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedgate import orders
 from feedgate.functions.columns import as_rows, named
-from feedgate.functions.dates import day_of, watermark_time
-from feedgate.operators.csv_records import by_header, header_names
+from feedgate.functions.dates import day_of
+from feedgate.operators.csv_records import by_header, has_too_many_names, header_names, split_files
+from feedgate.operators.joins import join_null_safe
 from feedgate.sources.archive import file_id_of
-from feedgate.sources.csv_files import read_pieces
+from feedgate.sources.csv_files import texts_of
 from feedgate.sources.inputs import literal_rows
-from feedgate.sources.workspace import scratch_folder
-from feedgate.streaming.base import StreamJob, drain
+from feedgate.sources.tables import partition_values
+from feedgate.sources.workspace import materialize, scratch_folder, together
+from feedgate.streaming.base import Memory, StreamJob
 
+INCREMENT_BYTES = 16 * 2**30
 # By default Spark would skip a file that is moved in with a modification time of over a week ago.
 _EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+_DELIVERIES_PER_SCRATCH_FILE = 64
 _LINEAGE = ("file", "file_id")
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILL_SCHEMA = "column_name string, filled_cells bigint, null_cells bigint, filled_files bigint"
 
 
-def watch_folder(spark: SparkSession, folder: str, files_per_increment: int = 50_000) -> DataFrame:
-    """A stream of each ``file`` that lands in a ``folder``. The files are not opened."""
+def watch_folder(spark: SparkSession, folder: str, increment_bytes: int = INCREMENT_BYTES) -> DataFrame:
+    """A stream of each ``file`` that lands in a folder, with its ``text``."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    files = reader.load(folder, maxFilesPerTrigger=files_per_increment, **_EVERY_FILE)
-    return files.select(F.lit(folder).alias("folder"), F.col("_metadata.file_path").alias("file"))
+    return texts_of(reader.load(folder, maxBytesPerTrigger=increment_bytes, **_EVERY_FILE))
 
 
-def watch_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the landed rows in the Parquet files that arrive in a folder."""
-    return spark.readStream.schema(orders.LANDED_SCHEMA).options(**_EVERY_FILE).parquet(folder)
+def watch_landed_rows(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str = orders.LANDED_SCHEMA,
+    increment_bytes: int = INCREMENT_BYTES,
+) -> DataFrame:
+    """A stream of the rows in the Parquet files that arrive in a folder."""
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=increment_bytes, **_EVERY_FILE).parquet(folder)
 
 
 class FileIngestion(StreamJob):
     """Append the records of the CSV files from ``watch_folder`` to ``bronze``, each file by its own header.
 
     Header names are trimmed and lower-cased, and a new name becomes a new column. Rows carry their ``file``, and its
-    ``file_id`` if its path holds ``file_id=<id>``; a header name that is one of those gets an underscore added.
+    ``file_id`` if its path holds ``file_id=<id>``; a header name that is one of those gets an underscore added. A file
+    that would bring thousands of columns is listed in ``refused_files`` instead, and holds up no other.
     """
 
+    def transform(self, texts: DataFrame) -> DataFrame:
+        header = F.transform("header", lambda name: F.lower(F.trim(F.make_valid_utf8(name))))
+        return split_files(texts, "text").withColumns({"header": header, "file_id": file_id_of(F.col("file"))})
+
     def store(self, increment: DataFrame, epoch: int) -> None:
-        arrivals = increment.collect()
-        if not arrivals:
-            return
-        header = F.transform("header", lambda name: F.lower(F.trim(name)))
         with scratch_folder(self.spark) as scratch:
-            pieces = read_pieces(self.spark, arrivals[0].folder, [arrival.file for arrival in arrivals], scratch)
-            pieces = pieces.withColumns({"header": header, "file_id": file_id_of(F.col("file"))})
-            names = header_names(pieces.where(F.col("first_record_no") + F.size("records") > 1))
-            columns = {name: f"{name}_" if _clashes(name) else name for name in names}
-            self.append("bronze", by_header(pieces, columns), epoch)
+            measured = increment.withColumn("has_data", F.size("records") > 1)
+            files = materialize(measured, scratch, _DELIVERIES_PER_SCRATCH_FILE).where("has_data").drop("has_data")
+            is_junk = has_too_many_names(files)
+            accepted, refused = files.where(~is_junk), files.where(is_junk).select(*_LINEAGE)
+            columns = {name: f"{name}_" if _clashes(name) else name for name in header_names(accepted)}
+            together(
+                self.spark,
+                lambda: self.append("refused_files", refused.withColumn("reason", F.lit("too many columns")), epoch),
+                lambda: self.append("bronze", by_header(accepted, columns), epoch),
+            )
 
     def result(self) -> DataFrame:
         """For each header name: its filled and null cells in bronze, and the number of files that fill it."""
@@ -85,32 +100,22 @@ def _clashes(name: str) -> bool:
 class ResendFilter(StreamJob):
     """Append landed rows to ``bronze``, except copies of a row that the same sender sent earlier that day.
 
-    The stream must be in order of arrival, give or take a day. Days before that are dropped from the state.
+    The job carries no state from one increment to the next. An increment is compared with the stored rows of just the
+    days that it has rows of, so past days are out of sight, and yet a row may come any time after its day.
     """
 
-    output_mode = "update"
-    needs_time_order = True
+    _COPIES = ("sender", "arrival_day", *orders.FIELDS)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        # dropDuplicates would shuffle every copy of a row to one task, whereas an aggregation combines them first.
-        # It reports a group whenever another copy arrives, but only the first time are all copies from one increment.
-        copies = ["sender", "arrival_day", *orders.FIELDS]
-        return (
-            feed.withColumns({"arrival_day": day_of("received_at"), "increment": F.current_timestamp()})
-            .withColumn("day_start", watermark_time("arrival_day"))
-            .withWatermark("day_start", "2 days")
-            .groupBy("day_start", *copies)
-            .agg(
-                *[F.min_by(name, "row_id").alias(name) for name in ["row_id", "batch_id", "received_at"]],
-                (F.min("increment") == F.max("increment")).alias("is_new"),
-            )
-            .where("is_new")
-            .drop("day_start", "is_new")
-        )
+        return feed.withColumn("arrival_day", day_of("received_at"))
 
     def store(self, increment: DataFrame, epoch: int) -> None:
-        if not self.append("bronze", increment, epoch):
-            drain(increment)
+        bronze = Memory(self, "bronze", by="arrival_day")
+        landing = [F.min_by(name, "row_id").alias(name) for name in ["row_id", "batch_id", "received_at"]]
+        firsts = increment.groupBy(*self._COPIES).agg(*landing)
+        if (earlier := bronze.recall(partition_values(increment, "arrival_day"), epoch)) is not None:
+            firsts = join_null_safe(firsts, earlier.select(*self._COPIES), self._COPIES, "left_anti")
+        bronze.add(firsts, epoch)
 
     def result(self) -> DataFrame:
         """The rows that were let through: one of each set of copies, from the first increment that had any."""

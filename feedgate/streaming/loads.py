@@ -51,32 +51,28 @@ class ClosingRevenue(StreamJob):
     order, when an earlier increment has already closed its day: closed figures never change.
     """
 
-    needs_time_order = True
-
     def __init__(self, spark: SparkSession, root: str, grace_days: int = 3):
         super().__init__(spark, root)
         self.grace_days = grace_days
 
     def store(self, increment: DataFrame, epoch: int) -> None:
-        days = self.table("days")
-        note = days.version().note
-        if note.get("epoch") == epoch:
-            return
+        days, clocks = self.table("days"), self.table("clock")
+        reached = F.lit(clocks.read([epoch - 1]).first().today if epoch else None)
         last_open_day = F.unix_date("order_date") + self.grace_days
-        clock = F.greatest(F.unix_date(day_of("received_at")), F.lit(note.get("clock")))
+        clock = F.greatest(F.unix_date(day_of("received_at")), reached)
         dated = orders.valid(increment).dropna(subset=["order_date"])
-        _, today = together(
+        together(
             self.spark,
             lambda: self.append("late", dated.where(clock > last_open_day), epoch),
-            lambda: increment.agg(F.coalesce(F.max(clock), F.lit(note.get("clock")))).first()[0],
+            lambda: self.append("clock", increment.agg(F.coalesce(F.max(clock), reached).alias("today")), epoch),
         )
         on_time = dated.where(clock <= last_open_day).select("order_date", "status", F.lit(1).alias("orders"), "amount")
         if days.exists():
-            on_time = on_time.unionByName(days.read().drop("closed"))
+            on_time = on_time.unionByName(days.read().select(on_time.columns))
         totals = on_time.groupBy("order_date", "status").agg(
             F.sum("orders").alias("orders"), stable_sum(F.col("amount")).alias("amount")
         )
-        days.replace(totals.withColumn("closed", last_open_day < F.lit(today)), {"epoch": epoch, "clock": today})
+        self.rebuild("days", totals.withColumn("closed", last_open_day < clocks.read([epoch]).scalar()), epoch)
 
     def result(self) -> DataFrame:
         """Per day and status, open days included: the on-time orders and revenue, and the same for late rows."""

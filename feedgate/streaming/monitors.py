@@ -1,24 +1,26 @@
 """Streams that watch landed rows and record what needs attention.
 
-Rows may arrive in any order: unless it is told to, none of these jobs drops a row for being late.
+Rows may arrive in any order: none of these jobs drops a row for being late.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate import orders
-from feedgate.functions.dates import watermark_time
+from feedgate.functions.dates import day_of
 from feedgate.operators import profile, rules
+from feedgate.operators.dedupe import top_per_key
 from feedgate.operators.joins import lookup
 from feedgate.operators.sessions import merge_spans, time_slots
 from feedgate.operators.triage import failures
 from feedgate.sources.tables import partition_values
-from feedgate.sources.workspace import materialize, scratch_folder
-from feedgate.streaming.base import StreamJob, append_name, drain
+from feedgate.sources.workspace import materialize
+from feedgate.streaming.base import Memory, StreamJob, drain
 
 
 class QuarantineRates(StreamJob):
@@ -61,39 +63,33 @@ class QuarantineRates(StreamJob):
 class DuplicateKeys(StreamJob):
     """Report order ids that repeat within a batch, also when the copies arrive in different increments.
 
-    The ids are remembered in the table ``seen`` and not in the state store, because a batch may be continued at any
-    time. An increment reads back only its own batches, and looks for second arrivals only among the ids that repeat.
+    An increment is reduced to each id's count and two earliest times. These are kept in the table ``seen`` and not
+    in the state store, because a batch may be continued at any time, and are merged with those of the same batches.
     """
 
+    _KEY = ("batch_id", "order_id")
+
     def transform(self, feed: DataFrame) -> DataFrame:
-        return orders.normalized(feed).select("batch_id", "order_id", "received_at")
+        return orders.normalized(feed).select(*self._KEY, "received_at")
 
     def store(self, increment: DataFrame, epoch: int) -> None:
-        # In a struct, a null id matches itself.
-        seen = self._with_earlier_rows(increment, epoch).withColumn("key", F.struct("batch_id", "order_id"))
-        seen = seen.select("key", "received_at", "epoch")
-        counts = seen.groupBy("key").agg(
-            F.count("*").alias("n_rows"), F.min("received_at").alias("first_seen"), F.max("epoch").alias("epoch")
-        )
-        repeated = counts.where((F.col("n_rows") > 1) & (F.col("epoch") == epoch)).drop("epoch")
-        time, first = F.col("received_at"), F.col("first_seen")
-        second = F.when(F.count_if(time == first) > 1, first).otherwise(F.min(F.when(time > first, time)))
-        with scratch_folder(self.spark) as scratch:
-            copies = lookup(seen, materialize(repeated, scratch), ["key"], "inner")
-            found = copies.groupBy("key.batch_id", "key.order_id", "n_rows", first).agg(second.alias("second_seen"))
-            self.update("duplicates", found, epoch)
+        counts = increment.groupBy(*self._KEY).agg(F.count("*").alias("n_rows"))
+        earliest = top_per_key(increment, self._KEY, [F.col("received_at")], 2)
+        parts = counts.unionByName(earliest.select(*self._KEY, F.array("received_at").alias("times")), True)
+        seen = Memory(self, "seen", by="batch_id")
+        ids = seen.add(self._merged(parts.withColumn("epoch", F.lit(epoch).cast("bigint"))), epoch)
+        if (earlier := seen.recall(partition_values(ids, "batch_id"), epoch)) is not None:
+            ids = self._merged(ids.unionByName(earlier)).where(F.col("epoch") == epoch)
+        times = F.col("times")[0].alias("first_seen"), F.col("times")[1].alias("second_seen")
+        self.update("duplicates", ids.where(F.col("n_rows") > 1).select(*self._KEY, "n_rows", *times), epoch)
 
     def result(self) -> DataFrame:
         """Each repeated id of each batch with its ``n_rows``, and when it was seen for the first and second time."""
-        return self.latest("duplicates", ["batch_id", "order_id"])
+        return self.latest("duplicates", self._KEY)
 
-    def _with_earlier_rows(self, increment: DataFrame, epoch: int) -> DataFrame:
-        """Remember the increment, noting its range of batches, and read back all that has been seen of those."""
-        seen, name, batches = self.table("seen"), append_name(epoch), partition_values(increment, "batch_id")
-        low, high = min(batches, default=0), max(batches, default=0)
-        seen.append_once(increment.withColumn("epoch", F.lit(epoch).cast("bigint")), name, {name: [low, high]})
-        related = [other for other, (first, last) in seen.version().note.items() if first <= high and low <= last]
-        return seen.read_appends(related).where(F.col("batch_id").isin(batches))
+    def _merged(self, parts: DataFrame) -> DataFrame:
+        times = F.slice(F.sort_array(F.flatten(F.collect_list("times"))), 1, 2).alias("times")
+        return parts.groupBy(*self._KEY).agg(F.sum("n_rows").alias("n_rows"), times, F.max("epoch").alias("epoch"))
 
 
 class NewValues(StreamJob):
@@ -127,7 +123,7 @@ class NewValues(StreamJob):
         if not self.update("values", increment, epoch):
             drain(increment)
         key, alerts = list(self._KEY), self.table("alerts")
-        unknown = self.table("values").read_appends([append_name(epoch)]).join(self._known, key, "left_anti")
+        unknown = self.table("values").read([epoch]).join(self._known, key, "left_anti")
         self.append("alerts", unknown.join(alerts.read(), key, "left_anti") if alerts.exists() else unknown, epoch)
 
     def result(self) -> DataFrame:
@@ -154,70 +150,48 @@ class FailureBursts(StreamJob):
 
     def store(self, increment: DataFrame, epoch: int) -> None:
         bursts = self.table("bursts")
-        if bursts.version().note.get("epoch") == epoch:
-            return
         spans = time_slots(increment, self._KEY, "received_at", self.gap).drop("slot")
         if bursts.exists():
-            spans = spans.unionByName(bursts.read())
-        bursts.replace(merge_spans(spans, self._KEY, self.gap), {"epoch": epoch})
+            spans = spans.unionByName(bursts.read().drop("epoch"))
+        self.rebuild("bursts", merge_spans(spans, self._KEY, self.gap), epoch)
 
     def result(self) -> DataFrame:
         """The bursts that are large enough to count as incidents."""
-        incidents = self.table("bursts").read().where(F.col("events") >= self.min_failures)
+        incidents = self.table("bursts").read().drop("epoch").where(F.col("events") >= self.min_failures)
         return incidents.withColumnsRenamed({"start": "burst_start", "end": "burst_end", "events": "failures"})
 
 
 class FixMatching(StreamJob):
     """Join quarantined rows with the corrections made for them within ``hours`` of their arrival.
 
-    Either may come first: both sides wait in the join's state. Each quarantined row waits in all ``lanes``, among which
-    its fixes are shared out, so that a flood of fixes for one row is spread over that many tasks. Their number must
-    stay the same for the life of a checkpoint.
-
-    ``lateness``, such as ``"6 hours"``, promises that no row trails the newest of its own stream by that much. It lets
-    the join forget rows whose time is up; without it they are kept for good.
+    Either may come first, and at any time. Both wait in the table ``events``, of which an increment reads back only the
+    days within reach of its own. A flood of fixes for one row is spread over as many tasks as it needs.
     """
 
-    def __init__(self, spark: SparkSession, root: str, hours: int = 72, lateness: str | None = None, lanes: int = 4):
+    def __init__(self, spark: SparkSession, root: str, hours: int = 72):
         super().__init__(spark, root)
         self.hours = hours
-        self.lateness = lateness
-        self.lanes = lanes
-        self.needs_time_order = lateness is not None
 
     def transform(self, feed: DataFrame, fixes: DataFrame) -> DataFrame:
-        held = orders.quarantined(feed).select("row_id", "received_at")
-        waiting = self._with_clock(held, "received_at", "held_since")
-        waiting = waiting.withColumn("lane", F.explode(F.lit(list(range(self.lanes)))))
-        corrections = self._with_clock(fixes, "fixed_at", "fix_time").select(
-            F.col("row_id").alias("fixed_row"),
-            F.pmod(F.hash("fix_id"), F.lit(self.lanes)).alias("fix_lane"),
-            "fixed_at",
-            "fix_time",
-        )
-        # The zoneless times decide. The condition on the clocks only tells Spark what state it may drop, and is a day
-        # wider because adding hours to an instant follows the daylight saving of the session's time zone.
-        limit, clock_limit = (F.expr(f"INTERVAL {hours} HOURS") for hours in [self.hours, self.hours + 24])
-        answers = (
-            (F.col("row_id") == F.col("fixed_row"))
-            & (F.col("lane") == F.col("fix_lane"))
-            & F.col("fix_time").between(F.col("held_since"), F.col("held_since") + clock_limit)
-            & F.col("fixed_at").between(F.col("received_at"), F.col("received_at") + limit)
-        )
-        matches = waiting.join(corrections, answers).select("row_id", "received_at", "fixed_at")
-        # An outer join would report a row only once its time is up. This way it is listed from the start.
-        return matches.unionByName(held, allowMissingColumns=True)
+        held = orders.quarantined(feed).select("row_id", "received_at", F.lit(False)).toDF("row_id", "time", "is_fix")
+        events = held.union(fixes.select("row_id", "fixed_at", F.lit(True)))
+        return events.withColumn("day", F.unix_date(day_of("time")))
 
     def store(self, increment: DataFrame, epoch: int) -> None:
-        if not self.append("matches", increment, epoch):
-            drain(increment)
+        waiting, reach = Memory(self, "events", by="day"), math.ceil(self.hours / 24)
+        events = waiting.add(increment, epoch).withColumn("is_new", F.lit(True))
+        days = {day + step for day in partition_values(events, "day") for step in range(-reach, reach + 1)}
+        if (earlier := waiting.recall(days, epoch)) is not None:
+            events = events.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        time, arrival = F.col("time"), F.col("received_at")
+        held = events.where("NOT is_fix").select("row_id", time, "is_new").toDF("row_id", "received_at", "is_new_row")
+        answers = time.between(arrival, arrival + F.expr(f"INTERVAL {self.hours} HOURS"))
+        pairs = lookup(events.where("is_fix"), held, ["row_id"], "inner").where("is_new OR is_new_row")
+        self.append("matches", pairs.where(answers).select("row_id", arrival, time.alias("fixed_at")), epoch)
 
     def result(self) -> DataFrame:
         """Each quarantined row with the number of its ``fixes``, the time of the first, and whether it has any."""
-        per_row = self.table("matches").read().groupBy("row_id", "received_at")
+        held = self.table("events").read().where("NOT is_fix").select("row_id", F.col("time").alias("received_at"))
+        per_row = self.table("matches").read().unionByName(held, True).groupBy("row_id", "received_at")
         counted = per_row.agg(F.count("fixed_at").alias("fixes"), F.min("fixed_at").alias("first_fix_at"))
         return counted.withColumn("answered", F.col("fixes") > 0)
-
-    def _with_clock(self, stream: DataFrame, time: str, name: str) -> DataFrame:
-        timed = stream.withColumn(name, watermark_time(time))
-        return timed.withWatermark(name, self.lateness) if self.lateness else timed

@@ -1,120 +1,115 @@
 """Replay stored history through a streaming job, to backfill its tables or to try it on real data.
 
-A replay can be stopped and run again with the same root. It carries on, and takes the rows that have arrived since.
+A replay can be stopped and run again with the same root. It then lands the rows whose ids have not landed yet, whatever
+their times are, and the job's checkpoint knows which of the landed files it has taken.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.functions.dates import epoch_seconds, moment
+from feedgate.functions.dates import day_of
+from feedgate.sources import archive, csv_files
 from feedgate.sources.folders import Folder, TemporaryFolder
-from feedgate.sources.workspace import together
+from feedgate.sources.inputs import literal_rows
 from feedgate.streaming.base import SHUFFLE_PARTITIONS, StreamJob
+from feedgate.streaming.ingest import watch_folder, watch_landed_rows
 
-INCREMENTS = 3
+MIN_ROUNDS = 3
 _MIN_FILE_ROWS = 25_000
 # Every partition of a stream's state writes files in every increment, so a short history gets no more than it fills.
 _MIN_PARTITION_ROWS = 500_000
-# The microsecond at which an empty history ends: before any row that may come later.
-_LONG_AGO = -(2**62)
 
 
 @dataclass(frozen=True)
 class History:
-    """A Parquet table, the schema that its stream declares, and the non-null column that says when a row arrived."""
+    """Stored ``rows`` with a unique ``key`` and the non-null ``time`` at which each arrived.
 
-    spark: SparkSession
-    path: str
-    schema: str
-    time: str
+    They land in rounds of whole days, oldest first, of at most ``round_rows`` rows. A larger day is a round by itself,
+    which the stream takes in several increments.
+    """
 
-    @cached_property
-    def rows(self) -> DataFrame:
-        """The whole table."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+    rows: DataFrame
+    key: str
+    time: str
+    round_rows: int = 200_000_000
+
+    def land(self, folder: Folder) -> Iterator[None]:
+        """Write what ``folder`` lacks in one pass, then move one round after the other into it, yielding after each."""
+        rows = self.rows.join(self.landed(folder), self.key, "left_anti") if folder.names() else self.rows
+        dated = rows.withColumn("_day", F.unix_date(day_of(self.time)))
+        sizes = dict(dated.groupBy("_day").count().collect())
+        rounds = rounds_of(sizes, self.round_rows)
+        # One row per calendar day.
+        calendar = F.broadcast(literal_rows(folder.spark, rounds.items(), "_day int, round int"))
+        with TemporaryFolder(folder.spark, folder.create().parent.path) as waiting:
+            self.write(dated.join(calendar, "_day").drop("_day"), waiting, sum(sizes.values()))
+            for number in sorted(set(rounds.values()) or [0]):
+                (waiting / f"round={number}").create().move_to(folder / uuid.uuid4().hex)
+                yield
+
+    def write(self, rows: DataFrame, folder: Folder, n_rows: int) -> None:
+        """Write a folder for each ``round``."""
+        if n_rows:
+            file_rows = max(_MIN_FILE_ROWS, n_rows // MIN_ROUNDS // folder.spark.sparkContext.defaultParallelism)
+            rows.write.option("maxRecordsPerFile", file_rows).parquet(folder.path, "append", partitionBy="round")
+        else:
+            # A job makes its tables in its first increment, so even an empty history has to give it one.
+            self.rows.limit(0).write.parquet(f"{folder.path}/round=0")
+
+    def landed(self, folder: Folder) -> DataFrame:
+        """The keys that have landed."""
+        reader = folder.spark.read.schema(self.rows.schema)
+        return reader.parquet(folder.path, recursiveFileLookup=True).select(self.key)
+
+    def watch(self, folder: Folder) -> DataFrame:
+        """The stream of what lands."""
+        return watch_landed_rows(folder.spark, folder.path, self.rows.schema)
 
-    @cached_property
-    def n_rows(self) -> int:
-        """The number of its rows."""
-        return self.rows.count()
 
-    @cached_property
-    def n_files(self) -> int:
-        """The number of its files. A stream takes whole files, so this limits its increments."""
-        return len(self.rows.inputFiles())
+@dataclass(frozen=True)
+class FileHistory(History):
+    """An archive of deliveries, which land as the CSV files that they were."""
 
-    def as_it_lies(self) -> DataFrame:
-        """A stream on the table's own files."""
-        reader = self.spark.readStream.schema(self.schema)
-        return reader.option("maxFilesPerTrigger", self.n_files // INCREMENTS).parquet(self.path)
+    round_rows: int = 50_000
 
-    def in_time_order(self, folder: str) -> Iterator[DataFrame]:
-        """Copy one period after the other into ``folder``, yielding a stream on the copy each time."""
-        files = INCREMENTS * self.spark.sparkContext.defaultParallelism
-        file_rows = max(_MIN_FILE_ROWS, self.n_rows // files)
+    def write(self, rows: DataFrame, folder: Folder, n_rows: int) -> None:
+        archive.unpack(rows, folder.path, within=["round"])
 
-        def write(period: DataFrame, path: str) -> None:
-            period.write.option("maxRecordsPerFile", file_rows).parquet(path)
+    def landed(self, folder: Folder) -> DataFrame:
+        return archive.by_file_id(csv_files.read_texts(folder.spark, folder.path).select("file"))
 
-        for landed in land_periods(self.rows, self.time, folder, write):
-            yield self.spark.readStream.schema(self.schema).parquet(landed, recursiveFileLookup=True)
+    def watch(self, folder: Folder) -> DataFrame:
+        return watch_folder(folder.spark, folder.path)
 
 
 def replay(job: StreamJob, *histories: History) -> DataFrame:
-    """Run ``job`` over one history per input stream, in several increments, and return its result.
+    """Run ``job`` over one history per input stream and return its result.
 
-    Tables are streamed as they lie, unless the job needs rows in time order or there are too few files. Then they are
-    copied period by period, and the job is stopped after each and resumed for the next, as a scheduled job would be.
+    The job is stopped after each round and resumed for the next, as a scheduled job would be.
     """
-    filled = sum(history.n_rows for history in histories) // _MIN_PARTITION_ROWS
+    filled = sum(history.rows.count() for history in histories) // _MIN_PARTITION_ROWS
     useful = max(filled, job.spark.sparkContext.defaultParallelism)
     job.partitions = job.partitions or min(useful, int(job.spark.conf.get(SHUFFLE_PARTITIONS)))
-    landing = Folder(job.spark, f"{job.root}/landing")
-    if job.needs_time_order or landing.names() or any(history.n_files < INCREMENTS for history in histories):
-        copies = [history.in_time_order(f"{landing.path}/{number}") for number, history in enumerate(histories)]
-        for streams in zip(*copies, strict=True):
-            job.catch_up(*streams)
-    else:
-        job.catch_up(*[history.as_it_lies() for history in histories])
+    inputs = [(history, Folder(job.spark, f"{job.root}/landing/{number}")) for number, history in enumerate(histories)]
+    for _ in zip_longest(*[history.land(folder) for history, folder in inputs]):
+        job.catch_up(*[history.watch(folder) for history, folder in inputs])
     return job.result()
 
 
-def land_periods(rows: DataFrame, time: str, folder: str, write: Callable[[DataFrame, str], object]) -> Iterator[str]:
-    """Make the rows appear in equally long periods of ``time``, and yield the path to watch after each.
-
-    The periods are written side by side and moved into view in turn. Each is named by the microsecond before which it
-    ends, so a later run knows which rows have landed.
-    """
-    spark = rows.sparkSession
-    landed = Folder(spark, f"{folder}/landed").create()
-    if earlier := landed.names():
-        rows = rows.where(F.col(time) >= _at(max(map(int, earlier))))
-        if rows.isEmpty():
-            yield from [landed.path] * INCREMENTS
-            return
-    periods = _periods(rows, time)
-    with TemporaryFolder(spark, folder) as waiting:
-        together(spark, *[partial(write, period, f"{waiting.path}/{end}") for end, period in periods.items()])
-        for end in periods:
-            waiting.move(str(end), landed)
-            yield landed.path
-
-
-def _periods(rows: DataFrame, time: str) -> dict[int, DataFrame]:
-    """The rows of each period by its end, as filters that a scan can skip data with. The last ends with the rows."""
-    ends = rows.agg(F.min(time).alias("first"), F.max(time).alias("last"))
-    microseconds = ends.select(*[(epoch_seconds(end) * 1_000_000).cast("bigint") for end in ends.columns]).first()
-    first, last = (_LONG_AGO if end is None else end for end in microseconds)
-    length = (last - first) // INCREMENTS + 1
-    cuts = [last + 1 - length * later_periods for later_periods in reversed(range(INCREMENTS))]
-    return {end: rows.where((F.col(time) >= _at(end - length)) & (F.col(time) < _at(end))) for end in cuts}
-
-
-def _at(microsecond: int) -> Column:
-    return F.timestamp_add("MICROSECOND", F.lit(microsecond), moment("1970-01-01"))
+def rounds_of(sizes: dict[int, int], round_rows: int) -> dict[int, int]:
+    """The round of each day, given its rows. A round also ends once it has its share of ``MIN_ROUNDS``."""
+    share = math.ceil(sum(sizes.values()) / MIN_ROUNDS)
+    rounds, number, filled = {}, 0, 0
+    for day, size in sorted(sizes.items()):
+        if filled >= share or (filled and filled + size > round_rows):
+            number, filled = number + 1, 0
+        rounds[day], filled = number, filled + size
+    return rounds

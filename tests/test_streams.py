@@ -1,16 +1,19 @@
 """The streaming jobs when rows arrive out of order and the job is stopped in the middle of an increment."""
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedgate import orders
-from feedgate.plans import feeds, streams, streams_sql
+from feedgate.plans import catalog, feeds, streams, streams_sql
 from feedgate.sources.inputs import read_table
 from feedgate.streaming import ingest, loads, monitors
+from feedgate.streaming.base import Memory
+from feedgate.streaming.replay import rounds_of
 from tests import hostile_data
 from tests.helpers import assert_matches_sql, column_of, crash_before_committing, landed, rows_of, settings
 
@@ -91,15 +94,32 @@ def test_exactly_one_of_each_days_copies_is_let_through(spark, request, data):
     assert not copies
 
 
-def test_resends_are_remembered_across_stops_and_forgotten_after_their_day(spark, root, land):
+def test_resends_are_dropped_across_stops_and_no_row_is_too_late(spark, root, land):
     job = ingest.ResendFilter(spark, root)
     stream = land(landed(spark, {}, {}, {"amount": None}))
     stop_after_storing(job, stream)
-    job.catch_up(stream)
-    query = job.start(land(landed(spark, {"row_id": 0}, {"row_id": 9, "received_at": "2025-03-20"})))
+    job.catch_up(land(landed(spark, {"row_id": 0}, {"row_id": 9, "received_at": "2025-03-20"})))
+    query = job.start(land(landed(spark, {"row_id": 10}, {"row_id": 11, "amount": "7"})))
     query.awaitTermination()
-    assert column_of(job.result(), "row_id") == [1, 3, 9]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert column_of(job.result(), "row_id") == [1, 3, 9, 11]
+    assert not query.lastProgress.stateOperators
+
+
+def test_an_increment_reads_back_only_its_own_days_however_long_the_history_is(spark, root):
+    memory = Memory(ingest.ResendFilter(spark, root), "bronze", by="day")
+    for epoch in range(5):
+        memory.add(spark.range(2 * epoch, 2 * epoch + 2, numPartitions=1).toDF("day"), epoch)
+    recalled = memory.recall([5, 9, 99], before=4)
+    assert column_of(recalled, "day") == [5]
+    assert [file.split("/")[-2] for file in recalled.inputFiles()] == ["epoch=2"]
+
+
+def test_repeated_ids_are_remembered_as_one_row_for_each_increment(spark, root, land):
+    job = monitors.DuplicateKeys(spark, root)
+    for minutes in [range(10, 40), [5]]:
+        job.catch_up(land(landed(spark, *[{"received_at": f"2025-03-03 12:{minute:02}"} for minute in minutes])))
+    assert column_of(job.table("seen").read(), "n_rows") == [1, 30]
+    assert rows_of(job.result()) == [(1, "A-1", 31, datetime(2025, 3, 3, 12, 5), datetime(2025, 3, 3, 12, 10))]
 
 
 def test_a_short_backfill_keeps_little_state_and_leaves_the_session_as_it_was(spark, hostile_dir, tmp_path):
@@ -136,33 +156,63 @@ def test_each_file_is_ingested_once_and_new_headers_widen_bronze(spark, root, tm
     assert rows_of(job.result()) == [("file", 1, 1, 1), ("order_id", 2, 0, 2)]
 
 
+def test_a_junk_file_is_set_aside_and_stops_no_other(spark, root, tmp_path):
+    job, inbox = ingest.FileIngestion(spark, root), tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "good.csv").write_text("order_id\nA-1\n")
+    (inbox / "junk.csv").write_text("order_id," + ",".join(map(str, range(6_000))) + "\nA-2\n")
+    job.catch_up(ingest.watch_folder(spark, str(inbox)))
+    assert rows_of(job.result()) == [("order_id", 1, 0, 1)]
+    refused = job.table("refused_files").read()
+    assert rows_of(refused, F.right("file", F.lit(8)), "reason") == [("junk.csv", "too many columns")]
+
+
+BACKFILLS = catalog.jobs_of("streams")
+
+
+@pytest.fixture(scope="module")
+def resumed(request, spark, hostile_dir, tmp_path_factory):
+    """Each backfill run on every other row and then on all, so that the added ones are earlier, tied and later."""
+    tables = hostile_data.tables(seed=1)
+    halved = {name: tables[name][::2] for name in ["order_feed", "order_fixes", "feed_files"]}
+    first_dir = hostile_data.write(tmp_path_factory.mktemp("halved"), tables | halved)
+
+    def run_twice(name, root):
+        BACKFILLS[name](spark, first_dir, root)
+        return BACKFILLS[name](spark, hostile_dir, root)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if "resumed" in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(run_twice, name, str(tmp_path_factory.mktemp(name))) for name in selected}
+
+
+@pytest.mark.parametrize("name", BACKFILLS)
+def test_a_resumed_backfill_accounts_for_earlier_tied_and_later_rows(spark, hostile_dir, resumed, name):
+    result, feed = resumed[name].result(), feeds.by_day(spark, hostile_dir)
+    if name == "stream_drop_resends":
+        distinct = feed.select("sender", "arrival_day", *orders.FIELDS).distinct()
+        assert rows_of(result.drop("row_id")) == rows_of(distinct)
+    elif name == "stream_close_revenue_days":
+        # A row that is added to a day that has closed counts as late.
+        counted = orders.valid(feed).dropna(subset="order_date").groupBy("order_date", "status").count()
+        assert rows_of(result, "order_date", "status", F.col("orders") + F.col("late_rows")) == rows_of(counted)
+    else:
+        assert_matches_sql(result, hostile_dir, getattr(streams_sql, name.upper()))
+
+
 @pytest.mark.parametrize(
-    ("backfill", "stopped_at", "sql"),
-    [
-        pytest.param(streams.stream_quarantine, "quarantine", streams_sql.STREAM_QUARANTINE, id="rows"),
-        pytest.param(streams.stream_ingest_files, "bronze", streams_sql.STREAM_INGEST_FILES, id="files"),
-    ],
+    ("name", "stopped_at"), [("stream_quarantine", "quarantine"), ("stream_ingest_files", "bronze")]
 )
-def test_a_backfill_that_is_run_again_takes_only_what_is_new(spark, hostile_dir, tmp_path, backfill, stopped_at, sql):
-    tables, cut, root = hostile_data.tables(seed=1), datetime(2025, 3, 17), str(tmp_path / "tables")
-    earlier = {
-        name: [row for row in tables[name] if row[time] < cut]
-        for name, time in [("order_feed", "received_at"), ("feed_files", "delivered_at")]
-    }
-    backfill(spark, hostile_data.write(tmp_path, earlier), root)
+def test_a_stopped_backfill_is_finished_and_then_finds_nothing_new(spark, hostile_dir, tmp_path, name, stopped_at):
     with crash_before_committing(stopped_at):
-        backfill(spark, hostile_dir, root)
+        BACKFILLS[name](spark, hostile_dir, str(tmp_path))
     for _ in range(2):
-        assert_matches_sql(backfill(spark, hostile_dir, root), hostile_dir, sql)
-
-
-def test_a_table_of_many_files_is_copied_only_for_a_job_that_needs_time_order(spark, hostile_dir, tmp_path):
-    feeds.landed(spark, hostile_dir).repartition(6).write.parquet(str(tmp_path / "order_feed.parquet"))
-    for backfill, sql, is_copied in [
-        (streams.stream_quarantine, streams_sql.STREAM_QUARANTINE, False),
-        (streams.stream_close_revenue_days, streams_sql.STREAM_CLOSE_REVENUE_DAYS, True),
-    ]:
-        root = tmp_path / backfill.__name__
-        assert_matches_sql(backfill(spark, str(tmp_path), str(root)), hostile_dir, sql)
-        assert (root / "landing").exists() == is_copied
-        assert (root / "_checkpoint" / "commits" / "2").exists()
+        result = BACKFILLS[name](spark, hostile_dir, str(tmp_path))
+        assert_matches_sql(result, hostile_dir, getattr(streams_sql, name.upper()))
+    assert (tmp_path / "_checkpoint" / "commits" / "2").exists()
+
+
+def test_rounds_are_whole_days_in_order_and_stay_bounded_as_the_history_grows():
+    assert list(rounds_of(dict.fromkeys(range(6), 10), 1_000).values()) == [0, 0, 1, 1, 2, 2]
+    assert list(rounds_of({3: 10, 1: 10, 2: 500, 4: 10}, 25).items()) == [(1, 0), (2, 1), (3, 2), (4, 2)]
+    assert set(Counter(rounds_of(dict.fromkeys(range(1_000), 10), 25).values()).values()) == {2}
