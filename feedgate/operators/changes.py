@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgate.functions.columns import as_rows, sum_of
+from feedgate.functions.dates import day_of
 
 
 def snapshot_actions(stored: DataFrame, export: DataFrame, held: DataFrame, key: str) -> DataFrame:
@@ -39,19 +40,30 @@ def apply_fixes(rows: DataFrame, fixes: DataFrame, fields: Sequence[str]) -> Dat
 
     ``fixes`` has fix_id, row_id, column_name, new_value and fixed_at. Those for other rows or columns are ignored.
     """
-    candidate = F.struct("fixed_at", "fix_id", "new_value")
-    winners = fixes.groupBy("row_id").agg(
-        *[F.max(F.when(F.col("column_name") == field, candidate)).alias(f"_fix_{field}") for field in fields]
-    )
-    fix = {field: F.col(f"_fix_{field}") for field in fields}
-    fixed = {name: F.when(won.isNull(), F.col(name)).otherwise(won["new_value"]) for name, won in fix.items()}
+    fixed_fields = sum_of(F.col(f"_fix_{field}").isNotNull().cast("int") for field in fields)
     return (
-        rows.join(winners, "row_id", "left")
-        .withColumns(fixed | {"fixed_fields": sum_of(won.isNotNull().cast("int") for won in fix.values())})
+        rows.join(_latest_fixes(fixes, fields, ["row_id"]), "row_id", "left")
+        .withColumns(_corrected(fields) | {"fixed_fields": fixed_fields})
         .select(*rows.columns, "fixed_fields")
     )
 
 
+def daily_states(rows: DataFrame, fixes: DataFrame, fields: Sequence[str], since: str) -> DataFrame:
+    """Each row as ``apply_fixes`` would leave it after a ``day``: its ``since`` date, and each later one with fixes.
+
+    Fixes are reduced to one row per day first, so a row's window is bounded by the calendar.
+    """
+    daily = _latest_fixes(fixes.withColumn("day", day_of("fixed_at")), fields, ["row_id", "day"])
+    steps = rows.join(daily, "row_id").unionByName(rows, allowMissingColumns=True)
+    so_far = Window.partitionBy("row_id").orderBy("day")
+    return (
+        steps.withColumn("day", F.greatest("day", since))
+        .withColumns({f"_fix_{field}": F.max(f"_fix_{field}").over(so_far) for field in fields})
+        .withColumns(_corrected(fields))
+        .select(*rows.columns, "day")
+    )
+
+
 def realignments(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
     """For each row whose last cell is null, every reading in which one cell was left out and the rest slid left.
 
@@ -63,3 +75,15 @@ def realignments(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
         for at, missing in enumerate(fields[:-1])
     )
     return raw.where(F.col(fields[-1]).isNull()).select(*raw.drop(*fields).columns, readings)
+
+
+def _latest_fixes(fixes: DataFrame, fields: Sequence[str], by: Sequence[str]) -> DataFrame:
+    candidate = F.struct("fixed_at", "fix_id", "new_value")
+    return fixes.groupBy(*by).agg(
+        *[F.max(F.when(F.col("column_name") == field, candidate)).alias(f"_fix_{field}") for field in fields]
+    )
+
+
+def _corrected(fields: Sequence[str]) -> dict[str, Column]:
+    fix = {field: F.col(f"_fix_{field}") for field in fields}
+    return {name: F.when(won.isNull(), F.col(name)).otherwise(won["new_value"]) for name, won in fix.items()}

@@ -73,6 +73,28 @@ def daily_counts(rows: DataFrame, source: str, day: str, until: date | None = No
     return counts.unionByName(zeros).groupBy(source, day).agg(F.sum("n_rows").alias("n_rows"))
 
 
+def backlog(stays: DataFrame, calendar: DataFrame, source: str, day: str) -> DataFrame:
+    """For each source and day of a gapless ``calendar``: rows that entered, were released and still wait, and how long.
+
+    ``stays`` has each row's source and the days on which it ``entered`` and was ``released``, if ever. Equal stays are
+    counted first, so only the counts are repeated for every day that they last.
+    """
+    today, entered, released = F.col(day), F.col("entered"), F.col("released")
+    is_open = entered.isNotNull() & ~released.eqNullSafe(today)
+    spans = stays.groupBy(source, entered, released).count().withColumn("_last", calendar.agg(F.max(day)).scalar())
+    days = spans.withColumn(day, F.explode(F.sequence(entered, F.least(released, "_last"))))
+    return (
+        days.unionByName(calendar.select(source, day), allowMissingColumns=True)
+        .groupBy(source, day)
+        .agg(
+            sum_if(entered == today, "count").alias("entered_rows"),
+            sum_if(released == today, "count").alias("released_rows"),
+            sum_if(is_open, "count").alias("open_rows"),
+            F.datediff(today, F.min(F.when(is_open, entered))).alias("oldest_open_days"),
+        )
+    )
+
+
 def volume_alerts(rows: DataFrame, source: str, day: str, weeks: int = 4) -> DataFrame:
     """Compare each source's day, also a silent one, with the median of that weekday over the ``weeks`` before.
 

@@ -90,6 +90,13 @@ def plausibility_rules() -> tuple[Rule, ...]:
     )
 
 
+def revised_rules() -> tuple[Rule, ...]:
+    """The standard rules with SEK as a further currency, then one against dates that are missing or yet to come."""
+    currency = rules.in_set("currency", [*CURRENCIES, "SEK"])
+    kept = [currency if rule.name == currency.name else rule for rule in standard_rules()]
+    return rules.suite(*kept, *[rule for rule in plausibility_rules() if rule.name == "order_date_not_future"])
+
+
 def valid(raw: DataFrame) -> DataFrame:
     """The typed rows that pass the standard rules. Repeats stay."""
     return quarantine.passing(typed(raw), standard_rules(), push_down=False)

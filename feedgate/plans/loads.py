@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,14 @@ from feedgate import orders
 from feedgate.lakehouse.batches import BatchLayers
 from feedgate.lakehouse.full_load import append_raw, load_files
 from feedgate.lakehouse.incremental import LiveOrders
+from feedgate.lakehouse.restatements import RegatedOrders, ReversibleOrders
 from feedgate.lakehouse.snapshots import sync_export
+from feedgate.operators.joins import join_null_safe
 from feedgate.operators.marts import compare_marts
+from feedgate.operators.quarantine import VALID
 from feedgate.plans import feeds
 from feedgate.sources.tables import partition_values
-from feedgate.sources.workspace import output_folder
+from feedgate.sources.workspace import materialize, output_folder
 
 
 def load_files_to_gold(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -34,7 +38,8 @@ def rerun_corrected_batches(spark: SparkSession, data_dir: str, root: str | None
     """Store all batches, replace those that were delivered again, and report their quarantine before and after."""
     layers = BatchLayers(spark, output_folder(spark, root))
     layers.load(feeds.landed(spark, data_dir), run=1)
-    held_before = layers.tables["quarantine"].read().groupBy("batch_id").agg(F.count("*").alias("quarantine_before"))
+    held = layers.tables["quarantine"].read()
+    held_before = materialize(held.groupBy("batch_id").agg(F.count("*").alias("quarantine_before")))
     layers.load(feeds.landed(spark, data_dir, "order_redeliveries"), run=2)
     batches = layers.progress().select("batch_id", (F.col("run") == 2).alias("redelivered"))
     return batches.join(held_before, "batch_id", "left").fillna(0).join(layers.summary(), "batch_id")
@@ -66,7 +71,7 @@ def upsert_silver_orders(
         load, rest = feeds.cut_at(rest, cut)
         tables.merge(load, number)
     tables.merge(rest, len(cuts) + 1)
-    return tables.silver.read().select(*orders.FIELDS, "row_id", "first_load", "last_load")
+    return tables.silver().select(*orders.FIELDS, "row_id", "first_load", "last_load")
 
 
 def refresh_gold_revenue(
@@ -77,7 +82,7 @@ def refresh_gold_revenue(
     for number, load in enumerate(feeds.cut_at(feeds.landed(spark, data_dir), cut), 1):
         tables.merge(load, number)
         tables.refresh_gold()
-        states.append(tables.gold.read())
+        states.append(materialize(tables.gold.read()))
     return compare_marts(*states, by=["order_date", "status"])
 
 
@@ -95,3 +100,29 @@ def append_evolved_batch(spark: SparkSession, data_dir: str, root: str | None =
     baseline, current = feeds.snapshots(spark, data_dir)
     append_raw(baseline, "baseline", root)
     return append_raw(current, "current", root)
+
+
+def regate_after_rule_change(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the feed, then allow SEK and refuse future dates in the stored rows, and show how each mart group moves."""
+    tables, group = RegatedOrders(spark, output_folder(spark, root)), ["order_date", "status"]
+    tables.load(feeds.landed(spark, data_dir))
+    before = materialize(tables.gold.read())
+    moved = tables.regate(orders.revised_rules()).select(*group, VALID)
+    groups = moved.unionByName(tables.clean.read().select(group), allowMissingColumns=True).groupBy(group)
+    moves = groups.agg(F.count_if(VALID).alias("released_rows"), F.count_if(~F.col(VALID)).alias("withdrawn_rows"))
+    marts = compare_marts(before, tables.gold.read(), group)
+    return join_null_safe(moves, marts, group, "left").fillna(0, ["orders_before", "orders_after"])
+
+
+def roll_back_bad_batches(
+    spark: SparkSession, data_dir: str, root: str | None = None, max_share: Fraction = Fraction(1, 4)
+) -> DataFrame:
+    """Load the feed, undo the batches with over ``max_share`` of bad rows, and show what became of their orders."""
+    tables = ReversibleOrders(spark, output_folder(spark, root))
+    tables.load(feeds.landed(spark, data_dir))
+    withdrawn = tables.roll_back(tables.untrustworthy(max_share)).select(
+        "order_id", F.col("batch_id").alias("withdrawn_batch_id"), F.col("row_id").alias("withdrawn_row_id")
+    )
+    outcome = F.when(F.col("row_id").isNull(), "removed").otherwise("restored").alias("outcome")
+    now = withdrawn.join(tables.silver.read(), "order_id", "left")
+    return now.select(*withdrawn.columns, outcome, "row_id", *orders.FIELDS[1:])

@@ -75,3 +75,31 @@ APPEND_EVOLVED_BATCH = """
 SELECT 'baseline' AS origin, * FROM snapshot_baseline
 UNION ALL BY NAME
 SELECT 'current' AS origin, * FROM snapshot_current"""
+
+REGATE_AFTER_RULE_CHANGE = f"""
+WITH judged AS MATERIALIZED (
+    SELECT *, (order_date <= received_at::DATE AND (is_valid OR (reasons = 'currency_in_set' AND currency = 'SEK')))
+              IS TRUE AS is_valid_now
+    FROM {CHECKED}),
+moves AS (
+    SELECT order_date, status, {count_where("NOT is_valid")} AS released_rows,
+           {count_where("NOT is_valid_now")} AS withdrawn_rows
+    FROM judged WHERE is_valid OR is_valid_now GROUP BY ALL)
+SELECT m.*, coalesce(b.orders, 0) AS orders_before, b.revenue AS revenue_before,
+       coalesce(a.orders, 0) AS orders_after, a.revenue AS revenue_after
+FROM moves m
+LEFT JOIN {mart(latest("(FROM judged WHERE is_valid)"))} b
+    ON b.order_date IS NOT DISTINCT FROM m.order_date AND b.status = m.status
+LEFT JOIN {mart(latest("(FROM judged WHERE is_valid_now)"))} a
+    ON a.order_date IS NOT DISTINCT FROM m.order_date AND a.status = m.status"""
+
+ROLL_BACK_BAD_BATCHES = f"""
+WITH judged AS MATERIALIZED (
+    SELECT *, 4 * {count_where("NOT is_valid")} OVER batch > count(*) OVER batch AS is_rolled_back
+    FROM {CHECKED} WINDOW batch AS (PARTITION BY batch_id))
+SELECT order_id, w.batch_id AS withdrawn_batch_id, w.row_id AS withdrawn_row_id,
+       CASE WHEN r.row_id IS NULL THEN 'removed' ELSE 'restored' END AS outcome,
+       r.row_id, {", ".join(f"r.{name}" for name in FIELD_NAMES[1:])}
+FROM {latest("(FROM judged WHERE is_valid)")} w
+LEFT JOIN {latest("(FROM judged WHERE is_valid AND NOT is_rolled_back)")} r USING (order_id)
+WHERE w.is_rolled_back"""

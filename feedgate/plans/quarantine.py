@@ -9,13 +9,15 @@ from feedgate import orders
 from feedgate.lakehouse.corrections import ReplayableQuarantine
 from feedgate.lakehouse.full_load import store_split
 from feedgate.operators import quarantine, rules
+from feedgate.operators.changes import daily_states
 from feedgate.operators.cleaning import append_batches
 from feedgate.operators.integrity import inherit_outcomes, own_outcomes
+from feedgate.operators.monitoring import backlog, daily_counts
 from feedgate.operators.quarantine import REASONS
 from feedgate.plans import feeds
 from feedgate.sources.inputs import read_table
 from feedgate.sources.tables import store
-from feedgate.sources.workspace import output_folder
+from feedgate.sources.workspace import materialize, output_folder
 
 
 def annotate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +65,17 @@ def replay_quarantine(spark: SparkSession, data_dir: str, root: str | None = Non
     )
 
 
+def quarantine_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sender and day: rows that entered quarantine, that corrections released and that still wait, and how long."""
+    feed = feeds.by_day(spark, data_dir)
+    entered = F.col("arrival_day").alias("entered")
+    held = orders.quarantined(orders.with_raw(feed)).select("row_id", "sender", entered, "raw.*")
+    states = orders.checked(daily_states(materialize(held), feeds.fixes(spark, data_dir), orders.FIELDS, "entered"))
+    released = F.min(F.when(F.col("is_valid"), F.col("day"))).alias("released")
+    calendar = daily_counts(feed.withColumnRenamed("arrival_day", "report_day"), "sender", "report_day")
+    return backlog(states.groupBy("row_id", "sender", "entered").agg(released), calendar, "sender", "report_day")
+
+
 def quarantine_cascade(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quarantine customers, orders and line items together, so that every clean row has a clean parent.
 

@@ -35,6 +35,29 @@ SELECT row_id, {FIELDS}, fixed_fields, reasons_before, reasons AS reasons_after,
        CASE WHEN fixed_fields = 0 THEN 'untouched' WHEN is_valid THEN 'released' ELSE 'held' END AS outcome
 FROM {checked("fixed")}"""
 
+QUARANTINE_BACKLOG = f"""
+WITH calendar AS (
+    SELECT unnest(generate_series(min(received_at)::DATE, max(received_at)::DATE, INTERVAL 1 DAY))::DATE AS report_day
+    FROM order_feed),
+held AS MATERIALIZED (SELECT row_id, sender, received_at::DATE AS entered FROM {CHECKED} WHERE NOT is_valid),
+known AS (
+    FROM held JOIN order_fixes USING (row_id) JOIN calendar ON report_day >= greatest(entered, fixed_at::DATE)),
+fixed AS (
+    SELECT row_id, report_day, {_FIXED_FIELDS}
+    FROM order_feed
+    JOIN {latest("known", "row_id, report_day, column_name", "fixed_at DESC, fix_id DESC")} USING (row_id)
+    GROUP BY row_id, report_day),
+stays AS (
+    SELECT * FROM held
+    LEFT JOIN (SELECT row_id, min(report_day) AS released FROM {checked("fixed")} WHERE is_valid GROUP BY row_id)
+    USING (row_id))
+SELECT sender, report_day, {count_where("entered = report_day")} AS entered_rows,
+       {count_where("released = report_day")} AS released_rows, {count_where("is_open")} AS open_rows,
+       (report_day - min(entered) FILTER (WHERE is_open))::INTEGER AS oldest_open_days
+FROM (SELECT *, entered <= report_day AND (released <= report_day) IS NOT TRUE AS is_open
+      FROM (FROM (SELECT DISTINCT sender FROM order_feed), calendar) LEFT JOIN stays USING (sender))
+GROUP BY sender, report_day"""
+
 QUARANTINE_CASCADE = """
 WITH c AS (SELECT c_custkey, CASE WHEN c_acctbal >= 0 THEN 'clean' ELSE 'own_rule' END AS outcome FROM customer),
 o AS (

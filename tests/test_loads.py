@@ -1,8 +1,10 @@
 """What the loads store, and that they can be repeated or stopped at any write."""
 
 from datetime import date, datetime
+from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedgate import orders
 from feedgate.lakehouse.batches import LAYERS, BatchLayers
@@ -10,16 +12,16 @@ from feedgate.lakehouse.corrections import ReplayableQuarantine
 from feedgate.lakehouse.full_load import append_raw, load_to_gold
 from feedgate.lakehouse.incremental import LiveOrders
 from feedgate.lakehouse.publishing import Publisher
+from feedgate.lakehouse.restatements import RegatedOrders, ReversibleOrders
 from feedgate.lakehouse.snapshots import sync_export
 from feedgate.operators.quarantine import REASONS
 from feedgate.plans import feeds, revenue
 from feedgate.sources.inputs import literal_rows
-from feedgate.sources.tables import StoredTable
-from tests.helpers import column_of, crash_before_committing, landed, raw, rows_of
+from tests.helpers import column_of, crash_before_committing, landed, plan_of, raw, rows_of, settings
 
 
 def stored(spark, root, name):
-    return StoredTable(spark, f"{root}/{name}").read()
+    return spark.read.parquet(f"{root}/{name}")
 
 
 def test_a_full_load_can_be_run_again(spark, root):
@@ -46,6 +48,8 @@ def test_a_redelivery_replaces_its_batch_in_every_layer_and_no_other(spark, root
         layers.load(landed(spark, {"batch_id": 1}, {"batch_id": 2, "status": "lost"}), run=2)
         assert rows_of(layers.summary()) == [(1, 1, 0, 1, 1, 10.0), (2, 1, 1, 0, 0, None), (3, 2, 1, 1, 1, 10.0)]
     assert [layers.tables[layer].read([3]).inputFiles() for layer in LAYERS] == untouched
+    plainly_read = [column_of(stored(spark, root, layer), "batch_id") for layer in LAYERS]
+    assert plainly_read == [[1, 2, 3, 3], [2, 3], [1, 3], [1, 3]]
 
 
 @pytest.mark.parametrize("table", [*LAYERS, "ledger"])
@@ -76,11 +80,28 @@ def test_late_and_repeated_loads_do_not_overwrite_newer_orders(spark, root):
     late = landed(spark, {"row_id": 3, "received_at": "2025-04-01"})
     for load, number in [(newer, 1), (late, 2), (newer, 1)]:
         tables.merge(load, number)
-    assert rows_of(tables.silver.read(), "status", "first_load", "last_load") == [("shipped", 1, 1)]
-    assert (tables.silver.version().number, tables.quarantine.read().count()) == (1, 1)
+    assert rows_of(tables.silver(), "status", "first_load", "last_load") == [("shipped", 1, 1)]
+    assert (tables.versions.read().count(), tables.quarantine.read().count()) == (1, 1)
 
 
-@pytest.mark.parametrize("stopped_at", ["silver", "quarantine", "gold"])
+def test_a_small_merge_writes_only_its_winners_and_does_not_shuffle_the_stored_orders(spark, root):
+    def orders_numbered(numbers, **changes):
+        return landed(spark, changes).withColumn("order_id", F.explode(F.expr(f"CAST({numbers} AS array<string>)")))
+
+    LiveOrders(spark, root, buckets=5).merge(orders_numbered("sequence(1, 50000)"), 1)
+    tables, update = LiveOrders(spark, root), orders_numbered("sequence(49996, 50005)", order_date="2025-03-04")
+    files = set(tables.versions.read().inputFiles())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        above_join, below_join = plan_of(tables.winners(update, 2)).split("SortMergeJoin")
+        stored_side = [step for step in below_join.splitlines() if not step.lstrip().startswith(":")]
+    assert "Bucketed: true" in stored_side[-1]
+    assert "Exchange" not in "".join([above_join, *stored_side, plan_of(tables.silver())])
+    tables.merge(update, 2)
+    assert files < set(tables.versions.read().inputFiles())
+    assert (tables.versions.read([2]).count(), tables.silver().count()) == (10, 50_005)
+
+
+@pytest.mark.parametrize("stopped_at", ["silver_versions", "quarantine", "gold", "refreshed"])
 def test_a_refresh_rewrites_only_the_days_that_an_order_left_or_joined(spark, root, stopped_at):
     tables, quiet_day = LiveOrders(spark, root), date(2025, 3, 4)
     first = [{"amount": "NaN"}, {"order_id": "A-2"}, {"order_id": "A-3", "order_date": None}]
@@ -132,3 +153,32 @@ def test_appending_a_batch_with_other_columns_rewrites_nothing(spark, root):
     both = append_raw(raw(spark, {}).select(*reversed(orders.FIELDS)), "second", root)
     assert first_files < set(both.inputFiles())
     assert rows_of(both, "origin", "order_id", "currency") == [("first", "A-1", None), ("second", "A-1", "EUR")]
+
+
+@pytest.mark.parametrize("stopped_at", ["quarantine", "clean", "gold"])
+def test_a_changed_suite_moves_rows_both_ways_once(spark, root, stopped_at):
+    tables, future = RegatedOrders(spark, root), {"order_date": "2025-03-04"}
+    others = [{"order_id": "B", "currency": "SEK"}, {"order_id": "C", "order_date": None}, future | {"status": "lost"}]
+    tables.load(landed(spark, {}, future, *others))
+    with crash_before_committing(stopped_at):
+        tables.regate(orders.revised_rules())
+    assert tables.regate(orders.revised_rules()).isEmpty()
+    assert [column_of(stored(spark, root, name), "row_id") for name in ("clean", "silver")] == [[1, 3], [1, 3]]
+    assert rows_of(stored(spark, root, "quarantine"), "row_id", REASONS) == [
+        (2, ["order_date_not_future"]),
+        (4, ["order_date_not_future"]),
+        (5, ["status_in_set", "order_date_not_future"]),
+    ]
+    assert rows_of(stored(spark, root, "gold")) == [(date(2025, 3, 3), "placed", 20.0, 2)]
+
+
+def test_a_batch_is_rolled_back_only_above_the_share_and_its_orders_are_restored_or_removed(spark, root):
+    tables, bad = ReversibleOrders(spark, root), {"status": "lost"}
+    second = [{"order_date": "2025-03-04", "amount": "NaN"}, {"order_id": "B"}, bad]
+    tables.load(landed(spark, {}, {}, {}, bad, *[{"batch_id": 2} | change for change in second]))
+    with crash_before_committing("gold"):
+        tables.roll_back(tables.untrustworthy(Fraction(1, 4)))
+    assert tables.roll_back(tables.untrustworthy(Fraction(1, 4))).isEmpty()
+    assert (rows_of(stored(spark, root, "rolled_back")), stored(spark, root, "bronze").count()) == ([(2,)], 7)
+    assert column_of(stored(spark, root, "silver"), "row_id") == [3]
+    assert rows_of(stored(spark, root, "gold")) == [(date(2025, 3, 3), "placed", 10.0, 1)]
