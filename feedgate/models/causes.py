@@ -1,7 +1,8 @@
 """Learn a short list of readable conditions that accounts for most quarantined rows.
 
-The method is sequential covering. A subject is something that can be said about a row, such as the format of its
-quantity or its sender and day. Each step takes the condition on one subject that explains the most quarantined rows
+A subject is something that can be said about a row, such as its sender or the format of its quantity. Incidents come
+first: runs of hours in which much of what one source sent was held, and had one value of a subject. The rest is
+explained by sequential covering. Each step takes the condition on one subject that explains the most quarantined rows
 not explained so far, and sets aside the rows that it matches.
 """
 
@@ -10,17 +11,19 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from feedgate.functions.columns import cells_of
+from feedgate.functions.columns import all_of, cells_of
+from feedgate.functions.dates import epoch_seconds
 from feedgate.operators.dedupe import top_per_key
 from feedgate.sources.inputs import literal_rows
 from feedgate.sources.workspace import materialize
 
-# A condition that lists more values than this is no longer readable.
-_MAX_LISTED = 6
+# An incident that can be tied to a value is described by it, unless that leaves out more than this share of its rows.
+_PRICE_OF_VAGUENESS = 0.25
 _REPORT = (
     "step int, condition string, matched_rows bigint, quarantined_rows bigint, precision double, explained_share double"
 )
@@ -34,8 +37,8 @@ class _Condition:
     matched: int
     held: int
 
-    def test(self, value: Column) -> Column:
-        texts = [text for text in self.listed if text is not None]
+    def test(self, column_of: Mapping[str, Column]) -> Column:
+        value, texts = column_of[self.subject], [text for text in self.listed if text is not None]
         is_listed = F.when(value.isNull(), None in self.listed).otherwise(value.isin(texts))
         return ~is_listed if self.negated else is_listed
 
@@ -45,36 +48,115 @@ class _Condition:
         return f"{self.subject} {verbs[self.negated]} {listed}"
 
 
+@dataclass(frozen=True)
+class _Incident:
+    terms: tuple[_Condition, ...]
+    hours: range
+    matched: int
+    held: int
+
+    def test(self, column_of: Mapping[str, Column]) -> Column:
+        in_time = F.col("hour").between(self.hours[0], self.hours[-1])
+        return all_of(term.test(column_of) for term in self.terms) & in_time
+
+    def overlaps(self, other: _Incident) -> bool:
+        return self.terms[0] == other.terms[0] and (self.hours[0] in other.hours or other.hours[0] in self.hours)
+
+    def __str__(self) -> str:
+        start, end = (datetime(1970, 1, 1) + timedelta(hours=hour) for hour in (self.hours[0], self.hours[-1]))
+        return " and ".join([*map(str, self.terms), f"time is from {start:%Y-%m-%d %H}:00 to {end:%Y-%m-%d %H}:59"])
+
+
+@dataclass(frozen=True)
+class IncidentSearch:
+    """Look for up to ``limit`` incidents among the values of the subject ``source``, along the column ``time``.
+
+    An incident has ``min_rows`` held rows or more. They make up ``min_share`` of what the source sent in each hour, and
+    pause for at most ``max_pause_hours``.
+    """
+
+    source: str
+    time: str
+    limit: int = 4
+    min_rows: int = 10
+    min_share: float = 0.25
+    max_pause_hours: int = 2
+
+    def find(self, patterns: DataFrame, column_of: Mapping[str, Column], min_precision: float) -> list[_Incident]:
+        """The largest incidents that do not overlap. Windows run over hourly counts, not rows."""
+        matched, held, hour, is_bad = F.col("matched"), F.col("held"), F.col("hour"), F.col("is_bad")
+        sums, series = [F.sum(matched).alias("matched"), F.sum(held).alias("held")], ["source", "column_name", "value"]
+        sourced = patterns.withColumn("source", F.struct(column_of[self.source]))
+        sent = sourced.groupBy("source", hour).agg(F.sum(matched).alias("sent"))
+        hourly = sourced.select("source", hour, matched, held, cells_of(column_of)).groupBy(*series, hour).agg(*sums)
+        in_time = Window.partitionBy(*series).orderBy(hour)
+        pause = hour - F.lag(hour).over(in_time) - 1
+        goes_on = F.lag(is_bad, default=False).over(in_time) & (pause <= self.max_pause_hours)
+        runs = (
+            hourly.join(sent, ["source", "hour"])
+            .withColumn("is_bad", (held >= matched * min_precision) & (held >= F.col("sent") * self.min_share))
+            .withColumn("begins", ~goes_on)
+            .withColumn("run", F.count_if("begins").over(in_time))
+            .where(is_bad)
+            .groupBy(*series, "run")
+            .agg(*sums, F.min(hour).alias("first"), F.max(hour).alias("last"))
+            .where(held >= self.min_rows)
+        )
+        merit = held * F.when(F.col("column_name") == self.source, 1 - _PRICE_OF_VAGUENESS).otherwise(1)
+        found = []
+        for run in runs.orderBy(merit.desc(), *series, "first").toLocalIterator():
+            if len(found) == self.limit:
+                break
+            facts = {self.source: run.source[0], run.column_name: run.value}
+            terms = tuple(_Condition(subject, (value,), False, 0, 0) for subject, value in facts.items())
+            incident = _Incident(terms, range(run.first, run.last + 1), run.matched, run.held)
+            if not any(map(incident.overlaps, found)):
+                found.append(incident)
+        return found
+
+
 def explain_failures(
     rows: DataFrame,
     is_held: Column,
     subjects: Mapping[str, Column],
     locate_by: str,
+    incidents: IncidentSearch | None = None,
     max_conditions: int = 8,
+    max_listed: int = 6,
     min_precision: float = 0.8,
     enough: float = 0.95,
 ) -> DataFrame:
-    """Conditions in the order found, until they explain ``enough`` of the held rows or none is precise enough.
+    """Any ``incidents``, then conditions until all explain ``enough`` of the held rows or none is precise enough.
 
-    ``subjects`` maps descriptions to text expressions. Counts are of the rows that no earlier step matched, and
+    ``subjects`` maps descriptions to text expressions. To stay readable there are at most ``max_conditions``, each of
+    which lists at most ``max_listed`` values. Counts are of the rows that no earlier step matched, and
     ``explained_share`` is cumulative. ``hotspot`` is the value of the subject ``locate_by`` with the most of a step's
     held rows. The table is scanned once; the steps run over its distinct combinations of subjects.
     """
     column_of = {subject: F.col(f"subject_{index}") for index, subject in enumerate(subjects)}
-    described = rows.groupBy(*[value.alias(f"subject_{index}") for index, value in enumerate(subjects.values())])
+    hour = [F.floor(epoch_seconds(incidents.time) / 3600).cast("long").alias("hour")] if incidents else []
+    described = rows.groupBy(*hour, *[value.alias(f"subject_{index}") for index, value in enumerate(subjects.values())])
     patterns = materialize(described.agg(F.count("*").alias("matched"), F.count_if(is_held).alias("held")))
     rows_left, all_held = (total or 0 for total in patterns.agg(F.sum("matched"), F.sum("held")).first())
-
     report, held_left, step_of_row = [], all_held, F.lit(None).cast("int")
-    while len(report) < max_conditions and held_left > all_held * (1 - enough):
-        options = _conditions(_leading_values(patterns.where(step_of_row.isNull()), column_of), rows_left, held_left)
+
+    def take(best: _Condition | _Incident) -> None:
+        nonlocal rows_left, held_left, step_of_row
+        rows_left, held_left, step = rows_left - best.matched, held_left - best.held, len(report) + 1
+        report.append((step, str(best), best.matched, best.held, best.held / best.matched, 1 - held_left / all_held))
+        step_of_row = F.coalesce(step_of_row, F.when(best.test(column_of), step))
+
+    for incident in incidents.find(patterns, column_of, min_precision) if incidents else []:
+        take(incident)
+    for _ in range(max_conditions):
+        if held_left <= all_held * (1 - enough):
+            break
+        values = _leading_values(patterns.where(step_of_row.isNull()), column_of, max_listed)
+        options = _conditions(values, rows_left, held_left)
         precise = [option for option in options if option.held and option.held >= option.matched * min_precision]
         if not precise:
             break
-        best = max(precise, key=lambda option: (2 * option.held - option.matched, -len(option.listed), str(option)))
-        rows_left, held_left, step = rows_left - best.matched, held_left - best.held, len(report) + 1
-        report.append((step, str(best), best.matched, best.held, best.held / best.matched, 1 - held_left / all_held))
-        step_of_row = F.coalesce(step_of_row, F.when(best.test(column_of[best.subject]), step))
+        take(max(precise, key=lambda option: (2 * option.held - option.matched, -len(option.listed), str(option))))
 
     places = patterns.groupBy(step_of_row.alias("step"), column_of[locate_by].alias("hotspot"))
     counted = places.agg(F.sum("held").alias("hotspot_rows"))
@@ -82,12 +164,12 @@ def explain_failures(
     return literal_rows(rows.sparkSession, report, _REPORT).join(hotspots, "step").orderBy("step")
 
 
-def _leading_values(patterns: DataFrame, column_of: Mapping[str, Column]) -> list[Row]:
+def _leading_values(patterns: DataFrame, column_of: Mapping[str, Column], n: int) -> list[Row]:
     """Of each subject, the few commonest values whose rows are mostly held, and the few whose rows mostly pass."""
     cells = patterns.select("matched", "held", cells_of(column_of))
     counts = cells.groupBy("column_name", "value").agg(F.sum("matched").alias("matched"), F.sum("held").alias("held"))
     judged = counts.withColumn("is_bad", F.col("held") * 2 > F.col("matched"))
-    return top_per_key(judged, ["column_name", "is_bad"], [F.desc("matched"), F.col("value")], _MAX_LISTED).collect()
+    return top_per_key(judged, ["column_name", "is_bad"], [F.desc("matched"), F.col("value")], n).collect()
 
 
 def _conditions(values: Sequence[Row], rows_left: int, held_left: int) -> Iterator[_Condition]:

@@ -11,17 +11,23 @@ from feedgate.operators.monitoring import daily_counts
 
 # A day under half or over one and a half times its weekday's median is an outage or a catch-up, not growth.
 _ORDINARY = (0.5, 1.5)
-_MIN_DAYS_FOR_TREND = 14
 
 
 def forecast_volume(
-    rows: DataFrame, source: str, day: str, trained_until: date, horizon_days: int, sigmas: float = 2.5
+    rows: DataFrame,
+    source: str,
+    day: str,
+    trained_until: date,
+    horizon_days: int,
+    sigmas: float = 2.5,
+    min_trend_days: int = 14,
 ) -> DataFrame:
     """A forecast with limits for each day after ``trained_until``, next to that day's ``actual_rows``.
 
     A day is its weekday's median times a level that changes linearly with time. The limits allow for the scatter of
     ordinary days around that, and at least for counting noise. Nothing after ``trained_until`` affects the forecast,
-    and a source without rows until then gets none.
+    and a source without rows until then gets none. With fewer than ``min_trend_days`` ordinary days a slope would be
+    mostly noise, so the level is taken to be constant.
     """
     n_rows, ahead = F.col("n_rows"), F.col("ahead")
     history, weekday = Window.partitionBy(source), Window.partitionBy(source, F.weekday(day))
@@ -29,7 +35,7 @@ def forecast_volume(
     usual = F.coalesce(F.median(past_rows).over(weekday), F.avg(past_rows).over(history))
     ratio = F.try_divide(past_rows, "usual")
 
-    has_trend = F.count("level").over(history) >= _MIN_DAYS_FOR_TREND
+    has_trend = F.count("level").over(history) >= min_trend_days
     trend = F.regr_intercept("level", ahead).over(history) + F.regr_slope("level", ahead).over(history) * ahead
     forecast = F.col("forecast_rows")
     margin = sigmas * F.greatest(F.col("scatter") * forecast, F.sqrt(forecast + 1))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedgate import orders
 from feedgate.functions.text import shape
 from feedgate.models import wrong_rows
-from feedgate.models.causes import explain_failures
+from feedgate.models.causes import IncidentSearch, explain_failures
 from feedgate.models.imputation import predict_category
 from feedgate.models.signals import in_context, own_signals
 from feedgate.models.unusual_rows import unusualness
@@ -55,18 +55,20 @@ def impute_currency(spark: SparkSession, data_dir: str, cut: str = "2025-03-17")
 
 
 def explain_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A few readable conditions on senders, days and raw text that account for most of the quarantine."""
+    """A few readable conditions on senders, hours and raw text that account for most of the quarantine."""
     raw = F.col("raw")
     subjects = {
         "sender": F.col("sender"),
         "sender and day": F.concat_ws(" on ", "sender", "arrival_day"),
         "quantity": F.trim(raw["quantity"]),
         **{name: F.col(name) for name in orders.CODES},
+        **{f"raw {name}": raw[name] for name in orders.CODES},
         **{name: F.when(F.col(name) == "", "").when(F.col(name).isNotNull(), "given") for name in orders.IDS},
         **{f"format of {name}": shape(F.trim(raw[name])) for name in ["unit_price", "amount"]},
     }
     rows = orders.checked(orders.with_raw(feeds.by_day(spark, data_dir)))
-    return explain_failures(rows, ~F.col("is_valid"), subjects, locate_by="sender and day")
+    incidents = IncidentSearch(source="sender", time="received_at")
+    return explain_failures(rows, ~F.col("is_valid"), subjects, locate_by="sender and day", incidents=incidents)
 
 
 def _signals(spark: SparkSession, data_dir: str) -> DataFrame:

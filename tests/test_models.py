@@ -17,7 +17,7 @@ from feedgate.operators.quantiles import flag_top_share
 from feedgate.plans import feeds, predictions
 from feedgate.sources.inputs import literal_rows, read_table
 from tests import hostile_data
-from tests.helpers import column_of, rows_of
+from tests.helpers import column_of, landed, rows_of
 
 CUT = datetime(2025, 3, 17)
 
@@ -142,12 +142,28 @@ def test_planted_causes_are_found_in_order_of_size(spark):
     ]
 
 
+def test_a_three_hour_fault_of_one_sender_is_named(spark, root):
+    def row(sender, hour, minute):
+        is_faulty = (sender == "depot" and hour in (9, 10, 11) and minute < 8) or (minute == 9 and hour % 12 == 0)
+        currency = "Euro" if is_faulty else "EUR"
+        return {"sender": sender, "received_at": f"2025-03-03 {hour:02}:{minute:02}", "currency": currency}
+
+    rows = [row(sender, hour, minute) for sender in ("shop", "depot") for hour in range(24) for minute in range(10)]
+    landed(spark, *rows).write.parquet(f"{root}/order_feed.parquet")
+    assert rows_of(predictions.explain_failure_causes(spark, root), "step", "condition", "quarantined_rows")[0] == (
+        1,
+        "sender is 'depot' and currency is 'EURO' and time is from 2025-03-03 09:00 to 2025-03-03 11:59",
+        24,
+    )
+
+
 @pytest.mark.parametrize("data", ["hostile_dir", "sample_dir"])
 def test_a_few_precise_conditions_explain_most_of_the_quarantine(spark, request, data):
     data_dir = request.getfixturevalue(data)
     steps = predictions.explain_failure_causes(spark, data_dir).collect()
     held = orders.quarantined(feeds.landed(spark, data_dir)).count()
-    assert len(steps) <= 8 and all(step.precision >= 0.8 for step in steps)
+    incidents = sum("time is from" in step.condition for step in steps)
+    assert incidents <= 4 and len(steps) - incidents <= 8 and all(step.precision >= 0.8 for step in steps)
     assert steps[-1].explained_share == pytest.approx(sum(step.quarantined_rows for step in steps) / held)
     assert steps[-1].explained_share > 0.8
 
