@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgate.llm.frames import join_stored, store
+from feedgate.sources.folders import TemporaryFolder
 from feedgate.sources.inputs import literal_rows
 from feedgate.sources.workspace import scratch_folder
 
@@ -132,7 +133,7 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 5,
     recall: float = 0.97,
-    sample_rows: int = 65_536,
+    sample_rows: int = 32_768,
     cell_rows: int = 8_192,
 ) -> DataFrame:
     """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine as ``score``.
@@ -147,13 +148,16 @@ def nearest_neighbours(
     """
     spark = vectors.sparkSession
     with scratch_folder(spark) as scratch:
-        vectors = store(_usable(vectors), scratch)
+        vectors, queries = _usable(vectors, scratch), _usable(queries, scratch)
         lengths = vectors.groupBy(F.size("embedding").alias("dims")).count()
         commonest = lengths.orderBy(F.desc("count"), "dims").first()
         if commonest is None:
             return _top(literal_rows(spark, [], _FOUND), k)
-        vectors, queries = (rows.where(F.size("embedding") == commonest.dims) for rows in (vectors, _usable(queries)))
-        sample = _matrix(vectors.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()["embedding"])
+        vectors, queries = (rows.where(F.size("embedding") == commonest.dims) for rows in (vectors, queries))
+        # Thinned first, so that tasks do not each send a whole sample's worth to be cut down.
+        lot = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, commonest["count"] // (2 * sample_rows + 100))))
+        drawn = vectors.where(lot == 0).orderBy(F.xxhash64("vec_id")).limit(sample_rows)
+        sample = _matrix(drawn.toArrow()["embedding"])
         lists = max(1, min(math.isqrt(commonest["count"]), len(sample) // _SAMPLES_PER_LIST))
         index = Index.fit(sample, lists, k, recall)
 
@@ -172,10 +176,16 @@ def nearest_neighbours(
         return store(_top(rest.unionByName(first.drop("rank")), k)).orderBy("query_id", "rank")
 
 
-def _usable(rows: DataFrame) -> DataFrame:
+def _usable(rows: DataFrame, scratch: TemporaryFolder) -> DataFrame:
+    """One valid vector per id. Only the vectors of ids that repeat are shuffled for that."""
+    ids = rows.select(F.col("vec_id").cast("long"), "embedding").dropna(subset="vec_id")
+    repeated = store(ids.groupBy("vec_id").count().where(F.col("count") > 1).select("vec_id"), scratch)
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    usable = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
-    return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
+    usable = ids.where(finite & F.exists("embedding", lambda value: value != 0))
+    if not (n_repeated := repeated.count()):
+        return usable
+    single, several = (join_stored(usable, repeated, ["vec_id"], how, max_rows=n_repeated) for how in ("anti", "semi"))
+    return single.unionByName(several.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
 
 
 def _scanned(queries: DataFrame, filed: DataFrame, scan: AdaptiveScan, cell_rows: int) -> DataFrame:
