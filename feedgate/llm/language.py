@@ -70,7 +70,7 @@ class LanguageModel:
             names = pa.array([*self.languages, UNDETERMINED]).take(best)
             return pa.StructArray.from_arrays([names, pa.array(score)], ["lang", "score"])
 
-        return language(text)
+        return language(F.make_valid_utf8(text))
 
     def _chances(self, texts: pa.Array) -> np.ndarray:
         words = Words.of(texts)
@@ -110,7 +110,7 @@ def train(documents: DataFrame, max_order: int = 5, min_frequency: float = 5e-6)
                 yield pa.record_batch(columns, ["lang", "order", "key", "n"])
 
     total = F.sum("n").alias("n")
-    labelled = documents.select("lang", "text").dropna()
+    labelled = documents.select("lang", "text").dropna().withColumn("text", F.make_valid_utf8("text"))
     words = labelled.mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(total)
     with scratch_folder(documents.sparkSession) as scratch:
         counts = store(words.mapInArrow(count_features, _COUNTS).groupBy("lang", "order", "key").agg(total), scratch)

@@ -54,7 +54,7 @@ class PiiModel:
         def personal_data(texts: pa.Array) -> pa.Array:
             return pa.array([self._spans(text.as_py() or "", min_score) for text in texts], pa.list_(_SPAN))
 
-        return personal_data(text)
+        return personal_data(F.make_valid_utf8(text))
 
     def _spans(self, text: str, min_score: float) -> list[tuple]:
         base, candidates = find_spans(text)
@@ -74,8 +74,9 @@ def train(documents: DataFrame, max_examples: int = 50_000) -> PiiModel:
     Reliabilities come from all votes in the corpus. The classifier is fitted on at most ``max_examples`` distinct
     spans, picked by hash. It starts from the labelers' verdict, which is all that it has in a corpus without spans.
     """
+    texts = documents.select(F.make_valid_utf8("text").alias("text"))
     with scratch_folder(documents.sparkSession) as scratch:
-        voted = store(documents.select("text").mapInArrow(_vote, from_arrow_schema(_VOTED)), scratch)
+        voted = store(texts.mapInArrow(_vote, from_arrow_schema(_VOTED)), scratch)
         # At most two rows for each of the 3 ** len(LABELERS) ways to vote.
         patterns = voted.groupBy("votes", "is_base").count().orderBy("votes", "is_base").toArrow()
         sample = voted.distinct().orderBy(F.xxhash64("features", "is_base")).limit(max_examples).toArrow()
@@ -110,7 +111,7 @@ def redacted(text: Column, spans: Column) -> Column:
     def redact(texts: pa.Array, found: pa.Array) -> pa.Array:
         return pa.array(map(_redacted, texts.to_pylist(), found.to_pylist()), pa.string())
 
-    return redact(text, spans)
+    return redact(F.make_valid_utf8(text), spans)
 
 
 def _redacted(text: str | None, spans: list[dict]) -> str | None:

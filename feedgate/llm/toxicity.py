@@ -86,7 +86,7 @@ class ToxicityModel:
             evidence = np.bincount(found.value_parent_indices().to_numpy(), weights, len(texts))
             return pa.array(sigmoid(self.coefficients[0] + evidence))
 
-        return toxicity(text)
+        return toxicity(F.make_valid_utf8(text))
 
 
 def train(
@@ -109,7 +109,8 @@ def train(
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     sample = known.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
+    texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    labelled = texts.join(F.broadcast(sample), "doc_id").select("text", "toxic")
     with scratch_folder(documents.sparkSession) as scratch:
         examples = store(labelled.distinct(), scratch)
         telling = _telling_features(examples, max_features)
