@@ -6,12 +6,14 @@ the columns of ``documents``. What a stage does with null, empty and repeated ro
 
 from __future__ import annotations
 
+import argparse
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.llm import decontamination, jobs, language, mixing, packing, simhash
 from feedgate.llm.frames import store
+from feedgate.session import start_session
 from feedgate.sources.inputs import read_table
 from feedgate.sources.workspace import scratch_folder
 
@@ -60,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = store(stage(spark, docs, sf_dir), folder)
         previous.push(folder)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the new Parquet folder for the sequences")
+    args = parser.parse_args()
+    run(start_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
