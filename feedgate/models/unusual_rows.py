@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.columns import cells_of, sum_of
+from feedgate.sources.folders import TemporaryFolder
 from feedgate.sources.workspace import materialize
 
 _BIN_WIDTHS = {
@@ -31,10 +32,10 @@ _BIN_WIDTHS = {
 _BINS = 256
 
 
-def unusualness(signals: DataFrame) -> DataFrame:
+def unusualness(signals: DataFrame, scratch: TemporaryFolder | None = None) -> DataFrame:
     """``row_id`` and a finite ``score`` for each row of ``signals.in_context``; 0 if every trait is the commonest."""
     bins = {name: _bin(name, width) for name, width in _BIN_WIDTHS.items()}
-    binned = materialize(signals.select("row_id", *[place.alias(trait) for trait, place in bins.items()]))
+    binned = materialize(signals.select("row_id", *[place.alias(trait) for trait, place in bins.items()]), scratch)
 
     histograms = defaultdict(dict)
     cells = binned.select(cells_of({trait: F.col(trait) for trait in bins}))

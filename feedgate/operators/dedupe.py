@@ -9,15 +9,21 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.columns import named, quick_to_sort
 
+# Up to this limit, Spark by default drops the other rows in each task of its own accord.
+_LARGEST_PUSHED_LIMIT = 1_000
+
 
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column], n: int, place: str = "place"
 ) -> DataFrame:
     """The first ``n`` rows of each key in the given order, numbered from 1 in ``place``. Null is a key value.
 
-    For ``n`` up to 1,000 Spark applies the limit before the shuffle as well as after it, so a hot key sends at most
-    ``n`` rows per task.
+    The limit is applied before the shuffle by key as well as after it, so a hot key sends at most ``n`` rows per task.
     """
+    if n > _LARGEST_PUSHED_LIMIT:
+        in_task = Window.partitionBy(place, *quick_to_sort(*key)).orderBy(*order)
+        ranked = rows.withColumn(place, F.spark_partition_id()).withColumn(place, F.row_number().over(in_task))
+        rows = ranked.where(F.col(place) <= n)
     window = Window.partitionBy(*quick_to_sort(*key)).orderBy(*order)
     return rows.withColumn(place, F.row_number().over(window)).where(F.col(place) <= n)
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.columns import all_of, named
-from feedgate.operators.skew import find_hot_keys
+from feedgate.operators.skew import find_hot_keys, finest_split
 
 _ROWS_PER_SALT = 10_000
-_MIN_SALTS, _MAX_SALTS = 16, 4_096
+_MIN_SALTS = 16
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,7 +34,7 @@ def lookup(
     hot = find_hot_keys(rows if keys_like is None else keys_like, on)
     if not hot:
         return rows.join(table, list(on), how)
-    salts = min(_MAX_SALTS, _MIN_SALTS + hot.hottest_rows // _ROWS_PER_SALT)
+    salts = min(finest_split(rows), _MIN_SALTS + hot.hottest_rows // _ROWS_PER_SALT)
     # Unlike a random number, this gives a row the same salt when its task is run again after a failure.
     lot = F.hash(F.spark_partition_id(), *map(named, rows.columns))
     salt = F.when(hot.matches, F.pmod(lot, F.lit(salts))).otherwise(0)

@@ -17,8 +17,6 @@ from feedgate.operators import skew
 from feedgate.operators.joins import join_null_safe
 from feedgate.sources.workspace import materialize
 
-# A summary is per hot key and slice, so at most this many plus ``skew.MAX_HOT_KEYS`` are ever broadcast.
-MAX_SLICES = 16_384
 _SLICE = "_slice"
 
 
@@ -43,7 +41,8 @@ class OrderedGroups:
             rows = keys_like = materialize(rows)
         sliced = None
         if hot := skew.find_hot_keys(keys_like, key):
-            slices = min(MAX_SLICES, hot.all_rows // skew.HOT_KEY_ROWS + 1)
+            # A summary is per hot key and slice, so at most twice ``finest_split`` are ever broadcast.
+            slices = min(skew.finest_split(rows), hot.all_rows // skew.HOT_KEY_ROWS + 1)
             in_ranges = rows.where(hot.matches).repartitionByRange(slices, *key, *order)
             # Written down, because every run of a range partitioning may cut in other places.
             sliced = materialize(in_ranges.withColumn(_SLICE, F.spark_partition_id()))

@@ -8,9 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key of fewer rows is never worth splitting, however little the other tasks get.
 HOT_KEY_ROWS = 50_000
-# Any key beyond the hottest so many holds less than a ten-thousandth of the rows, and takes the plain route.
-MAX_HOT_KEYS = 10_000
 _SAMPLES_PER_HOT_KEY = 200
 
 
@@ -23,14 +22,21 @@ class HotKeys:
     hottest_rows: int
 
 
+def finest_split(rows: DataFrame) -> int:
+    """The number of equal parts at which each is a quarter of what a shuffle task gets. Cutting finer gains nothing."""
+    spark = rows.sparkSession
+    return 4 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
     """The keys, null included, that a sample suggests have ``HOT_KEY_ROWS`` or more; None if there are none.
 
-    Chance decides only how work is balanced. Operators give the same result whichever keys they treat as hot.
+    They are at most ``finest_split`` many, since any further key is small beside a task's share. Chance decides only
+    how work is balanced. Operators give the same result whichever keys they treat as hot.
     """
     # The cast makes a key hash alike in another table that holds it as a wider or narrower type.
     digest = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in key])
     share = min(1.0, _SAMPLES_PER_HOT_KEY / HOT_KEY_ROWS)
     counts = rows.select(*key).sample(share, seed=0).groupBy(digest).agg(F.ceil(F.count("*") / share).alias("n_rows"))
-    hot = dict(counts.where(F.col("n_rows") >= HOT_KEY_ROWS).orderBy(F.desc("n_rows")).limit(MAX_HOT_KEYS).collect())
+    hot = dict(counts.where(F.col("n_rows") >= HOT_KEY_ROWS).orderBy(F.desc("n_rows")).take(finest_split(rows)))
     return HotKeys(digest.isin(list(hot)), sum(hot.values()), max(hot.values())) if hot else None

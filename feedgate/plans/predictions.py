@@ -18,8 +18,9 @@ from feedgate.models.unusual_rows import unusualness
 from feedgate.models.volume import forecast_volume
 from feedgate.operators.quantiles import flag_top_share
 from feedgate.plans import feeds
+from feedgate.sources.folders import TemporaryFolder
 from feedgate.sources.tables import store
-from feedgate.sources.workspace import materialize, output_folder
+from feedgate.sources.workspace import materialize, output_folder, scratch_folder
 
 
 def predict_wrong_rows(
@@ -34,8 +35,9 @@ def predict_wrong_rows(
 
 def score_unusual_rows(spark: SparkSession, data_dir: str, share: Fraction = Fraction(2, 100)) -> DataFrame:
     """Score every valid row for how unusual it is, without labels, and flag the top ``share`` for a closer look."""
-    signals = _signals(spark, data_dir)
-    return flag_top_share(unusualness(in_context(signals, signals)), "score", "row_id", share)
+    with scratch_folder(spark) as scratch:
+        signals = _signals(spark, data_dir, scratch)
+        return flag_top_share(unusualness(in_context(signals, signals), scratch), "score", "row_id", share)
 
 
 def forecast_feed_volume(
@@ -71,5 +73,5 @@ def explain_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain_failures(rows, ~F.col("is_valid"), subjects, locate_by="sender and day", incidents=incidents)
 
 
-def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(own_signals(orders.valid(feeds.landed(spark, data_dir))))
+def _signals(spark: SparkSession, data_dir: str, scratch: TemporaryFolder | None = None) -> DataFrame:
+    return materialize(own_signals(orders.valid(feeds.landed(spark, data_dir))), scratch)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import re
 import tempfile
 import uuid
@@ -22,7 +23,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="feedgate-"))
+    own = tempfile.TemporaryDirectory(prefix="feedgate-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 

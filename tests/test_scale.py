@@ -6,13 +6,18 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from feedgate import orders
 from feedgate.lakehouse import layout
+from feedgate.lakehouse.full_load import load_files, store_split
 from feedgate.operators import quarantine, rules, skew
+from feedgate.operators.dedupe import top_per_key
 from feedgate.operators.joins import lookup
 from feedgate.operators.sequences import OrderedGroups
 from feedgate.plans import catalog
+from feedgate.sources.csv_files import read_by_position
 from feedgate.sources.inputs import read_table
-from tests.helpers import column_of, plan_of, rows_of, settings
+from feedgate.streaming import ingest
+from tests.helpers import HEADER, column_of, line, plan_of, rows_of, settings
 
 ROWS = 30_000
 
@@ -106,3 +111,30 @@ def test_only_a_scattered_feed_is_shuffled_to_be_stored_by_batch(spark):
     assert in_order.lies_well and not in_order.is_small
     assert scattered.is_small and not scattered.lies_well
     assert in_order.gather_if_needed(rows) is rows
+
+
+def test_a_large_top_n_is_also_cut_before_a_key_is_gathered(spark):
+    top = top_per_key(skewed(spark, 7).coalesce(4), ["key"], [F.desc("id")], 1_500)
+    assert plan_of(top).count("Window [") == 2
+    assert column_of(top.where("key = 7"), "id") == [n for n in range(ROWS) if n % 3 == 0 or n % 500 == 7][-1_500:]
+
+
+FILE_LOADS = {
+    "load": load_files,
+    "quarantine": lambda spark, inbox, root: store_split(read_by_position(spark, inbox, orders.FIELDS), root),
+    "ingest": lambda spark, inbox, root: ingest.FileIngestion(spark, root).catch_up(ingest.watch_folder(spark, inbox)),
+}
+
+
+@pytest.mark.parametrize("load", FILE_LOADS)
+def test_a_delivered_file_is_read_once(spark, tmp_path, root, load):
+    def bytes_read():
+        return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+    # Equal lines take next to no room as Parquet, so nearly all bytes that are read are the delivery's.
+    (tmp_path / "inbox").mkdir()
+    size = (tmp_path / "inbox" / "feed.csv").write_text("\n".join([HEADER, *[line()] * 100_000]))
+    spark.read.text(str(tmp_path / "inbox")).inputFiles()
+    before = bytes_read()
+    FILE_LOADS[load](spark, str(tmp_path / "inbox"), root)
+    assert size <= bytes_read() - before < 1.5 * size
