@@ -6,13 +6,15 @@ soon as its rows in the distance table differ by more than the limit anywhere, a
 The table also decides which rows meet in a task. Pivots come in families whose members differ only within one block of
 bits. A differing bit outside that block moves all of the family's distances alike and leaves their *shape*, the
 differences among them, as it is. Linked fingerprints thus have the same shape in all but ``d`` families, and share at
-least one of the cells that are named by leaving ``d`` families out.
+least one of the cells that are named by leaving ``d`` families out. A cell that near copies crowd is divided again in
+the same way, by new families over the bits that it left open, so no task compares more than a bounded number of rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations, count, repeat
 
 import numpy as np
@@ -24,10 +26,14 @@ from pyspark.sql import functions as F
 from feedgate.functions.columns import named
 from feedgate.llm.components import connected_components
 from feedgate.llm.frames import document_key, join_stored, store, unused_name
+from feedgate.sources.folders import TemporaryFolder
+from feedgate.sources.workspace import scratch_folder
 
 _PIVOTS_PER_FAMILY = 12
 # With three families to name a cell, unrelated fingerprints rarely share one before there are 10^11 of them.
 _FAMILIES_PER_CELL = 3
+# Crowded cells are spotted among one in so many fingerprints. Which cells are divided does not change the links.
+_SAMPLE_STEP = 16
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**15
 
@@ -66,29 +72,40 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
 
 @dataclass(frozen=True)
 class Pivots:
-    """Reference ``fingerprints``, a row per family, for finding pairs within ``max_distance`` bits."""
+    """Reference ``fingerprints``, a row per family and its block of bits, for finding pairs within ``max_distance``."""
 
     fingerprints: np.ndarray
+    blocks: np.ndarray
     max_distance: int
 
     @classmethod
-    def draw(cls, max_distance: int) -> Pivots:
-        """Random pivots, the same in every run."""
-        families = max_distance + _FAMILIES_PER_CELL
+    def draw(cls, max_distance: int, open_bits: int = -1) -> Pivots:
+        """Random pivots, the same in every run, whose families share out the ``open_bits``."""
+        families, bits = max_distance + _FAMILIES_PER_CELL, [1 << bit for bit in range(64) if open_bits >> bit & 1]
         random = np.random.default_rng(_SEED).integers(2**64, size=(families, _PIVOTS_PER_FAMILY + 1), dtype=np.uint64)
-        blocks = np.array([sum(1 << bit for bit in range(first, 64, families)) for first in range(families)], np.uint64)
-        return cls(random[:, :1] ^ (random[:, 1:] & blocks[:, None]), max_distance)
+        blocks = np.array([sum(bits[family::families]) for family in range(families)], np.uint64)
+        return cls(random[:, :1] ^ (random[:, 1:] & blocks[:, None]), blocks, max_distance)
+
+    @property
+    def choices(self) -> np.ndarray:
+        """The families that name each of a fingerprint's cells."""
+        return np.array(list(combinations(range(len(self.blocks)), _FAMILIES_PER_CELL)))
+
+    @property
+    def left_open(self) -> np.ndarray:
+        """For each of the ``choices``, the bits of the other families."""
+        return (self.blocks.sum() - self.blocks[self.choices].sum(axis=1)).view(np.int64)
 
     def distances(self, fingerprints: np.ndarray) -> np.ndarray:
         """The distance table, by fingerprint, family and pivot."""
         return np.bitwise_count(fingerprints.view(np.uint64)[:, None, None] ^ self.fingerprints).astype(np.int8)
 
     def cells(self, fingerprints: np.ndarray) -> np.ndarray:
-        """For each fingerprint, a hash of its shapes in each choice of families."""
+        """For each fingerprint, a hash of its shapes in each of the ``choices``."""
         table = self.distances(fingerprints)
         factors = np.random.default_rng(_SEED + 1).integers(2**63, size=self.fingerprints.shape)
         shapes = ((table - table[:, :, :1]) * factors).sum(axis=2)
-        return shapes[:, list(combinations(range(len(self.fingerprints)), _FAMILIES_PER_CELL))].sum(axis=2)
+        return shapes[:, self.choices].sum(axis=2)
 
     def spanning_links(self, cells: np.ndarray, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """At most one link per fingerprint, which together connect all that is linked within the given whole cells."""
@@ -112,16 +129,12 @@ class Pivots:
         return distinct[joined], distinct[_find(roots, joined)]
 
 
-def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+def fingerprint_links(
+    fingerprints: DataFrame, max_distance: int, cell_rows: int = 512, scratch: TemporaryFolder | None = None
+) -> DataFrame:
     """Links ``a``-``b`` that connect the values of ``fingerprint`` just as all pairs within the distance do."""
     pivots = Pivots.draw(max_distance)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = batch["fingerprint"].to_numpy()
-            cells = pivots.cells(values)
-            yield pa.record_batch([cells.ravel(), np.repeat(values, cells.shape[1])], ["cell", "fingerprint"])
-
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = np.empty((2, 0), np.int64)
         for batch in batches:
@@ -131,15 +144,44 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
             yield pa.record_batch(list(pivots.spanning_links(*complete)), ["a", "b"])
         yield pa.record_batch(list(pivots.spanning_links(*waiting)), ["a", "b"])
 
-    placed = fingerprints.select("fingerprint").distinct().mapInArrow(place, "cell long, fingerprint long")
+    placed = in_cells(fingerprints, max_distance, cell_rows, scratch)
     return placed.repartition("cell").sortWithinPartitions("cell").mapInArrow(link, "a long, b long").distinct()
 
 
+def in_cells(fingerprints: DataFrame, max_distance: int, cell_rows: int, scratch: TemporaryFolder | None) -> DataFrame:
+    """Each distinct ``fingerprint`` with every ``cell`` that it lies in, divided down to about ``cell_rows``."""
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parents, open_bits, values = (column.to_numpy() for column in batch.columns)
+            for bits in np.unique(open_bits).tolist():
+                pivots, rows = Pivots.draw(max_distance, bits), open_bits == bits
+                cells = pivots.cells(values[rows]) + parents[rows, None] * 0x100000001B3
+                columns = np.broadcast_arrays(cells, pivots.left_open, values[rows, None])
+                yield pa.record_batch([column.ravel() for column in columns], batch.schema.names)
+
+    def divided(rows: DataFrame) -> DataFrame:
+        columns = ["cell", "open_bits", "fingerprint"]
+        return rows.select(columns).mapInArrow(divide, ", ".join(f"{name} long" for name in columns))
+
+    whole = {"cell": F.lit(0).cast("long"), "open_bits": F.lit(-1).cast("long")}
+    rows, settled = fingerprints.select("fingerprint").distinct().withColumns(whole), []
+    is_divisible = F.bit_count("open_bits") >= max_distance + _FAMILIES_PER_CELL
+    while True:
+        sizes = divided(rows.where(F.xxhash64("fingerprint") % _SAMPLE_STEP == 0)).where(is_divisible).groupBy("cell")
+        crowded = store(sizes.count().where(F.col("count") * _SAMPLE_STEP > cell_rows).select("cell"), scratch)
+        if not (n_crowded := crowded.count()):
+            return reduce(DataFrame.unionByName, settled, divided(rows)).select("cell", "fingerprint")
+        settled.append(join_stored(divided(rows), crowded, ["cell"], "anti", max_rows=n_crowded))
+        rows = store(join_stored(divided(rows), crowded, ["cell"], "semi", max_rows=n_crowded), scratch)
+
+
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's id, ``key`` and fingerprint, with the ``component_id`` and the ``first`` key of its group."""
     simhash = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
     prints = store(documents.select("doc_id", document_key().alias("key"), simhash))
-    components = connected_components(fingerprint_links(prints, max_distance))
+    with scratch_folder(documents.sparkSession) as scratch:
+        components = connected_components(fingerprint_links(prints, max_distance, scratch=scratch))
     members = components.relabel(prints.withColumn("group", F.col("fingerprint")), "group")
     groups = store(members.groupBy("group").agg(F.min("doc_id").alias("component_id"), F.min("key").alias("first")))
     return join_stored(members, groups, ["group"])

@@ -85,6 +85,17 @@ def test_a_cell_may_span_arrow_batches(spark):
     assert {end for link in links for end in link} == set(values)
 
 
+def test_a_crowded_cell_is_divided_and_loses_no_link(spark):
+    # These differ only in the bits of the first two families, so one cell holds them all.
+    lots, bits = random.Random(0), [bit for bit in range(64) if bit % 5 < 2]
+    values = {sum(1 << bit for bit in lots.sample(bits, 5)) for _ in range(600)}
+    prints = spark.createDataFrame(zip(values), "fingerprint long").coalesce(2)
+    assert max(Counter(row.cell for row in simhash.in_cells(prints, 2, 200, None).collect()).values()) < 300
+    links = {frozenset(link) for link in simhash.fingerprint_links(prints, 2, cell_rows=200).collect()}
+    expected = components_by_search(values, lambda a, b: (a ^ b).bit_count() <= 2)
+    assert components_by_search(values, lambda a, b: {a, b} in links) == expected
+
+
 @pytest.mark.parametrize("shape", ["chain", "star"])
 def test_components_of_long_chains_and_stars(spark, shape):
     links = [(i, i + 1 if shape == "chain" else 0) for i in range(400)] + [(1000, 1001), (1001, 1000), (7, 7)]
