@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from functools import lru_cache, reduce, wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,6 +53,12 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def is_among(name: str, values: Collection) -> Column:
+    """Whether the named column holds one of the values, which may include None."""
+    is_listed = named(name).isin([value for value in values if value is not None])
+    return is_listed | named(name).isNull() if None in values else is_listed
+
+
 def sum_of(terms: Iterable[Column]) -> Column:
     """The sum of ``terms`` within a row; zero if there are none."""
     return reduce(operator.add, terms, F.lit(0))

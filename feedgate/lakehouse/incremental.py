@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate import orders
+from feedgate.functions.columns import is_among
 from feedgate.operators.dedupe import keep_latest
 from feedgate.sources.inputs import literal_rows
 from feedgate.sources.tables import BucketedTable, StoredTable, partition_values, small_partitions
@@ -48,6 +49,9 @@ class LiveOrders:
             return incoming
         recency, rival = F.struct(*orders.BY_ARRIVAL), F.col("rival")
         stored = self.versions.read().select("order_id", recency, "first_load").toDF("order_id", "rival", "inserted_by")
+        # Spark broadcasts the ids of a small load, and the other stored orders are then not even sorted.
+        ids = orders.normalized(feed).select("order_id").distinct().repartition(self.versions.buckets, "order_id")
+        stored = stored.join(ids, "order_id", "left_semi")
         # A stored order has at most one version per load, so this join has no hot key.
         contests = keep_latest(incoming.join(stored, "order_id", "left"), orders.KEY, ["rival"])
         inherited = {
@@ -70,13 +74,9 @@ class LiveOrders:
             return
         touched = self.versions.read(loads).select(F.explode(F.array("order_date", "previous_date")).alias("day"))
         days = partition_values(touched, "day")
-
-        def is_touched(day: str) -> Column:
-            return F.col(day).isin([day for day in days if day]) | (F.col(day).isNull() & (None in days))
-
         # With the versions of those days come the ones that replaced them. Files without either are skipped.
-        rivals = self.versions.read().where(is_touched("order_date") | is_touched("previous_date"))
-        current = keep_latest(rivals, orders.KEY, orders.BY_ARRIVAL).where(is_touched("order_date"))
+        rivals = self.versions.read().where(is_among("order_date", days) | is_among("previous_date", days))
+        current = keep_latest(rivals, orders.KEY, orders.BY_ARRIVAL).where(is_among("order_date", days))
         self.gold.replace_partitions(small_partitions(orders.gold(current), "order_date"), days)
         for load in loads:
             self._refreshed.append_once(literal_rows(self.spark, zip(days), "order_date date").coalesce(1), load)

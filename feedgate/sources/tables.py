@@ -124,7 +124,8 @@ class StoredTable:
     def _entry(self, partition: PartitionValue) -> str:
         if self.partition_by is None:
             raise ValueError("The table is not partitioned.")
-        return f"{self.partition_by}={_NULL_PARTITION if partition is None else quote(str(partition), safe='')}"
+        escaped = "".join(quote(sign, safe="") if sign.isascii() else sign for sign in str(partition))
+        return f"{self.partition_by}={_NULL_PARTITION if partition is None else escaped}"
 
     def _draft(self, rows: DataFrame, partition_by: str | None) -> Folder:
         draft = self._work / f"draft-{uuid.uuid4().hex}"

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedgate.functions.columns import is_among
 from feedgate.operators.dedupe import keep_latest
 from feedgate.sources.tables import PartitionValue, StoredTable, partition_values
 
@@ -103,11 +104,11 @@ class Memory:
         self._index.append_once(_marked(stored.select(self.by).distinct(), epoch), epoch)
         return stored
 
-    def recall(self, values: Iterable[PartitionValue], before: int) -> DataFrame | None:
+    def recall(self, values: Collection[PartitionValue], before: int) -> DataFrame | None:
         """The rows with these values from the epochs ``before`` the given one; None if there are none."""
         if not self._index.exists():
             return None
-        is_wanted = F.col(self.by).isin(list(values))
+        is_wanted = is_among(self.by, values)
         epochs = partition_values(self._index.read().where(is_wanted & (F.col("epoch") < before)), "epoch")
         return self.table.read(epochs).where(is_wanted) if epochs else None
 

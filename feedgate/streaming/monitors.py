@@ -180,7 +180,7 @@ class FixMatching(StreamJob):
     def store(self, increment: DataFrame, epoch: int) -> None:
         waiting, reach = Memory(self, "events", by="day"), math.ceil(self.hours / 24)
         events = waiting.add(increment, epoch).withColumn("is_new", F.lit(True))
-        days = {day + step for day in partition_values(events, "day") for step in range(-reach, reach + 1)}
+        days = {day + step for day in partition_values(events.dropna(), "day") for step in range(-reach, reach + 1)}
         if (earlier := waiting.recall(days, epoch)) is not None:
             events = events.unionByName(earlier.withColumn("is_new", F.lit(False)))
         time, arrival = F.col("time"), F.col("received_at")

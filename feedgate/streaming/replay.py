@@ -22,7 +22,7 @@ from feedgate.sources.inputs import literal_rows
 from feedgate.streaming.base import SHUFFLE_PARTITIONS, StreamJob
 from feedgate.streaming.ingest import watch_folder, watch_landed_rows
 
-MIN_ROUNDS = 3
+MIN_WAVES = 3
 _MIN_FILE_ROWS = 25_000
 # Every partition of a stream's state writes files in every increment, so a short history gets no more than it fills.
 _MIN_PARTITION_ROWS = 500_000
@@ -32,37 +32,37 @@ _MIN_PARTITION_ROWS = 500_000
 class History:
     """Stored ``rows`` with a unique ``key`` and the non-null ``time`` at which each arrived.
 
-    They land in rounds of whole days, oldest first, of at most ``round_rows`` rows. A larger day is a round by itself,
+    They land in waves of whole days, oldest first, of at most ``wave_rows`` rows. A larger day is a wave by itself,
     which the stream takes in several increments.
     """
 
     rows: DataFrame
     key: str
     time: str
-    round_rows: int = 200_000_000
+    wave_rows: int = 200_000_000
 
     def land(self, folder: Folder) -> Iterator[None]:
-        """Write what ``folder`` lacks in one pass, then move one round after the other into it, yielding after each."""
+        """Write what ``folder`` lacks in one pass, then move one wave after the other into it, yielding after each."""
         rows = self.rows.join(self.landed(folder), self.key, "left_anti") if folder.names() else self.rows
         dated = rows.withColumn("_day", F.unix_date(day_of(self.time)))
         sizes = dict(dated.groupBy("_day").count().collect())
-        rounds = rounds_of(sizes, self.round_rows)
+        waves = waves_of(sizes, self.wave_rows)
         # One row per calendar day.
-        calendar = F.broadcast(literal_rows(folder.spark, rounds.items(), "_day int, round int"))
+        calendar = F.broadcast(literal_rows(folder.spark, waves.items(), "_day int, wave int"))
         with TemporaryFolder(folder.spark, folder.create().parent.path) as waiting:
             self.write(dated.join(calendar, "_day").drop("_day"), waiting, sum(sizes.values()))
-            for number in sorted(set(rounds.values()) or [0]):
-                (waiting / f"round={number}").create().move_to(folder / uuid.uuid4().hex)
+            for number in sorted(set(waves.values()) or [0]):
+                (waiting / f"wave={number}").create().move_to(folder / uuid.uuid4().hex)
                 yield
 
     def write(self, rows: DataFrame, folder: Folder, n_rows: int) -> None:
-        """Write a folder for each ``round``."""
+        """Write a folder for each ``wave``."""
         if n_rows:
-            file_rows = max(_MIN_FILE_ROWS, n_rows // MIN_ROUNDS // folder.spark.sparkContext.defaultParallelism)
-            rows.write.option("maxRecordsPerFile", file_rows).parquet(folder.path, "append", partitionBy="round")
+            file_rows = max(_MIN_FILE_ROWS, n_rows // MIN_WAVES // folder.spark.sparkContext.defaultParallelism)
+            rows.write.option("maxRecordsPerFile", file_rows).parquet(folder.path, "append", partitionBy="wave")
         else:
             # A job makes its tables in its first increment, so even an empty history has to give it one.
-            self.rows.limit(0).write.parquet(f"{folder.path}/round=0")
+            self.rows.limit(0).write.parquet(f"{folder.path}/wave=0")
 
     def landed(self, folder: Folder) -> DataFrame:
         """The keys that have landed."""
@@ -78,10 +78,10 @@ class History:
 class FileHistory(History):
     """An archive of deliveries, which land as the CSV files that they were."""
 
-    round_rows: int = 50_000
+    wave_rows: int = 50_000
 
     def write(self, rows: DataFrame, folder: Folder, n_rows: int) -> None:
-        archive.unpack(rows, folder.path, within=["round"])
+        archive.unpack(rows, folder.path, within=["wave"])
 
     def landed(self, folder: Folder) -> DataFrame:
         return archive.by_file_id(csv_files.read_texts(folder.spark, folder.path).select("file"))
@@ -93,7 +93,7 @@ class FileHistory(History):
 def replay(job: StreamJob, *histories: History) -> DataFrame:
     """Run ``job`` over one history per input stream and return its result.
 
-    The job is stopped after each round and resumed for the next, as a scheduled job would be.
+    The job is stopped after each wave and resumed for the next, as a scheduled job would be.
     """
     filled = sum(history.rows.count() for history in histories) // _MIN_PARTITION_ROWS
     useful = max(filled, job.spark.sparkContext.defaultParallelism)
@@ -104,12 +104,12 @@ def replay(job: StreamJob, *histories: History) -> DataFrame:
     return job.result()
 
 
-def rounds_of(sizes: dict[int, int], round_rows: int) -> dict[int, int]:
-    """The round of each day, given its rows. A round also ends once it has its share of ``MIN_ROUNDS``."""
-    share = math.ceil(sum(sizes.values()) / MIN_ROUNDS)
-    rounds, number, filled = {}, 0, 0
+def waves_of(sizes: dict[int, int], wave_rows: int) -> dict[int, int]:
+    """The wave of each day, given its rows. A wave also ends once it has its share of ``MIN_WAVES``."""
+    share = math.ceil(sum(sizes.values()) / MIN_WAVES)
+    waves, number, filled = {}, 0, 0
     for day, size in sorted(sizes.items()):
-        if filled >= share or (filled and filled + size > round_rows):
+        if filled >= share or (filled and filled + size > wave_rows):
             number, filled = number + 1, 0
-        rounds[day], filled = number, filled + size
-    return rounds
+        waves[day], filled = number, filled + size
+    return waves

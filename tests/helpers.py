@@ -91,6 +91,15 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def steps_above(plan, marker):
+    """The lines of a plan that lie between the step with this marker and the top."""
+    lines, path, depth = plan[: plan.index(marker)].splitlines(), [], math.inf
+    for step in reversed(lines):
+        if (indent := len(step) - len(step.lstrip(" :+-"))) < depth:
+            path, depth = [*path, step], indent
+    return "\n".join(path)
+
+
 @contextmanager
 def settings(spark, changes):
     """Change session settings for the length of a block."""

@@ -17,7 +17,7 @@ from feedgate.lakehouse.snapshots import sync_export
 from feedgate.operators.quarantine import REASONS
 from feedgate.plans import feeds, revenue
 from feedgate.sources.inputs import literal_rows
-from tests.helpers import column_of, crash_before_committing, landed, plan_of, raw, rows_of, settings
+from tests.helpers import column_of, crash_before_committing, landed, plan_of, raw, rows_of, settings, steps_above
 
 
 def stored(spark, root, name):
@@ -92,10 +92,8 @@ def test_a_small_merge_writes_only_its_winners_and_does_not_shuffle_the_stored_o
     tables, update = LiveOrders(spark, root), orders_numbered("sequence(49996, 50005)", order_date="2025-03-04")
     files = set(tables.versions.read().inputFiles())
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        above_join, below_join = plan_of(tables.winners(update, 2)).split("SortMergeJoin")
-        stored_side = [step for step in below_join.splitlines() if not step.lstrip().startswith(":")]
-    assert "Bucketed: true" in stored_side[-1]
-    assert "Exchange" not in "".join([above_join, *stored_side, plan_of(tables.silver())])
+        steps = steps_above(plan_of(tables.winners(update, 2)), "Bucketed: true")
+    assert "SortMergeJoin" in steps and "Exchange" not in steps + plan_of(tables.silver())
     tables.merge(update, 2)
     assert files < set(tables.versions.read().inputFiles())
     assert (tables.versions.read([2]).count(), tables.silver().count()) == (10, 50_005)

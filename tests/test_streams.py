@@ -13,7 +13,7 @@ from feedgate.plans import catalog, feeds, streams, streams_sql
 from feedgate.sources.inputs import read_table
 from feedgate.streaming import ingest, loads, monitors
 from feedgate.streaming.base import Memory
-from feedgate.streaming.replay import rounds_of
+from feedgate.streaming.replay import waves_of
 from tests import hostile_data
 from tests.helpers import assert_matches_sql, column_of, crash_before_committing, landed, rows_of, settings
 
@@ -212,7 +212,7 @@ def test_a_stopped_backfill_is_finished_and_then_finds_nothing_new(spark, hostil
     assert (tmp_path / "_checkpoint" / "commits" / "2").exists()
 
 
-def test_rounds_are_whole_days_in_order_and_stay_bounded_as_the_history_grows():
-    assert list(rounds_of(dict.fromkeys(range(6), 10), 1_000).values()) == [0, 0, 1, 1, 2, 2]
-    assert list(rounds_of({3: 10, 1: 10, 2: 500, 4: 10}, 25).items()) == [(1, 0), (2, 1), (3, 2), (4, 2)]
-    assert set(Counter(rounds_of(dict.fromkeys(range(1_000), 10), 25).values()).values()) == {2}
+def test_waves_are_whole_days_in_order_and_stay_bounded_as_the_history_grows():
+    assert list(waves_of(dict.fromkeys(range(6), 10), 1_000).values()) == [0, 0, 1, 1, 2, 2]
+    assert list(waves_of({3: 10, 1: 10, 2: 500, 4: 10}, 25).items()) == [(1, 0), (2, 1), (3, 2), (4, 2)]
+    assert set(Counter(waves_of(dict.fromkeys(range(1_000), 10), 25).values()).values()) == {2}
