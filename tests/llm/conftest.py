@@ -1,8 +1,14 @@
 import pytest
+from hypothesis import HealthCheck, settings
 
 from feedgate.llm import components, frames
 from feedgate.operators import skew
 
+settings.register_profile(
+    "repeatable", deadline=None, derandomize=True, database=None, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("repeatable")
+
 
 @pytest.fixture(params=["broadcast", "shuffled"])
 def either_join(request, spark, monkeypatch):

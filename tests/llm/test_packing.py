@@ -70,7 +70,7 @@ def test_an_empty_corpus_has_no_sequences(spark, tokenizer):
     assert list(segments_of(packing.pack(frame(spark, []), tokenizer).toArrow(), 2048, tokenizer.end_id)) == []
 
 
-@settings(max_examples=1000, deadline=None)
+@settings(max_examples=1000)
 @given(st.lists(st.none() | st.text("  \n\t  \x1c's1aé.東😀") | st.text(), max_size=4))
 def test_encoding_by_distinct_words_equals_encoding_whole_texts(encoders, texts):
     ids, sizes = encoders[0](pa.array(texts, pa.string()))

@@ -61,7 +61,7 @@ def test_the_job_keeps_exactly_the_base_spans(spark, sample_dir):
 FRAGMENTS = [*"@.+- ()a_0é😀\n", "a@b.c", "1.2", "256", "0001", "4111 1111", "4111111111111111", "+1 555", "1.2.3.4"]
 
 
-@settings(max_examples=2000, deadline=None)
+@settings(max_examples=2000)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join))
 def test_base_spans_are_those_of_the_plain_patterns(text):
     assert sorted(find_spans(text)[0]) == sorted(plain_base_spans(text))

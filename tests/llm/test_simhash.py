@@ -62,7 +62,7 @@ def test_an_empty_corpus_has_no_groups(spark):
     assert simhash.near_duplicates(frame(spark, [])).collect() == []
 
 
-@settings(max_examples=40, deadline=None)
+@settings(max_examples=40)
 @given(st.integers(0, 2**64 - 1), st.lists(st.sets(st.integers(0, 63), max_size=4), max_size=40), st.integers(0, 4))
 def test_pivots_lose_no_link_and_invent_none(base, flips, max_distance):
     values = sorted({base ^ sum(1 << bit for bit in bits) for bits in flips} | {base})
