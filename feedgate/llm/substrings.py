@@ -16,7 +16,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import ahocorasick
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedgate.llm.frames import document_key, join_stored, store
-from feedgate.llm.words import slices
+from feedgate.llm.words import slices, utf8
 from feedgate.sources.folders import TemporaryFolder
 from feedgate.sources.workspace import scratch_folder
 
@@ -193,24 +193,44 @@ def _recurring_passages(stretches: list[tuple], window_words: int) -> Iterator[t
             yield group, text[start:end], doc_id, digest, offset + start
 
 
+def _symbols(spaced: np.ndarray) -> tuple[str, np.ndarray]:
+    """One of 64 characters for the word after each space, and the offsets of the spaces.
+
+    An automaton over these has a state per word instead of per byte. Words share symbols, so matches are verified.
+    """
+    spaces = np.flatnonzero(spaced == ord(" "))
+    return (np.add.reduceat(spaced, spaces, dtype=np.uint8) % 64 + 64).tobytes().decode(), spaces
+
+
+def _automaton(patterns: pa.Table) -> ahocorasick.Automaton:
+    """Finds the symbols of passages, and gives the passages that are spelled so, with their words and first places."""
+    data, offsets = utf8(patterns["passage"].combine_chunks())
+    symbols, spaces = _symbols(data)
+    automaton, extents = ahocorasick.Automaton(), pairwise(np.searchsorted(spaces, offsets).tolist())
+    for (start, end), row in zip(extents, _rows(patterns, "passage", "id", "digest", "offset"), strict=True):
+        spelling = symbols[start : end - 1]
+        automaton.add_word(spelling, (*automaton.get(spelling, ()), (len(spelling), *row)))
+    automaton.make_automaton()
+    return automaton
+
+
 def _without_repeats(automaton_bytes: int, texts: pa.Table, patterns: pa.Table) -> Iterator[tuple]:
     """Stream a shard's texts through its automata, and drop every occurrence of a passage but the first."""
-    # Latin-1 turns each byte into one character, which is what the automaton reads.
-    spaced = [b" ".join([b"", *text.split(), b""]).decode("latin-1") for text in texts["text"].to_pylist()]
-    keys, repeats = list(_rows(texts, "id", "digest")), [[] for _ in spaced]
+    spaced = [b" ".join([b"", *text.split(), b""]) for text in texts["text"].to_pylist()]
+    repeats = [[] for _ in spaced]
     for part in slices(patterns["passage"], automaton_bytes):
-        automaton = ahocorasick.Automaton()
-        for passage, doc_id, digest, offset in _rows(patterns[part], "passage", "id", "digest", "offset"):
-            automaton.add_word(passage.decode("latin-1"), (len(passage) - 1, (doc_id, digest), offset))
-        automaton.make_automaton()
-        for key, text, found in zip(keys, spaced, repeats, strict=True):
-            for end, (length, first_key, first_offset) in automaton.iter(text):
-                if key != first_key or end - length != first_offset:
-                    found.append((end - length, end))
+        automaton = _automaton(patterns[part])
+        for key, text, found in zip(_rows(texts, "id", "digest"), spaced, repeats, strict=True):
+            symbols, spaces = _symbols(np.frombuffer(text, np.uint8))
+            for last_word, passages in automaton.iter(symbols):
+                for n_words, passage, first_id, first_digest, first_offset in passages:
+                    start = spaces.item(last_word + 1 - n_words)
+                    if text.startswith(passage, start) and (start != first_offset or key != (first_id, first_digest)):
+                        found.append((start, start + len(passage) - 1))
     for doc_id, text, found in zip(texts["doc_id"].to_pylist(), spaced, repeats, strict=True):
         kept, done = [], 0
         for start, end in sorted(found):
             kept.append(text[done:start])
             done = max(done, end)
-        rest, spaces = "".join(kept) + text[done:], text.count(" ")
-        yield doc_id, spaces - 1, spaces - rest.count(" "), rest[1:-1].encode("latin-1")
+        rest, spaces = b"".join(kept) + text[done:], text.count(b" ")
+        yield doc_id, spaces - 1, spaces - rest.count(b" "), rest[1:-1]
