@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -23,7 +24,6 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -33,6 +33,8 @@ from feedgate.llm.words import slices, utf8
 from feedgate.sources.folders import TemporaryFolder
 from feedgate.sources.workspace import scratch_folder
 
+_TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+_ODD_FACTOR = 0x2545F4914F6CDD1D
 _FIRST = [("id", pa.int64()), ("digest", pa.int64()), ("offset", pa.int64())]
 _PASSAGES = pa.schema([("group", pa.int64()), ("passage", pa.binary()), *_FIRST])
 _STRETCHES = _PASSAGES.append(pa.field("n", pa.int64())).append(pa.field("shard", pa.int64()))
@@ -89,23 +91,59 @@ def _rows(table: pa.Table | pa.RecordBatch, *names: str) -> Iterator[tuple]:
     return zip(*[table[name].to_numpy(zero_copy_only=False).tolist() for name in names], strict=True)
 
 
-def _spaced(words: list[bytes]) -> tuple[bytes, np.ndarray]:
-    """The words with a space around each, and the offsets of the spaces."""
-    text = b" ".join([b"", *words, b""])
-    return text, np.flatnonzero(np.frombuffer(text, np.uint8) == ord(" "))
+def _spaced(text: bytes) -> bytes:
+    """The words with one space around each."""
+    spaced = b" " + text.translate(_TO_SPACES) + b" "
+    while b"  " in spaced:
+        spaced = spaced.replace(b"  ", b" ")
+    return spaced
 
 
-def _anchors(words: list[bytes], window_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchors of a text in order, and their bounds: anchor ``i`` has the windows from bound ``i`` to the next."""
-    if len(words) < window_words:
-        return np.empty(0, np.int64), np.zeros(1, np.int64)
-    run_words = math.ceil(window_words * 0.4)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
-    runs = np.correlate(hashes, np.full(run_words, 0x2545F4914F6CDD1D).cumprod())
-    least = sliding_window_view(runs, window_words - run_words + 1).argmin(axis=1)
-    least += np.arange(len(least))
-    bounds = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1], [True])))
-    return runs[least[bounds[:-1]]], bounds
+@dataclass(frozen=True)
+class _Anchors:
+    """The anchors of some texts, whose spaced forms lie in ``joined`` from their ``offsets`` on.
+
+    Anchor ``i`` has the hash ``values[i]`` and is in text ``owners[i]``. Its windows begin at the ``spaces`` from
+    ``firsts[i]`` to ``lasts[i]``.
+    """
+
+    joined: bytes
+    offsets: np.ndarray
+    spaces: np.ndarray
+    values: np.ndarray
+    owners: np.ndarray
+    firsts: np.ndarray
+    lasts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, window_words: int) -> _Anchors:
+        spaced = [_spaced(text) for text in texts.to_pylist()]
+        # Where two texts meet there is an empty word, and no window may hold one.
+        joined, offsets = b"".join(spaced) + b" " * window_words, np.cumsum([0, *map(len, spaced)])
+        spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == ord(" "))
+        texts_before = np.append(0, np.cumsum(np.diff(spaces) == 1))
+        windows = np.flatnonzero(texts_before[window_words:] == texts_before[:-window_words])
+
+        run_words = math.ceil(window_words * 0.4)
+        runs = np.correlate(_word_hashes(joined, spaces), np.full(run_words, _ODD_FACTOR).cumprod())
+        # The low half of a key is the run's place, so the least key is the leftmost of the least hashes.
+        keys, reach = runs >> 32 << 32 | np.arange(len(runs)), 1
+        while step := min(reach, window_words - run_words + 1 - reach):
+            keys, reach = np.minimum(keys[:-step], keys[step:]), reach + step
+        least = keys[windows] & 0xFFFFFFFF
+        begins, ends = np.diff(least, prepend=-1) != 0, np.diff(least, append=-1) != 0
+        firsts = windows[begins]
+        return cls(joined, offsets, spaces, runs[least[begins]], texts_before[firsts], firsts, windows[ends])
+
+
+def _word_hashes(spaced: bytes, spaces: np.ndarray) -> np.ndarray:
+    """Hashes of each word's length and of the eight bytes at either end. A collision only adds a text to compare."""
+    eights = np.ndarray(len(spaced) + 9, "<u8", bytes(8) + spaced + bytes(8), strides=(1,))
+    lengths = np.diff(spaces).view(np.uint64)
+    spare = 64 - 8 * lengths.clip(max=8)
+    hashes = ((eights[spaces[:-1] + 8] << spare >> spare) + lengths) * _ODD_FACTOR
+    hashes = (hashes ^ hashes >> 32 ^ eights[spaces[1:]] >> spare) * _ODD_FACTOR
+    return (hashes ^ hashes >> 32).view(np.int64)
 
 
 def _recurring_anchors(texts: DataFrame, window_words: int, hot_rows: int, scratch: TemporaryFolder) -> DataFrame:
@@ -113,9 +151,9 @@ def _recurring_anchors(texts: DataFrame, window_words: int, hot_rows: int, scrat
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_anchors(text.as_py().split(), window_words)[0] for text in batch["text"]]
-            shards = np.repeat(batch["shard"].to_numpy(), [len(anchors) for anchors in found])
-            yield pa.record_batch([np.concatenate(found), shards], ["anchor", "shard"])
+            for part in slices(batch["text"]):
+                found = _Anchors.of(batch["text"][part], window_words)
+                yield pa.record_batch([found.values, batch["shard"][part].take(found.owners)], ["anchor", "shard"])
 
     with scratch_folder(texts.sparkSession) as own:
         anchors = store(texts.select("shard", "text").mapInArrow(list_anchors, "anchor long, shard long"), own)
@@ -129,23 +167,18 @@ def _stretches(window_words: int, texts: pa.Table, recurring: pa.Table) -> Itera
 
     Stretches that may have a window in common have the same ``group``.
     """
-    is_hot = dict(_rows(recurring, "anchor", "is_hot"))
-    places = defaultdict(list)
-    for doc_id, digest, text in _rows(texts, "id", "digest", "text"):
-        words = text.split()
-        anchors, bounds = (values.tolist() for values in _anchors(words, window_words))
-        if is_hot.keys().isdisjoint(anchors):
-            continue
-        spaced, spaces = _spaced(words)
-        spaces = spaces.tolist()
-        for anchor, first, end in zip(anchors, bounds, bounds[1:], strict=False):
-            if is_hot.get(anchor):
-                for start in range(first, end):
-                    window = spaced[spaces[start] : spaces[start + window_words] + 1]
-                    places[xxhash.xxh3_64_intdigest(window) >> 1, window].append((doc_id, digest, spaces[start]))
-            elif anchor in is_hot:
-                stretch = spaced[spaces[first] : spaces[end - 1 + window_words] + 1]
-                places[anchor, stretch].append((doc_id, digest, spaces[first]))
+    known, places = np.unique(recurring["anchor"].to_numpy()), defaultdict(list)
+    hot = set(recurring.filter(recurring["is_hot"])["anchor"].to_numpy().tolist())
+    for part in slices(texts["text"]) if len(known) else ():
+        found, keys = _Anchors.of(texts["text"][part], window_words), list(_rows(texts[part], "id", "digest"))
+        recurs = known.take(np.searchsorted(known, found.values), mode="clip") == found.values
+        columns = [column[recurs].tolist() for column in (found.values, found.owners, found.firsts, found.lasts)]
+        space, offsets = found.spaces.item, found.offsets.tolist()
+        for anchor, owner, first, last in zip(*columns, strict=True):
+            for start, end in [(at, at) for at in range(first, last + 1)] if anchor in hot else [(first, last)]:
+                stretch = found.joined[space(start) : space(end + window_words) + 1]
+                group = xxhash.xxh3_64_intdigest(stretch) >> 1 if anchor in hot else anchor
+                places[group, stretch].append((*keys[owner], space(start) - offsets[owner]))
     shard = texts["shard"][0].as_py()
     return ((*stretch, *min(found), len(found), shard) for stretch, found in places.items())
 
@@ -216,7 +249,7 @@ def _automaton(patterns: pa.Table) -> ahocorasick.Automaton:
 
 def _without_repeats(automaton_bytes: int, texts: pa.Table, patterns: pa.Table) -> Iterator[tuple]:
     """Stream a shard's texts through its automata, and drop every occurrence of a passage but the first."""
-    spaced = [b" ".join([b"", *text.split(), b""]) for text in texts["text"].to_pylist()]
+    spaced = [_spaced(text) for text in texts["text"].to_pylist()]
     repeats = [[] for _ in spaced]
     for part in slices(patterns["passage"], automaton_bytes):
         automaton = _automaton(patterns[part])
