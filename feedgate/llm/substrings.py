@@ -38,7 +38,7 @@ _ODD_FACTOR = 0x2545F4914F6CDD1D
 _FIRST = [("id", pa.int64()), ("digest", pa.int64()), ("offset", pa.int64())]
 _PASSAGES = pa.schema([("group", pa.int64()), ("passage", pa.binary()), *_FIRST])
 _STRETCHES = _PASSAGES.append(pa.field("n", pa.int64())).append(pa.field("shard", pa.int64()))
-_RESULTS = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.binary())])
+_RESULTS = pa.schema({"doc_id": pa.int64(), "n_words": pa.int64(), "n_removed": pa.int64(), "text": pa.binary()})
 
 
 def drop_repeated_passages(
