@@ -34,6 +34,7 @@ _SEQUENCES = pa.schema(
     }
 )
 _TOKENS_PER_BATCH = 2**19
+_BYTES_ENCODED_AT_ONCE = 8 * 2**20
 
 
 def pack(
@@ -63,7 +64,8 @@ def pack(
             yield from _sequences(pool, length, end_id)
 
     section = F.lit(0) if section is None else F.zeroifnull(section)
-    texts = documents.select(section.cast("long").alias("section"), F.col("doc_id").cast("long"), "text")
+    text = F.make_valid_utf8("text").alias("text")
+    texts = documents.select(section.cast("long").alias("section"), F.col("doc_id").cast("long"), text)
     sequences = texts.mapInArrow(pack_partition, from_arrow_schema(_SEQUENCES))
     return sequences.select("section", F.monotonically_increasing_id().alias("sequence_no"), *_SEQUENCES.names[1:])
 
@@ -142,7 +144,7 @@ def _tokenised(batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer) -> Itera
         sections = batch["section"].to_numpy()
         for first, end in pairwise([0, *(np.flatnonzero(np.diff(sections)) + 1).tolist(), len(batch)]):
             rows = batch[first:end]
-            for part in slices(rows["text"]):
+            for part in slices(rows["text"], _BYTES_ENCODED_AT_ONCE):
                 ids, sizes = encode(rows["text"][part])
                 ended = np.insert(ids, np.cumsum(sizes), end_id)
                 yield _Documents(sections[first], rows["doc_id"][part], ended, sizes + 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +16,6 @@ from feedgate.llm.words import cut, ranges, utf8
 
 # How the byte-level vocabularies cut a text before any bytes are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CACHED_WORDS = 2**18
 
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -54,24 +53,33 @@ class Tokenizer:
         word is encoded once, which gives the ids of encoding the whole text in a fraction of the time.
         """
         encode_text, id_type = self.encoding().encode_ordinary, self.id_type
+        token_bytes = np.zeros(self.end_id, np.int64)
+        token_bytes[list(self.ranks.values())] = list(map(len, self.ranks))
 
-        @lru_cache(_CACHED_WORDS)
-        def encode_word(word: bytes) -> bytes:
-            return np.array(encode_text(word.decode(errors="replace")), id_type).tobytes()
+        def encode_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            data, offsets = utf8(words)
+            # Words that the same rule would cut apart again are encoded in one call.
+            is_joined = _cuts(data)[offsets] & (np.diff(offsets, append=len(data)) > 1)
+            runs = (data[start:end].tobytes().decode() for start, end in pairwise(offsets[~is_joined].tolist()))
+            ids = np.fromiter(chain.from_iterable(map(encode_text, runs)), id_type)
+            return ids, np.searchsorted(np.cumsum(token_bytes[ids]), offsets, "right")
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             data, offsets = utf8(texts)
-            visible = (data > 0x20) & (data < 0x7F)
-            begins = np.zeros(len(data) + 1, bool)
-            begins[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+            begins = _cuts(data)
             begins[offsets] = True
             starts = np.flatnonzero(begins[:-1])
-            words = cut(data, starts).cast(pa.large_binary()).dictionary_encode()
-            distinct = words.dictionary.to_numpy(zero_copy_only=False)
-            encoded, bounds = utf8(pa.array(list(map(encode_word, distinct)), pa.large_binary()))
-            bounds, codes = bounds // id_type.itemsize, words.indices.to_numpy()
+            words = cut(data, starts).dictionary_encode()
+            (ids, bounds), codes = encode_words(words.dictionary), words.indices.to_numpy()
             lengths = np.diff(bounds)[codes]
             before = np.append(0, np.cumsum(lengths))[np.searchsorted(starts, offsets)]
-            return encoded.view(id_type)[ranges(bounds[codes], lengths)], np.diff(before)
+            return ids[ranges(bounds[codes], lengths)], np.diff(before)
 
         return encode
+
+
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """For each offset, and the end, whether a space begins there that touches a visible ASCII character."""
+    visible, cuts = (data > 0x20) & (data < 0x7F), np.zeros(len(data) + 1, bool)
+    cuts[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+    return cuts
