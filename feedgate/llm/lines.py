@@ -144,5 +144,14 @@ def _similar(pairs: DataFrame, spelled: DataFrame, min_similarity: float) -> Dat
     def within(edits: Column) -> Column:
         return F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), edits) >= 0
 
-    attempts = [(allowed > limit) & within(F.lit(limit)) for limit in _QUICK_EDIT_LIMITS]
+    words_a, words_b = F.split("line_a", " "), F.split("line_b", " ")
+    attempts = [_edits_word_by_word(words_a, words_b) <= allowed]
+    attempts += [_edits_word_by_word(F.reverse(words_a), F.reverse(words_b)) <= allowed]
+    attempts += [(allowed > 2 * limit) & within(F.lit(limit)) for limit in _QUICK_EDIT_LIMITS]
     return pairs.where(reduce(operator.or_, [*attempts, within(allowed)])).select("a", "b")
+
+
+def _edits_word_by_word(left: Column, right: Column) -> Column:
+    """The cost of retyping every word that differs from the one in its place: a quick upper bound on edit distance."""
+    costs = F.zip_with(left, right, lambda a, b: F.when(a == b, 0).otherwise(F.greatest(F.length(a), F.length(b)) + 1))
+    return F.aggregate(costs, F.lit(0), lambda total, cost: total + cost)
