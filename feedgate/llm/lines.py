@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import operator
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,24 +72,31 @@ def line_fingerprints(texts: DataFrame, blocks: int) -> DataFrame:
     firsts = lines.withColumn("occurrence", occurrence).where(F.col("occurrence") == 1)
 
     line = ["high", "low", "id", "digest", "line_no"]
-    words = firsts.select(*line, F.explode(F.array_distinct(F.split("line", " "))).alias("word"))
-    hashes = words.select(*line, *[F.xxhash64("word", F.lit(block)).alias(f"hash_{block}") for block in range(blocks)])
-    simhash = F.array(*[_majority_bits(f"hash_{block}") for block in range(blocks)]).alias("simhash")
+    words = firsts.select(*line, F.posexplode(F.array_distinct(F.split("line", " "))).alias("word_no", "word"))
+    hashes = words.withColumns({f"hash_{block}": F.xxhash64("word", F.lit(block)) for block in range(blocks)})
+    # One sum counts eight bits at once, a byte for each, so it takes the words of a line in runs that a byte can count.
+    votes = hashes.groupBy(*line, F.expr("word_no div 127")).agg(
+        *[
+            F.expr(f"sum(shiftright(hash_{block}, {shift}) & {0x0101010101010101}) AS votes_{block}_{shift}")
+            for block, shift in product(range(blocks), range(BLOCK_BITS // 8))
+        ],
+        F.count("*").alias("voters"),
+    )
     place = F.struct(F.struct("id", "digest").alias("key"), "line_no").alias("place")
-    return hashes.groupBy(line).agg(simhash).select(place, "simhash")
+    return votes.groupBy(line).agg(F.array(*map(_majority_bits, range(blocks))).alias("simhash")).select(place, "simhash")
 
 
 def _normalised(line: Column) -> Column:
     return F.concat_ws(" ", F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0))
 
 
-def _majority_bits(hashes: str) -> Column:
-    """Aggregate: one block, by majority of the low 16 bits in each half of the hashes. A sum counts two bits at once."""
+def _majority_bits(block: int) -> Column:
+    """Aggregate: the bits of one block that most of a line's words voted for. A sum adds up two of the byte counts."""
     bits = []
-    for shift in range(BLOCK_BITS // 2):
-        votes = f"sum(shiftright({hashes}, {shift}) & {2**32 + 1})"
-        for half, ones in enumerate((f"({votes} & {2**32 - 1})", f"shiftright({votes}, 32)")):
-            bits.append(f"shiftleft(bigint({ones} > shiftright(count(*), 1)), {2 * shift + half})")
+    for shift, byte in product(range(BLOCK_BITS // 8), range(4)):
+        both = f"sum(shiftright(votes_{block}_{shift}, {8 * byte}) & {0xFF000000FF})"
+        for ones in (f"({both} & {0xFFFFFFFF})", f"shiftright({both}, 32)"):
+            bits.append(f"shiftleft(bigint({ones} > shiftright(sum(voters), 1)), {len(bits)})")
     return F.expr(" | ".join(bits))
 
 

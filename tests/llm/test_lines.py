@@ -21,7 +21,7 @@ def plain_blocks(line):
     blocks = []
     for block in range(4):
         hashes = [xxhash.xxh64_intdigest(block.to_bytes(4, "little"), seed) for seed in seeds]
-        blocks.append([2 * sum(h >> bit & 1 for h in hashes) > len(hashes) for bit in [*range(16), *range(32, 48)]])
+        blocks.append([2 * sum(h >> bit & 1 for h in hashes) > len(hashes) for bit in range(64) if bit % 8 < 4])
     return blocks
 
 
@@ -89,7 +89,8 @@ def test_the_job_leaves_no_line_twice_without_python_tasks(spark, sample_dir, st
     assert {line for line, n in left.items() if n > 1} <= {""}
     assert 0.9 * len(before) < len(left.keys() - {""}) < len(before)
     for row in rows:
-        kept = [line for number, line in enumerate(originals.pop(row.doc_id).split("\n")) if number not in row.removed_lines]
+        written = originals.pop(row.doc_id).split("\n")
+        kept = [line for number, line in enumerate(written) if number not in row.removed_lines]
         assert row.text == "\n".join(kept)
     assert not originals
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join([*stored_plans, physical_plan(result)]))
