@@ -39,8 +39,8 @@ IDENTITY_TERMS = (
 _STEM_LENGTHS = (4, 5, 6)
 _MAX_TIMES = 3
 _SENTENCE_END = r"[.!?\n]+"
-# A feature is a candidate if its share of toxic examples is this many standard errors above the overall share.
-_STANDARD_ERRORS = 3.0
+# A feature is a candidate if it multiplies the odds of toxicity by so much, even at so many standard errors less.
+_MIN_ODDS_RATIO, _STANDARD_ERRORS = 2.0, 3.0
 
 
 @dataclass(frozen=True)
@@ -189,7 +189,8 @@ def _telling_features(examples: DataFrame, limit: int) -> pa.Table:
     counts = examples.mapInArrow(count, "term string, times long, n long, toxic long").groupBy("term", "times")
     n, toxic, z = F.sum("n"), F.sum("toxic"), _STANDARD_ERRORS
     at_least = (toxic + z**2 / 2 - z * F.sqrt(toxic * (n - toxic) / n + z**2 / 4)) / (n + z**2)
-    telling = counts.agg(at_least.alias("share")).where(F.col("share") > overall)
+    needed = _MIN_ODDS_RATIO * overall / (_MIN_ODDS_RATIO * overall + 1 - overall)
+    telling = counts.agg(at_least.alias("share")).where(F.col("share") > max(needed, 1e-9))
     return telling.orderBy(F.desc("share"), "term", "times").limit(limit).toArrow()
 
 
