@@ -61,6 +61,15 @@ def join_stored(
     return rows.join(F.broadcast(table), list(on), how) if size <= BROADCAST_BYTES else lookup(rows, table, on, how)
 
 
+def one_row_per_key(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """One row of each ``key``. ``keys`` is a cheap copy of that column; only rows that repeat there are shuffled."""
+    repeated = store(keys.toDF(key).groupBy(key).count().where(F.col("count") > 1).select(key))
+    if not (n_repeated := repeated.count()):
+        return rows
+    single, several = (join_stored(rows, repeated, [key], how, max_rows=n_repeated) for how in ("anti", "semi"))
+    return single.union(several.dropDuplicates([key]))
+
+
 def in_fold(folds: int, remainder: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, written as text, leaves this remainder; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgate.functions.columns import named
-from feedgate.llm.frames import document_key, join_stored, store, unused_name
+from feedgate.llm.frames import document_key, join_stored, one_row_per_key, store, unused_name
 from feedgate.sources.folders import TemporaryFolder
 from feedgate.sources.workspace import scratch_folder
 
@@ -52,7 +52,7 @@ def mix(
     key, position = unused_name(documents, "key"), unused_name(documents, "position")
     plan = _plan(documents, schedules, budget, max_repeats, seed)
     turns = plan.select(F.col("key").alias(key), F.explode("positions").alias(position))
-    distinct = documents.withColumn(key, _key()).repartition(key).dropDuplicates([key])
+    distinct = one_row_per_key(documents.withColumn(key, _key()), key, plan.select("key"))
     return distinct.join(turns, key).orderBy(position, key).select(*map(named, documents.columns))
 
 

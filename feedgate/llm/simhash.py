@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.columns import named
 from feedgate.llm.components import connected_components
-from feedgate.llm.frames import document_key, join_stored, store, unused_name
+from feedgate.llm.frames import document_key, join_stored, one_row_per_key, store, unused_name
 from feedgate.sources.folders import TemporaryFolder
 from feedgate.sources.workspace import scratch_folder
 
@@ -65,9 +65,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Exactly one row, with all its columns, of each group of ``near_duplicates``: that with the smallest id."""
     key = unused_name(documents, "key")
-    firsts = _grouped(documents, shingle_words, max_distance).where(F.col("key") == F.col("first"))
-    kept = documents.withColumn(key, document_key()).join(firsts.select(F.col("key").alias(key)), key, "semi")
-    return kept.dropDuplicates([key]).select(*map(named, documents.columns))
+    grouped, is_first = _grouped(documents, shingle_words, max_distance), F.col("key") == F.col("first")
+    later = store(grouped.where(~is_first).select("key").toDF(key).distinct())
+    distinct = one_row_per_key(documents.withColumn(key, document_key()), key, grouped.where(is_first).select("key"))
+    return join_stored(distinct, later, [key], "anti").select(*map(named, documents.columns))
 
 
 @dataclass(frozen=True)
