@@ -19,7 +19,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgate.functions.columns import sum_of
+from feedgate.functions.columns import as_rows, sum_of
 from feedgate.llm.components import connected_components
 from feedgate.llm.frames import document_key, join_stored, once, store
 from feedgate.sources.folders import TemporaryFolder
@@ -82,34 +82,46 @@ def line_fingerprints(texts: DataFrame, blocks: int) -> DataFrame:
         ],
         F.count("*").alias("voters"),
     )
+    # A row per block keeps the generated code short enough for the JVM to compile it.
+    per_block = as_rows(
+        {"block": block} | {f"votes_{shift}": F.col(f"votes_{block}_{shift}") for shift in range(BLOCK_BITS // 8)}
+        for block in range(blocks)
+    )
+    decided = votes.select(*line, "voters", per_block).groupBy(*line, "block").agg(_majority_bits().alias("bits"))
+    simhash = F.array(*[F.max(F.when(F.col("block") == block, F.col("bits"))) for block in range(blocks)])
     place = F.struct(F.struct("id", "digest").alias("key"), "line_no").alias("place")
-    return votes.groupBy(line).agg(F.array(*map(_majority_bits, range(blocks))).alias("simhash")).select(place, "simhash")
+    return decided.groupBy(line).agg(simhash.alias("simhash")).select(place, "simhash")
 
 
 def _normalised(line: Column) -> Column:
     return F.concat_ws(" ", F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0))
 
 
-def _majority_bits(block: int) -> Column:
-    """Aggregate: the bits of one block that most of a line's words voted for. A sum adds up two of the byte counts."""
-    bits = []
+def _majority_bits() -> Column:
+    """Aggregate: the bits of a block that most of a line's words voted for, as the low 16 of each half.
+
+    A sum adds up two of the byte counts, one in each half. The lead carries a count into bit 30 if it is a majority.
+    """
+    halves, bits = 2**32 + 1, []
+    lead = f"({2**30 - 1} - shiftright(sum(voters), 1)) * {halves}"
     for shift, byte in product(range(BLOCK_BITS // 8), range(4)):
-        both = f"sum(shiftright(votes_{block}_{shift}, {8 * byte}) & {0xFF000000FF})"
-        for ones in (f"({both} & {0xFFFFFFFF})", f"shiftright({both}, 32)"):
-            bits.append(f"shiftleft(bigint({ones} > shiftright(sum(voters), 1)), {len(bits)})")
+        counts = f"sum(shiftright(votes_{shift}, {8 * byte}) & {0xFF * halves})"
+        bits.append(f"shiftright(({counts} + {lead}) & {halves << 30}, {30 - len(bits)})")
     return F.expr(" | ".join(bits))
 
 
-def _groups(lines: DataFrame, texts: DataFrame, min_similarity: float, blocks: int, scratch: TemporaryFolder) -> DataFrame:
+def _groups(
+    lines: DataFrame, texts: DataFrame, min_similarity: float, blocks: int, scratch: TemporaryFolder
+) -> DataFrame:
     """The ``group`` of every ``place`` that shares a bucket with another."""
-    buckets = F.array(*[F.col("simhash")[block] + (block << BLOCK_BITS) for block in range(blocks)])
+    buckets = F.array(*[F.col("simhash")[block] + (block << 48) for block in range(blocks)])
     members = lines.withColumn("bucket", F.explode(buckets))
     shared = store(members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"), scratch)
     members = store(join_stored(members, shared, ["bucket"], "semi"), scratch)
     spelled = store(_spelled(members, texts, scratch), scratch)
 
     def links(pairs: DataFrame) -> DataFrame:
-        differing = sum_of(F.bit_count(F.col("simhash")[i].bitwiseXOR(F.col("other.simhash")[i])) for i in range(blocks))
+        differing = sum_of(F.expr(f"bit_count(simhash[{block}] ^ other.simhash[{block}])") for block in range(blocks))
         near = pairs.where(differing <= blocks * BLOCK_BITS * MAX_DIFFERING_SHARE)
         ends = F.least("place", "other.place").alias("a"), F.greatest("place", "other.place").alias("b")
         return _similar(store(near.select(*ends).distinct(), scratch), spelled, min_similarity)
