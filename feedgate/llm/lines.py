@@ -159,18 +159,34 @@ def _similar(pairs: DataFrame, spelled: DataFrame, min_similarity: float) -> Dat
         lines = spelled.toDF(end, f"line_{end}")
         pairs = join_stored(pairs, lines, [end], payload_bytes=F.octet_length(f"line_{end}"))
     longer = F.greatest(F.length("line_a"), F.length("line_b"))
-    allowed = F.floor(longer * (1 - F.lit(min_similarity).cast("decimal(7,6)"))).cast("int")
+    most_edits = F.floor(longer * (1 - F.lit(min_similarity).cast("decimal(7,6)"))).cast("int")
+    words = [F.split(f"line_{end}", " ").alias(f"words_{end}") for end in "ab"]
+    pairs = _without_shared_ends(pairs.select("a", "b", most_edits.alias("allowed"), *words))
+    allowed, words_a, words_b = F.col("allowed"), F.col("words_a"), F.col("words_b")
 
     def within(edits: Column) -> Column:
-        return F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), edits) >= 0
+        # Every word keeps the space after it, so that a word which one line lacks costs its space too.
+        middles = [F.array_join(F.array_append(words, ""), " ") for words in (words_a, words_b)]
+        return F.call_function("levenshtein", *middles, edits) >= 0
 
-    words_a, words_b = F.split("line_a", " "), F.split("line_b", " ")
     attempts = [_edits_word_by_word(words_a, words_b) <= allowed]
     attempts += [_edits_word_by_word(F.reverse(words_a), F.reverse(words_b)) <= allowed]
     attempts += [(allowed > 2 * limit) & within(F.lit(limit)) for limit in _QUICK_EDIT_LIMITS]
     return pairs.where(reduce(operator.or_, [*attempts, within(allowed)])).select("a", "b")
 
 
+def _without_shared_ends(pairs: DataFrame) -> DataFrame:
+    """Drop what ``words_a`` and ``words_b`` both begin or end with, which leaves their edit distance as it is."""
+    sides = ["words_a", "words_b"]
+    same = F.zip_with(*sides, lambda a, b: a.eqNullSafe(b))
+    start = F.array_position(F.array_append(same, False), False).cast("int")
+    turned = F.struct(*[F.reverse(F.slice(side, F.col("start"), F.size(side))).alias(side) for side in sides])
+    for _ in ("front", "back"):
+        pairs = pairs.withColumn("start", once(start)).withColumn("turned", once(turned))
+        pairs = pairs.withColumns({side: F.col("turned")[side] for side in sides}).drop("start", "turned")
+    return pairs
+
+
 def _edits_word_by_word(left: Column, right: Column) -> Column:
     """The cost of retyping every word that differs from the one in its place: a quick upper bound on edit distance."""
     costs = F.zip_with(left, right, lambda a, b: F.when(a == b, 0).otherwise(F.greatest(F.length(a), F.length(b)) + 1))

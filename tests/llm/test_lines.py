@@ -3,6 +3,7 @@ import random
 import re
 from collections import Counter
 from functools import cache
+from itertools import combinations_with_replacement, product
 
 import regex
 import xxhash
@@ -81,6 +82,24 @@ def test_lines_that_are_unlike_the_first_of_their_bucket_are_still_linked(spark,
     assert {row[0] for row in found if not row[2]} == {0, 1, 2}
 
 
+def test_the_similarity_check_agrees_with_edit_distance_whatever_the_ends_share(spark):
+    spelled = [" ".join(words) for size in (1, 2, 3) for words in product(["a", "ab", "béa"], repeat=size)]
+    pairs = list(combinations_with_replacement(range(len(spelled)), 2))
+    table = spark.createDataFrame(list(enumerate(spelled)), "place long, line string")
+    found = lines._similar(spark.createDataFrame(pairs, "a long, b long"), table, 0.6).collect()
+
+    def is_similar(a, b):
+        return 10 * edit_distance(a, b) <= 4 * max(len(a), len(b))
+
+    assert sorted(map(tuple, found)) == [(a, b) for a, b in pairs if is_similar(spelled[a], spelled[b])]
+
+
+def test_a_very_long_line_with_one_more_word_in_its_middle_is_removed(spark):
+    words = [f"w{number}" for number in range(100_000)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:50_000], "more", *words[50_000:]]))]
+    assert {row[0]: row[2] for row in found_by_operator(spark, rows)} == {1: (), 2: (0,)}
+
+
 def test_the_job_leaves_no_line_twice_without_python_tasks(spark, sample_dir, stored_plans):
     result = jobs.repeated_lines(spark, sample_dir)
     originals, rows = dict(sample_rows(spark, sample_dir, "documents", "doc_id", "text")), result.collect()
