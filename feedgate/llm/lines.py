@@ -1,17 +1,18 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus, in DataFrame operations only.
 
 A line is normalised to its lower-cased words, and equal ones collapse to their first occurrence. Each that is left gets
-a SimHash of its distinct words, in blocks of 32 bits. Fingerprints that differ in fewer bits than there are blocks must
-agree on a whole block, so joining on blocks finds all of those, and many that lie further apart. Pairs that also pass
-an edit-distance check are linked, and the first line of each connected group stays.
+a SimHash of its distinct words. Lines whose fingerprints lie within a radius, which follows from the similarity asked
+for, are linked if they pass an edit-distance check, and the first line of each connected group stays. One edit can turn
+the whole fingerprint of a few words, so such lines are compared with each other by edit distance alone.
 
-A bucket, the lines that agree on a block, is never joined with itself. Its lines are first compared with its first one,
-which connects a family of near copies in linear time. Only lines that then lie outside the bucket's largest group are
-compared with the others. The groups are the same as if every pair had been compared.
+Lines that agree on a block of 32 bits are first compared with the first of them, which connects most of a family of
+near copies in linear time. The radius is too wide for blocks to cover, so each fingerprint then meets those of all
+other families whose length allows a link. That misses no pair within the radius, and takes quadratic time.
 """
 
 from __future__ import annotations
 
+import math
 import operator
 from functools import reduce
 from itertools import product
@@ -26,20 +27,26 @@ from feedgate.sources.folders import TemporaryFolder
 from feedgate.sources.workspace import scratch_folder
 
 BLOCK_BITS = 32
-# Unrelated lines differ in half of their bits. Pairs that differ in more than this share met by chance.
-MAX_DIFFERING_SHARE = 0.25
+# Lines of at most so many words are compared whatever their fingerprints.
+FEW_WORDS = 8
+# Lines of like length are divided into tiles of about this many. How they are divided does not change the links.
+TILE_ROWS = 16_384
+# The radius lies so many standard deviations above the mean distance of lines that are just similar enough.
+_RADIUS_DEVIATIONS = 5
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # Edit distance costs the line's length times the edits allowed, so tight limits are tried first.
 _QUICK_EDIT_LIMITS = (16, 128, 1024)
 
 
-def drop_repeated_lines(documents: DataFrame, min_similarity: float = 0.8, blocks: int = 4) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, min_similarity: float = 0.8, blocks: int = 8) -> DataFrame:
     """Per row: ``doc_id``, ``n_lines``, the zero-based ``removed_lines`` and the ``text`` that is left.
 
     Lines end at LF and stay as they were written. First means smallest id, null last, then earliest line. Similarity is
-    one less the edit distance of the normalised lines over the longer one's length. More ``blocks`` find more of the
-    similar lines. Lines without a letter or digit always stay, and a null text stays null and has no lines. Rows that
-    are equal in id and text are one document, and each gets its result.
+    one less the edit distance of the normalised lines over the longer one's length. More ``blocks`` make the fingerprint
+    a sharper estimate of the words that two lines share. Similar lines of over ``FEW_WORDS`` words can be missed if
+    their edits touch far more of their words than of their characters. Lines without a letter or digit always stay, and
+    a null text stays null and has no lines. Rows that are equal in id and text are one document, and each gets its
+    result.
     """
     texts = documents.select("doc_id", document_key().alias("key"), "text")
     with scratch_folder(documents.sparkSession) as scratch:
@@ -63,15 +70,16 @@ def drop_repeated_lines(documents: DataFrame, min_similarity: float = 0.8, block
 
 
 def line_fingerprints(texts: DataFrame, blocks: int) -> DataFrame:
-    """The first ``place`` (``key``, ``line_no``) of each distinct normalised line, and its ``simhash`` as an array."""
+    """Per distinct normalised line: its first ``place`` (``key``, ``line_no``), sizes and ``simhash`` as an array."""
     lines = texts.select("key.*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.withColumn("line", once(_normalised(F.col("line")))).where(F.col("line") != "")
     # 128 bits stand for the line's text, so that the sort and the votes below are keyed by numbers.
     lines = lines.withColumns({"high": F.xxhash64("line"), "low": F.xxhash64(F.lit(1), "line")})
     occurrence = F.row_number().over(Window.partitionBy("high", "low").orderBy("id", "digest", "line_no"))
     firsts = lines.withColumn("occurrence", occurrence).where(F.col("occurrence") == 1)
+    firsts = firsts.withColumns({"n_chars": F.length("line"), "n_words": F.size(F.split("line", " "))})
 
-    line = ["high", "low", "id", "digest", "line_no"]
+    line = ["high", "low", "id", "digest", "line_no", "n_chars", "n_words"]
     words = firsts.select(*line, F.posexplode(F.array_distinct(F.split("line", " "))).alias("word_no", "word"))
     hashes = words.withColumns({f"hash_{block}": F.xxhash64("word", F.lit(block)) for block in range(blocks)})
     # One sum counts eight bits at once, a byte for each, so it takes the words of a line in runs that a byte can count.
@@ -90,7 +98,16 @@ def line_fingerprints(texts: DataFrame, blocks: int) -> DataFrame:
     decided = votes.select(*line, "voters", per_block).groupBy(*line, "block").agg(_majority_bits().alias("bits"))
     simhash = F.array(*[F.max(F.when(F.col("block") == block, F.col("bits"))) for block in range(blocks)])
     place = F.struct(F.struct("id", "digest").alias("key"), "line_no").alias("place")
-    return decided.groupBy(line).agg(simhash.alias("simhash")).select(place, "simhash")
+    return decided.groupBy(line).agg(simhash.alias("simhash")).select(place, "n_chars", "n_words", "simhash")
+
+
+def bit_radius(min_similarity: float, bits: int) -> int:
+    """The bits in which fingerprints may differ if their lines share ``min_similarity`` of their words.
+
+    That share is the cosine of the angle between the lines, and each bit differs with a chance of the angle over pi.
+    """
+    chance = math.acos(min_similarity) / math.pi
+    return math.ceil(bits * chance + _RADIUS_DEVIATIONS * math.sqrt(bits * chance * (1 - chance)))
 
 
 def _normalised(line: Column) -> Column:
@@ -113,36 +130,84 @@ def _majority_bits() -> Column:
 def _groups(
     lines: DataFrame, texts: DataFrame, min_similarity: float, blocks: int, scratch: TemporaryFolder
 ) -> DataFrame:
-    """The ``group`` of every ``place`` that shares a bucket with another."""
+    """The ``group`` of every ``place`` that is linked to another."""
+    # A block fills the low 16 bits of each half, so two fit in one number.
+    parts = {
+        f"bits_{block}": F.expr(f"simhash[{block}] | shiftleft(zeroifnull(get(simhash, {block + 1})), 16)")
+        for block in range(0, blocks, 2)
+    }
+    lines = lines.withColumns(parts)
+    differing = sum_of(F.expr(f"bit_count({part} ^ other_{part})") for part in parts)
+    is_near = differing <= bit_radius(min_similarity, blocks * BLOCK_BITS)
+    ends = F.least("place", "other_place").alias("a"), F.greatest("place", "other_place").alias("b")
+
+    def links(pairs: DataFrame) -> DataFrame:
+        pairs = store(pairs.select(*ends).distinct(), scratch)
+        spelled = store(_spelled(_places(pairs), texts, scratch), scratch)
+        return store(_similar(pairs, spelled, min_similarity), scratch)
+
     buckets = F.array(*[F.col("simhash")[block] + (block << 48) for block in range(blocks)])
-    members = lines.withColumn("bucket", F.explode(buckets))
+    members = lines.select("place", *parts, F.explode(buckets).alias("bucket"))
     shared = store(members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"), scratch)
     members = store(join_stored(members, shared, ["bucket"], "semi"), scratch)
-    spelled = store(_spelled(members, texts, scratch), scratch)
-
-    def links(pairs: DataFrame) -> DataFrame:
-        differing = sum_of(F.expr(f"bit_count(simhash[{block}] ^ other.simhash[{block}])") for block in range(blocks))
-        near = pairs.where(differing <= blocks * BLOCK_BITS * MAX_DIFFERING_SHARE)
-        ends = F.least("place", "other.place").alias("a"), F.greatest("place", "other.place").alias("b")
-        return _similar(store(near.select(*ends).distinct(), scratch), spelled, min_similarity)
-
-    other = F.struct("place", "simhash").alias("other")
-    leaders = store(members.groupBy("bucket").agg(F.min(other).alias("other")), scratch)
-    followers = join_stored(members, leaders, ["bucket"]).where(F.col("place") != F.col("other.place"))
-    families = connected_components(links(followers), scratch)
-
-    followers = store(families.relabel(followers.drop("other").withColumn("group", F.col("place")), "group"), scratch)
-    sizes = followers.groupBy("bucket", "group").count()
-    largest = store(sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("group")), scratch)
-    outsiders = join_stored(followers, largest, ["bucket", "group"], "anti")
-    outsiders = store(outsiders.select("bucket", other, F.col("group").alias("other_group")), scratch)
-    strangers = join_stored(followers, outsiders, ["bucket"]).where(F.col("group") != F.col("other_group"))
-    merged = connected_components(families.relabel(links(strangers), "a", "b"), scratch)
-
-    places = spelled.select("place", F.col("place").alias("group"))
+    leaders = members.groupBy("bucket").agg(F.min(F.struct(*_as_other(["place", *parts]))).alias("other"))
+    followers = join_stored(members, store(leaders.select("bucket", "other.*"), scratch), ["bucket"])
+    close = links(followers.where(is_near & (F.col("place") != F.col("other_place"))))
+    families = connected_components(close, scratch)
+
+    def strangers(rows: DataFrame, condition: Column) -> DataFrame:
+        rows = families.relabel(rows.withColumn("family", F.col("place")), "family")
+        rows = store(rows.withColumn("family", F.xxhash64("family")), scratch)
+        return _pairs_of_like_length(rows, condition, min_similarity, scratch)
+
+    distant = links(strangers(lines.select("place", "n_chars", *parts), is_near))
+    short = _spelled(lines.where(F.col("n_words") <= FEW_WORDS), texts, scratch).withColumn("n_chars", F.length("line"))
+    is_similar = _within_edits(F.col("line"), F.col("other_line"), F.col("allowed"))
+    further = distant.union(store(strangers(short, is_similar).select(*ends), scratch))
+    merged = connected_components(families.relabel(further, "a", "b"), scratch)
+
+    places = store(_places(close.union(further)).distinct(), scratch).withColumn("group", F.col("place"))
     return merged.relabel(families.relabel(places, "group"), "group")
 
 
+def _pairs_of_like_length(
+    lines: DataFrame, condition: Column, min_similarity: float, scratch: TemporaryFolder
+) -> DataFrame:
+    """Each pair of stored lines, once, that differ in ``family``, may be similar by ``n_chars`` and meet ``condition``.
+
+    A pair has the longer line's columns, the edits ``allowed``, and the other's columns with ``other_`` before them.
+    """
+
+    def band(length: Column) -> Column:
+        return F.floor(16 * F.log1p(length))
+
+    n_chars, other_chars, tile = F.col("n_chars"), F.col("other_n_chars"), ["band", "tile"]
+    banded = lines.withColumn("band", band(n_chars))
+    bands = store(banded.groupBy("band").agg(F.ceil(F.count("*") / TILE_ROWS).alias("tiles")), scratch)
+    others = join_stored(banded, bands, ["band"]).withColumn("tile", F.pmod(F.xxhash64("place"), F.col("tiles")))
+    others = others.select(*tile, *_as_other(lines.columns))
+
+    shortest = n_chars - F.col("allowed")
+    longer = lines.withColumn("allowed", _allowed_edits(n_chars, min_similarity))
+    longer = longer.withColumn("band", F.explode(F.sequence(band(shortest), band(n_chars))))
+    longer = join_stored(longer, bands, ["band"]).withColumn("tile", F.explode(F.expr("sequence(0L, tiles - 1)")))
+
+    # Spark would size the tasks by their few bytes, not by their many pairs.
+    tasks = max(4 * lines.sparkSession.sparkContext.defaultParallelism, lines.count() // TILE_ROWS)
+    pairs = longer.repartition(tasks, *tile).join(others.repartition(tasks, *tile).hint("shuffle_hash"), tile)
+    family, other_family = F.col("family"), F.col("other_family")
+    in_order = (other_chars < n_chars) & (other_family != family) | (other_chars == n_chars) & (other_family < family)
+    return pairs.where(condition & (other_chars >= shortest) & in_order)
+
+
+def _as_other(columns: list[str]) -> list[Column]:
+    return [F.col(name).alias(f"other_{name}") for name in columns]
+
+
+def _places(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("place"))
+
+
 def _spelled(members: DataFrame, texts: DataFrame, scratch: TemporaryFolder) -> DataFrame:
     """The normalised ``line`` at each ``place`` of the members."""
     wanted = store(members.groupBy("place.key").agg(F.collect_set("place.line_no").alias("wanted")), scratch)
@@ -158,21 +223,28 @@ def _similar(pairs: DataFrame, spelled: DataFrame, min_similarity: float) -> Dat
     for end in "ab":
         lines = spelled.toDF(end, f"line_{end}")
         pairs = join_stored(pairs, lines, [end], payload_bytes=F.octet_length(f"line_{end}"))
-    longer = F.greatest(F.length("line_a"), F.length("line_b"))
-    most_edits = F.floor(longer * (1 - F.lit(min_similarity).cast("decimal(7,6)"))).cast("int")
+    most_edits = _allowed_edits(F.greatest(F.length("line_a"), F.length("line_b")), min_similarity)
     words = [F.split(f"line_{end}", " ").alias(f"words_{end}") for end in "ab"]
     pairs = _without_shared_ends(pairs.select("a", "b", most_edits.alias("allowed"), *words))
     allowed, words_a, words_b = F.col("allowed"), F.col("words_a"), F.col("words_b")
 
-    def within(edits: Column) -> Column:
-        # Every word keeps the space after it, so that a word which one line lacks costs its space too.
-        middles = [F.array_join(F.array_append(words, ""), " ") for words in (words_a, words_b)]
-        return F.call_function("levenshtein", *middles, edits) >= 0
-
+    # Every word keeps the space after it, so that a word which one line lacks costs its space too.
+    middles = [F.array_join(F.array_append(words, ""), " ") for words in (words_a, words_b)]
     attempts = [_edits_word_by_word(words_a, words_b) <= allowed]
     attempts += [_edits_word_by_word(F.reverse(words_a), F.reverse(words_b)) <= allowed]
-    attempts += [(allowed > 2 * limit) & within(F.lit(limit)) for limit in _QUICK_EDIT_LIMITS]
-    return pairs.where(reduce(operator.or_, [*attempts, within(allowed)])).select("a", "b")
+    return pairs.where(reduce(operator.or_, [*attempts, _within_edits(*middles, allowed)])).select("a", "b")
+
+
+def _allowed_edits(longer: Column, min_similarity: float) -> Column:
+    return F.floor(longer * (1 - F.lit(min_similarity).cast("decimal(7,6)"))).cast("int")
+
+
+def _within_edits(left: Column, right: Column, allowed: Column) -> Column:
+    def within(edits: Column) -> Column:
+        return F.call_function("levenshtein", left, right, edits) >= 0
+
+    attempts = [(allowed > 2 * limit) & within(F.lit(limit)) for limit in _QUICK_EDIT_LIMITS]
+    return reduce(operator.or_, [*attempts, within(allowed)])
 
 
 def _without_shared_ends(pairs: DataFrame) -> DataFrame:

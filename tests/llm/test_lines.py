@@ -2,11 +2,10 @@ import math
 import random
 import re
 from collections import Counter
-from functools import cache
 from itertools import combinations_with_replacement, product
 
+import pytest
 import regex
-import xxhash
 
 from feedgate.llm import jobs, lines
 from tests.llm.corpora import components_by_search, frame, odd_rows, physical_plan, prose, sample_rows
@@ -16,16 +15,6 @@ def normalised(line):
     return " ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
 
 
-@cache
-def plain_blocks(line):
-    seeds = [xxhash.xxh64_intdigest(word.encode(), 42) for word in set(line.split(" "))]
-    blocks = []
-    for block in range(4):
-        hashes = [xxhash.xxh64_intdigest(block.to_bytes(4, "little"), seed) for seed in seeds]
-        blocks.append([2 * sum(h >> bit & 1 for h in hashes) > len(hashes) for bit in range(64) if bit % 8 < 4])
-    return blocks
-
-
 def edit_distance(a, b):
     row = range(len(b) + 1)
     for i, x in enumerate(a, 1):
@@ -37,9 +26,8 @@ def edit_distance(a, b):
 
 def brute_force(rows, percent=80):
     def is_linked(a, b):
-        differing = [sum(map(int.__ne__, x, y)) for x, y in zip(plain_blocks(a), plain_blocks(b), strict=True)]
-        is_near = 0 in differing and sum(differing) <= 32
-        return is_near and 100 * edit_distance(a, b) <= (100 - percent) * max(len(a), len(b))
+        allowed = (100 - percent) * max(len(a), len(b)) // 100
+        return abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
 
     split = {row: [] if row[1] is None else row[1].split("\n") for row in rows}
     groups = components_by_search({normalised(line) for found in split.values() for line in found} - {""}, is_linked)
@@ -69,6 +57,22 @@ def test_copies_near_copies_and_odd_rows_match_brute_force(spark):
     assert sum(row[2] == (1,) for row in found) >= 35
 
 
+@pytest.mark.parametrize("tile_rows", [3, 1000])
+def test_lines_that_are_only_just_similar_match_brute_force(spark, monkeypatch, tile_rows):
+    monkeypatch.setattr(lines, "TILE_ROWS", tile_rows, raising=False)
+    # Made up for the test, and misspelled on purpose.
+    texts = ["copyright", "copyrigth", "copyrights", "sign in here", "sing in here", "東京都の天気予報", "東京都の天気情報"]
+    texts += ["abcdefgh", "abcdefghij", "mnopqrs", "mnopqrstuv"]
+    for seed in range(12):
+        words, new = prose(seed, 16).split(), prose(100 + seed, 4).split()
+        changed = [words[:6] + new[:3] + words[9:], words + new, words[3:]][seed % 3]
+        texts += [" ".join(words), " ".join(changed)]
+    rows = list(enumerate(texts))
+    found = found_by_operator(spark, rows)
+    assert found == brute_force(rows)
+    assert sum(row[2] == (0,) for row in found) >= 12
+
+
 def test_lines_that_are_unlike_the_first_of_their_bucket_are_still_linked(spark, either_join):
     # The same words in any order have one fingerprint, so only edit distance tells these apart.
     lots, rows = random.Random(0), []
