@@ -42,11 +42,10 @@ def drop_repeated_lines(documents: DataFrame, min_similarity: float = 0.8, block
     """Per row: ``doc_id``, ``n_lines``, the zero-based ``removed_lines`` and the ``text`` that is left.
 
     Lines end at LF and stay as they were written. First means smallest id, null last, then earliest line. Similarity is
-    one less the edit distance of the normalised lines over the longer one's length. More ``blocks`` make the fingerprint
-    a sharper estimate of the words that two lines share. Similar lines of over ``FEW_WORDS`` words can be missed if
-    their edits touch far more of their words than of their characters. Lines without a letter or digit always stay, and
-    a null text stays null and has no lines. Rows that are equal in id and text are one document, and each gets its
-    result.
+    one less the edit distance of the normalised lines over the longer one's length. More ``blocks`` give a sharper
+    estimate of the words that two lines share. A similar line of over ``FEW_WORDS`` words can be missed if its edits
+    touch far more of its words than of its characters. Lines without a letter or digit always stay, and a null text
+    stays null and has no lines. Rows that are equal in id and text are one document, and each gets its result.
     """
     texts = documents.select("doc_id", document_key().alias("key"), "text")
     with scratch_folder(documents.sparkSession) as scratch:
@@ -197,7 +196,8 @@ def _pairs_of_like_length(
     pairs = longer.repartition(tasks, *tile).join(others.repartition(tasks, *tile).hint("shuffle_hash"), tile)
     family, other_family = F.col("family"), F.col("other_family")
     in_order = (other_chars < n_chars) & (other_family != family) | (other_chars == n_chars) & (other_family < family)
-    return pairs.where(condition & (other_chars >= shortest) & in_order)
+    # The condition may be costly, so it comes last.
+    return pairs.where((other_chars >= shortest) & in_order & condition)
 
 
 def _as_other(columns: list[str]) -> list[Column]:

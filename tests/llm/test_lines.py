@@ -59,10 +59,10 @@ def test_copies_near_copies_and_odd_rows_match_brute_force(spark):
 
 @pytest.mark.parametrize("tile_rows", [3, 1000])
 def test_lines_that_are_only_just_similar_match_brute_force(spark, monkeypatch, tile_rows):
-    monkeypatch.setattr(lines, "TILE_ROWS", tile_rows, raising=False)
+    monkeypatch.setattr(lines, "TILE_ROWS", tile_rows)
     # Made up for the test, and misspelled on purpose.
-    texts = ["copyright", "copyrigth", "copyrights", "sign in here", "sing in here", "東京都の天気予報", "東京都の天気情報"]
-    texts += ["abcdefgh", "abcdefghij", "mnopqrs", "mnopqrstuv"]
+    texts = ["copyright", "copyrigth", "copyrights", "sign in here", "sing in here"]
+    texts += ["abcdefgh", "abcdefghij", "mnopqrs", "mnopqrstuv", "東京都の天気予報", "東京都の天気情報"]
     for seed in range(12):
         words, new = prose(seed, 16).split(), prose(100 + seed, 4).split()
         changed = [words[:6] + new[:3] + words[9:], words + new, words[3:]][seed % 3]
