@@ -22,8 +22,10 @@ from feedgate.sources.workspace import scratch_folder
 UNDETERMINED = "und"
 # Features are n-grams of an order from 1 up, or whole words.
 _WHOLE_WORD = 0
-# A language that lacks a feature is taken to use it this many times less often than the rarest that can be kept.
+# A language that lacks a feature is taken to use it this many times less often than the rarest that can be counted.
 _UNSEEN_PENALTY = 10
+# A small corpus cannot show how rare an unseen feature is, so for that it counts as one of this many features.
+_LEAST_TOTAL = 200_000
 _COUNTS = "lang string, order int, key long, n long"
 
 
@@ -91,12 +93,12 @@ class LanguageModel:
         return gains
 
 
-def train(documents: DataFrame, max_order: int = 5, min_frequency: float = 5e-6) -> LanguageModel:
+def train(documents: DataFrame, max_order: int = 5) -> LanguageModel:
     """Count the words and their n-grams of up to ``max_order`` characters in every ``text`` that has a ``lang``.
 
-    A language keeps the features that make up ``min_frequency`` of their order or more. That bounds the model by
-    ``1 / min_frequency`` entries per language and order however large the corpus is; rarer words are scored through
-    their n-grams. Rows with a null text or language teach nothing, and repeated rows count each time.
+    Every counted feature is kept, however rare. The model takes 16 bytes for each feature of each language, and must
+    fit in memory wherever it is built or used. Rows with a null text or language teach nothing, and repeated rows count
+    each time.
     """
     orders = [_WHOLE_WORD, *range(max_order, 0, -1)]
 
@@ -117,10 +119,11 @@ def train(documents: DataFrame, max_order: int = 5, min_frequency: float = 5e-6)
         totals = store(counts.groupBy("lang", "order").agg(F.sum("n").alias("total")), scratch)
         by_size = totals.where(F.col("order") == _WHOLE_WORD).orderBy(F.desc("total"), "lang")
         languages = [row.lang for row in by_size.collect()]
-        times_rarest = F.col("n") / F.col("total") / min_frequency
-        frequent = join_stored(counts, totals, ["lang", "order"]).where(times_rarest >= 1)
+        largest = totals.groupBy("order").agg(F.greatest(F.max("total"), F.lit(_LEAST_TOTAL)).alias("largest"))
+        counts = join_stored(counts, store(totals.join(largest, "order"), scratch), ["lang", "order"])
+        times_rarest = F.col("n") / F.col("total") * F.col("largest")
         gain = F.log(times_rarest * _UNSEEN_PENALTY).cast("float").alias("gain")
-        entries = frequent.select("order", "key", "lang", gain).toArrow().sort_by("key")
+        entries = counts.select("order", "key", "lang", gain).toArrow().sort_by("key")
     return LanguageModel(languages, {order: _frequencies(entries, order, languages) for order in orders})
 
 

@@ -45,6 +45,12 @@ def test_a_known_word_outranks_its_ngrams(spark):
     assert [lang for lang, _ in predictions(spark, model, ["rung", "brungs"])] == ["en", "de"]
 
 
+def test_a_word_seen_once_stays_known_in_a_large_corpus(spark):
+    rows = [(1, "rung", "en"), (2, "rungs brung " * 100, "de"), (3, "the " * 250_000, "en")]
+    model = language.train(frame(spark, rows))
+    assert [lang for lang, _ in predictions(spark, model, ["rung", "brungs"])] == ["en", "de"]
+
+
 def test_texts_without_letters_are_undetermined_and_rejected(spark):
     documents = frame(spark, [(*row, "en") for row in odd_rows()])
     model = language.train(documents)
