@@ -6,6 +6,7 @@ from itertools import combinations_with_replacement, product
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from feedgate.llm import jobs, lines
 from tests.llm.corpora import components_by_search, frame, odd_rows, physical_plan, prose, sample_rows
@@ -98,6 +99,19 @@ def test_the_similarity_check_agrees_with_edit_distance_whatever_the_ends_share(
     assert sorted(map(tuple, found)) == [(a, b) for a, b in pairs if is_similar(spelled[a], spelled[b])]
 
 
+def test_letter_tallies_rule_out_unlike_lines_and_never_overstate_the_edits(spark):
+    # Made up for the test: random letters, some repeated more often than a tally can count.
+    lots = random.Random(0)
+    texts = ["".join(lots.choices("aaaaghoz?é 東😀", k=lots.randrange(1, 50))) for _ in range(30)]
+    texts += ["g" * 8, "g" * 30, "sign in here", "privacy note"]
+    tallies = lines._letter_tallies("line")
+    rows = frame(spark, list(enumerate(texts))).select(F.col("text").alias("line")).withColumns(tallies)
+    pairs = rows.crossJoin(rows.select(lines._as_other(rows.columns)))
+    bounds = {(a, b): n for a, b, n in pairs.select("line", "other_line", lines._surplus_letters([*tallies])).collect()}
+    assert all(bound <= edit_distance(a, b) for (a, b), bound in bounds.items())
+    assert bounds["sign in here", "privacy note"] == 7
+
+
 def test_a_very_long_line_with_one_more_word_in_its_middle_is_removed(spark):
     words = [f"w{number}" for number in range(100_000)]
     rows = [(1, " ".join(words)), (2, " ".join([*words[:50_000], "more", *words[50_000:]]))]
