@@ -35,7 +35,8 @@ class OrderedGroups:
     ) -> OrderedGroups:
         """Prepare ``rows``, which should have only the columns that are needed.
 
-        They are written to scratch space to look for hot keys in, unless ``keys_like`` is a cheap table to do that in.
+        They are written to scratch space to be counted and searched for hot keys, unless ``keys_like`` is a cheap table
+        of about as many rows to do that in.
         """
         if keys_like is None:
             rows = keys_like = materialize(rows)
@@ -47,8 +48,9 @@ class OrderedGroups:
             # Written down, because every run of a range partitioning may cut in other places.
             sliced = materialize(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
             rows = rows.where(~hot.matches)
+        ordinary = skew.gather_keys(rows, key, keys_like.count())
         # An ordinary group is one slice. Naming it by a hash lets the sort compare numbers instead of texts.
-        return cls(key, order, rows.repartition(*key).withColumn(_SLICE, F.xxhash64(*key)), sliced)
+        return cls(key, order, ordinary.withColumn(_SLICE, F.xxhash64(*key)), sliced)
 
     @property
     def rows(self) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedgate import orders
 from feedgate.operators import audits, skew
+from feedgate.operators.history import state_periods
 from tests.helpers import GOOD, column_of, plan_of, rows_of
 
 
@@ -29,3 +30,12 @@ def test_duplicates_are_classified_after_one_shuffle_into_tasks_of_a_fixed_size(
     assert plan_of(kinds).count("Exchange") == 1
     assert largest_task(kinds) < 350
     assert rows_of(kinds.drop("order_id")) == [(2, 2, 1, "resend")] * (n_rows // 2)
+
+
+@pytest.mark.parametrize("n_rows", [4_000, 16_000])
+def test_a_history_is_built_in_tasks_of_a_fixed_size(spark, n_rows):
+    feed = feed_of(spark, n_rows)
+    with patch.object(skew, "SHUFFLE_ROWS", 500):
+        periods = state_periods(orders.valid(feed), orders.KEY, "status", orders.BY_ARRIVAL, feed)
+    assert largest_task(periods) < 350
+    assert rows_of(periods, "version", "n_rows", "is_current") == [(1, 2, True)] * (n_rows // 2)
