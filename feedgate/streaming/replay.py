@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.dates import day_of
+from feedgate.session import listing_in_bulk
 from feedgate.sources import archive, csv_files
 from feedgate.sources.folders import Folder, TemporaryFolder
 from feedgate.sources.inputs import literal_rows
@@ -99,9 +100,12 @@ def replay(job: StreamJob, *histories: History) -> DataFrame:
     useful = max(filled, job.spark.sparkContext.defaultParallelism)
     job.partitions = job.partitions or min(useful, int(job.spark.conf.get(SHUFFLE_PARTITIONS)))
     inputs = [(history, Folder(job.spark, f"{job.root}/landing/{number}")) for number, history in enumerate(histories)]
-    for _ in zip_longest(*[history.land(folder) for history, folder in inputs]):
-        job.catch_up(*[history.watch(folder) for history, folder in inputs])
-    return job.result()
+    with listing_in_bulk(job.spark):
+        # Defining a stream lists its folder, so that is done once, before the waves land.
+        streams = [history.watch(folder.create()) for history, folder in inputs]
+        for _ in zip_longest(*[history.land(folder) for history, folder in inputs]):
+            job.catch_up(*streams)
+        return job.result()
 
 
 def waves_of(sizes: dict[int, int], wave_rows: int) -> dict[int, int]:

@@ -1,5 +1,6 @@
 """More rows make more tasks and not larger ones, and no row is sorted or shuffled more often than it must be."""
 
+from datetime import datetime
 from unittest.mock import patch
 
 import pytest
@@ -8,6 +9,10 @@ from pyspark.sql import functions as F
 from feedgate import orders
 from feedgate.operators import audits, skew
 from feedgate.operators.history import state_periods
+from feedgate.plans import feeds
+from feedgate.sources.inputs import literal_rows
+from feedgate.streaming.ingest import FileIngestion
+from feedgate.streaming.replay import FileHistory, replay
 from tests.helpers import GOOD, column_of, plan_of, rows_of
 
 
@@ -39,3 +44,21 @@ def test_a_history_is_built_in_tasks_of_a_fixed_size(spark, n_rows):
         periods = state_periods(orders.valid(feed), orders.KEY, "status", orders.BY_ARRIVAL, feed)
     assert largest_task(periods) < 350
     assert rows_of(periods, "version", "n_rows", "is_current") == [(1, 2, True)] * (n_rows // 2)
+
+
+def test_a_stream_does_not_start_a_task_for_every_file_that_it_lists(spark, root):
+    class Observed(FileIngestion):
+        def start(self, *streams):
+            self.query = super().start(*streams)
+            return self.query
+
+    tracker, n_files = spark.sparkContext.statusTracker(), 40 + 2 * spark.sparkContext.defaultParallelism
+    session, setting = spark.newSession(), "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    session.conf.unset(setting)
+    files = [(number, "feed.csv", datetime(2025, 3, 3), "a\n1") for number in range(n_files)]
+    job = Observed(session, root)
+    filled = replay(job, FileHistory(literal_rows(session, files, feeds.ARCHIVE_SCHEMA), "file_id", "delivered_at"))
+    stages = [stage for run in tracker.getJobIdsForGroup(job.query.runId) for stage in tracker.getJobInfo(run).stageIds]
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) < n_files
+    assert rows_of(filled) == [("a", n_files, 0, n_files)]
+    assert session.conf.get(setting, None) is None
