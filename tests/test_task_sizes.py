@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedgate import orders
 from feedgate.operators import audits, skew
 from feedgate.operators.history import state_periods
-from feedgate.plans import feeds
+from feedgate.plans import catalog, feeds
 from feedgate.sources.inputs import literal_rows
 from feedgate.streaming.ingest import FileIngestion
 from feedgate.streaming.replay import FileHistory, replay
@@ -23,6 +23,23 @@ def feed_of(spark, n_rows):
     return spark.range(n_rows, numPartitions=8).toDF("row_id").withColumns(arrival | fields)
 
 
+def plans_run_by(spark, work, marker):
+    """The final plan, with that of its write, of each query that ``work(session)`` runs and that holds ``marker``."""
+    plans, session = [], spark.newSession()
+
+    class Recorder:
+        def onSuccess(self, action, execution, nanoseconds):
+            plans.append(execution.executedPlan().toString().split("== Initial Plan ==")[0])
+
+        class Java:
+            implements = ("org.apache.spark.sql.util.QueryExecutionListener",)
+
+    session._jsparkSession.listenerManager().register(Recorder())
+    work(session)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    return [plan for plan in plans if marker in plan]
+
+
 def largest_task(rows):
     return max(column_of(rows.groupBy(F.spark_partition_id()).count(), "count"))
 
@@ -62,3 +79,14 @@ def test_a_stream_does_not_start_a_task_for_every_file_that_it_lists(spark, root
     assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) < n_files
     assert rows_of(filled) == [("a", n_files, 0, n_files)]
     assert session.conf.get(setting, None) is None
+
+
+@pytest.mark.parametrize(
+    ("job", "histories"),
+    [
+        ("stream_close_revenue_days", 1),
+    ],
+)
+def test_history_is_divided_into_waves_without_being_sorted(spark, hostile_dir, job, histories):
+    landings = plans_run_by(spark, lambda session: catalog.all_jobs()[job](session, hostile_dir), "[wave#")
+    assert [plan.count("Sort [") for plan in landings] == [0] * histories
