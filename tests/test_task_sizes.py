@@ -88,6 +88,7 @@ def test_a_stream_does_not_start_a_task_for_every_file_that_it_lists(spark, root
         ("stream_drop_resends", 1),
         ("stream_duplicate_keys", 1),
         ("stream_match_fixes", 2),
+        ("stream_quarantine", 1),
     ],
 )
 def test_history_is_divided_into_waves_without_being_sorted(spark, hostile_dir, job, histories):
