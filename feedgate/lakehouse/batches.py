@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from feedgate import orders
 from feedgate.functions.money import revenue_sum
-from feedgate.lakehouse.layout import BatchLayout
+from feedgate.lakehouse.layout import PIECE, BatchLayout
 from feedgate.operators.dedupe import keep_latest
+from feedgate.operators.skew import find_hot_keys
 from feedgate.sources.inputs import literal_rows
 from feedgate.sources.tables import StoredTable, small_partitions
 from feedgate.sources.workspace import together
@@ -97,7 +98,7 @@ class BatchLayers:
             # With each batch whole in one task, deduplicating and writing share a single shuffle.
             latest = orders.silver(layout.gather(feed), within=["batch_id"])
         else:
-            latest = layout.gather(orders.silver(feed, within=["batch_id"]))
+            latest = _silver_in_pieces(feed, layout)
         self.tables["silver"].replace_partitions(latest, batches)
         mart = orders.gold(self.tables["silver"].read(batches), within=["batch_id"])
         self.tables["gold"].replace_partitions(small_partitions(mart, "batch_id"), batches)
@@ -106,3 +107,11 @@ class BatchLayers:
         entry = len(self._ledger.partitions()) + 1
         rows = literal_rows(self.spark, [(batch, stage, run, entry) for batch in batches], _LEDGER)
         self._ledger.append_once(rows.coalesce(1), entry)
+
+
+def _silver_in_pieces(feed: DataFrame, layout: BatchLayout) -> DataFrame:
+    """The silver rows of batches of any size, laid out for writing by the same shuffle that deduplicates them."""
+    key, valid = ["batch_id", *orders.KEY], orders.valid(feed)
+    if hot := find_hot_keys(orders.normalized(feed), key):
+        valid = valid.where(~hot.matches).unionByName(keep_latest(valid.where(hot.matches), key, orders.BY_ARRIVAL))
+    return keep_latest(layout.gather_by_key(valid, orders.KEY), [*key, PIECE], orders.BY_ARRIVAL).drop(PIECE)

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgate.functions.columns import named
+from feedgate.sources.inputs import literal_rows
+
+PIECE = "_piece"
 # A batch up to this size may go to a single task, and a file of this size is not worth merging with others.
 TASK_ROWS = 200_000
 
@@ -16,6 +22,8 @@ class BatchLayout:
     """The batches of a feed and how their rows lie in it, measured by one scan of ``batch_id``."""
 
     ids: list[int]
+    #: The number of tasks that each batch fills.
+    pieces: dict[int, int]
     #: True if every batch fits one task.
     is_small: bool
     #: True if the feed is large, and writing it as it lies would not cut its batches into many small files.
@@ -31,6 +39,7 @@ class BatchLayout:
         cores = feed.sparkSession.sparkContext.defaultParallelism
         return cls(
             ids=sorted(batch.batch_id for batch in batches),
+            pieces={batch.batch_id: math.ceil(batch.rows / TASK_ROWS) for batch in batches},
             is_small=all(batch.rows <= TASK_ROWS for batch in batches),
             lies_well=rows >= cores * TASK_ROWS and files <= 2 * len(batches) + rows // TASK_ROWS,
             tasks=max(cores, rows // TASK_ROWS),
@@ -40,6 +49,15 @@ class BatchLayout:
         """Shuffle rows of these batches so that a small batch becomes one file and a large one several."""
         return rows.repartition(self.tasks, "batch_id") if self.is_small else rows.hint("rebalance", "batch_id")
 
+    def gather_by_key(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Cut each batch by ``key`` into pieces that fit a task, numbered in ``PIECE``, and shuffle by those.
+
+        A step on each key of each piece needs no further shuffle, and a piece is then written as one file.
+        """
+        counts = F.broadcast(literal_rows(rows.sparkSession, self.pieces.items(), "batch_id bigint, _pieces int"))
+        cut = rows.join(counts, "batch_id", "left").withColumn(PIECE, F.pmod(F.xxhash64(*key), F.col("_pieces")))
+        return cut.select(*map(named, rows.columns), PIECE).repartition(self.tasks, "batch_id", PIECE)
+
     def gather_if_needed(self, rows: DataFrame) -> DataFrame:
         """For rows that still lie as the feed does. A feed usually arrives batch by batch, and needs no shuffle."""
         return rows if self.lies_well else self.gather(rows)

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedgate import orders
+from feedgate.lakehouse import layout
+from feedgate.lakehouse.batches import BatchLayers
 from feedgate.operators import audits, skew
 from feedgate.operators.history import state_periods
 from feedgate.plans import catalog, feeds
@@ -94,3 +96,24 @@ def test_a_stream_does_not_start_a_task_for_every_file_that_it_lists(spark, root
 def test_history_is_divided_into_waves_without_being_sorted(spark, hostile_dir, job, histories):
     landings = plans_run_by(spark, lambda session: catalog.all_jobs()[job](session, hostile_dir), "[wave#")
     assert [plan.count("Sort [") for plan in landings] == [0] * histories
+
+
+def shuffles_per_write(spark, root, layer, work):
+    """Run ``work(layers, feed)`` on two scattered batches that fill several tasks each, and check what is stored."""
+
+    def run(session):
+        quantity = F.when(F.col("row_id") < 100, "0").otherwise(F.col("quantity"))
+        work(BatchLayers(session, root), feed_of(session, 1_000).withColumn("quantity", quantity))
+
+    with patch.object(layout, "TASK_ROWS", 200):
+        plans = plans_run_by(spark, run, f"_work/{layer}/")
+    assert rows_of(BatchLayers(spark, root).summary()) == [(batch, 500, 50, 450, 1, 4_500.0) for batch in (0, 1)]
+    return [plan.count("Exchange hashpartitioning") for plan in plans]
+
+
+def test_large_batches_are_loaded_and_replaced_with_one_shuffle_for_silver(spark, root):
+    def load_and_replace(layers, feed):
+        layers.load(feed)
+        layers.load(feed.where("batch_id = 1"), run=2)
+
+    assert shuffles_per_write(spark, root, "silver", load_and_replace) == [1, 1]
