@@ -14,6 +14,7 @@ from feedgate.operators.dedupe import keep_latest
 from feedgate.operators.joins import lookup
 from feedgate.operators.quarantine import REASONS, VALID, annotate, failing
 from feedgate.operators.rules import Rule
+from feedgate.operators.skew import split_off_hot_keys
 from feedgate.sources.tables import StoredTable
 from feedgate.sources.workspace import materialize, together
 
@@ -50,7 +51,12 @@ class RegatedOrders(_Restatable):
     def load(self, feed: DataFrame) -> None:
         """Fill the four tables from landed rows, under the standard rules."""
         self._finish_moves()
-        self.silver.replace(keep_latest(store_split(feed, self.root).clean, orders.KEY, orders.BY_ARRIVAL))
+        # Only hot orders are worth reducing before the shuffle, which sorts all that a task has read.
+        ordinary, hot = split_off_hot_keys(store_split(feed, self.root).clean, orders.KEY)
+        latest = keep_latest(ordinary, orders.KEY, orders.BY_ARRIVAL)
+        if hot is not None:
+            latest = latest.unionByName(keep_latest(hot, orders.KEY, orders.BY_ARRIVAL))
+        self.silver.replace(latest)
         self.gold.replace(orders.gold(self.silver.read()))
 
     def regate(self, rules: Sequence[Rule]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedgate import orders
 from feedgate.lakehouse import layout
 from feedgate.lakehouse.batches import BatchLayers
+from feedgate.lakehouse.restatements import RegatedOrders
 from feedgate.operators import audits, skew
 from feedgate.operators.history import state_periods
 from feedgate.plans import catalog, feeds
@@ -117,3 +118,9 @@ def test_large_batches_are_loaded_and_replaced_with_one_shuffle_for_silver(spark
         layers.load(feed.where("batch_id = 1"), run=2)
 
     assert shuffles_per_write(spark, root, "silver", load_and_replace) == [1, 1]
+
+
+@pytest.mark.parametrize("write", ["[is_clean#", "_work/silver/"])
+def test_a_load_for_regating_does_not_sort_rows_where_it_reads_them(spark, root, write):
+    (plan,) = plans_run_by(spark, lambda session: RegatedOrders(session, root).load(feed_of(session, 100)), write)
+    assert "Sort [" not in plan.split("Exchange")[-1]
