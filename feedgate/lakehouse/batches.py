@@ -85,13 +85,19 @@ class BatchLayers:
 
     def _land(self, feed: DataFrame, batches: Sequence[int], layout: BatchLayout, run: int) -> None:
         bronze, quarantine = self.tables["bronze"], self.tables["quarantine"]
-        if batches or not bronze.exists():
+        if not batches and bronze.exists():
+            return
+        if layout.lies_well or layout.is_small:
             together(
                 self.spark,
                 lambda: bronze.replace_partitions(layout.gather_if_needed(feed), batches),
                 lambda: quarantine.replace_partitions(layout.gather_if_needed(orders.quarantined(feed)), batches),
             )
-            self._record(batches, "landed", run)
+        else:
+            # Bronze has the scattered rows gathered by batch, so quarantine is made from it without another shuffle.
+            bronze.replace_partitions(layout.gather(feed), batches)
+            quarantine.replace_partitions(orders.quarantined(bronze.read(batches)), batches)
+        self._record(batches, "landed", run)
 
     def _refine(self, feed: DataFrame, batches: Sequence[int], layout: BatchLayout) -> None:
         if layout.is_small:

@@ -124,3 +124,7 @@ def test_large_batches_are_loaded_and_replaced_with_one_shuffle_for_silver(spark
 def test_a_load_for_regating_does_not_sort_rows_where_it_reads_them(spark, root, write):
     (plan,) = plans_run_by(spark, lambda session: RegatedOrders(session, root).load(feed_of(session, 100)), write)
     assert "Sort [" not in plan.split("Exchange")[-1]
+
+
+def test_the_quarantine_of_large_scattered_batches_needs_no_shuffle_of_its_own(spark, root):
+    assert shuffles_per_write(spark, root, "quarantine", BatchLayers.load) == [0]
