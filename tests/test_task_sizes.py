@@ -128,3 +128,11 @@ def test_a_load_for_regating_does_not_sort_rows_where_it_reads_them(spark, root,
 
 def test_the_quarantine_of_large_scattered_batches_needs_no_shuffle_of_its_own(spark, root):
     assert shuffles_per_write(spark, root, "quarantine", BatchLayers.load) == [0]
+
+
+def test_large_batches_are_resumed_with_one_shuffle_for_silver(spark, root):
+    def stop_and_resume(layers, feed):
+        layers.load(feed, finish=[0])
+        assert layers.resume(feed, run=2) == [1]
+
+    assert shuffles_per_write(spark, root, "silver", stop_and_resume) == [1, 1]
