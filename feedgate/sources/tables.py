@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedgate.functions.columns import named
-from feedgate.session import writing_unsorted
+from feedgate.session import unsorted_writer
 from feedgate.sources.folders import Folder, TemporaryFolder
 from feedgate.sources.inputs import literal_rows
 
@@ -248,6 +248,5 @@ def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFr
 def written_apart(rows: DataFrame, flag: str, root: str) -> Iterator[tuple[Folder, Folder]]:
     """Write the rows whose ``flag`` is true and the others to two folders in one pass, for ``replace_with``."""
     with TemporaryFolder(rows.sparkSession, f"{root}/_work") as draft:
-        with writing_unsorted(rows.sparkSession):
-            rows.write.parquet(draft.path, "append", partitionBy=flag)
+        unsorted_writer(rows).parquet(draft.path, "append", partitionBy=flag)
         yield (draft / f"{flag}=true").create(), (draft / f"{flag}=false").create()

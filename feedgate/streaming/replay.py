@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.dates import day_of
-from feedgate.session import listing_in_bulk, writing_unsorted
+from feedgate.session import listing_in_bulk, unsorted_writer
 from feedgate.sources import archive, csv_files
 from feedgate.sources.folders import Folder, TemporaryFolder
 from feedgate.sources.inputs import literal_rows
@@ -60,8 +60,8 @@ class History:
         """Write a folder for each ``wave``."""
         if n_rows:
             file_rows = max(_MIN_FILE_ROWS, n_rows // MIN_WAVES // folder.spark.sparkContext.defaultParallelism)
-            with writing_unsorted(rows.sparkSession):
-                rows.write.option("maxRecordsPerFile", file_rows).parquet(folder.path, "append", partitionBy="wave")
+            writer = unsorted_writer(rows).option("maxRecordsPerFile", file_rows)
+            writer.parquet(folder.path, "append", partitionBy="wave")
         else:
             # A job makes its tables in its first increment, so even an empty history has to give it one.
             self.rows.limit(0).write.parquet(f"{folder.path}/wave=0")
