@@ -9,6 +9,7 @@ import regex
 from pyspark.sql import functions as F
 
 from feedgate.llm import jobs, lines
+from feedgate.sources.workspace import scratch_folder
 from tests.llm.corpora import components_by_search, frame, odd_rows, physical_plan, prose, sample_rows
 
 
@@ -112,6 +113,39 @@ def test_letter_tallies_rule_out_unlike_lines_and_never_overstate_the_edits(spar
     assert bounds["sign in here", "privacy note"] == 7
 
 
+def test_missing_pieces_rule_out_unlike_lines_and_no_similar_ones(spark):
+    # Made up for the test: random letters, with runs of them inserted, dropped and replaced.
+    lots, letters, rows = random.Random(0), "abcdefghé 東😀𠀀", []
+    for _ in range(300):
+        a = b = "".join(lots.choices(letters, k=lots.randrange(1, 60)))
+        for _ in range(lots.randrange(4)):
+            at = lots.randrange(len(b) + 1)
+            b = b[:at] + "".join(lots.choices(letters, k=lots.randrange(5))) + b[at + lots.randrange(5) :]
+        rows += [(a, b, edit_distance(a, b)), (b, a, edit_distance(a, b))]
+    unlike = [(prose(seed, 80)[:300], prose(seed + 50, 80)[:300], 60) for seed in range(5)]
+    pairs = spark.createDataFrame(rows + unlike, "a string, b string, allowed int")
+    ruled_out = pairs.where(lines._missing_pieces(pairs.a, pairs.b, pairs.allowed) > pairs.allowed)
+    assert sorted(map(tuple, ruled_out.collect())) == sorted(unlike)
+
+
+@pytest.mark.parametrize("tile_rows", [7, 1000])
+def test_lines_in_packs_meet_each_line_of_like_length_once(spark, monkeypatch, tile_rows):
+    def has_same_mark(side):
+        return F.col(f"{side}mark") == F.col("other_mark")
+
+    monkeypatch.setattr(lines, "TILE_ROWS", tile_rows)
+    rows = [(place, 30 + place % 13, place % 47, place // 2) for place in range(600)]
+    table = spark.createDataFrame(rows, "place long, n_chars int, mark long, family long")
+    with scratch_folder(spark) as scratch:
+        found = lines._pairs_of_like_length(table, has_same_mark, ["mark"], 0.8, scratch).collect()
+    assert sorted((pair.place, pair.other_place) for pair in found) == [
+        (a, b)
+        for (a, chars_a, mark_a, family_a), (b, chars_b, mark_b, family_b) in product(rows, rows)
+        if mark_a == mark_b and family_a != family_b
+        if (chars_b, family_b) < (chars_a, family_a) and 5 * chars_b >= 4 * chars_a
+    ]
+
+
 def test_a_very_long_line_with_one_more_word_in_its_middle_is_removed(spark):
     words = [f"w{number}" for number in range(100_000)]
     rows = [(1, " ".join(words)), (2, " ".join([*words[:50_000], "more", *words[50_000:]]))]
