@@ -10,7 +10,7 @@ from feedgate import orders
 from feedgate.functions.columns import as_rows, named
 from feedgate.functions.dates import day_of
 from feedgate.operators.csv_records import by_header, has_too_many_names, header_names, split_files
-from feedgate.operators.joins import join_null_safe
+from feedgate.operators.skew import split_off_hot_keys
 from feedgate.sources.archive import file_id_of
 from feedgate.sources.csv_files import texts_of
 from feedgate.sources.inputs import literal_rows
@@ -111,12 +111,19 @@ class ResendFilter(StreamJob):
 
     def store(self, increment: DataFrame, epoch: int) -> None:
         bronze = Memory(self, "bronze", by="arrival_day")
-        landing = [F.min_by(name, "row_id").alias(name) for name in ["row_id", "batch_id", "received_at"]]
-        firsts = increment.groupBy(*self._COPIES).agg(*landing)
+        rows = increment.withColumn("is_new", F.lit(True))
         if (earlier := bronze.recall(partition_values(increment, "arrival_day"), epoch)) is not None:
-            firsts = join_null_safe(firsts, earlier.select(*self._COPIES), self._COPIES, "left_anti")
-        bronze.add(firsts, epoch)
+            rows = rows.unionByName(earlier.select(*self._COPIES, F.lit(False).alias("is_new")), True)
+        ordinary, hot = split_off_hot_keys(rows, self._COPIES)
+        firsts = self._new_firsts(ordinary)
+        bronze.add(firsts if hot is None else firsts.unionByName(self._new_firsts(hot)), epoch)
 
     def result(self) -> DataFrame:
         """The rows that were let through: one of each set of copies, from the first increment that had any."""
         return self.table("bronze").read().drop("received_at", "batch_id")
+
+    def _new_firsts(self, rows: DataFrame) -> DataFrame:
+        """The first row of each set of copies of which none is stored yet."""
+        landing = [F.min_by(name, "row_id").alias(name) for name in ["row_id", "batch_id", "received_at"]]
+        firsts = rows.groupBy(*self._COPIES).agg(*landing, F.every("is_new").alias("is_new"))
+        return firsts.where("is_new").drop("is_new")

@@ -14,7 +14,7 @@ from feedgate.operators import audits, skew
 from feedgate.operators.history import state_periods
 from feedgate.plans import catalog, feeds
 from feedgate.sources.inputs import literal_rows
-from feedgate.streaming.ingest import FileIngestion
+from feedgate.streaming.ingest import FileIngestion, ResendFilter, watch_landed_rows
 from feedgate.streaming.replay import FileHistory, replay
 from tests.helpers import GOOD, column_of, plan_of, rows_of
 
@@ -136,3 +136,35 @@ def test_large_batches_are_resumed_with_one_shuffle_for_silver(spark, root):
         assert layers.resume(feed, run=2) == [1]
 
     assert shuffles_per_write(spark, root, "silver", stop_and_resume) == [1, 1]
+
+
+def largest_file(rows):
+    return max(column_of(rows.select(F.input_file_name().alias("file")).groupBy("file").count(), "count"))
+
+
+@pytest.fixture
+def stream_copies(spark, tmp_path, monkeypatch):
+    """Run a job on two increments that fill many tasks. Ids come twice, a second apart; a fifth of rows have none."""
+    monkeypatch.setattr(skew, "SHUFFLE_ROWS", 500)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
+    changes = {
+        "batch_id": F.lit(1).cast("bigint"),
+        "sender": F.lit("shop"),
+        "order_id": F.when(F.col("row_id") % 10 < 8, F.col("order_id")),
+        "received_at": F.expr("received_at + row_id * INTERVAL 1 SECOND"),
+    }
+    feed, folder = feed_of(spark, 8_000).withColumns(changes), str(tmp_path / "feed")
+
+    def run(job):
+        for increment in ["row_id <= 3000", "row_id > 3000"]:
+            feed.where(increment).write.parquet(folder, "append")
+            job.catch_up(watch_landed_rows(spark, folder))
+        return job
+
+    return run
+
+
+def test_resends_are_dropped_in_tasks_of_a_fixed_size(spark, root, stream_copies):
+    job = stream_copies(ResendFilter(spark, root))
+    assert column_of(job.result(), "row_id") == [row for row in range(0, 8_000, 2) if row % 10 < 8 or row == 8]
+    assert largest_file(job.table("bronze").read()) < 250
