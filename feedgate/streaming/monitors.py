@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate import orders
+from feedgate.functions.columns import quick_to_sort
 from feedgate.functions.dates import day_of
 from feedgate.operators import profile, rules
 from feedgate.operators.dedupe import top_per_key
 from feedgate.operators.joins import lookup
 from feedgate.operators.sessions import merge_spans, time_slots
+from feedgate.operators.skew import gather_keys, split_off_hot_keys
 from feedgate.operators.triage import failures
 from feedgate.sources.tables import partition_values
 from feedgate.sources.workspace import materialize
@@ -73,13 +75,11 @@ class DuplicateKeys(StreamJob):
         return orders.normalized(feed).select(*self._KEY, "received_at")
 
     def store(self, increment: DataFrame, epoch: int) -> None:
-        counts = increment.groupBy(*self._KEY).agg(F.count("*").alias("n_rows"))
-        earliest = top_per_key(increment, self._KEY, [F.col("received_at")], 2)
-        parts = counts.unionByName(earliest.select(*self._KEY, F.array("received_at").alias("times")), True)
         seen = Memory(self, "seen", by="batch_id")
-        ids = seen.add(self._merged(parts.withColumn("epoch", F.lit(epoch).cast("bigint"))), epoch)
+        ids = seen.add(self._summaries(increment, epoch), epoch)
         if (earlier := seen.recall(partition_values(ids, "batch_id"), epoch)) is not None:
-            ids = self._merged(ids.unionByName(earlier)).where(F.col("epoch") == epoch)
+            both = ids.unionByName(earlier)
+            ids = self._merged(gather_keys(both, self._KEY, both.count())).where(F.col("epoch") == epoch)
         times = F.col("times")[0].alias("first_seen"), F.col("times")[1].alias("second_seen")
         self.update("duplicates", ids.where(F.col("n_rows") > 1).select(*self._KEY, "n_rows", *times), epoch)
 
@@ -87,9 +87,21 @@ class DuplicateKeys(StreamJob):
         """Each repeated id of each batch with its ``n_rows``, and when it was seen for the first and second time."""
         return self.latest("duplicates", self._KEY)
 
+    def _summaries(self, increment: DataFrame, epoch: int) -> DataFrame:
+        """One row per id. A hot id is cut down to its count and two earliest rows before its times are collected."""
+        times, mark = F.array("received_at").alias("times"), F.lit(epoch).cast("bigint").alias("epoch")
+        ordinary, hot = split_off_hot_keys(increment, self._KEY)
+        ids = self._merged(ordinary.select(*self._KEY, F.lit(1).alias("n_rows"), times, mark))
+        if hot is None:
+            return ids
+        counts = hot.groupBy(*self._KEY).agg(F.count("*").alias("n_rows"))
+        earliest = top_per_key(hot, self._KEY, [F.col("received_at")], 2).select(*self._KEY, times, mark)
+        return ids.unionByName(self._merged(counts.unionByName(earliest, True)))
+
     def _merged(self, parts: DataFrame) -> DataFrame:
         times = F.slice(F.sort_array(F.flatten(F.collect_list("times"))), 1, 2).alias("times")
-        return parts.groupBy(*self._KEY).agg(F.sum("n_rows").alias("n_rows"), times, F.max("epoch").alias("epoch"))
+        totals = F.sum("n_rows").alias("n_rows"), times, F.max("epoch").alias("epoch")
+        return parts.groupBy(*quick_to_sort(*self._KEY)).agg(*totals).select(*self._KEY, "n_rows", "times", "epoch")
 
 
 class NewValues(StreamJob):

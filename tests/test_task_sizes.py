@@ -15,6 +15,7 @@ from feedgate.operators.history import state_periods
 from feedgate.plans import catalog, feeds
 from feedgate.sources.inputs import literal_rows
 from feedgate.streaming.ingest import FileIngestion, ResendFilter, watch_landed_rows
+from feedgate.streaming.monitors import DuplicateKeys
 from feedgate.streaming.replay import FileHistory, replay
 from tests.helpers import GOOD, column_of, plan_of, rows_of
 
@@ -168,3 +169,12 @@ def test_resends_are_dropped_in_tasks_of_a_fixed_size(spark, root, stream_copies
     job = stream_copies(ResendFilter(spark, root))
     assert column_of(job.result(), "row_id") == [row for row in range(0, 8_000, 2) if row % 10 < 8 or row == 8]
     assert largest_file(job.table("bronze").read()) < 250
+
+
+def test_repeated_ids_are_counted_in_tasks_of_a_fixed_size(spark, root, stream_copies):
+    job = stream_copies(DuplicateKeys(spark, root))
+    seconds = [F.expr(f"timestampdiff(SECOND, timestamp_ntz'2025-03-03 12:00', {n}_seen)") for n in ("first", "second")]
+    pairs = [(2, row, row + 1) for row in range(0, 8_000, 2) if row % 10 < 8]
+    assert sorted(rows_of(job.result(), "n_rows", *seconds)) == [*pairs, (1_600, 8, 9)]
+    assert max(largest_file(job.table(name).read()) for name in ["seen", "duplicates"]) < 350
+    assert largest_task(job.result()) < 600
