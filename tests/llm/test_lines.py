@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import uuid
 from collections import Counter
 from itertools import combinations_with_replacement, product
 
@@ -8,7 +9,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from feedgate.llm import jobs, lines
+from feedgate.llm import frames, jobs, lines
 from feedgate.sources.workspace import scratch_folder
 from tests.llm.corpora import components_by_search, frame, odd_rows, physical_plan, prose, sample_rows
 
@@ -113,6 +114,16 @@ def test_letter_tallies_rule_out_unlike_lines_and_never_overstate_the_edits(spar
     assert bounds["sign in here", "privacy note"] == 7
 
 
+@pytest.mark.parametrize("width", [1, 3, 4, 6])
+def test_the_quick_bit_count_is_short_only_by_the_bits_that_four_numbers_share(spark, width):
+    lots, names = random.Random(0), [f"number_{at}" for at in range(width)]
+    rows = [[lots.getrandbits(64) - 2**63 for _ in names] for _ in range(50)] + [[-1] * width, [0] * width]
+    table = spark.createDataFrame(rows, names)
+    for *numbers, bound in table.select(*names, lines._bits_set_at_least(names)).collect():
+        bits = [number % 2**64 for number in numbers] + [0] * 3
+        assert bound == sum(map(int.bit_count, bits)) - (bits[0] & bits[1] & bits[2] & bits[3]).bit_count()
+
+
 def test_missing_pieces_rule_out_unlike_lines_and_no_similar_ones(spark):
     # Made up for the test: random letters, with runs of them inserted, dropped and replaced.
     lots, letters, rows = random.Random(0), "abcdefghé 東😀𠀀", []
@@ -146,6 +157,54 @@ def test_lines_in_packs_meet_each_line_of_like_length_once(spark, monkeypatch, t
     ]
 
 
+def test_pairs_that_fail_the_edit_check_take_no_room_on_disk(spark, monkeypatch):
+    def counting(rows, scratch):
+        stored = materialize(rows, scratch)
+        sizes.append(stored.count())
+        return stored
+
+    sizes, materialize = [], frames.materialize
+    monkeypatch.setattr(frames, "materialize", counting)
+    # The same words in any order have one fingerprint, so every pair of these is a candidate.
+    lots, words = random.Random(0), prose(1, 16).split()
+    rows = [(number, " ".join(lots.sample(words, 16))) for number in range(40)]
+    assert found_by_operator(spark, rows, blocks=8) == brute_force(rows)
+    assert max(sizes) <= 8 * len(rows)
+
+
+def test_shuffle_files_grow_no_faster_than_the_lines_and_no_pair_is_lost(spark, monkeypatch):
+    def has_same_mark(side):
+        return F.col(f"{side}mark") == F.col("other_mark")
+
+    def measuring(rows, scratch):
+        group = uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            stored = materialize(rows, scratch)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        peaks[-1] = max(peaks[-1], sum(status.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages))
+        return stored
+
+    peaks, context, materialize = [], spark.sparkContext, frames.materialize
+    monkeypatch.setattr(frames, "materialize", measuring)
+    monkeypatch.setattr(lines, "TILE_ROWS", 500)
+    monkeypatch.setattr(lines, "MIN_PASS_BYTES", 0)
+    for n_lines in (1500, 3000):
+        half = n_lines // 2
+        columns = ["id AS place", "64 AS n_chars", f"id % {half} AS mark", "id AS family"]
+        table = spark.range(n_lines).selectExpr(*columns, "sha2(string(id), 256) AS line")
+        peaks.append(0)
+        with scratch_folder(spark) as scratch:
+            pairs = lines._pairs_of_like_length(table, has_same_mark, ["mark"], 0.8, scratch)
+            found = frames.store(pairs, scratch).collect()
+        assert sorted((pair.other_place, pair.place) for pair in found) == [(at, at + half) for at in range(half)]
+    assert peaks[1] < 2.3 * peaks[0]
+
+
 def test_a_very_long_line_with_one_more_word_in_its_middle_is_removed(spark):
     words = [f"w{number}" for number in range(100_000)]
     rows = [(1, " ".join(words)), (2, " ".join([*words[:50_000], "more", *words[50_000:]]))]
